@@ -1,0 +1,43 @@
+"""First-order linear recurrences, such as exponential averages, from built-in window functions."""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barcast.functions.windows import earlier_rows, year_to_date
+
+
+class Recurrence(NamedTuple):
+    """y[t] = exp(-decay[t]) * y[t-1] + term[t], starting from 0. Neither column may be null."""
+
+    decay: Column
+    term: Column
+
+
+def with_recurrences(series: DataFrame, keys: Sequence[str], recurrences: Mapping[str, Recurrence]) -> DataFrame:
+    """Add each recurrence as a column of that name, over the whole history and in linear time.
+
+    With D the running sum of the decays, y is exp(-D) times the running sum of term * exp(D). That
+    would overflow on a long series, so both sums restart every calendar year, and what the earlier
+    years left over is folded in from their last rows: a blocked prefix scan (Blelloch, 1990).
+    """
+    this_year = year_to_date(keys)
+    growth = {name: f"{name}_growth" for name in recurrences}
+
+    def within_year(name: str) -> Column:
+        return F.sum(recurrences[name].term * F.col(growth[name])).over(this_year)
+
+    def with_earlier_years(name: str) -> Column:
+        carried = F.aggregate("year_ends", F.lit(0.0), lambda value, end: (value + end[name]) / end[growth[name]])
+        return (carried + F.col(name)) / F.col(growth[name])
+
+    year_end = F.when(F.col("ends_year"), F.struct(*recurrences, *growth.values()))
+    return (
+        series.withColumns({growth[name]: F.exp(F.sum(step.decay).over(this_year)) for name, step in recurrences.items()})
+        .withColumns({name: within_year(name) for name in recurrences})
+        .withColumn("year_ends", F.collect_list(year_end).over(earlier_rows(keys)))
+        .withColumns({name: with_earlier_years(name) for name in recurrences})
+        .drop("year_ends", *growth.values())
+    )

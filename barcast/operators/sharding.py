@@ -1,0 +1,26 @@
+"""A join for many rows that each need all of their key's shared rows, such as requests and a ticker's bars.
+
+Such a join multiplies its input, so a popular key overloads a task long before adaptive execution would
+notice from the input size. Here each key gets as many shards as its demand calls for.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def deal(rows: DataFrame, on: Sequence[str], rows_per_shard: int) -> DataFrame:
+    """Add `shards`, the number of parts for the row's key, and `shard`, its own part. Rows must be distinct."""
+    demand = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_shard).cast("int").alias("shards"))
+    return rows.join(demand, list(on)).withColumn("shard", F.pmod(F.hash(*rows.columns), "shards"))
+
+
+def join_dealt(dealt: DataFrame, shared: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join the result of `deal` to dated `shared` rows. The output is partitioned by `on` and `shard`."""
+    copies = (
+        shared.join(dealt.select(*on, "shards").distinct(), list(on))
+        .repartition(*on, "trade_date")
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    )
+    return copies.drop("shards").join(dealt.drop("shards").hint("shuffle_hash"), [*on, "shard"])
