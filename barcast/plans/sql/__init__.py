@@ -1,9 +1,11 @@
 """What the queries return, stated independently in DuckDB SQL over the same tables.
 
-Each file holds one SELECT. Its first line may be `-- uses: a, b`, naming other files that it reads as tables.
+Each file holds one SELECT. A first line `-- uses: a, b` names other files that it reads as tables,
+and `$name` stands for the text of a file of shared formulas.
 """
 
 from importlib.resources import files
+from string import Template
 
 USES = "-- uses:"
 
@@ -13,13 +15,19 @@ def names() -> list[str]:
     return sorted(path.name.removesuffix(".sql") for path in files(__name__).iterdir() if path.name.endswith(".sql"))
 
 
-def _with_inputs(name: str) -> dict[str, str]:
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def _text(name: str) -> str:
+    template = Template(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+    return template.safe_substitute({other: _text(other) for other in template.get_identifiers()})
+
+
+def steps(name: str) -> dict[str, str]:
+    """The named SELECT, preceded by all that it reads."""
+    text = _text(name)
     used = text.partition("\n")[0].removeprefix(USES).split(",") if text.startswith(USES) else []
-    return {part: sql for other in used for part, sql in _with_inputs(other.strip()).items()} | {name: text}
+    return {step: sql for other in used for step, sql in steps(other.strip()).items()} | {name: text}
 
 
 def statement(name: str) -> str:
     """The named SELECT as one self-contained statement."""
-    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{sql})" for part, sql in _with_inputs(name).items())
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    tables = ",\n".join(f"{step} AS MATERIALIZED (\n{sql})" for step, sql in steps(name).items())
+    return f"WITH {tables}\nSELECT * FROM {name}"
