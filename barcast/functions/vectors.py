@@ -1,4 +1,4 @@
-"""Arithmetic between feature columns and the arrays of a fitted scaler, PCA or linear model."""
+"""Arithmetic between the feature columns and the arrays of a fitted scaler, PCA or linear model."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,16 +6,6 @@ from pyspark.sql import functions as F
 from barcast.schemas import FEATURES
 
 
-def total(numbers: Column | str) -> Column:
-    """The sum of an array of doubles."""
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
-
-
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product of two arrays."""
-    return total(F.zip_with(left, right, lambda a, b: a * b))
-
-
 def standardised_features() -> dict[str, Column]:
     """Each feature column as scaled by the row's `scaler`."""
     return {name: F.expr(f"({name} - scaler.means[{at}]) / scaler.scales[{at}]") for at, name in enumerate(FEATURES)}

@@ -1,36 +1,25 @@
-"""Window frames over a price series.
+"""Window expressions over price series. All share one ordering, so Spark sorts once for any number of them."""
 
-All of them sort by the series key, `year` and `trade_date`, whether they span the series or only one
-of its years. Spark therefore serves any chain of them with one shuffle and one sort.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def by_date(keys: Sequence[str]) -> WindowSpec:
-    """A series in date order."""
-    return Window.partitionBy(*keys).orderBy("year", "trade_date")
-
-
-def whole_series(keys: Sequence[str]) -> WindowSpec:
-    """All rows of the series, in date order."""
-    return by_date(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+WHOLE_SERIES = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def earlier_rows(keys: Sequence[str]) -> WindowSpec:
-    """The rows of the series before the current one."""
-    return by_date(keys).rowsBetween(Window.unboundedPreceding, -1)
+def _over(keys: Sequence[str], frame: str) -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY trade_date {frame})"
 
 
-def year_to_date(keys: Sequence[str]) -> WindowSpec:
-    """The rows of the series from the start of the year through the current one."""
-    return Window.partitionBy(*keys, "year").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+def along(keys: Sequence[str], call: str, frame: str = "") -> Column:
+    """A SQL window function along each series in date order."""
+    return F.expr(f"{call} {_over(keys, frame)}")
 
 
-def rolling(statistic: Callable[[Column], Column], value: Column, rows: int, keys: Sequence[str]) -> Column:
-    """A statistic of the last `rows` values, null unless all of them are there."""
-    frame = by_date(keys).rowsBetween(1 - rows, 0)
-    return F.when(F.count(value).over(frame) == rows, statistic(value).over(frame))
+def rolling(keys: Sequence[str], statistic: str, value: str, rows: int) -> Column:
+    """A SQL aggregate of the series' last `rows` values, null unless all of them are there."""
+    window = _over(keys, f"ROWS {rows - 1} PRECEDING")
+    return F.expr(f"if(count({value}) {window} = {rows}, {statistic}({value}) {window}, NULL)")

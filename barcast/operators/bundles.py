@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.functions.arrays import total
 from barcast.functions.logic import all_matches, first_match
-from barcast.functions.vectors import total
 from barcast.operators.bars import listed_tickers
 from barcast.schemas import MODELS
 

@@ -3,86 +3,86 @@
 Scored rows have `trade_date`, `actual` and one prediction column per model, null where it is absent.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.schemas import MODELS
 
+# SQL aggregates of the prediction column {0}. R2 is null where `actual` doesn't vary.
+MSE = "avg(({0} - actual) * ({0} - actual))"
+R2 = f"1 - try_divide({MSE}, var_pop(actual))"
+
 
 def mean_squared_error(predicted: str) -> Column:
     """Aggregate the squared errors of a prediction column against `actual`."""
-    return F.expr(f"avg(({predicted} - actual) * ({predicted} - actual))")
+    return F.expr(MSE.format(predicted))
 
 
 def r_squared(predicted: str) -> Column:
-    """Aggregate one minus the error's share of the variance of `actual`; null if that doesn't vary."""
-    return 1 - F.try_divide(mean_squared_error(predicted), F.var_pop("actual"))
-
-
-def per_model(measures: Callable[[str], dict[str, Column]]) -> Column:
-    """Aggregate an array, in model order, of each present model's `mse`, `model_order`, `model` and own measures."""
-    entries = [
-        F.struct(
-            mean_squared_error(model).alias("mse"),
-            F.lit(position).alias("model_order"),
-            F.lit(model).alias("model"),
-            *(measure.alias(name) for name, measure in measures(model).items()),
-        )
-        for position, model in enumerate(MODELS)
-    ]
-    return F.filter(F.array(*entries), lambda entry: entry["mse"].isNotNull())
+    """Aggregate one minus the error's share of the variance of `actual`. It can be negative."""
+    return F.expr(R2.format(predicted))
+
 
+def per_model(**measures: str) -> Column:
+    """Aggregate an array, in model order, of each present model's `mse`, `model_order`, `model` and other measures."""
+    others = "".join(f", {measure} AS {name}" for name, measure in measures.items())
+    entry = f"struct({MSE} AS mse, {{1}} AS model_order, '{{0}}' AS model{others})"
+    entries = ", ".join(entry.format(model, position) for position, model in enumerate(MODELS))
+    return F.expr(f"filter(array({entries}), entry -> entry.mse IS NOT NULL)")
 
-def rank_models(scored: DataFrame, keys: Sequence[str], *extras: Column, forecast_from: Column | None = None) -> DataFrame:
+
+def rank_models(scored: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
     """One row per group with `test_rows`, any `extras` aggregates, and `ranking`: its models, best first.
 
     Only rows with an `actual` are tested. Each entry has `model`, `mse`, `r2` and `forecast`, the model's
-    prediction on `feature_date`: the last day that meets `forecast_from`, by default the last tested one.
+    prediction on `feature_date`, which is the last day that has predictions.
     """
-    eligible_day = F.when(F.col("actual").isNotNull() if forecast_from is None else forecast_from, F.col("trade_date"))
-    entries = per_model(lambda model: {"r2": r_squared(model), "forecast": F.max_by(model, eligible_day)})
-    return scored.groupBy(*keys).agg(
-        F.count("actual").alias("test_rows"),
-        F.max(eligible_day).alias("feature_date"),
-        F.sort_array(entries).alias("ranking"),
-        *extras,
+    scored_day = f"if(coalesce({', '.join(MODELS)}) IS NULL, NULL, trade_date)"
+    entries = per_model(r2=R2, forecast="max_by({0}, scored_day)")
+    return (
+        scored.selectExpr("*", f"{scored_day} AS scored_day")
+        .groupBy(*keys)
+        .agg(
+            F.count("actual").alias("test_rows"),
+            F.max("scored_day").alias("feature_date"),
+            F.sort_array(entries).alias("ranking"),
+            *extras,
+        )
     )
 
 
+def holdout_series() -> Column:
+    """Aggregate a series' tested rows into the array `holdout`, for `top_series`."""
+    row = f"struct(trade_date, actual, array({', '.join(MODELS)}) AS predictions)"
+    return F.expr(f"collect_list(if(actual IS NULL, NULL, {row})) AS holdout")
+
+
 def best(field: str) -> Column:
     """A field of the first model in `ranking`."""
-    return F.get("ranking", 0)[field]
+    return F.expr(f"get(ranking, 0).{field}")
 
 
 def mse_of(model: str) -> Column:
     """The error of the named model in `ranking`."""
-    return F.get(F.filter("ranking", lambda entry: entry["model"] == model), 0)["mse"]
+    return F.expr(f"get(filter(ranking, entry -> entry.model = '{model}'), 0).mse")
 
 
 def leaderboard(ranked: DataFrame) -> DataFrame:
     """Spread each `ranking` over one row per model, with `model`, `mse`, `r2` and `model_rank`."""
-    entries = ranked.select("*", F.posexplode_outer("ranking").alias("position", "entry")).where("entry IS NOT NULL")
-    return entries.select("*", "entry.model", "entry.mse", "entry.r2", (F.col("position") + 1).alias("model_rank")).drop(
-        "ranking", "position", "entry"
+    return (
+        ranked.selectExpr("*", "posexplode_outer(ranking) AS (position, entry)")
+        .where("entry IS NOT NULL")
+        .selectExpr("*", "entry.model", "entry.mse", "entry.r2", "position + 1 AS model_rank")
+        .drop("ranking", "position", "entry")
     )
 
 
-def top_series(scored: DataFrame, ranked: DataFrame, keys: Sequence[str], models: int = 3) -> DataFrame:
-    """The `actual` and `predicted` holdout closes of each group's best few models."""
-    leaders = ranked.select(*keys, F.slice("ranking.model_order", 1, models).alias("leaders"))
-    order = F.col("model_order")
+def top_series(ranked: DataFrame, carry: Sequence[str], models: int = 3) -> DataFrame:
+    """Spread each `holdout` over one row per day and each of the best few models in `ranking`."""
     return (
-        scored.where("actual IS NOT NULL")
-        .join(leaders, list(keys))
-        .select("*", F.posexplode("leaders").alias("position", "model_order"))
-        .select(
-            *keys,
-            F.lit(list(MODELS))[order].alias("model"),
-            "trade_date",
-            (F.col("position") + 1).alias("model_rank"),
-            "actual",
-            F.array(*MODELS)[order].alias("predicted"),
-        )
+        ranked.selectExpr(*carry, "holdout", f"posexplode(slice(ranking, 1, {models})) AS (position, entry)")
+        .selectExpr(*carry, "entry.model", "entry.model_order", "position + 1 AS model_rank", "inline_outer(holdout)")
+        .selectExpr(*carry, "model", "model_rank", "trade_date", "actual", "predictions[model_order] AS predicted")
     )

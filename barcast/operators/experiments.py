@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.functions.windows import by_date, whole_series
+from barcast.functions.windows import WHOLE_SERIES, along
 from barcast.learners.neighbours import NEIGHBOURS, nearest
 from barcast.operators.evaluation import mean_squared_error, r_squared
 from barcast.operators.features import complete_rows, train_size, with_split
@@ -117,13 +117,13 @@ def multi_horizon(enriched: DataFrame, horizons: Sequence[int] = (1, 5, 20)) ->
     labels = [
         F.struct(
             F.lit(bars).alias("horizon"),
-            F.lead("close_price", bars).over(by_date(TICKER)).alias("target"),
-            F.lead("trade_date", bars).over(by_date(TICKER)).alias("label_date"),
+            along(TICKER, f"lead(close_price, {bars})").alias("target"),
+            along(TICKER, f"lead(trade_date, {bars})").alias("label_date"),
         )
         for bars in horizons
     ]
     rows = with_split(complete_rows(enriched.withColumn("labels", F.array(*labels)), carry=["labels"]))
-    first_test_day = F.min(F.when(F.col("split") == "test", F.col("trade_date"))).over(whole_series(TICKER))
+    first_test_day = along(TICKER, "min(if(split = 'test', trade_date, NULL))", WHOLE_SERIES)
     training = prepare_training(rows.withColumn("first_test_day", first_test_day))
 
     keys = ("ticker", "horizon")

@@ -1,12 +1,16 @@
-"""The model input: complete feature rows and their chronological split."""
+"""The model input: complete feature rows and their chronological split.
+
+`enriched` stands for the result of `with_indicators`. Steps that only count rows accept that of
+`with_rolling_indicators` too, because MACD is known wherever the close is.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.logic import any_null, first_match
-from barcast.functions.windows import by_date, whole_series
+from barcast.functions.windows import ROWS_SO_FAR, WHOLE_SERIES, along
 from barcast.operators.indicators import with_indicators
 from barcast.schemas import BAR_VALUES, FEATURES, INDICATORS, TICKER
 
@@ -16,25 +20,23 @@ HOLDOUT_PERCENT = 20
 # Where these are present, so is every other indicator. Jobs that only count rows never compute the rest.
 DECIDING_INDICATORS = ("returns", "ma50", "rsi", "volume_ma20", "volatility")
 
+# The SQL that selects the 18 features in their fixed order, all as doubles.
+FEATURE_COLUMNS = tuple("double(volume) AS volume" if name == "volume" else name for name in FEATURES)
+
 
 def is_complete() -> Column:
-    """Whether a row of `with_indicators` has all its own values, all indicators and a target."""
+    """Whether an enriched bar has all its own values, all indicators and a target."""
     return ~any_null((*BAR_VALUES, *DECIDING_INDICATORS, "target"))
 
 
-def feature_columns() -> list[Column]:
-    """The 18 features in their fixed order, all as doubles."""
-    return [F.col(name).cast("double") if name == "volume" else F.col(name) for name in FEATURES]
-
+def complete_rows(enriched: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The features and target of the bars that lack nothing."""
+    return enriched.where(is_complete()).selectExpr("ticker", "trade_date", *FEATURE_COLUMNS, "target", *carry)
 
-def complete_rows(enriched: DataFrame, keys: Sequence[str] = TICKER, carry: Sequence[str] = ()) -> DataFrame:
-    """The features and target of those rows of `with_indicators` that lack nothing."""
-    return enriched.where(is_complete()).select(*keys, "year", "trade_date", *feature_columns(), "target", *carry)
 
-
-def feature_rows(bars: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
+def feature_rows(bars: DataFrame) -> DataFrame:
     """Turn deduplicated bars into complete feature rows."""
-    return complete_rows(with_indicators(bars, keys), keys)
+    return complete_rows(with_indicators(bars.select("ticker", "trade_date", *BAR_VALUES)))
 
 
 def train_size(row_count: Column, holdout_percent: int = HOLDOUT_PERCENT) -> Column:
@@ -42,35 +44,30 @@ def train_size(row_count: Column, holdout_percent: int = HOLDOUT_PERCENT) -> Col
     return F.floor(row_count * (100 - holdout_percent) / 100)
 
 
-def with_split(rows: DataFrame, keys: Sequence[str] = TICKER, holdout_percent: int = HOLDOUT_PERCENT) -> DataFrame:
-    """Add `row_no` and `split`: each series' latest rows are `test`, all earlier ones `train`."""
-    numbered = rows.withColumns(
-        {"row_no": F.row_number().over(by_date(keys)).cast("long"), "row_count": F.count("*").over(whole_series(keys))}
-    )
-    held_out = F.col("row_no") > train_size(F.col("row_count"), holdout_percent)
-    return numbered.withColumn("split", F.when(held_out, "test").otherwise("train")).drop("row_count")
+def split_of(row_no: Column, train_rows: Column) -> Column:
+    """`train` or `test` for the row with that number, counting from 1."""
+    return F.when(row_no > train_rows, "test").otherwise("train")
+
+
+def with_split(rows: DataFrame, holdout_percent: int = HOLDOUT_PERCENT) -> DataFrame:
+    """Add `row_no` and `split`: each ticker's latest rows are `test`, all earlier ones `train`."""
+    row_no = along(TICKER, "row_number()").cast("long")
+    train_rows = train_size(along(TICKER, "count(*)", WHOLE_SERIES), holdout_percent)
+    return rows.withColumns({"row_no": row_no, "split": split_of(row_no, train_rows)})
 
 
-def with_holdout_flag(enriched: DataFrame, keys: Sequence[str] = TICKER, min_rows: int = 1) -> DataFrame:
-    """Add `held_out` to all bars: true for the test rows of a series with at least `min_rows` feature rows."""
-    so_far = by_date(keys).rowsBetween(Window.unboundedPreceding, 0)
-    complete, row_no, row_count = F.col("complete"), F.col("row_no"), F.col("row_count")
-    return (
-        enriched.withColumn("complete", is_complete())
-        .withColumns({"row_no": F.count_if(complete).over(so_far), "row_count": F.count_if(complete).over(whole_series(keys))})
-        .withColumn("held_out", complete & (row_count >= min_rows) & (row_no > train_size(row_count)))
-        .drop("complete", "row_no", "row_count")
-    )
+def with_holdout_flag(enriched: DataFrame) -> DataFrame:
+    """Add `held_out` to all bars, true for those that become test rows."""
+    row_no, row_count = (along(TICKER, "count_if(held_out)", frame) for frame in (ROWS_SO_FAR, WHOLE_SERIES))
+    candidates = enriched.withColumn("held_out", is_complete())
+    return candidates.withColumn("held_out", F.col("held_out") & (row_no > train_size(row_count)))
 
 
-def split_sizes(enriched: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
-    """Each series' `bar_count`, `train_rows` and `test_rows`."""
+def split_sizes(enriched: DataFrame) -> DataFrame:
+    """Each ticker's `train_rows` and `test_rows`."""
     row_count = F.count_if(is_complete())
-    return enriched.groupBy(*keys).agg(
-        F.count("*").alias("bar_count"),
-        train_size(row_count).alias("train_rows"),
-        (row_count - train_size(row_count)).alias("test_rows"),
-    )
+    train_rows = train_size(row_count)
+    return enriched.groupBy("ticker").agg(train_rows.alias("train_rows"), (row_count - train_rows).alias("test_rows"))
 
 
 def row_losses(enriched: DataFrame) -> DataFrame:
@@ -89,6 +86,5 @@ def row_losses(enriched: DataFrame) -> DataFrame:
 
 def last_bars(enriched: DataFrame) -> DataFrame:
     """Each ticker's close and indicators on its last bar, nulls included."""
-    return enriched.where("target_date IS NULL").select(
-        "ticker", "trade_date", F.col("bar_no").cast("long").alias("bar_count"), "close_price", *INDICATORS
-    )
+    last = enriched.where("target_date IS NULL")
+    return last.selectExpr("ticker", "trade_date", "bigint(bar_no) AS bar_count", "close_price", *INDICATORS)

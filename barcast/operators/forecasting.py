@@ -1,24 +1,26 @@
 """Answering forecast requests: backtest a ticker's saved models on the requested range, and forecast with the best.
 
 The steps take validated requests to which `with_bundle_ids` or `with_bundle_ids_as_of` has added the
-bundle that serves them. A request that can't be answered gets a status; it never fails the job.
+bundle that serves them. Requests for the same ticker and range share one backtest. A request that can't
+be answered gets a status; it never fails the job.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.logic import first_match
 from barcast.functions.prices import change_pct, direction
 from barcast.operators.bundles import bundle_ids_as_of, model_names, only_usable, serving_bundles
-from barcast.operators.evaluation import best, rank_models
-from barcast.operators.features import is_complete, with_holdout_flag
-from barcast.operators.ranges import range_series
+from barcast.operators.evaluation import best, holdout_series, leaderboard, rank_models, top_series
+from barcast.operators.ranges import HOLDOUT, deal_ranges, range_rows, range_series
 from barcast.operators.scoring import score
-from barcast.schemas import MODELS, RANGE_KEY
+from barcast.operators.sharding import copy_to_shards, deal, join_dealt
+from barcast.schemas import RANGE_KEY
 from barcast.session import materialize
 
 MIN_FEATURE_ROWS = 30
-SHARDS_PER_BUNDLE_COPY = 16
+REQUESTS_PER_SHARD = 256
+HAS_HISTORY = f"feature_rows >= {MIN_FEATURE_ROWS}"
 
 
 def _bundle_facts(bundles: DataFrame) -> DataFrame:
@@ -37,63 +39,49 @@ def with_bundle_ids_as_of(requests: DataFrame, bundles: DataFrame) -> DataFrame:
     return materialize(timed.join(chosen, ["ticker", "as_of"], "left"))
 
 
-def series_key(rows: DataFrame) -> list[str]:
+def _series_key(rows: DataFrame) -> list[str]:
     """The columns in which requests must agree to share one series and one answer."""
     return [name for name in (*RANGE_KEY, "as_of") if name in rows.columns]
 
 
 def _servable(requests: DataFrame, *carry: str) -> DataFrame:
-    return requests.where("is_valid AND bundle_id IS NOT NULL").select(*series_key(requests), *carry)
+    return requests.where("is_valid AND bundle_id IS NOT NULL").select(*_series_key(requests), *carry)
 
 
-def _status(has_bars: Column, has_history: Column) -> Column:
-    return first_match(
+def _with_status(requests: DataFrame, per_range: DataFrame) -> DataFrame:
+    status = first_match(
         {
             "invalid_request": ~F.col("is_valid"),
             "model_not_found": F.col("bundle_id").isNull(),
-            "no_data": ~has_bars,
-            "insufficient_history": ~has_history,
+            "no_data": F.col("bar_count") == 0,
+            "insufficient_history": ~F.expr(HAS_HISTORY),
             "ok": F.lit(True),
         }
     )
+    # A range can be valid for one request and still in the future for an earlier one.
+    matched = requests.join(per_range.withColumn("is_valid", F.lit(True)), [*_series_key(requests), "is_valid"], "left")
+    return matched.fillna(0, ["model_count", "bar_count", "feature_rows"]).withColumn("status", status)
 
 
 def statuses(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Add each request's `bar_count`, `feature_rows` and `status`, without running any model."""
-    key = series_key(requests)
-    series = range_series(requests.where("is_valid").select(*key), bars)
-    sizes = series.enriched.groupBy(*series.keys).agg(
-        F.count("*").alias("bar_count"), F.count_if(is_complete()).alias("feature_rows")
-    )
-    return (
-        requests.join(sizes.drop("shard"), key, "left")
-        .fillna(0, ["model_count", "bar_count", "feature_rows"])
-        .withColumn("status", _status(F.col("bar_count") > 0, F.col("feature_rows") >= MIN_FEATURE_ROWS))
-    )
-
-
-def backtest(requests: DataFrame, bars: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Score each requested range's holdout with every saved model.
-
-    The range's last bar comes along, without an `actual`. It carries the current price, and shows
-    that a range too short to have a holdout does have bars.
-    """
-    series = range_series(_servable(requests, "bundle_id"), bars)
-    bundle_copy = F.expr(f"shard DIV {SHARDS_PER_BUNDLE_COPY}").alias("bundle_copy")
-    rows = with_holdout_flag(series.enriched, series.keys, MIN_FEATURE_ROWS).where("held_out OR target_date IS NULL").select("*", bundle_copy)
-    copies = bundles.join(series.ranges.select("ticker", "bundle_id", bundle_copy).distinct(), ["ticker", "bundle_id"])
-    return score(rows, copies, ("ticker", "bundle_id", "bundle_copy"), carry=(*series_key(requests), "close_price"))
+    key = _series_key(requests)
+    series = range_series(deal_ranges(requests.where("is_valid").select(*key)), bars)
+    return _with_status(requests, series.select(*key, "bar_count", "feature_rows"))
 
 
-def rank_ranges(scored: DataFrame, from_last_bar: bool = False) -> DataFrame:
-    """Rank the models on each range of `backtest`, and find its `current_price`.
+def backtest(requests: DataFrame, bars: DataFrame, bundles: DataFrame, from_last_bar: bool = False) -> DataFrame:
+    """Score each requested range's holdout with every saved model, and rank the models as `rank_models` does.
 
     By default the forecast is made from the last holdout row, and so predicts a close that the range
-    already holds. `from_last_bar` makes it from the last bar where that has all features.
+    already holds. `from_last_bar` makes it from the range's last bar, if that has all features.
     """
-    current_price = F.max_by("close_price", "trade_date").alias("current_price")
-    forecast_from = F.coalesce(*MODELS).isNotNull() if from_last_bar else None
-    return rank_models(scored, series_key(scored), current_price, forecast_from=forecast_from)
+    ranges = deal_ranges(_servable(requests, "bundle_id"))
+    wanted = f"array_append({HOLDOUT}, size(bars) - 1)" if from_last_bar else HOLDOUT
+    facts = (*_series_key(requests), "bar_count", "feature_rows", "current_price")
+    rows = range_rows(range_series(ranges, bars), (*facts, "shard"), f"if({HAS_HISTORY}, {wanted}, array())")
+    scored = score(rows, copy_to_shards(bundles, ranges, ("ticker", "bundle_id")), ("ticker", "shard"), facts)
+    return rank_models(scored, facts, holdout_series())
 
 
 def with_forecast(ranked: DataFrame) -> DataFrame:
@@ -105,35 +93,44 @@ def with_forecast(ranked: DataFrame) -> DataFrame:
     )
 
 
-def answers(requests: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Add each request's `status` and, where that is `ok`, its range's ranking and forecast."""
-    has_history = F.col("test_rows") > 0
-    forecasts = with_forecast(ranked.withColumn("current_price", F.when(has_history, F.col("current_price"))))
-    return requests.join(forecasts.withColumn("is_valid", F.lit(True)), [*series_key(requests), "is_valid"], "left").withColumn(
-        "status", _status(F.col("test_rows").isNotNull(), has_history)
-    )
+def answers(requests: DataFrame, backtests: DataFrame) -> DataFrame:
+    """Add each request's `status` and, where that is `ok`, its range's `ranking` and forecast."""
+    priced = backtests.withColumn("current_price", F.expr(f"if({HAS_HISTORY}, current_price, NULL)"))
+    return _with_status(requests, with_forecast(priced.drop("holdout")))
 
 
 def forecast(requests: DataFrame, bars: DataFrame, bundles: DataFrame, from_last_bar: bool = False) -> DataFrame:
-    """Backtest, rank and answer in one step."""
-    return answers(requests, rank_ranges(backtest(requests, bars, bundles), from_last_bar))
+    """Backtest and answer in one step."""
+    return answers(requests, backtest(requests, bars, bundles, from_last_bar))
+
+
+def model_metrics(answered: DataFrame) -> DataFrame:
+    """Every model's errors and rank on the holdout of each successfully answered request."""
+    holdout_rows = F.col("test_rows").alias("holdout_rows")
+    return leaderboard(answered).select("request_id", "model", "ticker", holdout_rows, "mse", "r2", "model_rank")
+
+
+def chart_series(requests: DataFrame, backtests: DataFrame) -> DataFrame:
+    """The holdout's actual and predicted closes under each answerable request's three best models."""
+    key = _series_key(requests)
+    matched = join_dealt(deal(_servable(requests, "request_id"), key, REQUESTS_PER_SHARD), backtests, key)
+    return top_series(matched, ("request_id", "ticker")).select(
+        "request_id", "model", "trade_date", "ticker", "model_rank", "actual", "predicted"
+    )
 
 
 def training_overlap(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """For each answerable request, how much of its holdout the saved models were trained on."""
-    series = range_series(_servable(requests, "train_start", "train_end"), bars)
-    recorded = F.expr("train_start IS NOT NULL AND train_end IS NOT NULL")
-    holdouts = (
-        with_holdout_flag(series.enriched, series.keys, MIN_FEATURE_ROWS)
-        .where("held_out")
-        .groupBy(*series.keys)
-        .agg(
-            F.min("trade_date").alias("holdout_start"),
-            F.max("trade_date").alias("holdout_end"),
-            F.count("*").alias("holdout_rows"),
-            F.when(recorded, F.count_if(F.expr("trade_date BETWEEN train_start AND train_end"))).alias("overlap_rows"),
-        )
-        .drop("shard", "train_start", "train_end")
+    key = _series_key(requests)
+    series = range_series(deal_ranges(_servable(requests, "train_start", "train_end")), bars)
+    trained_days = "size(filter(days, day -> day BETWEEN train_start AND train_end))"
+    holdouts = series.selectExpr("*", f"transform({HOLDOUT}, at -> bars[at].trade_date) AS days").selectExpr(
+        *key,
+        "bar_count",
+        "feature_rows",
+        "array_min(days) AS holdout_start",
+        "array_max(days) AS holdout_end",
+        "bigint(size(days)) AS holdout_rows",
+        f"if(train_start IS NULL OR train_end IS NULL, NULL, bigint({trained_days})) AS overlap_rows",
     )
-    overlaps = holdouts.withColumn("overlaps_training", F.col("overlap_rows") > 0)
-    return requests.where("is_valid").join(overlaps, series_key(requests))
+    return _with_status(requests, holdouts).where("status = 'ok'").selectExpr("*", "overlap_rows > 0 AS overlaps_training")

@@ -1,137 +1,24 @@
-"""Technical indicators as window functions over any number of price series.
+"""Enriching deduplicated bars with their technical indicators and next-close target. No row is dropped."""
 
-`as_series` prepares deduplicated bars, and each `with_*` step adds columns to its result. `keys`
-names the columns that identify a series: the ticker, or a ticker and date range. Periods count
-bars, not calendar days, and include the current bar.
-"""
-
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from barcast.functions.windows import by_date, earlier_rows, rolling
-from barcast.operators.recurrence import Recurrence, with_recurrences
+from barcast.functions.indicators import bands, changes, moving_averages, next_close, relative_strength, volume_averages
+from barcast.functions.windows import along
+from barcast.operators.macd import with_macd
 from barcast.schemas import TICKER
 
-# A weight of exp(-100) is far below what a double can add to a price, so a longer gap acts the same.
-FULL_DECAY = 100.0
-
-
-def as_series(bars: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
-    """Number each series' bars from 1 and link every bar to its neighbours.
-
-    `target` and `target_date` are the next bar's close and day. `price_delta` is the change since the
-    previous bar, and `known_close` the latest earlier close that isn't missing.
-    """
-    ordered = by_date(keys)
-    linked = bars.withColumn("year", F.year("trade_date")).withColumns(
-        {
-            "bar_no": F.row_number().over(ordered),
-            "price_delta": F.col("close_price") - F.lag("close_price").over(ordered),
-            "known_close": F.last("close_price", ignorenulls=True).over(earlier_rows(keys)),
-            "target": F.lead("close_price").over(ordered),
-            "target_date": F.lead("trade_date").over(ordered),
-        }
-    )
-    return linked.withColumn("ends_year", F.year("target_date") > F.col("year"))
-
-
-def with_returns(series: DataFrame) -> DataFrame:
-    """Add `returns`, the relative change of the close. A missing close counts as unchanged."""
-    return series.withColumn("returns", F.try_divide(F.coalesce("close_price", "known_close"), "known_close") - 1)
-
-
-def with_moving_averages(
-    series: DataFrame, keys: Sequence[str] = TICKER, periods: Sequence[int] = (5, 20, 50)
-) -> DataFrame:
-    """Add `ma<period>`, the simple mean of the close, for each period."""
-    return series.withColumns({f"ma{rows}": rolling(F.avg, F.col("close_price"), rows, keys) for rows in periods})
-
-
-def with_volume_averages(series: DataFrame, keys: Sequence[str] = TICKER, periods: Sequence[int] = (5, 20)) -> DataFrame:
-    """Add `volume_ma<period>`, the simple mean of the volume, for each period."""
-    return series.withColumns({f"volume_ma{rows}": rolling(F.avg, F.col("volume"), rows, keys) for rows in periods})
-
-
-def with_bands(series: DataFrame, keys: Sequence[str] = TICKER, period: int = 20, width: float = 2.0) -> DataFrame:
-    """Add the Bollinger bands, and `volatility`: the same sample deviation as a share of the mean."""
-    close, middle, deviation = F.col("close_price"), F.col("bb_middle"), F.col("bb_std")
-    return series.withColumns(
-        {"bb_middle": rolling(F.avg, close, period, keys), "bb_std": rolling(F.stddev_samp, close, period, keys)}
-    ).withColumns(
-        {
-            "bb_upper": middle + width * deviation,
-            "bb_lower": middle - width * deviation,
-            "volatility": F.try_divide(deviation, middle),
-        }
-    )
-
-
-def with_rsi(series: DataFrame, keys: Sequence[str] = TICKER, period: int = 14) -> DataFrame:
-    """Add the unsmoothed `avg_gain` and `avg_loss`, and `rsi`, the gains' percentage of all movement.
-
-    An unknown change counts as none, and a period without any movement has no index.
-    """
-    change, no_change = F.col("price_delta"), F.lit(0.0)
-    return series.withColumns(
-        {
-            "avg_gain": rolling(F.avg, F.greatest(no_change, change), period, keys),
-            "avg_loss": rolling(F.avg, F.greatest(no_change, -change), period, keys),
-        }
-    ).withColumn("rsi", 100 * F.try_divide("avg_gain", F.col("avg_gain") + F.col("avg_loss")))
 
-
-def _average_minus_close(span: int) -> Recurrence:
-    """How far the exponential average lies above the latest close.
-
-    Tracking this distance instead of the average keeps the price level out of the rounding errors. A
-    missing close changes nothing, and the next close weighs more for every bar that was missed.
-    """
-    alpha = 2 / (span + 1)
-    faded = F.least(F.col("bars_since_close") * -math.log(1 - alpha), F.lit(FULL_DECAY))
-    odds = alpha * F.exp(faded)
-    fall = F.col("known_close") - F.col("close_price")
-    return Recurrence(
-        decay=F.when(fall.isNotNull(), F.log1p(odds)).otherwise(0.0),
-        term=F.coalesce(fall / (1 + odds), F.lit(0.0)),
+def with_rolling_indicators(bars: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
+    """Add `bar_no`, the target, and every indicator that looks back at most 50 bars: all but MACD and its signal."""
+    return (
+        bars.withColumns({"bar_no": along(keys, "row_number()")} | next_close(keys) | changes(keys))
+        .withColumns(moving_averages(keys) | volume_averages(keys) | bands(keys) | relative_strength(keys))
+        .drop("price_delta", "avg_gain", "avg_loss")
     )
 
 
-def with_macd(
-    series: DataFrame, keys: Sequence[str] = TICKER, fast: int = 12, slow: int = 26, signal: int = 9
-) -> DataFrame:
-    """Add `ema<fast>` and `ema<slow>`, their difference `macd`, and its own average `signal_line`.
-
-    The averages start at the series' first close and are null before it. Spans must be at least 2.
-    """
-    latest_close = F.coalesce("close_price", "known_close")
-    last_priced_bar = F.max(F.when(F.col("close_price").isNotNull(), F.col("bar_no"))).over(earlier_rows(keys))
-    spaced = series.withColumn("bars_since_close", F.col("bar_no") - last_priced_bar)
-    averaged = with_recurrences(spaced, keys, {"fast": _average_minus_close(fast), "slow": _average_minus_close(slow)})
-
-    alpha = 2 / (signal + 1)
-    macd = F.col("fast") - F.col("slow")
-    smoothed = with_recurrences(averaged, keys, {"signal": Recurrence(F.lit(-math.log(1 - alpha)), alpha * macd)})
-    return smoothed.withColumns(
-        {
-            f"ema{fast}": latest_close + F.col("fast"),
-            f"ema{slow}": latest_close + F.col("slow"),
-            "macd": F.when(latest_close.isNotNull(), macd),
-            "signal_line": F.when(latest_close.isNotNull(), F.col("signal")),
-        }
-    ).drop("bars_since_close", "fast", "slow", "signal")
-
-
 def with_indicators(bars: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
-    """Add every indicator and the next-close target to deduplicated bars. No row is dropped."""
-    return (
-        as_series(bars, keys)
-        .transform(with_macd, keys)
-        .transform(with_rsi, keys)
-        .transform(with_moving_averages, keys)
-        .transform(with_volume_averages, keys)
-        .transform(with_bands, keys)
-        .transform(with_returns)
-    )
+    """Add `bar_no`, the target and every indicator."""
+    return with_macd(with_rolling_indicators(bars, keys), keys)

@@ -1,0 +1,76 @@
+"""Exponential averages of the close, their difference (MACD) and its signal line.
+
+Each value depends on the one before, which no window frame can express. A series is therefore packed
+into one array and folded with built-in array functions. It has at most one bar per calendar day, about
+50 KB a year, so the array stays small however large the table grows.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barcast.functions.arrays import scan
+from barcast.schemas import TICKER
+
+
+@dataclass(frozen=True)
+class Macd:
+    """The spans of the three averages. A span's newest value has the weight 2 / (span + 1)."""
+
+    fast: int = 12
+    slow: int = 26
+    signal: int = 9
+
+    def states(self, closes: str) -> Column:
+        """The state of the averages after each element of an array of closes.
+
+        They are null before the first close and start at it. A missing close repeats them, and the next
+        close weighs more for every bar that was missed.
+        """
+
+        def step(state: str, close: str) -> str:
+            def average(name: str, span: int) -> str:
+                alpha, previous = 2 / (span + 1), f"{state}.{name}"
+                weight = f"{alpha}D / ({alpha}D + pow({1 - alpha}D, {state}.gap))"
+                return f"coalesce({previous} + ({close} - {previous}) * {weight}, {previous}, {close}) AS {name}"
+
+            return f"""struct({average("fast", self.fast)}, {average("slow", self.slow)},
+                coalesce({self._signal_line(state)}, 0D) AS previous_signal,
+                if({close} IS NULL, {state}.gap + 1, 1D) AS gap)"""
+
+        return scan(closes, "struct(double(NULL) AS fast, double(NULL) AS slow, 0D AS previous_signal, 1D AS gap)", step)
+
+    def columns(self, state: str) -> list[str]:
+        """The SQL for a state's `ema<fast>`, `ema<slow>`, `macd` and `signal_line`."""
+        return [
+            f"{state}.fast AS ema{self.fast}",
+            f"{state}.slow AS ema{self.slow}",
+            f"{state}.fast - {state}.slow AS macd",
+            f"{self._signal_line(state)} AS signal_line",
+        ]
+
+    def _signal_line(self, state: str) -> str:
+        alpha = 2 / (self.signal + 1)
+        return f"{1 - alpha}D * {state}.previous_signal + {alpha}D * ({state}.fast - {state}.slow)"
+
+
+MACD = Macd()
+
+
+def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per series, with all other columns in the array `bars`, in date order."""
+    fields = ["trade_date", *(name for name in rows.columns if name not in (*keys, "trade_date"))]
+    return rows.groupBy(*keys).agg(F.expr(f"sort_array(collect_list(struct({', '.join(fields)}))) AS bars"))
+
+
+def with_macd(bars: DataFrame, keys: Sequence[str] = TICKER, spans: Macd = MACD) -> DataFrame:
+    """Add the two averages, `macd` and `signal_line` to deduplicated bars."""
+    return (
+        pack(bars, keys)
+        .selectExpr("*", "bars.close_price AS closes")
+        .withColumn("states", spans.states("closes"))
+        .selectExpr(*keys, "inline_outer(arrays_zip(bars, states)) AS (bar, state)")
+        .selectExpr(*keys, "bar.*", *spans.columns("state"))
+    )

@@ -73,7 +73,7 @@ def fit_preprocessing(split_rows: DataFrame, keys: Sequence[str] = TICKER) -> Da
 
 def prepare_training(split_rows: DataFrame, keys: Sequence[str] = TICKER) -> TrainingSet:
     """Derive the rows once, for steps that both fit on them and apply the fit to them."""
-    rows = materialize(split_rows.drop("year", "row_no"))
+    rows = materialize(split_rows.drop("row_no"))
     return TrainingSet(rows, fit_preprocessing(rows, keys), keys)
 
 

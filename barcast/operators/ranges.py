@@ -1,52 +1,90 @@
-"""Giving every requested date range its own price series.
+"""Giving every requested date range its own price series, with the indicators restarted at its first bar.
 
-Indicators restart at a range's first bar, so one day has a different MACD under different ranges.
-Bars are therefore cut to the range first, and indicators derived afterwards. Requests for the same
-ticker and range share one series, and a popular ticker's ranges are spread over many tasks.
+A feature row lies at least 50 bars into its range, and all indicators but MACD and its signal line look
+back no further. Those are thus the same under every range, and are derived once per ticker. A range then
+costs one pass over its ticker's packed history, and only the rows that a job needs are ever spread out.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barcast.operators.bars import keep_first, kept_over_time
-from barcast.operators.indicators import with_indicators
+from barcast.operators.features import FEATURE_COLUMNS, WARM_UP_BARS, is_complete, split_of, train_size
+from barcast.operators.indicators import with_rolling_indicators
+from barcast.operators.macd import MACD, pack
 from barcast.operators.sharding import deal, join_dealt
-from barcast.schemas import RANGE_KEY, TICKER
-from barcast.session import materialize
+from barcast.schemas import FEATURES, TICKER
 
-RANGES_PER_SHARD = 16
-REQUESTS_PER_SHARD = 256
+RANGES_PER_SHARD = 64
 
+# The SQL for the positions in `bars` of a series' test rows.
+HOLDOUT = "slice(positions, int(train_rows) + 1, size(positions))"
 
-class RangeSeries(NamedTuple):
-    """The distinct `ranges` with their shards, their `enriched` bars, and the `keys` that identify a series."""
 
-    ranges: DataFrame
-    enriched: DataFrame
-    keys: Sequence[str]
+def deal_ranges(ranges: DataFrame) -> DataFrame:
+    """The distinct ranges, each with the `shard` that spreads a popular ticker over many tasks."""
+    return deal(ranges.distinct(), TICKER, RANGES_PER_SHARD)
 
 
-def range_series(ranges: DataFrame, bars: DataFrame) -> RangeSeries:
-    """Derive the indicators of each distinct row of `ranges` from the delivered bars.
+def _histories(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
+    enriched = with_rolling_indicators(bars, keys).withColumn("complete", is_complete())
+    shared = [name for name in FEATURES if name in enriched.columns]
+    return pack(enriched.selectExpr(*keys, "trade_date", *shared, "target", "complete"), keys)
 
-    `ranges` has `ticker`, `start_date` and the exclusive `end_date`; further columns are carried along.
-    With an `as_of` column, a range sees only the deliveries fetched by then.
+
+def range_series(ranges: DataFrame, bars: DataFrame) -> DataFrame:
+    """Cut each row of `deal_ranges` out of the delivered bars. A range without any may be left out.
+
+    `ranges` has `ticker`, `start_date` and the exclusive `end_date`; further columns are carried along. With
+    an `as_of` column, a range sees only the deliveries fetched by then, and so has a history of its own.
+
+    This adds the array `bars`, the `positions` in it of the feature rows, `bar_count`, `feature_rows`,
+    `train_rows`, and the last bar's close as `current_price`.
     """
-    dealt = materialize(deal(ranges.distinct(), TICKER, RANGES_PER_SHARD))
+    requested = ranges.select("ticker").distinct()
     if "as_of" in ranges.columns:
-        paired = join_dealt(dealt, kept_over_time(bars), TICKER).where(
-            "fetched_at <= as_of AND (displaced_at IS NULL OR as_of < displaced_at)"
+        versions = kept_over_time(bars.join(requested, "ticker", "left_semi"))
+        visible = join_dealt(ranges, versions, TICKER).where(
+            "start_date <= trade_date AND trade_date < end_date "
+            "AND fetched_at <= as_of AND (displaced_at IS NULL OR as_of < displaced_at)"
         )
+        paired = _histories(visible, ranges.columns)
     else:
-        paired = join_dealt(dealt, keep_first(bars), TICKER)
-    # With the shard among the keys, the windows reuse the join's partitioning and its output is never shuffled.
-    keys = (*ranges.columns, "shard")
-    return RangeSeries(dealt, with_indicators(paired.where("start_date <= trade_date AND trade_date < end_date"), keys), keys)
+        kept = keep_first(bars).join(requested.hint("shuffle_hash"), "ticker")
+        paired = join_dealt(ranges, _histories(kept, TICKER), TICKER)
+
+    is_feature_row = f"bar.complete AND at >= {WARM_UP_BARS} AND at < size(bars) - 1"
+    return (
+        paired.withColumn("bars", F.expr("filter(bars, bar -> start_date <= bar.trade_date AND bar.trade_date < end_date)"))
+        .selectExpr(
+            "*",
+            f"array_compact(transform(bars, (bar, at) -> if({is_feature_row}, at, NULL))) AS positions",
+            "bigint(size(bars)) AS bar_count",
+            "try_element_at(bars, -1).close_price AS current_price",
+        )
+        .selectExpr("*", "bigint(size(positions)) AS feature_rows")
+        .withColumn("train_rows", train_size(F.col("feature_rows")))
+    )
+
+
+def range_rows(series: DataFrame, carry: Sequence[str], positions: str = "positions") -> DataFrame:
+    """Spread out the bars at these positions of `range_series`, with `row_no`, all features and the target.
+
+    A series with no such position gives one row that has only the `carry` columns.
+    """
+    chosen = f"transform({positions}, at -> struct(bars[at] AS bar, states[at] AS state, at + 1 = bar_count AS is_last))"
+    return (
+        series.selectExpr("*", "bars.close_price AS closes")
+        .withColumn("states", MACD.states("closes"))
+        .selectExpr(*carry, f"posexplode_outer({chosen}) AS (position, item)")
+        .selectExpr(*carry, "position + 1 AS row_no", "item.is_last", "item.bar.*", *MACD.columns("item.state"))
+        .selectExpr(*carry, "row_no", "trade_date", *FEATURE_COLUMNS, "if(is_last, NULL, target) AS target")
+    )
 
 
-def copy_to_requests(range_rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Repeat each range's dated rows for every `request_id` that asked for the range."""
-    dealt = deal(requests.select("request_id", *RANGE_KEY), RANGE_KEY, REQUESTS_PER_SHARD)
-    return join_dealt(dealt, range_rows.drop("shard"), RANGE_KEY).drop("shard")
+def range_features(series: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """All feature rows of each range, with their `split`."""
+    rows = range_rows(series, (*carry, "train_rows")).where("row_no IS NOT NULL")
+    return rows.withColumn("split", split_of(F.col("row_no"), F.col("train_rows"))).drop("train_rows")

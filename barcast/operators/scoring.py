@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barcast.learners.bundle_format import component_scores, saved_models
-from barcast.operators.features import feature_columns
+from barcast.operators.features import FEATURE_COLUMNS
 from barcast.schemas import FEATURES, MODELS, double_fields
 
 ROWS_PER_CALL = 1024
@@ -21,9 +21,8 @@ def score(rows: DataFrame, bundles: DataFrame, on: Sequence[str], carry: Sequenc
     megabytes, so it is cogrouped with its rows, never joined to each of them or broadcast.
     """
     passed = list(dict.fromkeys([*on, *carry, "trade_date", "actual"]))
-    rows = rows.withColumnRenamed("target", "actual").select(
-        *(name for name in passed if name not in FEATURES), *feature_columns()
-    )
+    rows = rows.withColumnRenamed("target", "actual")
+    rows = rows.selectExpr(*(name for name in passed if name not in FEATURES), *FEATURE_COLUMNS)
 
     def predict(group: pa.Table, bundle: pa.Table) -> pa.Table:
         if not (group.num_rows and bundle.num_rows):

@@ -1,6 +1,6 @@
-"""A join for many rows that each need all of their key's shared rows, such as requests and a ticker's bars.
+"""A join for many rows that each expand a large row of their key, such as requests and their ticker's history.
 
-Such a join multiplies its input, so a popular key overloads a task long before adaptive execution would
+The work comes after the join, so a popular key overloads a task long before adaptive execution would
 notice from the input size. Here each key gets as many shards as its demand calls for.
 """
 
@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 
 
 def deal(rows: DataFrame, on: Sequence[str], rows_per_shard: int) -> DataFrame:
-    """Add `shards`, the number of parts for the row's key, and `shard`, its own part. Rows must be distinct."""
-    demand = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_shard).cast("int").alias("shards"))
-    return rows.join(demand, list(on)).withColumn("shard", F.pmod(F.hash(*rows.columns), "shards"))
+    """Add `shard`, which divides each key's distinct rows into parts of about that size.
+
+    One task makes all of a key's copies, so under extreme demand the shards grow as fast as their number.
+    """
+    shards = F.expr(f"int(ceil(least(count(*) / {rows_per_shard}, sqrt(count(*))))) AS shards")
+    sized = rows.join(rows.groupBy(*on).agg(shards), list(on))
+    return sized.withColumn("shard", F.pmod(F.hash(*rows.columns), "shards")).drop("shards")
+
+
+def copy_to_shards(shared: DataFrame, dealt: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Repeat the shared rows for every shard that `deal` gave their key."""
+    return shared.join(dealt.select(*on, "shard").distinct().hint("shuffle_hash"), list(on))
 
 
 def join_dealt(dealt: DataFrame, shared: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Join the result of `deal` to dated `shared` rows. The output is partitioned by `on` and `shard`."""
-    copies = (
-        shared.join(dealt.select(*on, "shards").distinct(), list(on))
-        .repartition(*on, "trade_date")
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    )
-    return copies.drop("shards").join(dealt.drop("shards").hint("shuffle_hash"), [*on, "shard"])
+    """Join the result of `deal` to the shared rows. These stream past, and are never sorted or broadcast."""
+    return copy_to_shards(shared, dealt, on).join(dealt.hint("shuffle_hash"), [*on, "shard"])

@@ -5,11 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.jobs.forecasting import answer_requests, chart_series, model_metrics, write_responses
+from barcast.jobs.forecasting import answer_requests, write_responses
 from barcast.operators import forecasting, responses
 from barcast.operators.evaluation import mse_of
-from barcast.operators.features import complete_rows, with_split
-from barcast.operators.ranges import copy_to_requests, range_series
+from barcast.operators.ranges import deal_ranges, range_features, range_series
 from barcast.operators.requests import default_ranges, validate
 from barcast.plans.models import train_universe
 from barcast.schemas import FEATURES, RANGE_KEY
@@ -49,9 +48,9 @@ def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's own feature table, with the indicators restarted at its start date."""
     requests = materialize(_validated(spark, data_dir).where("is_valid").select("request_id", *RANGE_KEY))
-    series = range_series(requests.select(*RANGE_KEY), read_table(spark, data_dir, "daily_bars"))
-    rows = with_split(complete_rows(series.enriched, series.keys), series.keys)
-    return copy_to_requests(rows, requests).select("request_id", "trade_date", "ticker", "split", *FEATURES, "target")
+    series = range_series(deal_ranges(requests), read_table(spark, data_dir, "daily_bars"))
+    rows = range_features(series, ("request_id", "ticker"))
+    return rows.select("request_id", "trade_date", "ticker", "split", *FEATURES, "target")
 
 
 def answer_forecast_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -81,13 +80,13 @@ def train_then_forecast(spark: SparkSession, data_dir: str, output: str | None =
 
 def request_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's errors and rank on each request's own holdout."""
-    return model_metrics(forecasting.forecast(*_inputs(spark, data_dir)))
+    return forecasting.model_metrics(forecasting.forecast(*_inputs(spark, data_dir)))
 
 
 def request_top_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table behind each request's chart: actual and predicted closes for its three best models."""
     requests, bars, bundles = _inputs(spark, data_dir)
-    return chart_series(requests, materialize(forecasting.backtest(requests, bars, bundles)))
+    return forecasting.chart_series(requests, forecasting.backtest(requests, bars, bundles))
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:

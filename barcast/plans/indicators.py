@@ -1,57 +1,59 @@
 """Technical indicators for every ticker and day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from barcast.operators import indicators
+from barcast.functions import indicators
 from barcast.operators.features import last_bars
+from barcast.operators.indicators import with_indicators
+from barcast.operators.macd import with_macd
 from barcast.plans.bars import kept_bars
 from barcast.schemas import BAR_KEY
 
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.as_series(kept_bars(spark, data_dir))
+def _per_bar(bars: DataFrame, columns: dict[str, Column], *inputs: str) -> DataFrame:
+    return bars.withColumns(columns).select(*BAR_KEY, *inputs, *columns)
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change of the close since the previous bar, in price and as a share."""
-    return indicators.with_returns(_series(spark, data_dir)).select(*BAR_KEY, "price_delta", "returns")
+    return _per_bar(kept_bars(spark, data_dir), indicators.changes())
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-, 20- and 50-bar means of the close."""
-    return indicators.with_moving_averages(_series(spark, data_dir)).select(*BAR_KEY, "ma5", "ma20", "ma50")
+    return _per_bar(kept_bars(spark, data_dir), indicators.moving_averages())
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar relative strength index, with the mean gain and loss behind it."""
-    return indicators.with_rsi(_series(spark, data_dir)).select(*BAR_KEY, "avg_gain", "avg_loss", "rsi")
+    return _per_bar(kept_bars(spark, data_dir).withColumns(indicators.changes()), indicators.relative_strength())
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12- and 26-bar exponential averages of the close, their difference and its signal line."""
-    return indicators.with_macd(_series(spark, data_dir)).select(*BAR_KEY, "ema12", "ema26", "macd", "signal_line")
+    return with_macd(kept_bars(spark, data_dir).select(*BAR_KEY, "close_price")).drop("close_price")
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-bar mean and deviation of the close, and the bands two deviations either side."""
-    return indicators.with_bands(_series(spark, data_dir)).select(*BAR_KEY, "bb_middle", "bb_std", "bb_upper", "bb_lower")
+    return _per_bar(kept_bars(spark, data_dir), indicators.bands()).drop("volatility")
 
 
 def volume_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5- and 20-bar means of the traded volume."""
-    return indicators.with_volume_averages(_series(spark, data_dir)).select(*BAR_KEY, "volume", "volume_ma5", "volume_ma20")
+    return _per_bar(kept_bars(spark, data_dir), indicators.volume_averages(), "volume")
 
 
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-bar deviation of the close as a share of its mean."""
-    return indicators.with_bands(_series(spark, data_dir)).select(*BAR_KEY, "volatility")
+    return _per_bar(kept_bars(spark, data_dir), indicators.bands()).select(*BAR_KEY, "volatility")
 
 
 def next_close_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar labelled with the next bar's day and close."""
-    return _series(spark, data_dir).select(*BAR_KEY, "close_price", "target_date", "target")
+    return _per_bar(kept_bars(spark, data_dir), indicators.next_close(), "close_price")
 
 
 def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """A market snapshot: each ticker's close and indicators on its last bar."""
-    return last_bars(indicators.with_indicators(kept_bars(spark, data_dir)))
+    return last_bars(with_indicators(kept_bars(spark, data_dir)))

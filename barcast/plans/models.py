@@ -12,8 +12,8 @@ from barcast.operators.preprocessing import TrainingSet, prepare_training
 from barcast.operators.ridge import ridge_predictions, with_ridge
 from barcast.operators.training import LEARNERS, REDUCED_SVR, fit_and_predict, fit_bundles, holdout_predictions
 from barcast.plans.bars import kept_bars
-from barcast.plans.features import split_features
-from barcast.schemas import BAR_KEY, FEATURES, TICKER
+from barcast.plans.features import feature_table, split_features
+from barcast.schemas import BAR_KEY, TICKER
 from barcast.session import new_run_folder
 from barcast.sources.tables import read_table
 
@@ -95,7 +95,7 @@ def knn_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How ridge would have done in each quarter had it been retrained just before."""
-    folds = experiments.walk_forward(split_features(spark, data_dir).select(*BAR_KEY, *FEATURES, "target"))
+    folds = experiments.walk_forward(feature_table(spark, data_dir))
     return folds.select("ticker", "quarter_start", "train_rows", "test_rows", "components", "mse", "r2")
 
 

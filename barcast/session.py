@@ -5,16 +5,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # One job generates a few hundred classes. With room for only 100, Spark would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python line behind every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "barcast", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. The master comes from `settings` or spark-submit."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-    }
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

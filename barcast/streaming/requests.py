@@ -31,8 +31,7 @@ def serve_requests(requests: DataFrame, universe: DataFrame, bundles: DataFrame,
 
     def apply_batch(validated: DataFrame, batch: str) -> None:
         checked = with_bundle_ids_as_of(materialize(validated), bundles)
-        wanted = checked.where("is_valid AND bundle_id IS NOT NULL").select("ticker").distinct()
-        answers = forecast(checked, bars.join(wanted, "ticker", "left_semi"), bundles).selectExpr(
+        answers = forecast(checked, bars, bundles).selectExpr(
             "request_id",
             "ticker",
             "status",
