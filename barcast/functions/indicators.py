@@ -1,58 +1,94 @@
-"""Technical indicators as window expressions over deduplicated bars, each returned under its column names.
+"""The technical indicators, as passes over deduplicated bars for `add_columns`.
 
-`keys` names the columns that identify a series. Periods count bars, not calendar days, and include the
-current bar. Add the columns with `DataFrame.withColumns`; those added together cost a single pass.
+Periods count bars, not calendar days, and include the current bar.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from barcast.functions.windows import Passes, decaying_sum, rolling_mean, rolling_mean_and_deviation, together
 
-from barcast.functions.windows import EARLIER_ROWS, along, rolling
-from barcast.schemas import TICKER
+KNOWN_CLOSE = {"_known_close": "last(close_price) IGNORE NULLS OVER $earlier_rows"}
 
+# The logarithm of a weight too small to show in a double. It keeps years of missing closes from underflowing.
+LOG_NEGLIGIBLE = -60
 
-def next_close(keys: Sequence[str] = TICKER) -> dict[str, Column]:
+
+def next_close() -> Passes:
     """The next bar's day and close."""
-    return {"target_date": along(keys, "lead(trade_date)"), "target": along(keys, "lead(close_price)")}
+    return [{"target_date": "lead(trade_date) OVER $series", "target": "lead(close_price) OVER $series"}]
 
 
-def changes(keys: Sequence[str] = TICKER) -> dict[str, Column]:
+def changes() -> Passes:
     """The change of the close in price, and as a return, for which a missing close counts as unchanged."""
-    known_close = along(keys, "last(close_price) IGNORE NULLS", EARLIER_ROWS)
-    return {
-        "price_delta": F.col("close_price") - along(keys, "lag(close_price)"),
-        "returns": F.try_divide(F.coalesce("close_price", known_close), known_close) - 1,
-    }
+    return [
+        {"price_delta": "close_price - lag(close_price) OVER $series", **KNOWN_CLOSE},
+        {"returns": "try_divide(coalesce(close_price, _known_close), _known_close) - 1"},
+    ]
 
 
-def moving_averages(keys: Sequence[str] = TICKER, periods: Sequence[int] = (5, 20, 50)) -> dict[str, Column]:
+def moving_averages(periods: Sequence[int] = (5, 20, 50)) -> Passes:
     """The simple mean of the close over each period."""
-    return {f"ma{bars}": rolling(keys, "avg", "close_price", bars) for bars in periods}
+    return together(*(rolling_mean(f"ma{period}", "close_price", period) for period in periods))
 
 
-def volume_averages(keys: Sequence[str] = TICKER, periods: Sequence[int] = (5, 20)) -> dict[str, Column]:
+def volume_averages(periods: Sequence[int] = (5, 20)) -> Passes:
     """The simple mean of the volume over each period."""
-    return {f"volume_ma{bars}": rolling(keys, "avg", "volume", bars) for bars in periods}
+    return together(*(rolling_mean(f"volume_ma{period}", "volume", period) for period in periods))
 
 
-def bands(keys: Sequence[str] = TICKER, period: int = 20, width: float = 2.0) -> dict[str, Column]:
+def bands(period: int = 20, width: float = 2.0) -> Passes:
     """The Bollinger bands, and the volatility: the same sample deviation as a share of the mean."""
-    middle, deviation = (rolling(keys, statistic, "close_price", period) for statistic in ("avg", "stddev_samp"))
-    return {
-        "bb_middle": middle,
-        "bb_std": deviation,
-        "bb_upper": middle + width * deviation,
-        "bb_lower": middle - width * deviation,
-        "volatility": F.try_divide(deviation, middle),
-    }
+    return [
+        *rolling_mean_and_deviation("bb_middle", "bb_std", "close_price", period),
+        {
+            "bb_upper": f"bb_middle + {width}D * bb_std",
+            "bb_lower": f"bb_middle - {width}D * bb_std",
+            "volatility": "try_divide(bb_std, bb_middle)",
+        },
+    ]
 
 
-def relative_strength(keys: Sequence[str] = TICKER, period: int = 14) -> dict[str, Column]:
-    """The unsmoothed mean gain and loss of the `price_delta` column, and the gains' percentage of both.
+def relative_strength(period: int = 14) -> Passes:
+    """The unsmoothed mean gain and loss, and the gains' percentage of both.
 
     An unknown change counts as none, and a period without any movement has no index.
     """
-    gain, loss = (rolling(keys, "avg", f"greatest(0D, {move})", period) for move in ("price_delta", "-price_delta"))
-    return {"avg_gain": gain, "avg_loss": loss, "rsi": 100 * F.try_divide(gain, gain + loss)}
+    previous = "lag(close_price) OVER $series"
+    return [
+        {"_gain": f"greatest(0D, close_price - {previous})", "_loss": f"greatest(0D, {previous} - close_price)"},
+        *together(rolling_mean("avg_gain", "_gain", period), rolling_mean("avg_loss", "_loss", period)),
+        {"rsi": "100 * try_divide(avg_gain, avg_gain + avg_loss)"},
+    ]
+
+
+def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Passes:
+    """Two exponential averages of the close, their difference, and its own average, the signal line.
+
+    A span gives the newest value the weight 2 / (span + 1). An average is null before the first close and starts
+    at it. A missing close repeats it, and the next close weighs more for every bar that was missed.
+    """
+    if min(fast, slow, signal) < 2:
+        raise ValueError("An exponential average needs a span of at least 2.")
+
+    # Tracking how far an average trails the close keeps a small MACD exact beside a large price.
+    def trailing(name: str, span: int) -> Passes:
+        alpha = 2 / (span + 1)
+        log_kept = f"greatest({LOG_NEGLIGIBLE}, -log1p({alpha}D * exp({-math.log1p(-alpha)}D * _gap)))"
+        log_decay = f"if(_move IS NULL, 0, {log_kept})"
+        return decaying_sum(name, f"coalesce(_move, 0) * exp({log_decay})", log_decay)
+
+    known_no = "max(if(close_price IS NULL, NULL, _bar_no)) OVER $earlier_rows"
+    signal_alpha = 2 / (signal + 1)
+    return [
+        {"_bar_no": "row_number() OVER $series", "_ends_year": "lead(_year) OVER $series > _year", **KNOWN_CLOSE},
+        {"_gap": f"_bar_no - {known_no}", "_move": "close_price - _known_close", "_close": "coalesce(close_price, _known_close)"},
+        *together(trailing("_fast", fast), trailing("_slow", slow)),
+        *decaying_sum("_signal", f"{signal_alpha}D * (_slow - _fast)", f"{math.log1p(-signal_alpha)}D"),
+        {
+            f"ema{fast}": "_close - _fast",
+            f"ema{slow}": "_close - _slow",
+            "macd": "if(_close IS NULL, NULL, _slow - _fast)",
+            "signal_line": "if(_close IS NULL, NULL, _signal)",
+        },
+    ]

@@ -33,13 +33,13 @@ def per_model(**measures: str) -> Column:
     return F.expr(f"filter(array({entries}), entry -> entry.mse IS NOT NULL)")
 
 
-def rank_models(scored: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
+def rank_models(scored: DataFrame, keys: Sequence[str], *extras: Column, forecasts_from: str = "true") -> DataFrame:
     """One row per group with `test_rows`, any `extras` aggregates, and `ranking`: its models, best first.
 
     Only rows with an `actual` are tested. Each entry has `model`, `mse`, `r2` and `forecast`, the model's
-    prediction on `feature_date`, which is the last day that has predictions.
+    prediction on `feature_date`: the last day that has predictions and meets the SQL condition `forecasts_from`.
     """
-    scored_day = f"if(coalesce({', '.join(MODELS)}) IS NULL, NULL, trade_date)"
+    scored_day = f"if(({forecasts_from}) AND coalesce({', '.join(MODELS)}) IS NOT NULL, trade_date, NULL)"
     entries = per_model(r2=R2, forecast="max_by({0}, scored_day)")
     return (
         scored.selectExpr("*", f"{scored_day} AS scored_day")

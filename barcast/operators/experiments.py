@@ -6,10 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.functions.windows import WHOLE_SERIES, along
 from barcast.learners.neighbours import NEIGHBOURS, nearest
 from barcast.operators.evaluation import mean_squared_error, r_squared
-from barcast.operators.features import complete_rows, train_size, with_split
+from barcast.operators.features import complete_rows, train_size, with_indicators
 from barcast.operators.moments import moments, moments_before
 from barcast.operators.preprocessing import MIN_TRAIN_ROWS, TrainingSet, prepare_training, with_components, with_scaler
 from barcast.operators.ridge import ridge_predictions, with_ridge, with_ridge_on_other_rows
@@ -21,10 +20,12 @@ MIN_SEARCH_ROWS = 30
 MIN_FOLD_ROWS = 30
 
 
-def validation_set(split_rows: DataFrame) -> TrainingSet:
+def validation_set(enriched: DataFrame) -> TrainingSet:
     """Split the train rows by time once more, for the tickers that have at least 30. Test rows play no part."""
-    training = prepare_training(with_split(split_rows.where("split = 'train'")))
-    return training._replace(fits=training.fits.where(F.col("row_count") >= train_size(F.lit(MIN_SEARCH_ROWS))))
+    train_rows = train_size("feature_rows")
+    rows = enriched.where(f"split = 'train' AND {train_rows} >= {MIN_SEARCH_ROWS}")
+    resplit = rows.withColumn("split", F.expr(f"if(row_no > {train_size(train_rows)}, 'test', 'train')"))
+    return prepare_training(complete_rows(resplit, "split"))
 
 
 def _choose(predictions: DataFrame, setting: str) -> DataFrame:
@@ -109,21 +110,18 @@ def walk_forward(features: DataFrame) -> DataFrame:
     return _test_errors(predictions, (*fold, "train_rows", "components"))
 
 
-def multi_horizon(enriched: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
+def multi_horizon(kept: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
     """Fit and test a ridge model per ticker for the close that many bars ahead, on the usual component scores.
 
     A train row whose label lies beyond the first test day is left out, as it would leak the test period.
     """
-    labels = [
-        F.struct(
-            F.lit(bars).alias("horizon"),
-            along(TICKER, f"lead(close_price, {bars})").alias("target"),
-            along(TICKER, f"lead(trade_date, {bars})").alias("label_date"),
-        )
+    labels = ", ".join(
+        f"struct({bars} AS horizon, lead(close_price, {bars}) OVER $series AS target, "
+        f"lead(trade_date, {bars}) OVER $series AS label_date)"
         for bars in horizons
-    ]
-    rows = with_split(complete_rows(enriched.withColumn("labels", F.array(*labels)), carry=["labels"]))
-    first_test_day = along(TICKER, "min(if(split = 'test', trade_date, NULL))", WHOLE_SERIES)
+    )
+    rows = complete_rows(with_indicators(kept, TICKER, [{"labels": f"array({labels})"}]), "split", "labels")
+    first_test_day = F.expr("min(if(split = 'test', trade_date, NULL)) OVER (PARTITION BY ticker)")
     training = prepare_training(rows.withColumn("first_test_day", first_test_day))
 
     keys = ("ticker", "horizon")

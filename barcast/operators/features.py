@@ -1,18 +1,17 @@
-"""The model input: complete feature rows and their chronological split.
+"""From deduplicated bars to the model input: indicators, complete feature rows and their chronological split.
 
-`enriched` stands for the result of `with_indicators`. Steps that only count rows accept that of
-`with_rolling_indicators` too, because MACD is known wherever the close is.
+`enriched` stands for the result of `with_indicators`. Catalyst prunes the indicators that a job doesn't read.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.functions import indicators
 from barcast.functions.logic import any_null, first_match
-from barcast.functions.windows import ROWS_SO_FAR, WHOLE_SERIES, along
-from barcast.operators.indicators import with_indicators
-from barcast.schemas import BAR_VALUES, FEATURES, INDICATORS, TICKER
+from barcast.functions.windows import Passes, add_columns, together
+from barcast.schemas import BAR_KEY, BAR_VALUES, FEATURES, INDICATORS, TICKER
 
 WARM_UP_BARS = 49
 HOLDOUT_PERCENT = 20
@@ -24,50 +23,58 @@ DECIDING_INDICATORS = ("returns", "ma50", "rsi", "volume_ma20", "volatility")
 FEATURE_COLUMNS = tuple("double(volume) AS volume" if name == "volume" else name for name in FEATURES)
 
 
-def is_complete() -> Column:
-    """Whether an enriched bar has all its own values, all indicators and a target."""
-    return ~any_null((*BAR_VALUES, *DECIDING_INDICATORS, "target"))
+def train_size(rows: str) -> str:
+    """The SQL for how many of a series' rows are left for training once the holdout, rounded up, is set aside."""
+    return f"({rows} * {100 - HOLDOUT_PERCENT} DIV 100)"
 
 
-def complete_rows(enriched: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The features and target of the bars that lack nothing."""
-    return enriched.where(is_complete()).selectExpr("ticker", "trade_date", *FEATURE_COLUMNS, "target", *carry)
-
+def split_by_time(eligible: str) -> Passes:
+    """Number and count the rows that meet a SQL condition. The latest have the `split` test, the others train."""
+    return [
+        {"row_no": f"count_if({eligible}) OVER $rows_so_far", "feature_rows": f"count_if({eligible}) OVER $all_rows"},
+        {"split": f"CASE WHEN {eligible} THEN if(row_no > {train_size('feature_rows')}, 'test', 'train') END"},
+    ]
 
-def feature_rows(bars: DataFrame) -> DataFrame:
-    """Turn deduplicated bars into complete feature rows."""
-    return complete_rows(with_indicators(bars.select("ticker", "trade_date", *BAR_VALUES)))
 
+def with_rolling_indicators(bars: DataFrame, keys: Sequence[str] = TICKER, *extras: Passes) -> DataFrame:
+    """`with_indicators` without MACD and its signal line, for jobs that only count rows."""
+    rolling = together(
+        [{"bar_no": "row_number() OVER $series"}],
+        indicators.next_close(),
+        indicators.changes(),
+        indicators.moving_averages(),
+        indicators.volume_averages(),
+        indicators.bands(),
+        indicators.relative_strength(),
+    )
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in (*BAR_VALUES, *DECIDING_INDICATORS, "target"))
+    return add_columns(bars, together([*rolling, {"complete": complete}, *split_by_time("complete")], *extras), keys)
 
-def train_size(row_count: Column, holdout_percent: int = HOLDOUT_PERCENT) -> Column:
-    """How many of a series' rows are left for training once the holdout, rounded up, is set aside."""
-    return F.floor(row_count * (100 - holdout_percent) / 100)
 
+def with_indicators(bars: DataFrame, keys: Sequence[str] = TICKER, *extras: Passes) -> DataFrame:
+    """Add `bar_no`, the target, every indicator and any `extras` to deduplicated bars. No row is dropped.
 
-def split_of(row_no: Column, train_rows: Column) -> Column:
-    """`train` or `test` for the row with that number, counting from 1."""
-    return F.when(row_no > train_rows, "test").otherwise("train")
+    A bar is `complete`, and so a feature row, if it has all its own values, all indicators and a target.
+    Only those rows count in `split_by_time`.
+    """
+    return with_rolling_indicators(bars, keys, indicators.macd(), *extras)
 
 
-def with_split(rows: DataFrame, holdout_percent: int = HOLDOUT_PERCENT) -> DataFrame:
-    """Add `row_no` and `split`: each ticker's latest rows are `test`, all earlier ones `train`."""
-    row_no = along(TICKER, "row_number()").cast("long")
-    train_rows = train_size(along(TICKER, "count(*)", WHOLE_SERIES), holdout_percent)
-    return rows.withColumns({"row_no": row_no, "split": split_of(row_no, train_rows)})
+def complete_rows(enriched: DataFrame, *carry: str) -> DataFrame:
+    """The features and target of the bars that lack nothing."""
+    return enriched.where("complete").selectExpr(*BAR_KEY, *FEATURE_COLUMNS, "target", *carry)
 
 
-def with_holdout_flag(enriched: DataFrame) -> DataFrame:
-    """Add `held_out` to all bars, true for those that become test rows."""
-    row_no, row_count = (along(TICKER, "count_if(held_out)", frame) for frame in (ROWS_SO_FAR, WHOLE_SERIES))
-    candidates = enriched.withColumn("held_out", is_complete())
-    return candidates.withColumn("held_out", F.col("held_out") & (row_no > train_size(row_count)))
+def feature_rows(bars: DataFrame, *carry: str) -> DataFrame:
+    """Turn deduplicated bars into complete feature rows, with any other columns of `with_indicators`."""
+    return complete_rows(with_indicators(bars), *carry)
 
 
-def split_sizes(enriched: DataFrame) -> DataFrame:
-    """Each ticker's `train_rows` and `test_rows`."""
-    row_count = F.count_if(is_complete())
-    train_rows = train_size(row_count)
-    return enriched.groupBy("ticker").agg(train_rows.alias("train_rows"), (row_count - train_rows).alias("test_rows"))
+def series_sizes(enriched: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
+    """Each series' `bar_count`, `feature_rows`, `train_rows` and `test_rows`."""
+    counts = enriched.groupBy(*keys).agg(F.count("*").alias("bar_count"), F.count_if("complete").alias("feature_rows"))
+    train_rows = train_size("feature_rows")
+    return counts.selectExpr("*", f"{train_rows} AS train_rows", f"feature_rows - {train_rows} AS test_rows")
 
 
 def row_losses(enriched: DataFrame) -> DataFrame:
@@ -87,4 +94,4 @@ def row_losses(enriched: DataFrame) -> DataFrame:
 def last_bars(enriched: DataFrame) -> DataFrame:
     """Each ticker's close and indicators on its last bar, nulls included."""
     last = enriched.where("target_date IS NULL")
-    return last.selectExpr("ticker", "trade_date", "bigint(bar_no) AS bar_count", "close_price", *INDICATORS)
+    return last.selectExpr(*BAR_KEY, "bigint(bar_no) AS bar_count", "close_price", *INDICATORS)

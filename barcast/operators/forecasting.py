@@ -12,9 +12,10 @@ from barcast.functions.logic import first_match
 from barcast.functions.prices import change_pct, direction
 from barcast.operators.bundles import bundle_ids_as_of, model_names, only_usable, serving_bundles
 from barcast.operators.evaluation import best, holdout_series, leaderboard, rank_models, top_series
-from barcast.operators.ranges import HOLDOUT, deal_ranges, range_rows, range_series
+from barcast.operators.features import series_sizes
+from barcast.operators.ranges import range_indicators, range_rolling_indicators, shard_ranges
 from barcast.operators.scoring import score
-from barcast.operators.sharding import copy_to_shards, deal, join_dealt
+from barcast.operators.sharding import shard
 from barcast.schemas import RANGE_KEY
 from barcast.session import materialize
 
@@ -66,8 +67,8 @@ def _with_status(requests: DataFrame, per_range: DataFrame) -> DataFrame:
 def statuses(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Add each request's `bar_count`, `feature_rows` and `status`, without running any model."""
     key = _series_key(requests)
-    series = range_series(deal_ranges(requests.where("is_valid").select(*key)), bars)
-    return _with_status(requests, series.select(*key, "bar_count", "feature_rows"))
+    ranges = shard_ranges(requests.where("is_valid").select(*key))
+    return _with_status(requests, series_sizes(range_rolling_indicators(ranges, bars), key))
 
 
 def backtest(requests: DataFrame, bars: DataFrame, bundles: DataFrame, from_last_bar: bool = False) -> DataFrame:
@@ -76,12 +77,21 @@ def backtest(requests: DataFrame, bars: DataFrame, bundles: DataFrame, from_last
     By default the forecast is made from the last holdout row, and so predicts a close that the range
     already holds. `from_last_bar` makes it from the range's last bar, if that has all features.
     """
-    ranges = deal_ranges(_servable(requests, "bundle_id"))
-    wanted = f"array_append({HOLDOUT}, size(bars) - 1)" if from_last_bar else HOLDOUT
-    facts = (*_series_key(requests), "bar_count", "feature_rows", "current_price")
-    rows = range_rows(range_series(ranges, bars), (*facts, "shard"), f"if({HAS_HISTORY}, {wanted}, array())")
-    scored = score(rows, copy_to_shards(bundles, ranges, ("ticker", "bundle_id")), ("ticker", "shard"), facts)
-    return rank_models(scored, facts, holdout_series())
+    key = _series_key(requests)
+    ranges = shard_ranges(_servable(requests, "bundle_id"))
+    # Every range keeps its last bar, which tells its length and current price.
+    rows = range_indicators(ranges, bars).where(f"split = 'test' AND {HAS_HISTORY} OR target_date IS NULL")
+    needed = bundles.join(ranges.rows.select("ticker", "shard", "bundle_id").distinct(), ["ticker", "bundle_id"])
+    # With one bundle per ticker, the rows are scored in the partitions that they are already in.
+    group = ("ticker", "shard", "bundle_id") if "as_of" in key else ("ticker", "shard")
+    return rank_models(
+        score(rows, needed, group, carry=(*key, "feature_rows", "bar_no", "close_price")),
+        (*key, "feature_rows"),
+        F.expr("bigint(max(bar_no)) AS bar_count"),
+        F.expr(f"if({HAS_HISTORY}, max_by(close_price, trade_date), NULL) AS current_price"),
+        holdout_series(),
+        forecasts_from=HAS_HISTORY if from_last_bar else "actual IS NOT NULL",
+    )
 
 
 def with_forecast(ranked: DataFrame) -> DataFrame:
@@ -95,8 +105,7 @@ def with_forecast(ranked: DataFrame) -> DataFrame:
 
 def answers(requests: DataFrame, backtests: DataFrame) -> DataFrame:
     """Add each request's `status` and, where that is `ok`, its range's `ranking` and forecast."""
-    priced = backtests.withColumn("current_price", F.expr(f"if({HAS_HISTORY}, current_price, NULL)"))
-    return _with_status(requests, with_forecast(priced.drop("holdout")))
+    return _with_status(requests, with_forecast(backtests.drop("holdout")))
 
 
 def forecast(requests: DataFrame, bars: DataFrame, bundles: DataFrame, from_last_bar: bool = False) -> DataFrame:
@@ -113,7 +122,7 @@ def model_metrics(answered: DataFrame) -> DataFrame:
 def chart_series(requests: DataFrame, backtests: DataFrame) -> DataFrame:
     """The holdout's actual and predicted closes under each answerable request's three best models."""
     key = _series_key(requests)
-    matched = join_dealt(deal(_servable(requests, "request_id"), key, REQUESTS_PER_SHARD), backtests, key)
+    matched = shard(_servable(requests, "request_id"), key, REQUESTS_PER_SHARD).join(backtests)
     return top_series(matched, ("request_id", "ticker")).select(
         "request_id", "model", "trade_date", "ticker", "model_rank", "actual", "predicted"
     )
@@ -122,15 +131,21 @@ def chart_series(requests: DataFrame, backtests: DataFrame) -> DataFrame:
 def training_overlap(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """For each answerable request, how much of its holdout the saved models were trained on."""
     key = _series_key(requests)
-    series = range_series(deal_ranges(_servable(requests, "train_start", "train_end")), bars)
-    trained_days = "size(filter(days, day -> day BETWEEN train_start AND train_end))"
-    holdouts = series.selectExpr("*", f"transform({HOLDOUT}, at -> bars[at].trade_date) AS days").selectExpr(
-        *key,
-        "bar_count",
-        "feature_rows",
-        "array_min(days) AS holdout_start",
-        "array_max(days) AS holdout_end",
-        "bigint(size(days)) AS holdout_rows",
-        f"if(train_start IS NULL OR train_end IS NULL, NULL, bigint({trained_days})) AS overlap_rows",
+    ranges = shard_ranges(_servable(requests, "train_start", "train_end"))
+    holdouts = (
+        range_rolling_indicators(ranges, bars)
+        .where(f"split = 'test' AND {HAS_HISTORY}")
+        .groupBy(*key)
+        .agg(
+            F.min("trade_date").alias("holdout_start"),
+            F.max("trade_date").alias("holdout_end"),
+            F.count("*").alias("holdout_rows"),
+            F.expr("count_if(trade_date BETWEEN train_start AND train_end) AS overlap_rows"),
+        )
+    )
+    return (
+        requests.where("is_valid")
+        .join(holdouts, key)
+        .withColumn("overlap_rows", F.expr("if(train_start IS NULL OR train_end IS NULL, NULL, overlap_rows)"))
+        .withColumn("overlaps_training", F.col("overlap_rows") > 0)
     )
-    return _with_status(requests, holdouts).where("status = 'ok'").selectExpr("*", "overlap_rows > 0 AS overlaps_training")

@@ -71,10 +71,14 @@ def fit_preprocessing(split_rows: DataFrame, keys: Sequence[str] = TICKER) -> Da
     return with_components(with_scaler(trainable))
 
 
+def training_set(split_rows: DataFrame, keys: Sequence[str] = TICKER) -> TrainingSet:
+    """Pair rows that are cheap to read again with the preprocessing fitted on them."""
+    return TrainingSet(split_rows, fit_preprocessing(split_rows, keys), keys)
+
+
 def prepare_training(split_rows: DataFrame, keys: Sequence[str] = TICKER) -> TrainingSet:
     """Derive the rows once, for steps that both fit on them and apply the fit to them."""
-    rows = materialize(split_rows.drop("row_no"))
-    return TrainingSet(rows, fit_preprocessing(rows, keys), keys)
+    return training_set(materialize(split_rows), keys)
 
 
 def scale(rows: DataFrame, fits: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:

@@ -1,90 +1,44 @@
-"""Giving every requested date range its own price series, with the indicators restarted at its first bar.
+"""Giving every requested date range its own price series, so that the indicators restart at its first bar.
 
-A feature row lies at least 50 bars into its range, and all indicators but MACD and its signal line look
-back no further. Those are thus the same under every range, and are derived once per ticker. A range then
-costs one pass over its ticker's packed history, and only the rows that a job needs are ever spread out.
+A range's bars exist only inside the task of its shard: the indicator windows, keyed by all columns of the
+sharded ranges, reuse the join's partitioning. The shuffle thus carries a bar once per shard, not per request.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from barcast.operators.bars import keep_first, kept_over_time
-from barcast.operators.features import FEATURE_COLUMNS, WARM_UP_BARS, is_complete, split_of, train_size
-from barcast.operators.indicators import with_rolling_indicators
-from barcast.operators.macd import MACD, pack
-from barcast.operators.sharding import deal, join_dealt
-from barcast.schemas import FEATURES, TICKER
-
-RANGES_PER_SHARD = 64
-
-# The SQL for the positions in `bars` of a series' test rows.
-HOLDOUT = "slice(positions, int(train_rows) + 1, size(positions))"
 
+from barcast.operators.bars import keep_first, kept_over_time, prune_to_tickers
+from barcast.operators.features import with_indicators, with_rolling_indicators
+from barcast.operators.sharding import Sharded, shard
+from barcast.schemas import TICKER
 
-def deal_ranges(ranges: DataFrame) -> DataFrame:
-    """The distinct ranges, each with the `shard` that spreads a popular ticker over many tasks."""
-    return deal(ranges.distinct(), TICKER, RANGES_PER_SHARD)
+RANGES_PER_SHARD = 32
 
+IN_RANGE = "start_date <= trade_date AND trade_date < end_date"
+KEPT_AS_OF = "fetched_at <= as_of AND (displaced_at IS NULL OR as_of < displaced_at)"
 
-def _histories(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
-    enriched = with_rolling_indicators(bars, keys).withColumn("complete", is_complete())
-    shared = [name for name in FEATURES if name in enriched.columns]
-    return pack(enriched.selectExpr(*keys, "trade_date", *shared, "target", "complete"), keys)
 
+def shard_ranges(ranges: DataFrame) -> Sharded:
+    """The distinct ranges, with those of a popular ticker spread over many tasks.
 
-def range_series(ranges: DataFrame, bars: DataFrame) -> DataFrame:
-    """Cut each row of `deal_ranges` out of the delivered bars. A range without any may be left out.
-
-    `ranges` has `ticker`, `start_date` and the exclusive `end_date`; further columns are carried along. With
-    an `as_of` column, a range sees only the deliveries fetched by then, and so has a history of its own.
-
-    This adds the array `bars`, the `positions` in it of the feature rows, `bar_count`, `feature_rows`,
-    `train_rows`, and the last bar's close as `current_price`.
+    A range has a `ticker`, a `start_date` and an exclusive `end_date`; further columns are carried along.
+    With an `as_of` column, it sees only the deliveries fetched by then.
     """
-    requested = ranges.select("ticker").distinct()
-    if "as_of" in ranges.columns:
-        versions = kept_over_time(bars.join(requested, "ticker", "left_semi"))
-        visible = join_dealt(ranges, versions, TICKER).where(
-            "start_date <= trade_date AND trade_date < end_date "
-            "AND fetched_at <= as_of AND (displaced_at IS NULL OR as_of < displaced_at)"
-        )
-        paired = _histories(visible, ranges.columns)
-    else:
-        kept = keep_first(bars).join(requested.hint("shuffle_hash"), "ticker")
-        paired = join_dealt(ranges, _histories(kept, TICKER), TICKER)
+    return shard(ranges.distinct(), TICKER, RANGES_PER_SHARD)
 
-    is_feature_row = f"bar.complete AND at >= {WARM_UP_BARS} AND at < size(bars) - 1"
-    return (
-        paired.withColumn("bars", F.expr("filter(bars, bar -> start_date <= bar.trade_date AND bar.trade_date < end_date)"))
-        .selectExpr(
-            "*",
-            f"array_compact(transform(bars, (bar, at) -> if({is_feature_row}, at, NULL))) AS positions",
-            "bigint(size(bars)) AS bar_count",
-            "try_element_at(bars, -1).close_price AS current_price",
-        )
-        .selectExpr("*", "bigint(size(positions)) AS feature_rows")
-        .withColumn("train_rows", train_size(F.col("feature_rows")))
-    )
 
+def range_bars(ranges: Sharded, bars: DataFrame) -> DataFrame:
+    """Each range's deduplicated bars."""
+    requested = prune_to_tickers(bars, ranges.demand)
+    if "as_of" in ranges.rows.columns:
+        return ranges.join(kept_over_time(requested)).where(f"{IN_RANGE} AND {KEPT_AS_OF}")
+    return ranges.join(keep_first(requested)).where(IN_RANGE)
 
-def range_rows(series: DataFrame, carry: Sequence[str], positions: str = "positions") -> DataFrame:
-    """Spread out the bars at these positions of `range_series`, with `row_no`, all features and the target.
 
-    A series with no such position gives one row that has only the `carry` columns.
-    """
-    chosen = f"transform({positions}, at -> struct(bars[at] AS bar, states[at] AS state, at + 1 = bar_count AS is_last))"
-    return (
-        series.selectExpr("*", "bars.close_price AS closes")
-        .withColumn("states", MACD.states("closes"))
-        .selectExpr(*carry, f"posexplode_outer({chosen}) AS (position, item)")
-        .selectExpr(*carry, "position + 1 AS row_no", "item.is_last", "item.bar.*", *MACD.columns("item.state"))
-        .selectExpr(*carry, "row_no", "trade_date", *FEATURE_COLUMNS, "if(is_last, NULL, target) AS target")
-    )
+def range_indicators(ranges: Sharded, bars: DataFrame) -> DataFrame:
+    """`with_indicators` for each range, from its own bars alone."""
+    return with_indicators(range_bars(ranges, bars), ranges.rows.columns)
 
 
-def range_features(series: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """All feature rows of each range, with their `split`."""
-    rows = range_rows(series, (*carry, "train_rows")).where("row_no IS NOT NULL")
-    return rows.withColumn("split", split_of(F.col("row_no"), F.col("train_rows"))).drop("train_rows")
+def range_rolling_indicators(ranges: Sharded, bars: DataFrame) -> DataFrame:
+    """`with_rolling_indicators` for each range, from its own bars alone."""
+    return with_rolling_indicators(range_bars(ranges, bars), ranges.rows.columns)

@@ -1,30 +1,40 @@
-"""A join for many rows that each expand a large row of their key, such as requests and their ticker's history.
+"""A salted join for many rows that each expand the data of their key, such as requests and their ticker's bars.
 
 The work comes after the join, so a popular key overloads a task long before adaptive execution would
-notice from the input size. Here each key gets as many shards as its demand calls for.
+notice from the input size. Here each key gets as many shards as its demand calls for, and most get one.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def deal(rows: DataFrame, on: Sequence[str], rows_per_shard: int) -> DataFrame:
-    """Add `shard`, which divides each key's distinct rows into parts of about that size.
+class Sharded(NamedTuple):
+    """`rows` that lead with the `on` columns and their `shard`, and each key's number of `shards` in `demand`."""
 
-    One task makes all of a key's copies, so under extreme demand the shards grow as fast as their number.
-    """
-    shards = F.expr(f"int(ceil(least(count(*) / {rows_per_shard}, sqrt(count(*))))) AS shards")
-    sized = rows.join(rows.groupBy(*on).agg(shards), list(on))
-    return sized.withColumn("shard", F.pmod(F.hash(*rows.columns), "shards")).drop("shards")
+    rows: DataFrame
+    demand: DataFrame
+    on: list[str]
+
+    def copies(self, shared: DataFrame) -> DataFrame:
+        """Repeat the shared rows for every shard of their key."""
+        demanded = shared.join(self.demand, self.on)
+        return demanded.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard").drop("shards")
 
+    def join(self, shared: DataFrame) -> DataFrame:
+        """Pair the rows with their key's shared rows. The pairs stay partitioned by key and shard."""
+        return self.rows.hint("merge").join(self.copies(shared), [*self.on, "shard"])
 
-def copy_to_shards(shared: DataFrame, dealt: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Repeat the shared rows for every shard that `deal` gave their key."""
-    return shared.join(dealt.select(*on, "shard").distinct().hint("shuffle_hash"), list(on))
 
+def shard(rows: DataFrame, on: Sequence[str], rows_per_shard: int) -> Sharded:
+    """Divide each key's rows, which must be distinct, into shards of about that size.
 
-def join_dealt(dealt: DataFrame, shared: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Join the result of `deal` to the shared rows. These stream past, and are never sorted or broadcast."""
-    return copy_to_shards(shared, dealt, on).join(dealt.hint("shuffle_hash"), [*on, "shard"])
+    One task makes all copies of a shared row, so under extreme demand the shards grow as fast as their number.
+    """
+    shards = F.expr(f"int(ceil(least(count(*) / {rows_per_shard}, sqrt(count(*))))) AS shards")
+    demand = rows.groupBy(*on).agg(shards)
+    number = F.pmod(F.xxhash64(*rows.columns), "shards").cast("int").alias("shard")
+    others = [name for name in rows.columns if name not in on]
+    return Sharded(rows.join(demand, list(on)).select(*on, number, *others), demand, list(on))

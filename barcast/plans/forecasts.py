@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from barcast.jobs.forecasting import answer_requests, write_responses
 from barcast.operators import forecasting, responses
 from barcast.operators.evaluation import mse_of
-from barcast.operators.ranges import deal_ranges, range_features, range_series
+from barcast.operators.features import complete_rows
+from barcast.operators.ranges import range_indicators, shard_ranges
 from barcast.operators.requests import default_ranges, validate
 from barcast.plans.models import train_universe
 from barcast.schemas import FEATURES, RANGE_KEY
@@ -48,8 +49,8 @@ def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's own feature table, with the indicators restarted at its start date."""
     requests = materialize(_validated(spark, data_dir).where("is_valid").select("request_id", *RANGE_KEY))
-    series = range_series(deal_ranges(requests), read_table(spark, data_dir, "daily_bars"))
-    rows = range_features(series, ("request_id", "ticker"))
+    enriched = range_indicators(shard_ranges(requests), read_table(spark, data_dir, "daily_bars"))
+    rows = complete_rows(enriched, "request_id", "split")
     return rows.select("request_id", "trade_date", "ticker", "split", *FEATURES, "target")
 
 

@@ -1,57 +1,56 @@
 """Technical indicators for every ticker and day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barcast.functions import indicators
-from barcast.operators.features import last_bars
-from barcast.operators.indicators import with_indicators
-from barcast.operators.macd import with_macd
+from barcast.functions.windows import Passes, add_columns
+from barcast.operators.features import last_bars, with_indicators
 from barcast.plans.bars import kept_bars
 from barcast.schemas import BAR_KEY
 
 
-def _per_bar(bars: DataFrame, columns: dict[str, Column], *inputs: str) -> DataFrame:
-    return bars.withColumns(columns).select(*BAR_KEY, *inputs, *columns)
+def _per_bar(spark: SparkSession, data_dir: str, indicator: Passes, column: str = "close_price") -> DataFrame:
+    return add_columns(kept_bars(spark, data_dir).select(*BAR_KEY, column), indicator)
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change of the close since the previous bar, in price and as a share."""
-    return _per_bar(kept_bars(spark, data_dir), indicators.changes())
+    return _per_bar(spark, data_dir, indicators.changes()).drop("close_price")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-, 20- and 50-bar means of the close."""
-    return _per_bar(kept_bars(spark, data_dir), indicators.moving_averages())
+    return _per_bar(spark, data_dir, indicators.moving_averages()).drop("close_price")
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar relative strength index, with the mean gain and loss behind it."""
-    return _per_bar(kept_bars(spark, data_dir).withColumns(indicators.changes()), indicators.relative_strength())
+    return _per_bar(spark, data_dir, indicators.relative_strength()).drop("close_price")
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12- and 26-bar exponential averages of the close, their difference and its signal line."""
-    return with_macd(kept_bars(spark, data_dir).select(*BAR_KEY, "close_price")).drop("close_price")
+    return _per_bar(spark, data_dir, indicators.macd()).drop("close_price")
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-bar mean and deviation of the close, and the bands two deviations either side."""
-    return _per_bar(kept_bars(spark, data_dir), indicators.bands()).drop("volatility")
+    return _per_bar(spark, data_dir, indicators.bands()).drop("close_price", "volatility")
 
 
 def volume_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5- and 20-bar means of the traded volume."""
-    return _per_bar(kept_bars(spark, data_dir), indicators.volume_averages(), "volume")
+    return _per_bar(spark, data_dir, indicators.volume_averages(), "volume")
 
 
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-bar deviation of the close as a share of its mean."""
-    return _per_bar(kept_bars(spark, data_dir), indicators.bands()).select(*BAR_KEY, "volatility")
+    return _per_bar(spark, data_dir, indicators.bands()).select(*BAR_KEY, "volatility")
 
 
 def next_close_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar labelled with the next bar's day and close."""
-    return _per_bar(kept_bars(spark, data_dir), indicators.next_close(), "close_price")
+    return _per_bar(spark, data_dir, indicators.next_close())
 
 
 def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

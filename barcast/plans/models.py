@@ -6,7 +6,7 @@ from barcast.jobs.training import METRICS, seed_store, train_listed, train_runs
 from barcast.operators import experiments
 from barcast.operators.bundles import bundle_parts
 from barcast.operators.evaluation import leaderboard, rank_models
-from barcast.operators.indicators import with_indicators
+from barcast.operators.features import with_indicators
 from barcast.operators.pooled import pooled_predictions
 from barcast.operators.preprocessing import TrainingSet, prepare_training
 from barcast.operators.ridge import ridge_predictions, with_ridge
@@ -85,12 +85,12 @@ def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each ticker's ridge penalty on the last fifth of its training rows."""
-    return experiments.search_alpha(experiments.validation_set(split_features(spark, data_dir)))
+    return experiments.search_alpha(experiments.validation_set(with_indicators(kept_bars(spark, data_dir))))
 
 
 def knn_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each ticker's number of neighbours on the last fifth of its training rows."""
-    return experiments.search_neighbours(experiments.validation_set(split_features(spark, data_dir)))
+    return experiments.search_neighbours(experiments.validation_set(with_indicators(kept_bars(spark, data_dir))))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well ridge predicts the close 1, 5 and 20 bars ahead."""
-    return experiments.multi_horizon(with_indicators(kept_bars(spark, data_dir)))
+    return experiments.multi_horizon(kept_bars(spark, data_dir))
 
 
 def train_universe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
