@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from barcast.functions.windows import Passes, decaying_sum, rolling_mean, rolling_mean_and_deviation, together
 
-KNOWN_CLOSE = {"_known_close": "last(close_price) IGNORE NULLS OVER $earlier_rows"}
+KNOWN_CLOSE = {"_known_close": "last(close_price) IGNORE NULLS OVER ($earlier_rows)"}
 
 # The logarithm of a weight too small to show in a double. It keeps years of missing closes from underflowing.
 LOG_NEGLIGIBLE = -60
@@ -16,13 +16,13 @@ LOG_NEGLIGIBLE = -60
 
 def next_close() -> Passes:
     """The next bar's day and close."""
-    return [{"target_date": "lead(trade_date) OVER $series", "target": "lead(close_price) OVER $series"}]
+    return [{"target_date": "lead(trade_date) OVER ($series)", "target": "lead(close_price) OVER ($series)"}]
 
 
 def changes() -> Passes:
     """The change of the close in price, and as a return, for which a missing close counts as unchanged."""
     return [
-        {"price_delta": "close_price - lag(close_price) OVER $series", **KNOWN_CLOSE},
+        {"price_delta": "close_price - lag(close_price) OVER ($series)", **KNOWN_CLOSE},
         {"returns": "try_divide(coalesce(close_price, _known_close), _known_close) - 1"},
     ]
 
@@ -54,7 +54,7 @@ def relative_strength(period: int = 14) -> Passes:
 
     An unknown change counts as none, and a period without any movement has no index.
     """
-    previous = "lag(close_price) OVER $series"
+    previous = "lag(close_price) OVER ($series)"
     return [
         {"_gain": f"greatest(0D, close_price - {previous})", "_loss": f"greatest(0D, {previous} - close_price)"},
         *together(rolling_mean("avg_gain", "_gain", period), rolling_mean("avg_loss", "_loss", period)),
@@ -78,13 +78,14 @@ def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Passes:
         log_decay = f"if(_move IS NULL, 0, {log_kept})"
         return decaying_sum(name, f"coalesce(_move, 0) * exp({log_decay})", log_decay)
 
-    known_no = "max(if(close_price IS NULL, NULL, _bar_no)) OVER $earlier_rows"
-    signal_alpha = 2 / (signal + 1)
+    known_no = "max(if(close_price IS NULL, NULL, _bar_no)) OVER ($earlier_rows)"
+    alpha = 2 / (signal + 1)
+    signal_decay, *signal_sum = decaying_sum("_signal", f"{alpha}D * (_slow - _fast)", f"{math.log1p(-alpha)}D")
     return [
-        {"_bar_no": "row_number() OVER $series", "_ends_year": "lead(_year) OVER $series > _year", **KNOWN_CLOSE},
+        {"_bar_no": "row_number() OVER ($series)", "_ends_year": "lead(_year) OVER ($series) > _year", **KNOWN_CLOSE},
         {"_gap": f"_bar_no - {known_no}", "_move": "close_price - _known_close", "_close": "coalesce(close_price, _known_close)"},
-        *together(trailing("_fast", fast), trailing("_slow", slow)),
-        *decaying_sum("_signal", f"{signal_alpha}D * (_slow - _fast)", f"{math.log1p(-signal_alpha)}D"),
+        *together(trailing("_fast", fast), trailing("_slow", slow), [signal_decay]),
+        *signal_sum,
         {
             f"ema{fast}": "_close - _fast",
             f"ema{slow}": "_close - _slow",

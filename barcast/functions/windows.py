@@ -27,11 +27,11 @@ def add_columns(rows: DataFrame, passes: Passes, keys: Sequence[str] = TICKER) -
     """
     series = f"PARTITION BY {', '.join(keys)} ORDER BY _year, trade_date"
     windows = {
-        "series": f"({series})",
-        "earlier_rows": f"({series} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-        "rows_so_far": f"({series} ROWS UNBOUNDED PRECEDING)",
-        "all_rows": f"({series} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
-        "year_so_far": f"(PARTITION BY {', '.join(keys)}, _year ORDER BY trade_date ROWS UNBOUNDED PRECEDING)",
+        "series": series,
+        "earlier_rows": f"{series} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
+        "rows_so_far": f"{series} ROWS UNBOUNDED PRECEDING",
+        "all_rows": f"{series} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
+        "year_so_far": f"PARTITION BY {', '.join(keys)}, _year ORDER BY trade_date ROWS UNBOUNDED PRECEDING",
     }
     rows = rows.selectExpr("*", "year(trade_date) AS _year")
     for columns in passes:
@@ -48,7 +48,7 @@ def together(*statistics: Passes) -> Passes:
 
 
 def _back(column: str, rows: int) -> str:
-    return f"lag({column}, {rows}) OVER $series" if rows else column
+    return f"lag({column}, {rows}) OVER ($series)" if rows else column
 
 
 def _runs(period: int) -> dict[int, int]:
@@ -90,10 +90,10 @@ def decaying_sum(name: str, term: str, log_decay: str) -> Passes:
     to overflow. The results of the earlier years, one pair of numbers each, are then folded in.
     """
     decay, in_year = f"_{name}_decay", f"_{name}_in_year"
-    year_ends = f"collect_list(if(_ends_year, struct({decay} AS decay, {in_year} AS value), NULL)) OVER $earlier_rows"
+    year_ends = f"collect_list(if(_ends_year, struct({decay} AS decay, {in_year} AS value), NULL)) OVER ($earlier_rows)"
     carried = f"aggregate({year_ends}, 0D, (before, year) -> before * year.decay + year.value)"
     return [
-        {decay: f"exp(sum({log_decay}) OVER $year_so_far)"},
-        {in_year: f"{decay} * sum(({term}) / {decay}) OVER $year_so_far"},
+        {decay: f"exp(sum({log_decay}) OVER ($year_so_far))"},
+        {in_year: f"{decay} * sum(({term}) / {decay}) OVER ($year_so_far)"},
         {name: f"{in_year} + {decay} * {carried}"},
     ]

@@ -116,8 +116,8 @@ def multi_horizon(kept: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> Data
     A train row whose label lies beyond the first test day is left out, as it would leak the test period.
     """
     labels = ", ".join(
-        f"struct({bars} AS horizon, lead(close_price, {bars}) OVER $series AS target, "
-        f"lead(trade_date, {bars}) OVER $series AS label_date)"
+        f"struct({bars} AS horizon, lead(close_price, {bars}) OVER ($series) AS target, "
+        f"lead(trade_date, {bars}) OVER ($series) AS label_date)"
         for bars in horizons
     )
     rows = complete_rows(with_indicators(kept, TICKER, [{"labels": f"array({labels})"}]), "split", "labels")

@@ -31,7 +31,7 @@ def train_size(rows: str) -> str:
 def split_by_time(eligible: str) -> Passes:
     """Number and count the rows that meet a SQL condition. The latest have the `split` test, the others train."""
     return [
-        {"row_no": f"count_if({eligible}) OVER $rows_so_far", "feature_rows": f"count_if({eligible}) OVER $all_rows"},
+        {"row_no": f"count_if({eligible}) OVER ($rows_so_far)", "feature_rows": f"count_if({eligible}) OVER ($all_rows)"},
         {"split": f"CASE WHEN {eligible} THEN if(row_no > {train_size('feature_rows')}, 'test', 'train') END"},
     ]
 
@@ -39,7 +39,7 @@ def split_by_time(eligible: str) -> Passes:
 def with_rolling_indicators(bars: DataFrame, keys: Sequence[str] = TICKER, *extras: Passes) -> DataFrame:
     """`with_indicators` without MACD and its signal line, for jobs that only count rows."""
     rolling = together(
-        [{"bar_no": "row_number() OVER $series"}],
+        [{"bar_no": "row_number() OVER ($series)"}],
         indicators.next_close(),
         indicators.changes(),
         indicators.moving_averages(),

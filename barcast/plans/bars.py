@@ -8,17 +8,13 @@ from barcast.jobs import ingest
 from barcast.jobs.training import TRAINING_END, TRAINING_START
 from barcast.operators.bars import keep_first, select_bars
 from barcast.operators.profiling import coverage
+from barcast.plans.inputs import kept_bars
 from barcast.schemas import BAR_KEY, BAR_VALUES
 from barcast.session import new_run_folder
 from barcast.sources import bar_files
 from barcast.sources.tables import read_table
 
 
-def kept_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first delivery of each ticker and day, with its fetch time. Most other queries start from it."""
-    return keep_first(read_table(spark, data_dir, "daily_bars"))
-
-
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per ticker and day: the first to arrive, even if faulty, with the number of copies."""
     return kept_bars(spark, data_dir).drop("fetched_at")

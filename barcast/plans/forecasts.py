@@ -79,6 +79,12 @@ def train_then_forecast(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def forward_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each request with a forecast of the close after its range, rather than of the range's own last close."""
+    answers = forecasting.forecast(*_inputs(spark, data_dir), from_last_bar=True)
+    return answers.select("request_id", "ticker", "status", "best_model", "best_mse", *FORECAST)
+
+
 def request_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's errors and rank on each request's own holdout."""
     return forecasting.model_metrics(forecasting.forecast(*_inputs(spark, data_dir)))

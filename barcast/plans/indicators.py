@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.functions import indicators
 from barcast.functions.windows import Passes, add_columns
 from barcast.operators.features import last_bars, with_indicators
-from barcast.plans.bars import kept_bars
+from barcast.plans.inputs import kept_bars
 from barcast.schemas import BAR_KEY
 
 

@@ -6,13 +6,12 @@ from barcast.jobs.training import METRICS, seed_store, train_listed, train_runs
 from barcast.operators import experiments
 from barcast.operators.bundles import bundle_parts
 from barcast.operators.evaluation import leaderboard, rank_models
-from barcast.operators.features import with_indicators
+from barcast.operators.features import feature_rows, with_indicators
 from barcast.operators.pooled import pooled_predictions
 from barcast.operators.preprocessing import TrainingSet, prepare_training
 from barcast.operators.ridge import ridge_predictions, with_ridge
 from barcast.operators.training import LEARNERS, REDUCED_SVR, fit_and_predict, fit_bundles, holdout_predictions
-from barcast.plans.bars import kept_bars
-from barcast.plans.features import feature_table, split_features
+from barcast.plans.inputs import kept_bars, split_features
 from barcast.schemas import BAR_KEY, TICKER
 from barcast.session import new_run_folder
 from barcast.sources.tables import read_table
@@ -95,7 +94,7 @@ def knn_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How ridge would have done in each quarter had it been retrained just before."""
-    folds = experiments.walk_forward(feature_table(spark, data_dir))
+    folds = experiments.walk_forward(feature_rows(kept_bars(spark, data_dir)))
     return folds.select("ticker", "quarter_start", "train_rows", "test_rows", "components", "mse", "r2")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.jobs.audit import run_audit
 from barcast.operators import profiling, quality
-from barcast.plans.bars import kept_bars
+from barcast.plans.inputs import kept_bars
 from barcast.schemas import BAR_KEY, BAR_VALUES
 from barcast.session import materialize, new_run_folder
 from barcast.sources import exports

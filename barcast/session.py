@@ -5,12 +5,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     # One job generates a few hundred classes. With room for only 100, Spark would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python line behind every column expression doubles the time it takes to build a plan.
