@@ -39,23 +39,24 @@ def _lists(offsets: np.ndarray, items: pa.Array) -> pa.Array:
 
 
 def _trees_to_arrow(trees: Trees) -> pa.Array:
-    roots, is_leaf = trees.roots(), trees.axis == LEAF
+    offsets, is_leaf = np.append(trees.roots, len(trees.axis)), trees.axis == LEAF
+    own_root = trees.roots.repeat(np.diff(offsets))
     fields = {
         "axis": pa.array(trees.axis, pa.int32(), mask=is_leaf),
         "threshold": pa.array(trees.threshold, pa.float64(), mask=is_leaf),
-        "le_node": pa.array(trees.le_node - roots[trees.tree], pa.int32(), mask=is_leaf),
-        "gt_node": pa.array(trees.gt_node - roots[trees.tree], pa.int32(), mask=is_leaf),
+        "le_node": pa.array(trees.le_node - own_root, pa.int32(), mask=is_leaf),
+        "gt_node": pa.array(trees.gt_node - own_root, pa.int32(), mask=is_leaf),
         "leaf": pa.array(trees.value, pa.float64(), mask=~is_leaf),
     }
-    return _lists(np.append(roots, len(is_leaf)), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+    return _lists(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
 def _trees_from_arrow(trees: pa.Array) -> Trees:
     nodes, sizes = trees.flatten(), trees.value_lengths().to_numpy()
-    roots = (sizes.cumsum() - sizes).repeat(sizes)
+    roots = sizes.cumsum() - sizes
     axis, threshold, le_node, gt_node, leaf = (field.fill_null(0).to_numpy() for field in nodes.flatten())
     axis = np.where(nodes.field("leaf").is_valid(), LEAF, axis)
-    return Trees(np.arange(len(sizes)).repeat(sizes), axis, threshold, le_node + roots, gt_node + roots, leaf)
+    return Trees(roots, axis, threshold, le_node + roots.repeat(sizes), gt_node + roots.repeat(sizes), leaf)
 
 
 def model_to_arrow(model: Model) -> pa.Array:

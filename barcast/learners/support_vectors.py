@@ -7,7 +7,10 @@ import numpy as np
 
 MAX_STAGES = 100
 MAX_NEWTON_STEPS = 50
-LINE_SEARCH_HALVINGS = 16
+LINE_SEARCH_HALVINGS = 12
+
+# The most kernel values that are held at once, 128 MB: the whole matrix for 16 years of daily bars.
+MAX_KERNEL_VALUES = 4096**2
 
 
 class KernelModel(NamedTuple):
@@ -19,7 +22,8 @@ class KernelModel(NamedTuple):
     weights: np.ndarray
 
     def predict(self, queries: np.ndarray) -> np.ndarray:
-        return self.intercept + gaussian(queries, self.points, self.gamma) @ self.weights
+        blocks = np.array_split(queries, len(queries) * len(self.points) // MAX_KERNEL_VALUES + 1)
+        return self.intercept + np.concatenate([gaussian(block, self.points, self.gamma) @ self.weights for block in blocks])
 
 
 def gaussian(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
@@ -87,15 +91,21 @@ def _solve_dual(multiply: Callable, solve: Callable, labels, cost, epsilon, tole
 
 
 def fit_exact(points, labels, *, cost, epsilon, tolerance) -> KernelModel:
-    """The optimal model. It holds the series' kernel matrix, 8 bytes times its rows squared."""
+    """The optimal model. A series too long for its kernel matrix to be held computes the values as it needs them."""
     gamma = _default_gamma(points)
-    kernel = gaussian(points, points, gamma)
+    kernel = gaussian(points, points, gamma) if len(points) ** 2 <= MAX_KERNEL_VALUES else None
+
+    def model(intercept, weights):
+        return KernelModel(intercept, gamma, points[weights != 0], weights[weights != 0])
+
+    def multiply(weights):
+        return model(0.0, weights).predict(points) if kernel is None else kernel @ weights
 
     def solve(rows, shift, sides):
-        return _solve_shifted(kernel.take(rows, axis=0).take(rows, axis=1), shift, sides)
+        among = gaussian(points[rows], points[rows], gamma) if kernel is None else kernel[rows].take(rows, axis=1)
+        return _solve_shifted(among, shift, sides)
 
-    intercept, weights = _solve_dual(kernel.dot, solve, labels, cost, epsilon, tolerance)
-    return KernelModel(intercept, gamma, points[weights != 0], weights[weights != 0])
+    return model(*_solve_dual(multiply, solve, labels, cost, epsilon, tolerance))
 
 
 def fit_reduced(points, labels, *, cost, epsilon, tolerance, landmarks) -> KernelModel:

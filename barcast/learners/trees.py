@@ -1,46 +1,33 @@
-"""Squared-error regression trees: boosted (Friedman, 2001) or bagged (Breiman, 2001)."""
+"""Regression trees as flat arrays, and the two kinds of model made of them."""
 
-import heapq
 from typing import NamedTuple
 
 import numpy as np
 
 LEAF = -1
-SAMPLES_PER_PASS = 16_000
 
 
 class Trees(NamedTuple):
-    """The nodes of one or more trees. Each tree's nodes lie together, root first."""
+    """The nodes of several trees. Each tree's nodes lie together, starting at its entry in `roots`."""
 
-    tree: np.ndarray
+    roots: np.ndarray
     axis: np.ndarray
     threshold: np.ndarray
     le_node: np.ndarray
     gt_node: np.ndarray
     value: np.ndarray
 
-    def roots(self) -> np.ndarray:
-        return np.searchsorted(self.tree, np.arange(self.tree[-1] + 1 if len(self.tree) else 0))
-
-    def take(self, nodes: np.ndarray) -> "Trees":
-        """Only these nodes, in this order."""
-        position = np.zeros(len(self.tree), np.int64)
-        position[nodes] = np.arange(len(nodes))
-        kept = Trees(*(field[nodes] for field in self))
-        return kept._replace(le_node=position[kept.le_node], gt_node=position[kept.gt_node])
-
     def values(self, points: np.ndarray) -> np.ndarray:
         """What each tree (rows) gives for each point (columns)."""
-        roots = self.roots()
-        reached = np.repeat(roots, len(points))
-        first_cell = np.tile(np.arange(len(points)) * points.shape[1], len(roots))
+        reached = np.repeat(self.roots, len(points))
+        first_cell = np.tile(np.arange(len(points)) * points.shape[1], len(self.roots))
         walking = np.flatnonzero(self.axis[reached] != LEAF)
         while walking.size:
             node = reached[walking]
             goes_left = points.take(first_cell[walking] + self.axis[node]) <= self.threshold[node]
             reached[walking] = node = np.where(goes_left, self.le_node[node], self.gt_node[node])
             walking = walking[self.axis[node] != LEAF]
-        return self.value[reached].reshape(len(roots), len(points))
+        return self.value[reached].reshape(len(self.roots), len(points))
 
 
 class Boosted(NamedTuple):
@@ -59,117 +46,11 @@ class Forest(NamedTuple):
     trees: Trees
 
     def predict(self, points: np.ndarray) -> np.ndarray:
-        return self.trees.values(points).mean(axis=0)
-
-
-def _chain(parts: list[Trees]) -> Trees:
-    shifted, trees, nodes = [], 0, 0
-    for part in parts:
-        shifted.append(part._replace(tree=part.tree + trees, le_node=part.le_node + nodes, gt_node=part.gt_node + nodes))
-        trees, nodes = trees + part.tree[-1] + 1, nodes + len(part.tree)
-    return Trees(*map(np.concatenate, zip(*shifted)))
-
-
-def _bin(points: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each axis: the rows in sorted order, their equal-count bins and each bin's upper edge."""
-    order = np.argsort(points.T, axis=1, kind="stable")
-    bins, edges = np.empty(order.shape, np.int32), np.zeros(order.shape)
-    for axis, values in enumerate(np.take_along_axis(points.T, order, axis=1)):
-        quantile = np.searchsorted(values, values) * max_bins // len(values)
-        _, firsts, bins[axis] = np.unique(quantile, return_index=True, return_inverse=True)
-        below, above = values[firsts[1:] - 1], values[firsts[1:]]
-        edges[axis, : len(below)] = np.minimum((below + above) / 2, np.nextafter(above, -np.inf))
-    return np.ascontiguousarray(order), bins, edges
-
-
-def _grow(labels, order, bins, edges, count=1, max_depth=None, min_leaf=1, l2=0.0) -> tuple[Trees, np.ndarray]:
-    """Grow `count` trees on equal shares of `order`, a level at a time. Also give each node's gain.
-
-    Every axis lists the samples node by node and sorted within a node, so one running sum of the labels
-    prices every possible split of a whole level.
-    """
-    sizes, tree = np.full(count, order.shape[1] // count), np.arange(count)
-    rounding_noise = (1e-9 * np.abs(labels).max()) ** 2
-    side = np.empty(len(labels), np.int8)
-    levels, grown = [], 0
-    while len(sizes):
-        starts, slots = sizes.cumsum() - sizes, np.arange(order.shape[1])
-        totals = np.add.reduceat(labels.take(order[0]), starts)
-        value, grown = totals / (sizes + l2), grown + len(sizes)
-        if len(levels) == max_depth:
-            unused = np.zeros_like(tree)
-            levels.append((tree, unused + LEAF, unused, unused, unused, value, unused))
-            break
-
-        left = slots - (starts - 1).repeat(sizes)
-        right = sizes.repeat(sizes) - left
-        shared_mean = totals / (sizes + 2 * l2)
-        surplus = labels.take(order).cumsum(axis=1)
-        surplus -= (totals.cumsum() - totals).repeat(sizes) + shared_mean.repeat(sizes) * (left + l2)
-        surplus *= surplus
-        surplus[:, :-1] *= bins[:, :-1] != bins[:, 1:]
-        merit = surplus.max(axis=0) / np.where(np.minimum(left, right) >= min_leaf, (left + l2) * (right + l2), np.inf)
-        best = np.maximum.reduceat(merit, starts)
-        winners = (merit == best.repeat(sizes)).nonzero()[0]
-        cut = winners[winners.searchsorted(starts)]
-        axis = surplus[:, cut].argmax(axis=0)
-        gain = best * (sizes + 2 * l2) - totals * (value - shared_mean)
-        splits = gain > rounding_noise
-
-        parents = tree[splits]
-        le_node = splits.cumsum() + (grown - 1)
-        cell = axis * len(slots) + cut
-        threshold = edges[axis, (bins.take(cell) + bins.take(cell + 1, mode="clip") - 1) // 2]
-        levels.append((tree, np.where(splits, axis, LEAF), threshold, le_node, le_node + len(parents), value, gain))
-
-        goes = np.where(slots <= cut.repeat(sizes), 1, 2) * splits.repeat(sizes)
-        side[order.take((cell - cut).repeat(sizes) + slots)] = goes
-        sides = side.take(order)
-        moved = np.concatenate([np.flatnonzero(sides == way).reshape(len(order), -1) for way in (1, 2)], axis=1)
-        order, bins = order.take(moved), bins.take(moved)
-        sizes, tree = np.concatenate([left[cut[splits]], right[cut[splits]]]), np.concatenate([parents, parents])
-
-    *fields, gains = map(np.concatenate, zip(*levels))
-    return Trees(*fields), gains
-
-
-def _best_leaves_first(tree: Trees, gains: np.ndarray, max_leaves: int) -> Trees:
-    """What remains of a tree if the most gainful leaf is always split next, up to `max_leaves`."""
-    if len(gains) < 2 * max_leaves:
-        return tree
-    axis, kept, splittable = np.full_like(tree.axis, LEAF), [0], [(-gains[0], 0)]
-    for _ in range(max_leaves - 1):
-        node = heapq.heappop(splittable)[1]
-        axis[node] = tree.axis[node]
-        for child in (tree.le_node[node], tree.gt_node[node]):
-            kept.append(child)
-            if tree.axis[child] != LEAF:
-                heapq.heappush(splittable, (-gains[child], child))
-    return tree._replace(axis=axis).take(np.array(kept))
-
-
-def boost(points, labels, *, trees, learning_rate, max_depth, max_leaves, max_bins, min_leaf, l2) -> Boosted:
-    """Start from the mean label and fit each tree to the remaining errors. Leaves include the rate."""
-    binned = _bin(points, max_bins)
-    errors, fitted = labels - labels.mean(), []
-    for _ in range(trees):
-        tree = _best_leaves_first(*_grow(errors, *binned, max_depth=max_depth, min_leaf=min_leaf, l2=l2), max_leaves)
-        fitted.append(tree._replace(value=tree.value * learning_rate))
-        errors = errors - fitted[-1].values(points)[0]
-    return Boosted(labels.mean(), _chain(fitted))
-
-
-def bag(points, labels, *, trees, seed) -> Forest:
-    """Grow each tree in full on its own bootstrap sample, many trees in one pass."""
-    rows = len(labels)
-    order, bins, edges = _bin(points, rows)
-    random, per_pass, fitted = np.random.default_rng(seed), max(1, SAMPLES_PER_PASS // rows), []
-    for done in range(0, trees, per_pass):
-        count = min(per_pass, trees - done)
-        first_sample = np.arange(count)[:, None] * rows
-        draws = np.bincount((random.integers(rows, size=(count, rows)) + first_sample).ravel(), minlength=count * rows)
-        samples = (order[:, None, :] + first_sample).ravel()
-        drawn = [cells.repeat(draws[samples]).reshape(len(order), -1) for cells in (samples, np.tile(bins, count))]
-        forest, _ = _grow(np.tile(labels, count), *drawn, edges, count)
-        fitted.append(forest.take(np.argsort(forest.tree, kind="stable")))
-    return Forest(_chain(fitted))
+        values = self.trees.values(points)
+        # Rounding can put the mean of equal values just outside of them.
+        return values.mean(axis=0).clip(values.min(axis=0), values.max(axis=0))
+
+
+def threshold_between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """The midpoint, kept under the upper value even where the two are neighbouring doubles."""
+    return np.minimum((below + above) / 2, np.nextafter(above, -np.inf))

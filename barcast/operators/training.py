@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.learners.boosting import Boosting
 from barcast.learners.bundle_format import Model, component_scores, model_to_arrow, saved_models
+from barcast.learners.forest import RandomForest
 from barcast.learners.neighbours import Neighbours
 from barcast.learners.support_vectors import fit_exact, fit_reduced
-from barcast.learners.trees import bag, boost
 from barcast.operators.preprocessing import TrainingSet
 from barcast.operators.ridge import with_ridge
 from barcast.schemas import FEATURES, MODEL_TYPES, MODELS, double_fields
@@ -28,10 +29,10 @@ Learner = Callable[[np.ndarray, np.ndarray], Model]
 BOOSTING = {"trees": 100, "learning_rate": 0.1, "max_depth": 5}
 SUPPORT_VECTORS = {"cost": 100.0, "epsilon": 0.1, "tolerance": 1e-3}
 LEARNERS: dict[str, Learner] = {
-    "boosted_depthwise": partial(boost, **BOOSTING, max_leaves=32, max_bins=256, min_leaf=1, l2=1.0),
-    "boosted_leafwise": partial(boost, **BOOSTING, max_leaves=31, max_bins=255, min_leaf=20, l2=0.0),
+    "boosted_depthwise": Boosting(**BOOSTING, max_leaves=32, max_bins=256, min_leaf_rows=1, l2=1.0),
+    "boosted_leafwise": Boosting(**BOOSTING, max_leaves=31, max_bins=255, min_leaf_rows=20, l2=0.0),
     "knn": Neighbours,
-    "random_forest": partial(bag, trees=100, seed=42),
+    "random_forest": RandomForest(trees=100, seed=42),
     "svr": partial(fit_exact, **SUPPORT_VECTORS),
 }
 REDUCED_SVR: Learner = partial(fit_reduced, **SUPPORT_VECTORS, landmarks=256)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -27,13 +28,19 @@ class SqlResults:
         return self.connection.table(name).to_arrow_table()
 
 
+def by_series(rows: pa.Table, key: str = "ticker", order: str = "trade_date") -> dict[object, pd.DataFrame]:
+    """Each key's rows, in order."""
+    return {value: group.sort_values(order).reset_index(drop=True) for value, group in rows.to_pandas().groupby(key)}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Equal columns and rows in any order. Doubles may differ by the tolerance, relative or absolute."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
-    actual, expected = (rows.sort_by([(name, "ascending") for name in exact]) for rows in (actual, expected))
+    doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in doubles_last if not pa.types.is_nested(field.type)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
         if pa.types.is_floating(got.type):
             assert got.is_null().equals(wanted.is_null()), f"nulls of {name}"
