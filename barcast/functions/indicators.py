@@ -6,7 +6,7 @@ Periods count bars, not calendar days, and include the current bar.
 import math
 from collections.abc import Sequence
 
-from barcast.functions.windows import Passes, decaying_sum, rolling_mean, rolling_mean_and_deviation, together
+from barcast.functions.windows import YEAR_ENDS, Passes, decaying_sum, rolling_mean, rolling_spread, together
 
 KNOWN_CLOSE = {"_known_close": "last(close_price) IGNORE NULLS OVER ($earlier_rows)"}
 
@@ -40,7 +40,7 @@ def volume_averages(periods: Sequence[int] = (5, 20)) -> Passes:
 def bands(period: int = 20, width: float = 2.0) -> Passes:
     """The Bollinger bands, and the volatility: the same sample deviation as a share of the mean."""
     return [
-        *rolling_mean_and_deviation("bb_middle", "bb_std", "close_price", period),
+        *rolling_spread("bb_middle", "bb_std", "close_price", period),
         {
             "bb_upper": f"bb_middle + {width}D * bb_std",
             "bb_lower": f"bb_middle - {width}D * bb_std",
@@ -62,28 +62,37 @@ def relative_strength(period: int = 14) -> Passes:
     ]
 
 
-def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Passes:
+def macd(fast: int = 12, slow: int = 26, signal: int = 9, resume_from: str | None = None) -> Passes:
     """Two exponential averages of the close, their difference, and its own average, the signal line.
 
     A span gives the newest value the weight 2 / (span + 1). An average is null before the first close and starts
     at it. A missing close repeats it, and the next close weighs more for every bar that was missed.
+
+    `resume_from` names a struct column that, on a series' first bar only, may hold that bar's known results.
     """
     if min(fast, slow, signal) < 2:
         raise ValueError("An exponential average needs a span of at least 2.")
 
+    def saved(name: str) -> str:
+        return f"{resume_from}.{name}" if resume_from else "NULL"
+
     # Tracking how far an average trails the close keeps a small MACD exact beside a large price.
     def trailing(name: str, span: int) -> Passes:
         alpha = 2 / (span + 1)
         log_kept = f"greatest({LOG_NEGLIGIBLE}, -log1p({alpha}D * exp({-math.log1p(-alpha)}D * _gap)))"
-        log_decay = f"if(_move IS NULL, 0, {log_kept})"
-        return decaying_sum(name, f"coalesce(_move, 0) * exp({log_decay})", log_decay)
+        term = f"coalesce(close_price - {saved(f'ema{span}')}, _move * exp({log_kept}), 0)"
+        return decaying_sum(name, term, f"if(_move IS NULL, 0, {log_kept})")
 
-    known_no = "max(if(close_price IS NULL, NULL, _bar_no)) OVER ($earlier_rows)"
-    alpha = 2 / (signal + 1)
-    signal_decay, *signal_sum = decaying_sum("_signal", f"{alpha}D * (_slow - _fast)", f"{math.log1p(-alpha)}D")
+    weight = 2 / (signal + 1)
+    signal_term = f"coalesce({saved('signal_line')}, {weight}D * (_slow - _fast))"
+    signal_decay, *signal_sum = decaying_sum("_signal", signal_term, f"{math.log1p(-weight)}D")
     return [
-        {"_bar_no": "row_number() OVER ($series)", "_ends_year": "lead(_year) OVER ($series) > _year", **KNOWN_CLOSE},
-        {"_gap": f"_bar_no - {known_no}", "_move": "close_price - _known_close", "_close": "coalesce(close_price, _known_close)"},
+        {"_bar_no": "row_number() OVER ($series)", **YEAR_ENDS, **KNOWN_CLOSE},
+        {
+            "_gap": "_bar_no - max(if(close_price IS NULL, NULL, _bar_no)) OVER ($earlier_rows)",
+            "_move": "close_price - _known_close",
+            "_close": "coalesce(close_price, _known_close)",
+        },
         *together(trailing("_fast", fast), trailing("_slow", slow), [signal_decay]),
         *signal_sum,
         {

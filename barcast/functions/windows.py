@@ -19,6 +19,9 @@ Passes = list[dict[str, str]]
 # combining runs, is four times faster. Unlike a difference of running totals, it loses no precision.
 RUN = 5
 
+# The column that a pass before any `decaying_sum` must add.
+YEAR_ENDS = {"_ends_year": "lead(_year) OVER ($series) > _year"}
+
 
 def add_columns(rows: DataFrame, passes: Passes, keys: Sequence[str] = TICKER) -> DataFrame:
     """Compute the passes along each series in date order. `keys` identify a series, which has one row per day.
@@ -66,7 +69,7 @@ def rolling_mean(name: str, column: str, period: int) -> Passes:
     return [sums, {name: f"({total}) / {period}"}]
 
 
-def rolling_mean_and_deviation(mean: str, deviation: str, column: str, period: int) -> Passes:
+def rolling_spread(mean: str, deviation: str, column: str, period: int) -> Passes:
     """`rolling_mean` and the sample standard deviation, from the squares within and between the runs."""
     runs = _runs(period)
     within = {

@@ -23,6 +23,9 @@ MIN_FEATURE_ROWS = 30
 REQUESTS_PER_SHARD = 256
 HAS_HISTORY = f"feature_rows >= {MIN_FEATURE_ROWS}"
 
+# The columns that make up an answer's forecast.
+FORECAST = ("feature_date", "next_day_prediction", "current_price", "change_pct", "direction")
+
 
 def _bundle_facts(bundles: DataFrame) -> DataFrame:
     return bundles.select("ticker", "bundle_id", "train_start", "train_end", F.size(model_names()).alias("model_count"))

@@ -9,6 +9,7 @@ from barcast.jobs.forecasting import answer_requests, write_responses
 from barcast.operators import forecasting, responses
 from barcast.operators.evaluation import mse_of
 from barcast.operators.features import complete_rows
+from barcast.operators.forecasting import FORECAST
 from barcast.operators.ranges import range_indicators, shard_ranges
 from barcast.operators.requests import default_ranges, validate
 from barcast.plans.models import train_universe
@@ -16,8 +17,6 @@ from barcast.schemas import FEATURES, RANGE_KEY
 from barcast.session import materialize, new_run_folder
 from barcast.sources.tables import read_table
 
-FORECAST = ("feature_date", "next_day_prediction", "current_price", "change_pct", "direction")
-
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(read_table(spark, data_dir, "forecast_requests"), read_table(spark, data_dir, "ticker_universe"))

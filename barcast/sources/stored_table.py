@@ -8,16 +8,17 @@ Nothing is ever deleted. A table takes one writer at a time.
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.sources.tables import STRICT_READ
 
-Merge = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 
-def newest_by(*keys: str) -> Merge:
+def newest_by(*keys: str) -> Step:
     """The merge in which a key's most recently written row wins."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -27,79 +28,109 @@ def newest_by(*keys: str) -> Merge:
     return merge
 
 
+def matching(keys: DataFrame) -> Step:
+    """The selection of the rows that agree with one of `keys` in all of its columns."""
+    return lambda rows: rows.join(keys, keys.columns, "left_semi")
+
+
+class _Commit(NamedTuple):
+    """One write. It stands in for the earlier ones from `oldest` on, and was folded `level` times."""
+
+    number: int
+    oldest: int
+    level: int
+    batch: str
+
+    @property
+    def folder(self) -> str:
+        return f"commit={self.number:010}.{self.oldest}.{self.level}.{self.batch}"
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table at `path`. On reading, `merge` reduces the rows that several writes hold for the same key.
 
-    If the schema has a `deleted` column, a winning row in which that is true removes its key. The writes
-    are folded into one whenever there are more than `max_commits`, which keeps reading cheap.
+    If the schema has a `deleted` column, a winning row in which that is true removes its key. Every
+    `fold_size` upserts are folded into one, and so are that many folds, which keeps the folders to read few.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    merge: Merge | None = None
+    merge: Step | None = None
     file_format: str = "parquet"
     write_options: dict[str, str] = field(default_factory=dict)
-    max_commits: int = 30
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The rows as of now, unaffected by later writes. `only` names the values of key columns to keep."""
-        commits = self._live_commits()
-        rows = self._load(commits, f"{self.schema}, commit string")
-        columns = [name for name in rows.columns if name not in ("commit", "deleted")]
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        if self.merge and len(commits) > 1:
-            rows = self.merge(rows)
-        return (rows.where("deleted IS NOT TRUE") if "deleted" in rows.columns else rows).select(*columns)
+    fold_size: int = 10
+
+    def read(self, only: Step | None = None) -> DataFrame:
+        """The rows as of now, unaffected by later writes. `only` selects by key, before any merging."""
+        rows = self._merged(self._live_commits(), only)
+        return rows.where("deleted IS NOT TRUE").drop("deleted") if "deleted" in rows.columns else rows
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Write rows with distinct keys, and return them as stored. A named `batch` is written only once."""
-        label = f"rows-{batch or uuid.uuid4().hex}"
-        done = [name for name in self._folders() if name.split(".", 2)[2] == label and self._is_complete(name)]
-        commit = done[0] if done else self._write(rows, label)
-        if len(self._live_commits()) > self.max_commits:
-            self.replace(self.read())
-        return self._load([commit], rows.schema.toDDL()).drop("commit")
+        done = [commit for commit in self._commits() if commit.batch == batch and self._is_complete(commit)]
+        if not done:
+            self._fold()
+            done = [self._write(rows, batch=batch)]
+        return self._load(done, rows.schema.toDDL()).drop("commit")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        self._write(rows, "all")
+        self._write(rows, oldest=0)
         return self.read()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self._live_commits())
 
-    def _write(self, rows: DataFrame, label: str) -> str:
-        numbers = [int(name.removeprefix("commit=").partition(".")[0]) for name in self._folders()]
-        name = f"commit={max(numbers, default=0) + 1:010}.{uuid.uuid4().hex[:8]}.{label}"
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new read will use, for a retention policy to remove."""
+        live = self._live_commits()
+        unused = [commit for commit in self._commits() if live and commit < live[0] and commit not in live]
+        return [f"{self.path}/{commit.folder}" for commit in unused]
+
+    def _fold(self) -> None:
+        newest = self._live_commits()[: self.fold_size]
+        if len(newest) == self.fold_size and len({commit.level for commit in newest}) == 1:
+            self._write(self._merged(newest), oldest=newest[-1].oldest, level=newest[0].level + 1)
+            self._fold()
+
+    def _write(self, rows: DataFrame, batch: str | None = None, oldest: int | None = None, level: int = 0) -> _Commit:
+        number = max((commit.number for commit in self._commits()), default=0) + 1
+        commit = _Commit(number, number if oldest is None else oldest, level, batch or uuid.uuid4().hex)
         options = self.write_options | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.format(self.file_format).options(**options).save(f"{self.path}/{name}")
-        return name
+        rows.write.format(self.file_format).options(**options).save(f"{self.path}/{commit.folder}")
+        return commit
+
+    def _merged(self, commits: list[_Commit], only: Step | None = None) -> DataFrame:
+        rows = self._load(commits, self.schema)
+        columns = rows.columns[:-1]
+        rows = only(rows) if only else rows
+        return (self.merge(rows) if self.merge and len(commits) > 1 else rows).select(*columns)
 
-    def _load(self, commits: list[str], schema: str) -> DataFrame:
+    def _load(self, commits: list[_Commit], schema: str) -> DataFrame:
+        schema = f"{schema}, commit string"
         if not commits:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.format(self.file_format).schema(schema).options(basePath=self.path, **STRICT_READ)
-        return reader.load([f"{self.path}/{name}" for name in commits])
+        return reader.load([f"{self.path}/{commit.folder}" for commit in commits])
 
-    def _live_commits(self) -> list[str]:
+    def _live_commits(self) -> list[_Commit]:
         live = []
-        for name in filter(self._is_complete, sorted(self._folders(), reverse=True)):
-            live.append(name)
-            if name.split(".", 2)[2] == "all":
-                break
+        for commit in sorted(self._commits(), reverse=True):
+            if (not live or commit.number < live[-1].oldest) and self._is_complete(commit):
+                live.append(commit)
         return live
 
-    def _folders(self) -> list[str]:
+    def _commits(self) -> list[_Commit]:
         files, path = self._locate(self.path)
         names = [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
-        return [name for name in names if name.startswith("commit=")]
+        fields = (name.removeprefix("commit=").split(".", 3) for name in names if name.startswith("commit="))
+        return [_Commit(*map(int, numbers), batch) for *numbers, batch in fields]
 
-    def _is_complete(self, name: str) -> bool:
-        files, marker = self._locate(f"{self.path}/{name}/_SUCCESS")
+    def _is_complete(self, commit: _Commit) -> bool:
+        files, marker = self._locate(f"{self.path}/{commit.folder}/_SUCCESS")
         return files.exists(marker)
 
     def _locate(self, location: str):
@@ -115,3 +146,12 @@ def publish(path: str, rows: DataFrame) -> DataFrame:
 def upsert_into(path: str, rows: DataFrame, *keys: str) -> DataFrame:
     """Add the rows to the table at `path` in place of those with the same keys, and return them as stored."""
     return StoredTable(rows.sparkSession, path, rows.schema.toDDL(), newest_by(*keys)).upsert(rows)
+
+
+def read_output(spark: SparkSession, path: str, *keys: str) -> DataFrame:
+    """Read a table that `publish` wrote or, given its keys, one that `upsert_into` wrote."""
+    live = StoredTable(spark, path, "")._live_commits()
+    if not live:
+        raise FileNotFoundError(f"No completed write at {path}.")
+    schema = spark.read.parquet(f"{path}/{live[0].folder}").schema.toDDL()
+    return StoredTable(spark, path, schema, newest_by(*keys) if keys else None).read()

@@ -1,69 +1,45 @@
 """Tables that follow a stream of delivered bars or downloaded files.
 
 Bars arrive years late and still count, so no watermark could ever release their state. The history
-lives in a stored bar table instead, and each batch reworks only the tickers that it touches.
+lives in a stored bar table instead, and the jobs of `barcast.jobs.incremental` apply each batch to it.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from barcast.jobs import incremental
+from barcast.jobs import incremental, ingest
 from barcast.jobs.audit import verdict_table
-from barcast.jobs.ingest import file_bar_table, load_files
-from barcast.operators.bars import keep_first
 from barcast.operators.bundles import serving_bundles
-from barcast.sources.bar_files import load_totals
-from barcast.sources.stored_table import StoredTable, newest_by
 from barcast.streaming.job import StreamJob
 
-LOAD_TOTALS = (
-    "ticker string, files bigint, good_lines bigint, bar_count bigint, first_date date, last_date date, last_close double"
-)
-
 
 def follow_bars(bars: DataFrame, output: str) -> StreamJob:
     """Keep one bar per ticker and day."""
-    store = incremental.bar_table(bars.sparkSession, output)
-    return StreamJob(bars, lambda rows, batch: store.upsert(keep_first(rows), batch), store, output)
-
-
-def _derive(
-    bars: DataFrame, output: str, table: StoredTable, update: Callable[[StoredTable, DataFrame, str], object]
-) -> StreamJob:
-    store = incremental.bar_table(bars.sparkSession, output)
-    return StreamJob(bars, lambda rows, batch: update(table, incremental.absorb(store, rows, batch), batch), table, output)
+    return StreamJob(bars, incremental.update_bars, incremental.bar_table, output)
 
 
 def follow_verdicts(bars: DataFrame, output: str) -> StreamJob:
     """Keep every ticker's issue counts and verdict."""
-    return _derive(bars, output, verdict_table(bars.sparkSession, output), incremental.update_verdicts)
+    return StreamJob(bars, incremental.update_verdicts, verdict_table, output)
 
 
 def follow_snapshots(bars: DataFrame, output: str) -> StreamJob:
     """Keep every ticker's latest close and indicators."""
-    return _derive(bars, output, incremental.snapshot_table(bars.sparkSession, output), incremental.update_snapshots)
+    return StreamJob(bars, incremental.update_snapshots, incremental.snapshot_table, output)
 
 
 def follow_features(bars: DataFrame, output: str) -> StreamJob:
     """Keep the labelled feature rows."""
-    return _derive(bars, output, incremental.feature_table(bars.sparkSession, output), incremental.update_features)
+    return StreamJob(bars, incremental.update_features, incremental.feature_table, output)
 
 
 def follow_errors(bars: DataFrame, bundles: DataFrame, output: str) -> StreamJob:
     """Keep the monthly errors of the current saved models, which stay the same while the job lives."""
     update = partial(incremental.update_errors, bundles=serving_bundles(bundles))
-    return _derive(bars, output, incremental.error_table(bars.sparkSession, output), update)
+    return StreamJob(bars, update, incremental.error_table, output)
 
 
 def follow_files(files: DataFrame, output: str) -> StreamJob:
     """Load each landed file once, and keep every ticker's load totals."""
-    lines = file_bar_table(files.sparkSession, output)
-    totals = StoredTable(files.sparkSession, f"{output}/load_totals", LOAD_TOTALS, newest_by("ticker"))
-
-    def apply_batch(landed: DataFrame, batch: str) -> None:
-        tickers = load_files(landed, output, batch).select("ticker").distinct()
-        totals.upsert(load_totals(lines.read(only=tickers)), batch)
-
-    return StreamJob(files, apply_batch, totals, output)
+    return StreamJob(files, ingest.load_and_count, ingest.load_total_table, output)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barcast.sources.stored_table import StoredTable
@@ -11,15 +11,15 @@ from barcast.sources.stored_table import StoredTable
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Applies each batch of `stream` under a name that a replay repeats, and keeps its progress in `output`.
+    """Calls `apply_batch` with each batch of `stream`, the `output` folder, and a name that a replay repeats.
 
     Stored tables write a named batch only once, so every row takes effect exactly once across restarts.
     Give each job an output folder of its own.
     """
 
     stream: DataFrame
-    apply_batch: Callable[[DataFrame, str], object]
-    table: StoredTable
+    apply_batch: Callable[[DataFrame, str, str], object]
+    open_table: Callable[[SparkSession, str], StoredTable]
     output: str
     output_mode: str = "append"
 
@@ -30,8 +30,15 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived since the last run, then stop and return the table."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
-        return self.table.read()
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The table as of the last completed batch."""
+        return self.open_table(self.stream.sparkSession, self.output).read()
 
     def _writer(self) -> DataStreamWriter:
-        writer = self.stream.writeStream.outputMode(self.output_mode).option("checkpointLocation", f"{self.output}/progress")
-        return writer.foreachBatch(lambda rows, batch_id: self.apply_batch(rows, f"stream-{batch_id}"))
+        return (
+            self.stream.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.output}/progress")
+            .foreachBatch(lambda rows, batch_id: self.apply_batch(rows, self.output, f"stream-{batch_id}"))
+        )

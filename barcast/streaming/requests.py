@@ -4,9 +4,9 @@ A request counts once however late it is logged again, so the ids seen so far st
 store without a watermark. For a long-lived stream, use the RocksDB state store, as `build_session` does.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from barcast.operators.forecasting import forecast, with_bundle_ids_as_of
+from barcast.operators.forecasting import FORECAST, forecast, with_bundle_ids_as_of
 from barcast.operators.requests import ERRORS, daily_traffic, validate
 from barcast.session import materialize
 from barcast.sources.stored_table import StoredTable, newest_by
@@ -19,30 +19,35 @@ ANSWERS = (
 TRAFFIC = "request_day date, " + ", ".join(f"{name} bigint" for name in ("requests", "valid_requests", *ERRORS))
 
 
+def traffic_table(spark: SparkSession, output: str) -> StoredTable:
+    """The number of requests and of validation errors per day of receipt."""
+    return StoredTable(spark, f"{output}/traffic", TRAFFIC, newest_by("request_day"))
+
+
+def answer_table(spark: SparkSession, output: str) -> StoredTable:
+    """One answer per request."""
+    return StoredTable(spark, f"{output}/answers", ANSWERS)
+
+
 def follow_traffic(requests: DataFrame, universe: DataFrame, output: str) -> StreamJob:
-    """Keep the number of requests and of validation errors per day of receipt."""
-    table = StoredTable(requests.sparkSession, f"{output}/traffic", TRAFFIC, newest_by("request_day"))
-    return StreamJob(daily_traffic(validate(requests, universe)), table.upsert, table, output, "update")
+    """Keep the daily counts. Spark's streaming aggregation hands over only the days that a batch changes."""
 
+    def store_days(days: DataFrame, folder: str, batch: str) -> None:
+        # Spark saves its state only if the batch is computed, which the upsert would skip on a replay.
+        traffic_table(days.sparkSession, folder).upsert(materialize(days), batch)
 
-def serve_requests(requests: DataFrame, universe: DataFrame, bundles: DataFrame, bars: DataFrame, output: str) -> StreamJob:
+    return StreamJob(daily_traffic(validate(requests, universe)), store_days, traffic_table, output, "update")
+
+
+def serve_requests(
+    requests: DataFrame, universe: DataFrame, bundles: DataFrame, bars: DataFrame, output: str
+) -> StreamJob:
     """Answer each request once, from the saves and bars that existed when it was received."""
-    table = StoredTable(requests.sparkSession, f"{output}/answers", ANSWERS)
-
-    def apply_batch(validated: DataFrame, batch: str) -> None:
-        checked = with_bundle_ids_as_of(materialize(validated), bundles)
-        answers = forecast(checked, bars, bundles).selectExpr(
-            "request_id",
-            "ticker",
-            "status",
-            "if(status = 'ok', bundle_id, NULL) AS bundle_id",
-            "best_model",
-            "feature_date",
-            "next_day_prediction",
-            "current_price",
-            "change_pct",
-            "direction",
-        )
-        table.upsert(answers, batch)
-
-    return StreamJob(validate(requests, universe), apply_batch, table, output)
+
+    def answer(validated: DataFrame, folder: str, batch: str) -> None:
+        answers = forecast(with_bundle_ids_as_of(materialize(validated), bundles), bars, bundles)
+        used_bundle = "if(status = 'ok', bundle_id, NULL) AS bundle_id"
+        rows = answers.selectExpr("request_id", "ticker", "status", used_bundle, "best_model", *FORECAST)
+        answer_table(validated.sparkSession, folder).upsert(rows, batch)
+
+    return StreamJob(validate(requests, universe), answer, answer_table, output)

@@ -9,13 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from barcast.schemas import BAR_VALUES, FEATURES, MODELS
+from barcast.sources.tables import TABLE_SCHEMAS
 
 NAN = float("nan")
 FIRST_DAY = date(2023, 9, 1)
 HEADER = "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits"
 AWKWARD_TICKERS = ("007", "brk.b", "BRK.B", ' a,"b" ', "Ünï/=%", "")
 
-_ids = itertools.count(10**12)
+_ids = itertools.count(2**62)
 
 _NUMBER, _MOMENT = pa.float64(), pa.timestamp("us")
 _VECTOR = pa.list_(_NUMBER)
@@ -62,6 +63,10 @@ def table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema(COLUMNS[name]))
 
 
+def frame(spark, name: str, rows: list[dict]):
+    return spark.createDataFrame(table(name, rows), TABLE_SCHEMAS[name])
+
+
 def read_rows(folder: Path | str, name: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 
@@ -166,7 +171,7 @@ def odd_rows() -> dict[str, list[dict]]:
     """Rows for every table that sit on the edges of the rules."""
     served = ("FAULTY", "COPIED", "RISING", "ALMOST", "FLAT", "NO_BARS", *AWKWARD_TICKERS)
     listed = (*served, "BRIEF", "BARELY", "SINGLE", "RISING")
-    logged_twice = request(" RISING\t", "2023-1-5")
+    logged_twice = request("\u00a0RISING\t", "2023-1-5")
     line = "2025-06-02 00:00:00+09:00,1,2,0.5,1.5,10,0,0"
     return {
         "daily_bars": _odd_bars(),
@@ -179,7 +184,7 @@ def odd_rows() -> dict[str, list[dict]]:
             bundle("BRIEF", **dict.fromkeys(MODELS)),
         ],
         "forecast_requests": [
-            *(request(ticker) for ticker in (*listed, None, "rising", "​RISING")),
+            *(request(ticker) for ticker in (*listed, None, "rising", "\u200bRISING")),
             *(request("COPIED", received_at=datetime(2025, month, 1, hour)) for month in (1, 3, 5) for hour in (3, 12)),
             *(request("RISING", end=end) for end in ("2023-01-30", "2023-01-31", "2022-01-01", "2024-02-30", None)),
             *(request("FAULTY", end="2025-05-01", received_at=datetime(2025, month, 1)) for month in (4, 5)),
@@ -195,7 +200,7 @@ def odd_rows() -> dict[str, list[dict]]:
             training_run("FAULTY", end=date(2022, 1, 1), requested_at=datetime(2025, 7, 1)),
         ],
         "bar_files": [
-            download("NEW_raw_data.csv", f"﻿{HEADER}\r\n{line}\r\n\r\n{HEADER}\r\n{line},9\r\n{line[:30]}"),
+            download("NEW_raw_data.csv", f"\ufeff{HEADER}\r\n{line}\r\n\r\n{HEADER}\r\n{line},9\r\n{line[:30]}"),
             download("NEW_raw_data.csv", f"{HEADER}\n{line.replace('1.5', 'NaN')}\n", datetime(2025, 6, 2)),
             download("RISING_raw_data.csv", "Volume,Note,Close,Low,High,Open,Date\n7,x,1e1,.5,+2.,,2023-09-01"),
             download("JUNK_raw_data.csv", "\n".join([HEADER, *(line.replace(",10,", f",{v},") for v in ("1.0", " 1"))])),
