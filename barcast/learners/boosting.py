@@ -47,10 +47,12 @@ class Boosting:
     def _grow(self, errors: np.ndarray, bins: np.ndarray, bin_count: int) -> tuple[np.ndarray, ...]:
         """One tree: each node's axis, last bin on the left and value, and the bottom node that each row reaches."""
         axes, rows = bins.shape
-        axis, cut = np.full((2, 2 ** (self.max_depth + 1) - 1), LEAF)
+        axis = np.full(2 ** (self.max_depth + 1) - 1, LEAF)
+        # A leaf's cut is the last bin, so its rows go on to its left child and keep their value.
+        cut = np.full(len(axis), bin_count - 1)
         value, gain = np.zeros((2, len(axis)))
         row_nos, cell_errors = np.arange(rows), np.tile(errors, axes)
-        cells = bins + bin_count * np.arange(axes)[:, None]
+        cells, per_node = bins + bin_count * np.arange(axes)[:, None], axes * bin_count
         min_gain = MIN_GAIN_SHARE * (errors @ errors)
 
         position = np.zeros(rows, np.intp)
@@ -59,21 +61,28 @@ class Boosting:
             level = slice(width - 1, 2 * width - 1)
             totals, sizes = np.bincount(position, errors, width), np.maximum(np.bincount(position, None, width), 1)
             value[level] = totals / (sizes + self.l2)
-            if depth == self.max_depth:
+            splittable = sizes >= 2 * self.min_leaf_rows
+            if depth == self.max_depth or not splittable.any():
                 break
-            slots, shape = (cells + position * (axes * bin_count)).ravel(), (width, axes, bin_count)
+            # Each splittable node has a histogram. The rows of all other nodes land in a spare first one.
+            slots = (cells + (splittable.cumsum() * splittable * per_node)[position]).ravel()
+            nodes = np.flatnonzero(splittable)
             left_sums, left_rows = (
-                np.bincount(slots, weights, width * axes * bin_count).reshape(shape).cumsum(axis=2).reshape(width, -1)
+                np.bincount(slots, weights, (len(nodes) + 1) * per_node)[per_node:]
+                .reshape(-1, bin_count)
+                .cumsum(axis=1)
+                .reshape(-1, per_node)
                 for weights in (cell_errors, None)
             )
-            best, gain[level] = self._best_cuts(left_sums, left_rows, totals, sizes)
-            # Under a leaf, all rows go left: the last bin of the last axis is its cut.
-            axis[level], cut[level] = np.divmod(np.where(gain[level] > min_gain, best, LEAF), bin_count)
+            best, gains = self._best_cuts(left_sums, left_rows, totals[nodes], sizes[nodes])
+            nodes += level.start
+            axis[nodes], cut[nodes] = np.divmod(np.where(gains > min_gain, best, LEAF), bin_count)
+            gain[nodes] = gains
             position = 2 * position + (bins[axis[level][position], row_nos] > cut[level][position])
 
         if np.count_nonzero(axis != LEAF) >= self.max_leaves:
             self._keep_best_leaves(axis, value, gain)
-        return axis, cut, self.learning_rate * value, position + width - 1
+        return axis, cut, self.learning_rate * value, level.start + position
 
     def _best_cuts(self, left_sums, left_rows, totals, sizes) -> tuple[np.ndarray, np.ndarray]:
         """Each node's best cut and its gain, given the errors and rows on the left of every candidate."""

@@ -1,5 +1,7 @@
 """Epsilon-insensitive support vector regression with a Gaussian kernel, exact or of a fixed size."""
 
+import bisect
+import warnings
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -7,7 +9,6 @@ import numpy as np
 
 MAX_STAGES = 100
 MAX_NEWTON_STEPS = 50
-LINE_SEARCH_HALVINGS = 12
 
 # The most kernel values that are held at once, 128 MB: the whole matrix for 16 years of daily bars.
 MAX_KERNEL_VALUES = 4096**2
@@ -43,6 +44,26 @@ def _solve_shifted(symmetric: np.ndarray, shift: float, sides: np.ndarray) -> np
     return np.linalg.solve(symmetric.T, sides)
 
 
+def _weights_for(errors: np.ndarray, corners: np.ndarray, cost: float) -> np.ndarray:
+    """The slope of the rounded-off loss: 0 inside the tube, rising to the cost between the corners on each side."""
+    return np.interp(errors, corners, [-cost, 0, 0, cost])
+
+
+def _best_step(errors, change, corners, cost, norm_slope: float, norm_curvature: float) -> float:
+    """How much of a change of the predictions minimises the objective, whose slope is linear between corners."""
+
+    def slope(step: float) -> float:
+        return norm_slope + step * norm_curvature - _weights_for(errors - step * change, corners, cost) @ change
+
+    if not slope(0) < 0 < slope(1):
+        return 1.0
+    crossings = (errors[change != 0] - corners[:, None]) / change[change != 0]
+    steps = np.concatenate([[0], np.sort(crossings[(0 < crossings) & (crossings < 1)]), [1]])
+    after = bisect.bisect(steps, 0, key=slope)
+    around = steps[after - 1 : after + 1]
+    return np.interp(0, [slope(step) for step in around], around)
+
+
 def _solve_dual(multiply: Callable, solve: Callable, labels, cost, epsilon, tolerance) -> tuple[float, np.ndarray]:
     """The intercept and one weight per row, by a semismooth Newton augmented Lagrangian method.
 
@@ -50,19 +71,14 @@ def _solve_dual(multiply: Callable, solve: Callable, labels, cost, epsilon, tole
     rounds off the corners of the loss less than the one before. Its Newton steps only solve for the rows
     on the edge of the tube, which are few. It ends once no row is further than `tolerance` from optimal.
     """
-
-    def weight_for(error):
-        return np.sign(error) * np.minimum(np.maximum(np.abs(error) - epsilon, 0) / smoothing, cost)
-
-    def slope(step):
-        return fitted @ shift + step * (moved @ shift) - weight_for(error - step * (moved + lift)) @ (moved + lift)
-
     weights, anchor, fitted = np.zeros((3, len(labels)))
-    intercept, smoothing = np.median(labels), (labels.std() / 50 + tolerance) / cost
+    centred, intercept = labels - np.median(labels), 0.0
+    smoothing = (labels.std() / 20 + tolerance) / cost
     for _ in range(MAX_STAGES):
-        error = labels - fitted - intercept + smoothing * anchor
+        corners = np.array([-epsilon - smoothing * cost, -epsilon, epsilon, epsilon + smoothing * cost])
+        errors = centred - fitted - intercept + smoothing * anchor
         for _ in range(MAX_NEWTON_STEPS):
-            wanted = weight_for(error)
+            wanted = _weights_for(errors, corners, cost)
             if np.abs(wanted - weights).sum() + abs(wanted.sum()) < tolerance:
                 break
             edge = np.flatnonzero((wanted != 0) & (np.abs(wanted) < cost))
@@ -72,22 +88,24 @@ def _solve_dual(multiply: Callable, solve: Callable, labels, cost, epsilon, tole
             direct, per_lift = solve(edge, smoothing, sides).T
             lift = (weights.sum() + shift.sum() + direct.sum()) / (per_lift.sum() if len(edge) else 1 / smoothing)
             shift[edge] = direct - lift * per_lift
-            moved = multiply(shift)
 
-            step = 1.0
-            if slope(step) > 0:
-                for halving in range(1, LINE_SEARCH_HALVINGS):
-                    step -= np.copysign(0.5**halving, slope(step))
+            moved = multiply(shift)
+            step = _best_step(errors, moved + lift, corners, cost, fitted @ shift, moved @ shift)
             weights, fitted, intercept = weights + step * shift, fitted + step * moved, intercept + step * lift
-            error = error - step * (moved + lift)
+            errors = errors - step * (moved + lift)
 
-        previous, anchor = anchor, weight_for(error)
-        if max(smoothing * np.abs(anchor - previous).max(), np.abs(anchor - weights).sum()) < tolerance:
-            # Every intercept between the two middle corners of the loss is optimal; the median is their midpoint.
-            residuals = labels - multiply(anchor)
-            return np.median([residuals - epsilon, residuals + epsilon]), anchor
+        previous, anchor = anchor, _weights_for(errors, corners, cost)
+        if max(smoothing * np.abs(anchor - previous).max(), np.abs(anchor - weights).sum(), abs(anchor.sum())) < tolerance:
+            weights = anchor
+            break
         smoothing = max(smoothing / 2, tolerance / cost)
-    raise ArithmeticError("The support vector fit did not converge.")
+    else:
+        # One stubborn series must not fail a whole market's run. Its holdout error still shows how good it is.
+        warnings.warn("A support vector fit stopped short of its tolerance.", RuntimeWarning, stacklevel=2)
+
+    # Every intercept between the two middle corners of the loss is optimal; the median is their midpoint.
+    residuals = labels - multiply(weights)
+    return np.median([residuals - epsilon, residuals + epsilon]), weights
 
 
 def fit_exact(points, labels, *, cost, epsilon, tolerance) -> KernelModel:

@@ -65,24 +65,31 @@ def moments_before(rows: DataFrame, keys: Sequence[str], period: str) -> DataFra
         .withColumn("offsets", F.zip_with("means", "origin", lambda mean, origin: mean - origin))
         .select(*keys, period, "row_count", "origin", "offsets", F.posexplode("covariance").alias("column_no", "within"))
     )
-    earlier = f"OVER (PARTITION BY {', '.join(keys)}, column_no ORDER BY {period} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-
-    def pooled(term: str) -> str:
-        return f"(sum(row_count * ({term})) {earlier} / sum(row_count) {earlier})"
+    earlier = (
+        f"OVER (PARTITION BY {', '.join(keys)}, column_no ORDER BY {period} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
 
-    def covariance(at: int) -> str:
-        own, other = "offsets[column_no]", f"offsets[{at}]"
-        return f"{pooled(f'within[{at}] + {own} * {other}')} - {pooled(own)} * {pooled(other)}"
+    def running_sums(term: str) -> str:
+        return f"array({', '.join(f'sum(row_count * ({term.format(at)})) {earlier}' for at in range(len(COLUMNS)))})"
 
-    running = per_column.selectExpr(
+    sums = per_column.selectExpr(
         *keys,
         period,
         "column_no",
+        "origin[column_no] AS origin",
         f"sum(row_count) {earlier} AS row_count",
-        f"origin[column_no] + {pooled('offsets[column_no]')} AS mean",
-        f"array({', '.join(map(covariance, range(len(COLUMNS))))}) AS covariances",
-    ).withColumn("deviation", F.expr("sqrt(greatest(covariances[column_no], 0))"))
-    return _gather(running.where("row_count > 0"), (*keys, period))
+        f"{running_sums('offsets[{0}]')} AS sums",
+        f"{running_sums('within[{0}] + offsets[column_no] * offsets[{0}]')} AS products",
+    )
+    count, offset = F.col("row_count"), F.expr("sums[column_no] / row_count")
+    pooled = (
+        sums.where("row_count > 0")
+        .withColumn("mean", F.col("origin") + offset)
+        .withColumn("covariances", F.zip_with("products", "sums", lambda product, other: (product - offset * other) / count))
+        .withColumn("deviation", F.expr("sqrt(greatest(covariances[column_no], 0))"))
+    )
+    return _gather(pooled, (*keys, period))
 
 
 def correlations(group_moments: DataFrame, keys: Sequence[str]) -> DataFrame:

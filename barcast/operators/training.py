@@ -22,6 +22,7 @@ from barcast.learners.support_vectors import fit_exact, fit_reduced
 from barcast.operators.preprocessing import TrainingSet
 from barcast.operators.ridge import with_ridge
 from barcast.schemas import FEATURES, MODEL_TYPES, MODELS, double_fields
+from barcast.session import spread
 
 Learner = Callable[[np.ndarray, np.ndarray], Model]
 
@@ -37,7 +38,8 @@ LEARNERS: dict[str, Learner] = {
 }
 REDUCED_SVR: Learner = partial(fit_reduced, **SUPPORT_VECTORS, landmarks=256)
 
-TASKS_PER_CORE = 4
+# Series differ in length, so several short tasks per core finish sooner than one long one.
+TASKS_PER_CORE = 6
 
 
 class Series(NamedTuple):
@@ -74,11 +76,10 @@ def per_series(
         repeated = fit.select(leading).take(np.zeros(result.num_rows, np.int64))
         return pa.table([*repeated.columns, *result.columns], [*leading, *result.column_names])
 
-    # A fit costs far more than its bytes suggest, so the task count is set here and not left to adaptive execution.
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    groups = rows.select(*keys, "trade_date", "split", *FEATURES, "target").repartition(tasks, *keys).groupBy(*keys)
-    group_fits = fits.toDF(*fits.columns).repartition(tasks, *keys).groupBy(*keys)
+    groups, group_fits = (
+        spread(side, *keys, tasks_per_core=TASKS_PER_CORE).groupBy(*keys)
+        for side in (rows.select(*keys, "trade_date", "split", *FEATURES, "target"), fits.toDF(*fits.columns))
+    )
     return groups.cogroup(group_fits).applyInArrow(run, f"{fits.select(*leading).schema.toDDL()}, {schema}")
 
 

@@ -1,9 +1,9 @@
-"""The Spark session and the shared folder that holds intermediate results."""
+"""The Spark session, the shared folder that holds intermediate results, and the spread of work over tasks."""
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SESSION_DEFAULTS = {
@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+    # A bar is a few bytes but dozens of window functions, so even a small partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One job generates a few hundred classes. With room for only 100, Spark would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python line behind every column expression doubles the time it takes to build a plan.
@@ -47,3 +49,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows that several steps read just once, into storage that outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spread(rows: DataFrame, *keys: Column | str, tasks_per_core: int = 1) -> DataFrame:
+    """Partition by key for work that costs far more than its bytes suggest, such as fitting or opening files.
+
+    Adaptive execution would merge such partitions by size, but leaves an explicit number of them alone.
+    """
+    spark = rows.sparkSession
+    enough_for_all_cores = tasks_per_core * spark.sparkContext.defaultParallelism
+    return rows.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), enough_for_all_cores), *keys)
