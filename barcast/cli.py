@@ -82,12 +82,13 @@ def build_parser() -> ArgumentParser:
     command(audit)
     training = command(train)
     training.add_argument("--tickers", nargs="+", help="the tickers to train, instead of ticker_universe")
-    training.add_argument("--start", type=date.fromisoformat, default=TRAINING_START, help="the first day (%(default)s)")
-    training.add_argument("--end", type=date.fromisoformat, default=TRAINING_END, help="the day after the last (%(default)s)")
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    training.add_argument("--start", **day, default=TRAINING_START, help="the first day (%(default)s)")
+    training.add_argument("--end", **day, default=TRAINING_END, help="the day after the last (%(default)s)")
     command(retrain).add_argument("--store", required=True, help="the model store to update")
     forecasting = command(forecast)
     forecasting.add_argument("--store", required=True, help="a model store, or a Parquet table of saved bundles")
-    forecasting.add_argument("--from-last-bar", action="store_true", help="predict the close after each range's last bar")
+    forecasting.add_argument("--from-last-bar", action="store_true", help="predict the close after each range")
     command(query).add_argument("name", choices=QUERIES, metavar="NAME", help="a name from the list command")
     return parser
 

@@ -79,7 +79,9 @@ def macd(fast: int = 12, slow: int = 26, signal: int = 9, resume_from: str | Non
     # Tracking how far an average trails the close keeps a small MACD exact beside a large price.
     def trailing(name: str, span: int) -> Passes:
         alpha = 2 / (span + 1)
-        log_kept = f"greatest({LOG_NEGLIGIBLE}, -log1p({alpha}D * exp({-math.log1p(-alpha)}D * _gap)))"
+        per_bar = math.log1p(-alpha)
+        after_gap = f"greatest({LOG_NEGLIGIBLE}, -log1p({alpha}D * exp({-per_bar}D * _gap)))"
+        log_kept = f"if(_gap = 1, {per_bar}D, {after_gap})"
         term = f"coalesce(close_price - {saved(f'ema{span}')}, _move * exp({log_kept}), 0)"
         return decaying_sum(name, term, f"if(_move IS NULL, 0, {log_kept})")
 

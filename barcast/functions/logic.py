@@ -11,11 +11,15 @@ def any_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
 
 
-def first_match(conditions: Mapping[str, Column]) -> Column:
-    """The label of the first condition that holds, or null if none does."""
-    return F.coalesce(*(F.when(holds, label) for label, holds in conditions.items()))
+def _labels(conditions: Mapping[str, Column | str]) -> list[Column]:
+    return [F.when(F.expr(holds) if isinstance(holds, str) else holds, label) for label, holds in conditions.items()]
 
 
-def all_matches(conditions: Mapping[str, Column]) -> Column:
+def first_match(conditions: Mapping[str, Column | str]) -> Column:
+    """The label of the first condition that holds, or null if none does. A condition is a column or SQL."""
+    return F.coalesce(*_labels(conditions))
+
+
+def all_matches(conditions: Mapping[str, Column | str]) -> Column:
     """The labels of all conditions that hold, in the given order."""
-    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+    return F.array_compact(F.array(*_labels(conditions)))

@@ -6,7 +6,6 @@ column names to SQL over the columns so far, in which `$series` and the like sta
 """
 
 from collections.abc import Sequence
-from itertools import zip_longest
 from string import Template
 
 from pyspark.sql import DataFrame
@@ -38,16 +37,23 @@ def add_columns(rows: DataFrame, passes: Passes, keys: Sequence[str] = TICKER) -
     }
     rows = rows.selectExpr("*", "year(trade_date) AS _year")
     for columns in passes:
-        rows = rows.selectExpr("*", *(f"{Template(sql).substitute(windows)} AS {name}" for name, sql in columns.items()))
+        added = [f"{Template(sql).substitute(windows)} AS {name}" for name, sql in columns.items()]
+        rows = rows.selectExpr("*", *added)
     return rows.drop("_year", *(name for columns in passes for name in columns if name.startswith("_")))
 
 
 def together(*statistics: Passes) -> Passes:
-    """Let independent statistics share their passes, and any working columns that they have in common."""
-    return [
-        {name: sql for columns in same_pass for name, sql in columns.items()}
-        for same_pass in zip_longest(*statistics, fillvalue={})
-    ]
+    """Let independent statistics share their passes, and any working columns that they have in common.
+
+    Windows within a year can't share a pass with those along the series, so the others wait for them.
+    """
+    waiting, shared = [list(passes) for passes in statistics], []
+    while waiting := [passes for passes in waiting if passes]:
+        yearly = [passes for passes in waiting if any("$year_so_far" in sql for sql in passes[0].values())]
+        plain = [passes for passes in waiting if not any(" OVER " in sql for sql in passes[0].values())]
+        due = yearly + plain if yearly else waiting
+        shared.append({name: sql for passes in due for name, sql in passes.pop(0).items()})
+    return shared
 
 
 def _back(column: str, rows: int) -> str:
@@ -63,7 +69,8 @@ def rolling_mean(name: str, column: str, period: int) -> Passes:
     """The mean of the last `period` values, null unless all of them are there."""
     runs = _runs(period)
     sums = {
-        f"_{column}_sum{size}": " + ".join(["0D", *(_back(column, back) for back in range(size))]) for size in runs.values()
+        f"_{column}_sum{size}": " + ".join(["0D", *(_back(column, back) for back in range(size))])
+        for size in runs.values()
     }
     total = " + ".join(_back(f"_{column}_sum{size}", back) for back, size in runs.items())
     return [sums, {name: f"({total}) / {period}"}]
@@ -79,7 +86,8 @@ def rolling_spread(mean: str, deviation: str, column: str, period: int) -> Passe
         for size in runs.values()
     }
     squares = " + ".join(
-        f"{_back(f'_{column}_squares{size}', back)} + {size} * pow({_back(f'_{column}_sum{size}', back)} / {size} - {mean}, 2)"
+        f"{_back(f'_{column}_squares{size}', back)}"
+        f" + {size} * pow({_back(f'_{column}_sum{size}', back)} / {size} - {mean}, 2)"
         for back, size in runs.items()
     )
     return together(rolling_mean(mean, column, period), [{}, within, {deviation: f"sqrt(({squares}) / {period - 1})"}])

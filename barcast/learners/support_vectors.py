@@ -24,7 +24,8 @@ class KernelModel(NamedTuple):
 
     def predict(self, queries: np.ndarray) -> np.ndarray:
         blocks = np.array_split(queries, len(queries) * len(self.points) // MAX_KERNEL_VALUES + 1)
-        return self.intercept + np.concatenate([gaussian(block, self.points, self.gamma) @ self.weights for block in blocks])
+        sums = [gaussian(block, self.points, self.gamma) @ self.weights for block in blocks]
+        return self.intercept + np.concatenate(sums)
 
 
 def gaussian(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
@@ -95,7 +96,8 @@ def _solve_dual(multiply: Callable, solve: Callable, labels, cost, epsilon, tole
             errors = errors - step * (moved + lift)
 
         previous, anchor = anchor, _weights_for(errors, corners, cost)
-        if max(smoothing * np.abs(anchor - previous).max(), np.abs(anchor - weights).sum(), abs(anchor.sum())) < tolerance:
+        violations = (smoothing * np.abs(anchor - previous).max(), np.abs(anchor - weights).sum(), abs(anchor.sum()))
+        if max(violations) < tolerance:
             weights = anchor
             break
         smoothing = max(smoothing / 2, tolerance / cost)

@@ -48,6 +48,11 @@ def serving_bundles(bundles: DataFrame) -> DataFrame:
     return only_usable(current_bundles(bundles))
 
 
+def previous_bundles(bundles: DataFrame) -> DataFrame:
+    """Each ticker's latest usable save before its current one."""
+    return current_bundles(only_usable(bundles).join(current_bundles(bundles), "bundle_id", "left_anti"))
+
+
 def bundle_ids_as_of(moments: DataFrame, bundles: DataFrame) -> DataFrame:
     """For each `ticker` and `as_of` time, the `bundle_id` that was current then, if there was one.
 
@@ -55,7 +60,7 @@ def bundle_ids_as_of(moments: DataFrame, bundles: DataFrame) -> DataFrame:
     join is on ticker and day, and a much-requested ticker is not paired with all its saves.
     """
     asked = moments.select("ticker", "as_of", F.to_date("as_of").alias("day"))
-    saves = bundles.select("ticker", F.to_date("saved_at").alias("day"), F.struct("saved_at", "bundle_id").alias("save"))
+    saves = bundles.selectExpr("ticker", "to_date(saved_at) AS day", "struct(saved_at, bundle_id) AS save")
     earlier_days = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     overnight = (
         saves.unionByName(asked.drop("as_of"), allowMissingColumns=True)

@@ -64,6 +64,15 @@ def best(field: str) -> Column:
     return F.expr(f"get(ranking, 0).{field}")
 
 
+def error_margin(coverage_percent: int) -> Column:
+    """How far the best model's forecast misses at most in that share of cases, judged by its `holdout` errors.
+
+    This is the split conformal rule (Lei et al., 2018). It is null where the holdout is too short to tell.
+    """
+    misses = "sort_array(transform(holdout, day -> abs(day.predictions[get(ranking, 0).model_order] - day.actual)))"
+    return F.expr(f"try_element_at({misses}, int(ceil((size(holdout) + 1) * {coverage_percent} / 100)))")
+
+
 def mse_of(model: str) -> Column:
     """The error of the named model in `ranking`."""
     return F.expr(f"get(filter(ranking, entry -> entry.model = '{model}'), 0).mse")

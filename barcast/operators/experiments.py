@@ -88,12 +88,15 @@ def learning_curves(training: TrainingSet, booster: Learner) -> DataFrame:
             "test_mse": squared[:, train_rows:].mean(axis=1),
         }
 
-    return per_series(training, work, "round_no int, train_rows bigint, test_rows bigint, train_mse double, test_mse double")
+    schema = "round_no int, train_rows bigint, test_rows bigint, train_mse double, test_mse double"
+    return per_series(training, work, schema)
 
 
 def _test_errors(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return predictions.groupBy(*keys).agg(
-        F.count("*").alias("test_rows"), mean_squared_error("predicted").alias("mse"), r_squared("predicted").alias("r2")
+        F.count("*").alias("test_rows"),
+        mean_squared_error("predicted").alias("mse"),
+        r_squared("predicted").alias("r2"),
     )
 
 
@@ -132,5 +135,6 @@ def multi_horizon(kept: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> Data
         .join(training.fits.select("ticker", "scaler", "pca"), "ticker")
     )
     train_rows = F.col("row_count").alias("train_rows")
-    predictions = ridge_predictions(labelled.where("split = 'test'"), with_ridge_on_other_rows(fits), keys, [train_rows])
+    tested = labelled.where("split = 'test'")
+    predictions = ridge_predictions(tested, with_ridge_on_other_rows(fits), keys, [train_rows])
     return _test_errors(predictions, (*keys, "train_rows"))

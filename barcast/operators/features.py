@@ -31,7 +31,10 @@ def train_size(rows: str) -> str:
 def split_by_time(eligible: str) -> Passes:
     """Number and count the rows that meet a SQL condition. The latest have the `split` test, the others train."""
     return [
-        {"row_no": f"count_if({eligible}) OVER ($rows_so_far)", "feature_rows": f"count_if({eligible}) OVER ($all_rows)"},
+        {
+            "row_no": f"count_if({eligible}) OVER ($rows_so_far)",
+            "feature_rows": f"count_if({eligible}) OVER ($all_rows)",
+        },
         {"split": f"CASE WHEN {eligible} THEN if(row_no > {train_size('feature_rows')}, 'test', 'train') END"},
     ]
 
@@ -48,7 +51,8 @@ def with_rolling_indicators(bars: DataFrame, keys: Sequence[str] = TICKER, *extr
         indicators.relative_strength(),
     )
     complete = " AND ".join(f"{name} IS NOT NULL" for name in (*BAR_VALUES, *DECIDING_INDICATORS, "target"))
-    return add_columns(bars, together([*rolling, {"complete": complete}, *split_by_time("complete")], *extras), keys)
+    labels = together([{"complete": complete}], split_by_time(complete))
+    return add_columns(bars, together(rolling + labels, *extras), keys)
 
 
 def with_indicators(bars: DataFrame, keys: Sequence[str] = TICKER, *extras: Passes) -> DataFrame:

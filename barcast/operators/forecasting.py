@@ -100,7 +100,8 @@ def backtest(requests: DataFrame, bars: DataFrame, bundles: DataFrame, from_last
 def with_forecast(ranked: DataFrame) -> DataFrame:
     """Add the best model of each `ranking`, its forecast, and how that compares with `current_price`."""
     return (
-        ranked.withColumns({"best_model": best("model"), "best_mse": best("mse"), "next_day_prediction": best("forecast")})
+        ranked.withColumns({"best_model": best("model"), "best_mse": best("mse")})
+        .withColumn("next_day_prediction", best("forecast"))
         .withColumn("change_pct", change_pct(F.col("next_day_prediction"), F.col("current_price")))
         .withColumn("direction", direction(F.col("change_pct")))
     )

@@ -16,9 +16,9 @@ TARGET_AT = len(FEATURES)
 CONSTANT_TOLERANCE = 1e-12
 
 
-def is_constant(mean: Column, deviation: Column) -> Column:
-    """Whether a column varies by no more than rounding noise."""
-    return deviation <= CONSTANT_TOLERANCE * F.abs(mean)
+def real_deviation(mean: Column, deviation: Column) -> Column:
+    """The deviation, or null for a constant column: one that varies by no more than rounding noise."""
+    return F.when(deviation > CONSTANT_TOLERANCE * F.abs(mean), deviation)
 
 
 def _gather(per_column: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,7 +63,7 @@ def moments_before(rows: DataFrame, keys: Sequence[str], period: str) -> DataFra
         moments(rows, (*keys, period))
         .withColumn("origin", first_means)
         .withColumn("offsets", F.zip_with("means", "origin", lambda mean, origin: mean - origin))
-        .select(*keys, period, "row_count", "origin", "offsets", F.posexplode("covariance").alias("column_no", "within"))
+        .select("*", F.posexplode("covariance").alias("column_no", "within"))
     )
     earlier = (
         f"OVER (PARTITION BY {', '.join(keys)}, column_no ORDER BY {period} "
@@ -86,7 +86,7 @@ def moments_before(rows: DataFrame, keys: Sequence[str], period: str) -> DataFra
     pooled = (
         sums.where("row_count > 0")
         .withColumn("mean", F.col("origin") + offset)
-        .withColumn("covariances", F.zip_with("products", "sums", lambda product, other: (product - offset * other) / count))
+        .withColumn("covariances", F.zip_with("products", "sums", lambda both, other: (both - offset * other) / count))
         .withColumn("deviation", F.expr("sqrt(greatest(covariances[column_no], 0))"))
     )
     return _gather(pooled, (*keys, period))
@@ -95,7 +95,7 @@ def moments_before(rows: DataFrame, keys: Sequence[str], period: str) -> DataFra
 def correlations(group_moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every two different columns, null if either is constant."""
     names = F.lit(list(COLUMNS))
-    spreads = F.zip_with("means", "deviations", lambda mean, deviation: F.when(~is_constant(mean, deviation), deviation))
+    spreads = F.zip_with("means", "deviations", real_deviation)
     a, b, spread = F.col("a"), F.col("b"), F.col("spreads")
     correlation = F.col("value") / spread[a] / spread[b]
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.vectors import standardised_features, weighted_features
-from barcast.operators.moments import COLUMNS, is_constant, moments
+from barcast.operators.moments import COLUMNS, moments, real_deviation
 from barcast.schemas import FEATURES, PCA_TYPE, TICKER
 from barcast.session import materialize
 
@@ -29,13 +29,14 @@ class TrainingSet(NamedTuple):
 def with_scaler(group_moments: DataFrame) -> DataFrame:
     """Add `scaler`: each feature's mean and population deviation, which is 1 for a constant feature."""
     means, deviations = (F.slice(name, 1, len(FEATURES)) for name in ("means", "deviations"))
-    scales = F.zip_with(means, deviations, lambda mean, spread: F.when(is_constant(mean, spread), 1.0).otherwise(spread))
+    scales = F.zip_with(means, deviations, lambda mean, spread: F.coalesce(real_deviation(mean, spread), F.lit(1.0)))
     return group_moments.withColumn("scaler", F.struct(means.alias("means"), scales.alias("scales")))
 
 
 def scaled_covariances(covariance: pa.Array, scales: pa.Array) -> np.ndarray:
     """A batch of full covariance matrices, with the features scaled and the target as it is."""
-    upper = np.triu(covariance.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(COLUMNS), len(COLUMNS)))
+    entries = covariance.flatten().flatten().to_numpy(zero_copy_only=False)
+    upper = np.triu(entries.reshape(-1, len(COLUMNS), len(COLUMNS)))
     divisors = np.ones(upper.shape[:2])
     divisors[:, : len(FEATURES)] = scales.flatten().to_numpy().reshape(-1, len(FEATURES))
     return (upper + np.triu(upper, 1).transpose(0, 2, 1)) / divisors[:, :, None] / divisors[:, None, :]

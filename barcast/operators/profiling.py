@@ -1,9 +1,11 @@
-"""Where a ticker's history is short, repeated, missing or interrupted."""
+"""Where a ticker's history is short, repeated, missing, interrupted or implausible."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.functions.logic import all_matches, any_null
+from barcast.functions.indicators import changes, next_close
+from barcast.functions.logic import all_matches, any_null, first_match
+from barcast.functions.windows import add_columns, rolling_spread, together
 from barcast.operators.bars import listed_tickers
 from barcast.schemas import BAR_KEY, BAR_VALUES
 
@@ -50,7 +52,11 @@ def missing_values(kept: DataFrame) -> DataFrame:
     runs = (
         nulls.withColumn("run", run)
         .groupBy("ticker", "column_name", "run")
-        .agg(F.count("*").alias("rows"), F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("trade_date").alias("first_date"),
+            F.max("trade_date").alias("last_date"),
+        )
     )
     return runs.groupBy("ticker", "column_name").agg(
         F.sum("rows").alias("missing_rows"),
@@ -73,3 +79,28 @@ def gaps(bars: DataFrame) -> DataFrame:
         .groupBy("ticker", "before_date", "after_date")
         .agg(F.count("*").alias("missed_days"))
     )
+
+
+def jumps(kept: DataFrame, min_return: float = 0.1, min_deviations: float = 6.0, period: int = 20) -> DataFrame:
+    """The bars whose return is large, both outright and in standard `deviations` of the returns before it.
+
+    `kind` is `split` if one is recorded that day, `unconfirmed` without a next close, `reverted` if that
+    undoes most of the move, and else `lasting`. After a flat stretch `deviations` is null and any large move counts.
+    """
+    earlier = {"_earlier_return": "lag(returns) OVER ($series)"}
+    usual = rolling_spread("usual_return", "usual_deviation", "_earlier_return", period)
+    kind = first_match(
+        {
+            "split": "stock_splits != 0",
+            "unconfirmed": "target IS NULL",
+            "reverted": "abs(target - close_price + price_delta) < abs(price_delta) / 2",
+            "lasting": "true",
+        }
+    )
+    return (
+        add_columns(kept, together([*changes(), earlier, *usual], next_close()))
+        .where(f"price_delta IS NOT NULL AND abs(returns) > {min_return}")
+        .where(f"abs(returns - usual_return) > {min_deviations} * usual_deviation")
+        .withColumns({"deviations": F.expr("try_divide(returns - usual_return, usual_deviation)"), "kind": kind})
+        .select(*BAR_KEY, "close_price", "returns", "deviations", "kind")
+    )

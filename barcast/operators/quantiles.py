@@ -29,6 +29,7 @@ def exact_medians(rows: DataFrame, key: str, column: str) -> DataFrame:
     middle first, and values outside the bracket are moved to its ends, which leaves the median as it is.
     """
     margin = 2 / ACCURACY
-    brackets = rows.groupBy(key).agg(F.percentile_approx(column, [0.5 - margin, 0.5 + margin], ACCURACY).alias("bracket"))
+    bracket = F.percentile_approx(column, [0.5 - margin, 0.5 + margin], ACCURACY)
+    brackets = rows.groupBy(key).agg(bracket.alias("bracket"))
     clamped = F.least(F.greatest(column, F.col("bracket")[0]), F.col("bracket")[1])
     return rows.dropna(subset=column).join(brackets, key).groupBy(key).agg(F.median(clamped).alias(f"median_{column}"))

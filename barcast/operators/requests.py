@@ -32,7 +32,7 @@ def validate(requests: DataFrame, universe: DataFrame) -> DataFrame:
     )
     return (
         cleaned.join(listed_tickers(universe).withColumn("listed", F.lit(True)), "ticker", "left")
-        .select(*cleaned.columns, all_matches({code: F.expr(rule) for code, rule in ERRORS.items()}).alias("errors"))
+        .select(*cleaned.columns, all_matches(ERRORS).alias("errors"))
         .withColumns({"message": F.array_join("errors", ". "), "is_valid": F.size("errors") == 0})
     )
 

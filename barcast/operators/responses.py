@@ -40,7 +40,10 @@ def json_responses(answers: DataFrame) -> DataFrame:
         lambda entry: F.struct(entry["model"], F.struct(entry["mse"].alias("MSE"), entry["r2"].alias("R2"))),
     )
     success = F.struct(
-        F.lit(True).alias("success"), F.map_from_entries(results).alias("results"), "next_day_prediction", "current_price"
+        F.lit(True).alias("success"),
+        F.map_from_entries(results).alias("results"),
+        "next_day_prediction",
+        "current_price",
     )
     failure = F.struct(F.when(F.col("is_valid"), F.col("status")).otherwise(F.col("message")).alias("error"))
     return answers.select(

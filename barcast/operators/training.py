@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barcast.learners.boosting import Boosting
 from barcast.learners.bundle_format import Model, component_scores, model_to_arrow, saved_models
@@ -80,7 +80,8 @@ def per_series(
         spread(side, *keys, tasks_per_core=TASKS_PER_CORE).groupBy(*keys)
         for side in (rows.select(*keys, "trade_date", "split", *FEATURES, "target"), fits.toDF(*fits.columns))
     )
-    return groups.cogroup(group_fits).applyInArrow(run, f"{fits.select(*leading).schema.toDDL()}, {schema}")
+    fields = [*(fits.schema[name] for name in leading), *StructType.fromDDL(schema)]
+    return groups.cogroup(group_fits).applyInArrow(run, StructType(fields))
 
 
 def fit_and_predict(training: TrainingSet, learner: Learner, test_only: bool = False) -> DataFrame:
@@ -90,7 +91,8 @@ def fit_and_predict(training: TrainingSet, learner: Learner, test_only: bool = F
         first = series.train_rows if test_only else 0
         dates, scores, targets = series.rows_from(first)
         split = np.where(np.arange(first, len(series.dates)) < series.train_rows, "train", "test")
-        return {"trade_date": dates, "split": split, "actual": targets, "predicted": series.fit(learner).predict(scores)}
+        predicted = series.fit(learner).predict(scores)
+        return {"trade_date": dates, "split": split, "actual": targets, "predicted": predicted}
 
     return per_series(training, work, "trade_date date, split string, actual double, predicted double")
 
@@ -110,7 +112,9 @@ def holdout_predictions(training: TrainingSet, learners: Mapping[str, Learner] =
     )
 
 
-def fit_bundles(training: TrainingSet, learners: Mapping[str, Learner] = LEARNERS, carry: Sequence[str] = ()) -> DataFrame:
+def fit_bundles(
+    training: TrainingSet, learners: Mapping[str, Learner] = LEARNERS, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per series with its scaler, components, training dates and six models.
 
     `holdout` lists its rows of `holdout_predictions`, so that ranking the models needs no second pass over them.
@@ -138,4 +142,4 @@ def fit_bundles(training: TrainingSet, learners: Mapping[str, Learner] = LEARNER
 
 def holdout_of(bundles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The test-row predictions that `fit_bundles` put beside its models."""
-    return bundles.select(*keys, F.inline("holdout"))
+    return bundles.selectExpr(*keys, "inline(holdout)")

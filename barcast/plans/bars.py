@@ -29,7 +29,8 @@ def universe_bars(
 ) -> DataFrame:
     """The delivered bars of the listed tickers in the training range, repeats and faults included."""
     listed = read_table(spark, data_dir, "ticker_universe") if universe is None else universe
-    return select_bars(read_table(spark, data_dir, "daily_bars"), listed, start, end).select("seq", *BAR_KEY, *BAR_VALUES)
+    selected = select_bars(read_table(spark, data_dir, "daily_bars"), listed, start, end)
+    return selected.select("seq", *BAR_KEY, *BAR_VALUES)
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

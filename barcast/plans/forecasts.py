@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.jobs.forecasting import answer_requests, write_responses
 from barcast.operators import forecasting, responses
-from barcast.operators.evaluation import mse_of
+from barcast.operators.evaluation import error_margin, mse_of
 from barcast.operators.features import complete_rows
 from barcast.operators.forecasting import FORECAST
 from barcast.operators.ranges import range_indicators, shard_ranges
@@ -55,7 +55,8 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_forecast_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The forecast service as a batch: validate each request, backtest its saved models and forecast with the best."""
-    answers = _answer_from(spark, data_dir, f"{data_dir}/saved_bundles.parquet", output or new_run_folder(spark, "forecasts"))
+    output = output or new_run_folder(spark, "forecasts")
+    answers = _answer_from(spark, data_dir, f"{data_dir}/saved_bundles.parquet", output)
     return answers.select("request_id", "ticker", "status", "errors", "best_model", "best_mse", *FORECAST)
 
 
@@ -84,6 +85,22 @@ def forward_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", "ticker", "status", "best_model", "best_mse", *FORECAST)
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str, coverage_percent: int = 80) -> DataFrame:
+    """A band around each forward forecast, wide enough for that share of its model's errors on the holdout."""
+    requests, bars, bundles = _inputs(spark, data_dir)
+    backtests = forecasting.backtest(requests, bars, bundles, from_last_bar=True)
+    answers = forecasting.answers(requests, backtests.withColumn("margin", error_margin(coverage_percent)))
+    return answers.where("status = 'ok'").selectExpr(
+        "request_id",
+        "ticker",
+        "best_model",
+        "feature_date",
+        "next_day_prediction",
+        "next_day_prediction - margin AS lower_bound",
+        "next_day_prediction + margin AS upper_bound",
+    )
+
+
 def request_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's errors and rank on each request's own holdout."""
     return forecasting.model_metrics(forecasting.forecast(*_inputs(spark, data_dir)))
@@ -102,7 +119,8 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_responses_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every request's answer, success or error, as a JSON response."""
-    return write_responses(forecasting.forecast(*_inputs(spark, data_dir)), output or new_run_folder(spark, "forecasts"))
+    answers = forecasting.forecast(*_inputs(spark, data_dir))
+    return write_responses(answers, output or new_run_folder(spark, "forecasts"))
 
 
 def default_range_forecasts(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
@@ -111,7 +129,8 @@ def default_range_forecasts(spark: SparkSession, data_dir: str, today: date | No
     if today is None:
         latest_bar = bars.agg(F.max("trade_date")).first()[0]
         today = latest_bar + timedelta(days=1) if latest_bar else date.today()
-    requests = forecasting.with_bundle_ids(default_ranges(read_table(spark, data_dir, "ticker_universe"), today), bundles)
+    universe = read_table(spark, data_dir, "ticker_universe")
+    requests = forecasting.with_bundle_ids(default_ranges(universe, today), bundles)
     return forecasting.forecast(requests, bars, bundles).select(*RANGE_KEY, "status", "best_model", *FORECAST)
 
 
@@ -134,5 +153,12 @@ def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, bars, bundles = _inputs(spark, data_dir)
     outcomes = responses.next_bars(requests.where("is_valid"), bars)
     return responses.with_outcomes(forecasting.forecast(requests, bars, bundles), outcomes).select(
-        "request_id", "ticker", "next_day_prediction", "direction", "outcome_date", "outcome_close", "abs_error", "direction_right"
+        "request_id",
+        "ticker",
+        "next_day_prediction",
+        "direction",
+        "outcome_date",
+        "outcome_close",
+        "abs_error",
+        "direction_right",
     )

@@ -69,7 +69,8 @@ def pooled_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all six models per ticker, and rank them by their error on its holdout."""
-    return leaderboard(rank_models(holdout_predictions(_training_set(spark, data_dir)), TICKER)).select("ticker", *METRICS)
+    ranked = rank_models(holdout_predictions(_training_set(spark, data_dir)), TICKER)
+    return leaderboard(ranked).select("ticker", *METRICS)
 
 
 def fitted_model_export(spark: SparkSession, data_dir: str) -> DataFrame:

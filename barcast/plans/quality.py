@@ -41,7 +41,8 @@ def quality_reports(
 def accepted_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The deduplicated bars of the tickers without a fault. The others are listed in `rejected_tickers`."""
     kept = kept_bars(spark, data_dir)
-    rejected = publish(f"{output or new_run_folder(spark, 'gate')}/rejected_tickers", quality.audit(kept).where("NOT passed"))
+    output = output or new_run_folder(spark, "gate")
+    rejected = publish(f"{output}/rejected_tickers", quality.audit(kept).where("NOT passed"))
     return kept.join(rejected, "ticker", "left_anti").select(*BAR_KEY, *BAR_VALUES)
 
 
@@ -63,3 +64,8 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absent bars inside each history, which silently stretch the indicators' periods."""
     return profiling.gaps(read_table(spark, data_dir, "daily_bars"))
+
+
+def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implausibly large moves, such as bad ticks and unadjusted splits, which pass the audit but mislead the models."""
+    return profiling.jumps(kept_bars(spark, data_dir))

@@ -12,7 +12,8 @@ WITH numbered AS (
 ), typed AS (
     SELECT *, [try_cast(nullif(text, 'NaN') AS DOUBLE) FOR text IN decimals] AS numbers,
            [text IN ('', 'NaN') OR (regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-                                    AND coalesce(isfinite(try_cast(text AS DOUBLE)), false)) FOR text IN decimals] AS sound
+                                    AND coalesce(isfinite(try_cast(text AS DOUBLE)), false))
+            FOR text IN decimals] AS sound
     FROM texts
 )
 SELECT file_id, line_no, ticker, try_cast(day_text AS DATE) AS trade_date,
@@ -20,7 +21,8 @@ SELECT file_id, line_no, ticker, try_cast(day_text AS DATE) AS trade_date,
        if(regexp_full_match(volume_text, '[+-]?\d+'), try_cast(volume_text AS BIGINT), NULL) AS volume,
        numbers[5] AS dividends, numbers[6] AS stock_splits, landed_at,
        CASE WHEN len(fields) != len(header) THEN 'bad_field_count'
-            WHEN NOT regexp_full_match(day_text, '\d{4}-\d\d-\d\d') OR trade_date IS NULL OR day_text < '0001' THEN 'bad_date'
+            WHEN NOT regexp_full_match(day_text, '\d{4}-\d\d-\d\d') OR trade_date IS NULL
+              OR day_text < '0001' THEN 'bad_date'
             WHEN list_contains(sound, false) OR (volume IS NULL AND volume_text NOT IN ('', 'NaN')) THEN 'bad_number'
             ELSE 'good' END AS verdict
 FROM typed

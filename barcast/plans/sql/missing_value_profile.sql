@@ -3,7 +3,8 @@ WITH cells AS (
     SELECT ticker, trade_date, column_name, cell,
            count(cell) OVER (PARTITION BY ticker, column_name ORDER BY trade_date) AS values_so_far
     FROM kept_bars
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (open_price, high_price, low_price, close_price, volume, dividends, stock_splits))
+    UNPIVOT INCLUDE NULLS
+        (cell FOR column_name IN (open_price, high_price, low_price, close_price, volume, dividends, stock_splits))
 ), nulls AS (
     SELECT *, count(*) OVER (PARTITION BY ticker, column_name, values_so_far) AS run FROM cells WHERE cell IS NULL
 )

@@ -131,11 +131,11 @@ def bundle(ticker: str, saved_at: datetime = datetime(2024, 12, 1), **changes) -
 
 
 def request(ticker, start="2023-01-01", end="2024-12-31", received_at=datetime(2025, 3, 1, 23, 30)) -> dict:
-    return {"request_id": next(_ids), "ticker": ticker, "start_date": start, "end_date": end, "received_at": received_at}
+    return dict(zip(COLUMNS["forecast_requests"], (next(_ids), ticker, start, end, received_at)))
 
 
 def training_run(ticker, start=date(2023, 1, 1), end=date(2025, 1, 1), requested_at=datetime(2025, 6, 1)) -> dict:
-    return {"run_id": next(_ids), "ticker": ticker, "start_date": start, "end_date": end, "requested_at": requested_at}
+    return dict(zip(COLUMNS["training_requests"], (next(_ids), ticker, start, end, requested_at)))
 
 
 def download(name: str, text: str | None, landed_at: datetime = datetime(2025, 6, 3)) -> dict:
@@ -203,7 +203,7 @@ def odd_rows() -> dict[str, list[dict]]:
             download("NEW_raw_data.csv", f"\ufeff{HEADER}\r\n{line}\r\n\r\n{HEADER}\r\n{line},9\r\n{line[:30]}"),
             download("NEW_raw_data.csv", f"{HEADER}\n{line.replace('1.5', 'NaN')}\n", datetime(2025, 6, 2)),
             download("RISING_raw_data.csv", "Volume,Note,Close,Low,High,Open,Date\n7,x,1e1,.5,+2.,,2023-09-01"),
-            download("JUNK_raw_data.csv", "\n".join([HEADER, *(line.replace(",10,", f",{v},") for v in ("1.0", " 1"))])),
+            download("JUNK_raw_data.csv", f"{HEADER}\n{line.replace(',10,', ',1.0,')}\n{line.replace(',10,', ', 1,')}"),
             download("PAGE_raw_data.csv", "<html>Too many requests</html>"),
             download("EMPTY_raw_data.csv", ""),
             download("NULL_raw_data.csv", None),

@@ -28,7 +28,7 @@ def test_each_line_is_refused_for_the_first_rule_that_it_breaks(spark):
         "2024-02-30,x,1,1,1,1,0": "bad_field_count",
         "2023-02-29,x,1,1,1,1,0,0": "bad_date",
         "2024-2-1,1,1,1,1,1,0,0": "bad_date",
-        **{f"2024-02-01,{text},1,1,1,1,0,0": "bad_number" for text in ("1e999", "inf", "nan", "1d", "0x1", " 1", "１")},
+        **{f"2024-02-01,{bad},1,1,1,1,0,0": "bad_number" for bad in ("1e999", "inf", "nan", "1d", "0x1", " 1", "１")},
         "2024-02-01,1,1,1,1,9223372036854775808,0,0": "bad_number",
     }
     file = market.download("A_raw_data.csv", "\n".join([market.HEADER, *reasons]))
@@ -70,7 +70,8 @@ def test_the_audit_writes_evidence_only_for_what_it_finds(spark, tmp_path):
     for _ in range(2):
         audit = run_audit(market.frame(spark, "daily_bars", rows), str(tmp_path), datetime(2025, 6, 1))
 
-    assert dict(audit.verdicts.select("ticker", "passed").collect()) == {"CLEAN": True, "REPEATED": True, "BROKEN": False}
+    passed = dict(audit.verdicts.select("ticker", "passed").collect())
+    assert passed == {"CLEAN": True, "REPEATED": True, "BROKEN": False}
     written = {(folder.parent.name, folder.name): len(csv_rows(folder)) for folder in tmp_path.glob("issues/*/*")}
     assert written == {
         ("series=REPEATED", "issue_type=Duplicates"): 3,

@@ -74,7 +74,8 @@ def assert_learns(predictions: pa.Table, splits, min_train_r2: float) -> None:
         assert np.isfinite(rows.predicted).all()
         if len(train) >= 200:
             fits.append(errors(train.actual, train.predicted)["r2"])
-            error_ratios.append(errors(test.actual, test.predicted)["mse"] / errors(test.actual, train.actual.mean())["mse"])
+            mse_of_the_mean = errors(test.actual, train.actual.mean())["mse"]
+            error_ratios.append(errors(test.actual, test.predicted)["mse"] / mse_of_the_mean)
     assert np.median(fits) >= min_train_r2
     assert np.median(error_ratios) <= 0.5
 
@@ -133,7 +134,8 @@ def test_exported_parts_alone_reproduce_every_model(result, features):
 
     last_row = features["FAULTY"][list(FEATURES)].to_numpy()[-1]
     scores = vectors("pca", "component") @ ((last_row - vectors("scaler", "means")) / vectors("scaler", "scales"))[0]
-    kernel = np.exp(-parts["svr", "gamma"].value.item() * ((vectors("svr", "support_vector") - scores) ** 2).sum(axis=1))
+    squared_distances = ((vectors("svr", "support_vector") - scores) ** 2).sum(axis=1)
+    kernel = np.exp(-parts["svr", "gamma"].value.item() * squared_distances)
     terms = {
         "boosted_depthwise": sum(trees("boosted_depthwise")),
         "boosted_leafwise": sum(trees("boosted_leafwise")),
@@ -154,7 +156,8 @@ def test_learning_curve_falls_from_the_variance_to_the_full_model(result, splits
         assert list(curve.round_no) == list(range(101))
         assert losses[0] == pytest.approx(train.target.var(ddof=0))
         assert (losses[1:] <= losses[:-1]).all() and (losses[1:] >= 0.81 * losses[:-1]).all()
-        assert curve.test_mse.iloc[-1] == pytest.approx(errors(test.target, final[ticker].predicted[len(train) :])["mse"])
+        full_model = errors(test.target, final[ticker].predicted[len(train) :])
+        assert curve.test_mse.iloc[-1] == pytest.approx(full_model["mse"])
 
 
 @pytest.mark.parametrize(
@@ -169,7 +172,8 @@ def test_search_validates_on_the_last_fifth_of_the_train_rows(result, splits, qu
     for ticker, (train, _) in splits.items():
         if len(train) >= 30:
             fitting, validation = split(train)
-            losses = {value: errors(validation.target, predict(model, fitting, validation, value))["mse"] for value in values}
+            predictions = {value: predict(model, fitting, validation, value) for value in values}
+            losses = {value: errors(validation.target, predictions[value])["mse"] for value in values}
             row, best = {"ticker": ticker, "validation_rows": len(validation)}, min(losses, key=losses.get)
             rows += [row | {setting: value, "mse": mse, "is_best": value == best} for value, mse in losses.items()]
     assert_rows(result(query), rows)

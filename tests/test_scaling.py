@@ -64,7 +64,7 @@ def test_no_step_gathers_all_rows_or_pairs_them_all(spark, data_dir, plan, name)
 def test_a_hot_key_is_spread_over_shards_without_losing_a_pair(spark):
     sharded = shard(spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id"), ["key"], 100)
     pairs = sharded.join(spark.range(-1, 3000).selectExpr("id AS key", "explode(array(1, 2)) AS part")).collect()
-    assert sorted((pair.id, pair.part) for pair in pairs) == [(number, part) for number in range(3000) for part in (1, 2)]
+    assert sorted((pair.id, pair.part) for pair in pairs) == [(row, part) for row in range(3000) for part in (1, 2)]
     hot_shards = Counter(pair.shard for pair in pairs if pair.key == -1 and pair.part == 1)
     assert len(hot_shards) == 10 and max(hot_shards.values()) < 150
 
@@ -72,7 +72,8 @@ def test_a_hot_key_is_spread_over_shards_without_losing_a_pair(spark):
 def test_a_popular_ticker_is_answered_from_all_its_shards(spark, data_dir):
     starts = [str(date(2023, 1, 1) + timedelta(days=days)) for days in range(4 * RANGES_PER_SHARD)]
     requests = market.frame(spark, "forecast_requests", [market.request("RISING", day) for day in starts])
-    universe, bars, bundles = (read_table(spark, data_dir, name) for name in ("ticker_universe", "daily_bars", "saved_bundles"))
+    bars, bundles = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "saved_bundles")
+    universe = read_table(spark, data_dir, "ticker_universe")
     answers = forecast(with_bundle_ids(validate(requests, universe), bundles), bars, bundles)
     outcomes = answers.select("best_model", "best_mse", "next_day_prediction", "current_price").collect()
     assert outcomes == [("ridge", 1.0, 79.0, 80.0)] * len(starts)

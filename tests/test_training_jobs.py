@@ -45,7 +45,7 @@ def training_bars(expected):
 def test_every_listed_ticker_gets_its_status_and_errors(summary, expected, training_bars):
     rows = {row.ticker: row for row in summary.collect()}
     coverage = expected["series_coverage"].to_pylist()
-    assert {ticker: row.bar_count for ticker, row in rows.items()} == {row["ticker"]: row["bar_count"] for row in coverage}
+    assert {(t, row.bar_count) for t, row in rows.items()} == {(row["ticker"], row["bar_count"]) for row in coverage}
     assert [rows[ticker][1:5] for ticker in ("NO_BARS", "FAULTY", "FLAT", "BRIEF", "BARELY")] == [
         ("no_data", 0, None, None),
         ("rejected", 348, None, None),
@@ -107,7 +107,8 @@ def test_requests_are_answered_by_the_reloaded_models(answers, summary, expected
             train, _ = split_complete(training_bars[answer.ticker])
             _, test = split_complete(request_bars[answer.request_id])
             assert (answer.model_count, answer.feature_date) == (6, test.trade_date.max())
-            assert (answer.ridge_mse, answer.knn_mse) == (holdout_mse(ridge, train, test), holdout_mse(knn, train, test))
+            assert answer.ridge_mse == holdout_mse(ridge, train, test)
+            assert answer.knn_mse == holdout_mse(knn, train, test)
             assert answer.best_mse <= min(answer.ridge_mse, answer.knn_mse)
         else:
             assert set(answer[3:]) == {None}
