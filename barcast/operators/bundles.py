@@ -1,6 +1,6 @@
 """Choosing among saved bundles, and describing what they hold."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.arrays import total
@@ -11,41 +11,36 @@ from barcast.schemas import MODELS
 NODE_FIELDS = {"axis": "int", "threshold": "double", "le_node": "int", "gt_node": "int", "leaf": "double"}
 
 
-def model_names() -> Column:
-    """The names of a bundle's models, in model order."""
-    return all_matches({model: F.col(model).isNotNull() for model in MODELS})
+def described(bundles: DataFrame) -> DataFrame:
+    """Add the names of each bundle's `models`, and its `status`: `usable` or what it lacks.
 
-
-def bundle_status() -> Column:
-    """`usable` for a bundle with a scaler, components and at least one model, else what it lacks."""
-    return first_match(
+    This comes before any choice among bundles, so that a step that needs no model shuffles none.
+    """
+    status = first_match(
         {
-            "no_preprocessing": F.expr("scaler IS NULL OR pca IS NULL"),
-            "no_models": F.expr(" AND ".join(f"{model} IS NULL" for model in MODELS)),
-            "usable": F.lit(True),
+            "no_preprocessing": "scaler IS NULL OR pca IS NULL",
+            "no_models": " AND ".join(f"{model} IS NULL" for model in MODELS),
+            "usable": "true",
         }
     )
+    models = all_matches({model: f"{model} IS NOT NULL" for model in MODELS})
+    return bundles.withColumns({"status": status, "models": models})
 
 
 def only_usable(bundles: DataFrame) -> DataFrame:
-    """The bundles that can make a forecast."""
-    return bundles.where(bundle_status() == "usable")
+    """The `described` bundles that have a scaler, components and at least one model."""
+    return described(bundles).where("status = 'usable'")
 
 
 def current_bundles(bundles: DataFrame) -> DataFrame:
-    """Each ticker's latest save, the highest `bundle_id` deciding ties, with its number of `saves`.
-
-    The choice is made on the three narrow columns, so superseded models are never sorted.
-    """
-    latest = bundles.groupBy("ticker").agg(
-        F.max(F.struct("saved_at", "bundle_id"))["bundle_id"].alias("bundle_id"), F.count("*").alias("saves")
-    )
-    return bundles.join(latest, ["ticker", "bundle_id"])
+    """Each ticker's latest save, the highest `bundle_id` deciding ties. Spark drops most others before the shuffle."""
+    age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("saved_at"), F.desc("bundle_id")))
+    return bundles.withColumn("age", age).where("age = 1").drop("age")
 
 
 def serving_bundles(bundles: DataFrame) -> DataFrame:
-    """The current bundles that are usable. An older save never stands in for an unusable one."""
-    return only_usable(current_bundles(bundles))
+    """The current bundles that are usable, `described`. An older save never stands in for an unusable one."""
+    return current_bundles(described(bundles)).where("status = 'usable'")
 
 
 def previous_bundles(bundles: DataFrame) -> DataFrame:
@@ -78,20 +73,17 @@ def bundle_ids_as_of(moments: DataFrame, bundles: DataFrame) -> DataFrame:
 
 def inventory(bundles: DataFrame, universe: DataFrame) -> DataFrame:
     """Describe the current bundle of every ticker that is listed or has been saved."""
-    described = current_bundles(bundles).select(
+    saves = bundles.groupBy("ticker").agg(F.count("*").alias("saves"))
+    saved = current_bundles(described(bundles)).join(saves, "ticker")
+    return saved.join(listed_tickers(universe), "ticker", "full").select(
         "ticker",
-        bundle_status().alias("status"),
-        "saves",
+        F.coalesce("status", F.lit("no_bundle")).alias("status"),
+        F.coalesce("saves", F.lit(0)).alias("saves"),
         "bundle_id",
-        model_names().alias("models"),
+        F.coalesce("models", F.array()).alias("models"),
         F.array_size("pca.components").alias("components"),
         total("pca.explained").alias("explained_variance"),
     )
-    return (
-        described.join(listed_tickers(universe), "ticker", "full")
-        .fillna({"status": "no_bundle", "saves": 0})
-        .withColumn("models", F.coalesce("models", F.array().cast("array<string>")))
-    )
 
 
 def bundle_parts(bundles: DataFrame) -> DataFrame:

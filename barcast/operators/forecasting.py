@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from barcast.functions.logic import first_match
 from barcast.functions.prices import change_pct, direction
-from barcast.operators.bundles import bundle_ids_as_of, model_names, only_usable, serving_bundles
+from barcast.operators.bundles import bundle_ids_as_of, only_usable, serving_bundles
 from barcast.operators.evaluation import best, holdout_series, leaderboard, rank_models, top_series
 from barcast.operators.features import series_sizes
 from barcast.operators.ranges import range_indicators, range_rolling_indicators, shard_ranges
 from barcast.operators.scoring import score
 from barcast.operators.sharding import shard
 from barcast.schemas import RANGE_KEY
-from barcast.session import materialize
+from barcast.session import stage
 
 MIN_FEATURE_ROWS = 30
 REQUESTS_PER_SHARD = 256
@@ -28,19 +28,19 @@ FORECAST = ("feature_date", "next_day_prediction", "current_price", "change_pct"
 
 
 def _bundle_facts(bundles: DataFrame) -> DataFrame:
-    return bundles.select("ticker", "bundle_id", "train_start", "train_end", F.size(model_names()).alias("model_count"))
+    return bundles.select("ticker", "bundle_id", "train_start", "train_end", F.size("models").alias("model_count"))
 
 
 def with_bundle_ids(requests: DataFrame, bundles: DataFrame) -> DataFrame:
     """Add the `bundle_id`, training dates and `model_count` of the ticker's current bundle, if that is usable."""
-    return materialize(requests.join(_bundle_facts(serving_bundles(bundles)), "ticker", "left"))
+    return stage(requests.join(_bundle_facts(serving_bundles(bundles)), "ticker", "left"))
 
 
 def with_bundle_ids_as_of(requests: DataFrame, bundles: DataFrame) -> DataFrame:
     """Like `with_bundle_ids`, but every step will see only the saves and bars that existed on receipt."""
     timed = requests.withColumn("as_of", F.col("received_at"))
     chosen = bundle_ids_as_of(timed, bundles).join(_bundle_facts(only_usable(bundles)), ["ticker", "bundle_id"])
-    return materialize(timed.join(chosen, ["ticker", "as_of"], "left"))
+    return stage(timed.join(chosen, ["ticker", "as_of"], "left"))
 
 
 def _series_key(rows: DataFrame) -> list[str]:

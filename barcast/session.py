@@ -51,6 +51,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a table, whose true size lets Spark decide whether to broadcast it in a join."""
+    path = new_run_folder(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def spread(rows: DataFrame, *keys: Column | str, tasks_per_core: int = 1) -> DataFrame:
     """Partition by key for work that costs far more than its bytes suggest, such as fitting or opening files.
 

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
+        # Queries this short finish before the optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "1",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
