@@ -1,6 +1,7 @@
+-- NaN is found by its text: Parquet statistics may leave it out, and DuckDB then takes isnan() for always false.
 SELECT seq, ticker, trade_date,
-       if(isnan(open_price), NULL, open_price) AS open_price, if(isnan(high_price), NULL, high_price) AS high_price,
-       if(isnan(low_price), NULL, low_price) AS low_price, if(isnan(close_price), NULL, close_price) AS close_price,
-       volume, if(isnan(dividends), NULL, dividends) AS dividends,
-       if(isnan(stock_splits), NULL, stock_splits) AS stock_splits, fetched_at
+       if(COLUMNS('_price')::TEXT LIKE '%nan', NULL, COLUMNS('_price')),
+       volume,
+       if(COLUMNS('dividends|stock_splits')::TEXT LIKE '%nan', NULL, COLUMNS('dividends|stock_splits')),
+       fetched_at
 FROM daily_bars
