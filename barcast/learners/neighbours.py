@@ -15,7 +15,12 @@ class Neighbours(NamedTuple):
     targets: np.ndarray
 
     def predict(self, queries: np.ndarray) -> np.ndarray:
-        return self.targets[nearest(self.points, queries, NEIGHBOURS)[0]].mean(axis=1)
+        return self.nearest_targets(queries, NEIGHBOURS).mean(axis=1)
+
+    def nearest_targets(self, queries: np.ndarray, count: int) -> np.ndarray:
+        """Each query's targets, nearest first. They are NaN where its distances overflow."""
+        found, distances = nearest(self.points, queries, count)
+        return np.where(np.isfinite(distances), self.targets[found], np.nan)
 
 
 def _cells(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
@@ -53,4 +58,4 @@ def nearest(points: np.ndarray, queries: np.ndarray, count: int, slack: float =
         distances = np.hstack([squared[searching], ((coordinates[cell] - queries[searching, None]) ** 2).sum(axis=2)])
         best = np.lexsort((rows, distances))[:, : shape[1]]
         found[searching], squared[searching] = np.take_along_axis(rows, best, 1), np.take_along_axis(distances, best, 1)
-    return found, np.sqrt(squared)
+    return found.clip(max=len(points) - 1), np.sqrt(squared)

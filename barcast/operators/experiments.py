@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.learners.neighbours import NEIGHBOURS, nearest
+from barcast.learners.neighbours import NEIGHBOURS, Neighbours, nearest
 from barcast.operators.evaluation import mean_squared_error, r_squared
 from barcast.operators.features import complete_rows, train_size, with_indicators
 from barcast.operators.moments import moments, moments_before
@@ -46,7 +46,7 @@ def search_neighbours(validation: TrainingSet, counts: Sequence[int] = (1, 3, 5,
 
     def work(series: Series) -> dict:
         _, scores, targets = series.rows_from(series.train_rows)
-        labels = series.targets[nearest(series.scores[: series.train_rows], scores, max(counts))[0]]
+        labels = series.fit(Neighbours).nearest_targets(scores, max(counts))
         return {
             "neighbours": np.repeat(np.int32(counts), len(targets)),
             "actual": np.tile(targets, len(counts)),

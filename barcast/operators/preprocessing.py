@@ -27,10 +27,14 @@ class TrainingSet(NamedTuple):
 
 
 def with_scaler(group_moments: DataFrame) -> DataFrame:
-    """Add `scaler`: each feature's mean and population deviation, which is 1 for a constant feature."""
+    """Add `scaler`: each feature's mean and population deviation, which is 1 for a constant feature.
+
+    A group whose numbers are so large that their variance overflows is left out, so that it can't fail the others.
+    """
     means, deviations = (F.slice(name, 1, len(FEATURES)) for name in ("means", "deviations"))
     scales = F.zip_with(means, deviations, lambda mean, spread: F.coalesce(real_deviation(mean, spread), F.lit(1.0)))
-    return group_moments.withColumn("scaler", F.struct(means.alias("means"), scales.alias("scales")))
+    finite = group_moments.where(F.array_max("deviations") < float("inf"))
+    return finite.withColumn("scaler", F.struct(means.alias("means"), scales.alias("scales")))
 
 
 def scaled_covariances(covariance: pa.Array, scales: pa.Array) -> np.ndarray:

@@ -111,3 +111,12 @@ def test_an_absent_or_corrupt_table_fails_the_read(spark, tmp_path):
     (tmp_path / "daily_bars.parquet").write_text("made-up text in place of a Parquet file")
     with pytest.raises(Py4JJavaError):
         read_table(spark, str(tmp_path), "daily_bars").count()
+
+
+def test_the_issues_of_a_much_repeated_day_are_split_over_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "ISSUES_PER_FILE", 10)
+    [bar] = market.bars("HOT", [5.0])
+    run_audit(market.frame(spark, "daily_bars", [market.redelivered(bar) for _ in range(200)]), str(tmp_path))
+    folder = tmp_path / "issues/series=HOT/issue_type=Duplicates"
+    assert len(list(folder.glob("*.csv"))) > 1
+    assert len({row["seq"] for row in csv_rows(folder)}) == len(csv_rows(folder)) == 200

@@ -5,11 +5,13 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from barcast.operators.features import feature_rows
 from barcast.operators.pooled import pooled_predictions
 from barcast.operators.preprocessing import prepare_training
+from barcast.operators.training import holdout_predictions
 from barcast.plans.inputs import split_features
 from barcast.schemas import FEATURES, MODELS
-from tests import brute_force
+from tests import brute_force, market
 from tests.brute_force import errors, knn, predict, reduction, ridge, split
 from tests.compare import assert_same_rows, by_series
 
@@ -217,3 +219,18 @@ def test_bin_edges_are_real_values_near_their_quantile(result, features):
         assert (rows.row_count == len(values)).all() and (below < at_or_below).all()
         assert (below <= (shares + 0.001) * len(values) + 1).all()
         assert (at_or_below >= (shares - 0.001) * len(values) - 1).all()
+
+
+def test_a_ticker_is_fitted_alike_whatever_its_test_rows_and_its_neighbours_hold(spark):
+    closes = market.random_walk(200, seed=30)
+    variants = {
+        "PLAIN": closes,
+        "OTHER_ENDING": [*closes[:190], *np.multiply(closes[190:], 3)],
+        "OVERFLOWS_IN_TEST": [*closes[:190], 1e200, *closes[191:]],
+        "OVERFLOWS_IN_TRAIN": [*closes[:100], 1e200, *closes[101:]],
+    }
+    bars = market.frame(spark, "daily_bars", [bar for variant in variants.items() for bar in market.bars(*variant)])
+    predictions = by_series(holdout_predictions(prepare_training(feature_rows(bars, "split"))).toArrow())
+    assert predictions.keys() == variants.keys() - {"OVERFLOWS_IN_TRAIN"}
+    for rows in predictions.values():
+        assert rows[list(MODELS)][:20].equals(predictions["PLAIN"][list(MODELS)][:20])

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from barcast.jobs import incremental
 from barcast.plans.catalog import QUERIES
 from barcast.sources.stored_table import StoredTable
-from barcast.sources.tables import TABLE_SCHEMAS
+from barcast.sources.tables import TABLE_SCHEMAS, stream_table
+from barcast.streaming.bars import follow_verdicts
 from tests import market
 from tests.compare import assert_same_rows
 
@@ -99,3 +100,17 @@ def test_a_new_day_reworks_only_the_end_of_a_long_history(spark, tmp_path, monke
     day_by_day = snapshot(str(tmp_path / "day_by_day"), rows[:-2], rows[-2:-1], rows[-5:])
     assert [history.count() for history in reworked] == [898, *[incremental.RESUME_BARS + 2] * 2]
     assert_same_rows(day_by_day, snapshot(str(tmp_path / "at_once"), rows), tolerance=1e-12)
+
+
+def test_many_batches_in_random_order_end_at_the_audit_of_the_whole_table(spark, data_dir, expected, tmp_path):
+    rows = market.read_rows(data_dir, "daily_bars")
+    random.Random(2).shuffle(rows)
+    batches = StoredTable.fold_size + 2
+    for first in range(batches):
+        market.write_table(tmp_path, "daily_bars", rows[first::batches])
+    job = follow_verdicts(stream_table(spark, str(tmp_path), "daily_bars", files_per_batch=1), str(tmp_path / "output"))
+    query = job.start(interval="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    assert len(list(tmp_path.glob("output/verdicts/*stream-*"))) == batches
+    assert_same_rows(job.read(), expected["quality_audit"])
