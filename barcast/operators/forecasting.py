@@ -15,7 +15,7 @@ from barcast.operators.evaluation import best, holdout_series, leaderboard, rank
 from barcast.operators.features import series_sizes
 from barcast.operators.ranges import range_indicators, range_rolling_indicators, shard_ranges
 from barcast.operators.scoring import score
-from barcast.operators.sharding import shard
+from barcast.partitioning import look_up, shard
 from barcast.schemas import RANGE_KEY
 from barcast.session import stage
 
@@ -33,14 +33,14 @@ def _bundle_facts(bundles: DataFrame) -> DataFrame:
 
 def with_bundle_ids(requests: DataFrame, bundles: DataFrame) -> DataFrame:
     """Add the `bundle_id`, training dates and `model_count` of the ticker's current bundle, if that is usable."""
-    return stage(requests.join(_bundle_facts(serving_bundles(bundles)), "ticker", "left"))
+    return stage(look_up(requests, _bundle_facts(serving_bundles(bundles)), ["ticker"]))
 
 
 def with_bundle_ids_as_of(requests: DataFrame, bundles: DataFrame) -> DataFrame:
     """Like `with_bundle_ids`, but every step will see only the saves and bars that existed on receipt."""
     timed = requests.withColumn("as_of", F.col("received_at"))
     chosen = bundle_ids_as_of(timed, bundles).join(_bundle_facts(only_usable(bundles)), ["ticker", "bundle_id"])
-    return stage(timed.join(chosen, ["ticker", "as_of"], "left"))
+    return stage(look_up(timed, chosen, ["ticker", "as_of"]))
 
 
 def _series_key(rows: DataFrame) -> list[str]:
@@ -55,15 +55,15 @@ def _servable(requests: DataFrame, *carry: str) -> DataFrame:
 def _with_status(requests: DataFrame, per_range: DataFrame) -> DataFrame:
     status = first_match(
         {
-            "invalid_request": ~F.col("is_valid"),
-            "model_not_found": F.col("bundle_id").isNull(),
-            "no_data": F.col("bar_count") == 0,
-            "insufficient_history": ~F.expr(HAS_HISTORY),
-            "ok": F.lit(True),
+            "invalid_request": "NOT is_valid",
+            "model_not_found": "bundle_id IS NULL",
+            "no_data": "bar_count = 0",
+            "insufficient_history": f"NOT {HAS_HISTORY}",
+            "ok": "true",
         }
     )
     # A range can be valid for one request and still in the future for an earlier one.
-    matched = requests.join(per_range.withColumn("is_valid", F.lit(True)), [*_series_key(requests), "is_valid"], "left")
+    matched = look_up(requests, per_range.withColumn("is_valid", F.lit(True)), [*_series_key(requests), "is_valid"])
     return matched.fillna(0, ["model_count", "bar_count", "feature_rows"]).withColumn("status", status)
 
 
@@ -148,8 +148,7 @@ def training_overlap(requests: DataFrame, bars: DataFrame) -> DataFrame:
         )
     )
     return (
-        requests.where("is_valid")
-        .join(holdouts, key)
+        look_up(requests.where("is_valid"), holdouts, key, "inner")
         .withColumn("overlap_rows", F.expr("if(train_start IS NULL OR train_end IS NULL, NULL, overlap_rows)"))
         .withColumn("overlaps_training", F.col("overlap_rows") > 0)
     )

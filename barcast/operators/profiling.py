@@ -69,13 +69,15 @@ def missing_values(kept: DataFrame) -> DataFrame:
 def gaps(bars: DataFrame) -> DataFrame:
     """Neighbouring bars of a ticker between which other tickers traded, with the number of `missed_days`."""
     days = bars.select(*BAR_KEY).distinct()
+    # The calendar bounds this table, at 366 rows a year.
+    trading_days = F.broadcast(bars.select("trade_date").distinct())
     next_day = F.lead("trade_date").over(Window.partitionBy("ticker").orderBy("trade_date"))
     days_between = F.sequence(F.date_add("before_date", 1), F.date_sub("after_date", 1))
     return (
         days.select("ticker", F.col("trade_date").alias("before_date"), next_day.alias("after_date"))
         .where(F.datediff("after_date", "before_date") > 1)
         .withColumn("trade_date", F.explode(days_between))
-        .join(bars.select("trade_date").distinct(), "trade_date")
+        .join(trading_days, "trade_date")
         .groupBy("ticker", "before_date", "after_date")
         .agg(F.count("*").alias("missed_days"))
     )

@@ -22,14 +22,16 @@ def bin_edges(rows: DataFrame, bins: int = 255) -> DataFrame:
     )
 
 
-def exact_medians(rows: DataFrame, key: str, column: str) -> DataFrame:
-    """Each group's exact `median_<column>`, in two passes over the rows.
+def median_per_model(rows: DataFrame, column: str) -> DataFrame:
+    """Each model's exact `median_<column>`, in two passes over the rows.
 
     Spark's median holds every distinct value of a group in one buffer. A sketch therefore brackets the
     middle first, and values outside the bracket are moved to its ends, which leaves the median as it is.
     """
     margin = 2 / ACCURACY
     bracket = F.percentile_approx(column, [0.5 - margin, 0.5 + margin], ACCURACY)
-    brackets = rows.groupBy(key).agg(bracket.alias("bracket"))
+    brackets = rows.groupBy("model").agg(bracket.alias("bracket"))
     clamped = F.least(F.greatest(column, F.col("bracket")[0]), F.col("bracket")[1])
-    return rows.dropna(subset=column).join(brackets, key).groupBy(key).agg(F.median(clamped).alias(f"median_{column}"))
+    # There is one bracket for each of the six model families.
+    bracketed = rows.dropna(subset=column).join(F.broadcast(brackets), "model")
+    return bracketed.groupBy("model").agg(F.median(clamped).alias(f"median_{column}"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from barcast.operators.bars import keep_first, kept_over_time, prune_to_tickers
 from barcast.operators.features import with_indicators, with_rolling_indicators
-from barcast.operators.sharding import Sharded, shard
+from barcast.partitioning import Sharded, shard
 from barcast.schemas import TICKER
 
 RANGES_PER_SHARD = 32

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barcast.functions.logic import all_matches
 from barcast.functions.parsing import LENIENT_DAY, parse_day, strip
 from barcast.operators.bars import listed_tickers
+from barcast.partitioning import look_up
 
 MIN_RANGE_DAYS = 30
 
@@ -31,7 +32,7 @@ def validate(requests: DataFrame, universe: DataFrame) -> DataFrame:
         "received_at",
     )
     return (
-        cleaned.join(listed_tickers(universe).withColumn("listed", F.lit(True)), "ticker", "left")
+        look_up(cleaned, listed_tickers(universe).withColumn("listed", F.lit(True)), ["ticker"])
         .select(*cleaned.columns, all_matches(ERRORS).alias("errors"))
         .withColumns({"message": F.array_join("errors", ". "), "is_valid": F.size("errors") == 0})
     )

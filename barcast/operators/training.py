@@ -21,8 +21,8 @@ from barcast.learners.neighbours import Neighbours
 from barcast.learners.support_vectors import fit_exact, fit_reduced
 from barcast.operators.preprocessing import TrainingSet
 from barcast.operators.ridge import with_ridge
+from barcast.partitioning import spread
 from barcast.schemas import FEATURES, MODEL_TYPES, MODELS, double_fields
-from barcast.session import spread
 
 Learner = Callable[[np.ndarray, np.ndarray], Model]
 

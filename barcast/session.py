@@ -1,9 +1,9 @@
-"""The Spark session, the shared folder that holds intermediate results, and the spread of work over tasks."""
+"""The Spark session and the shared folder that holds intermediate results."""
 
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SESSION_DEFAULTS = {
@@ -11,6 +11,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     # A bar is a few bytes but dozens of window functions, so even a small partition is worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -56,13 +57,3 @@ def stage(rows: DataFrame) -> DataFrame:
     path = new_run_folder(rows.sparkSession, "staged")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def spread(rows: DataFrame, *keys: Column | str, tasks_per_core: int = 1) -> DataFrame:
-    """Partition by key for work that costs far more than its bytes suggest, such as fitting or opening files.
-
-    Adaptive execution would merge such partitions by size, but leaves an explicit number of them alone.
-    """
-    spark = rows.sparkSession
-    enough_for_all_cores = tasks_per_core * spark.sparkContext.defaultParallelism
-    return rows.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), enough_for_all_cores), *keys)

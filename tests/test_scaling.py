@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from barcast.operators.bars import MAX_PUSHED_TICKERS, kept_over_time, prune_to_tickers
+from barcast.operators.bars import MAX_PUSHED_TICKERS, keep_first, kept_over_time, prune_to_tickers, select_bars
 from barcast.operators.forecasting import forecast, with_bundle_ids
-from barcast.operators.quantiles import exact_medians
+from barcast.operators.quality import issues
+from barcast.operators.quantiles import median_per_model
 from barcast.operators.ranges import RANGES_PER_SHARD
 from barcast.operators.requests import validate
-from barcast.operators.sharding import shard
+from barcast.partitioning import shard
 from barcast.plans.catalog import QUERIES
 from barcast.session import materialize, new_run_folder
 from barcast.sources.tables import read_table
@@ -69,6 +70,40 @@ def test_a_hot_key_is_spread_over_shards_without_losing_a_pair(spark):
     assert len(hot_shards) == 10 and max(hot_shards.values()) < 150
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Makes a few thousand rows too many to broadcast, and enough for a skewed partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_joins_on_a_hot_key_are_split_when_nothing_can_be_broadcast(spark, as_if_large, plan):
+    def in_four_parts(name: str, rows: list[dict]):
+        return materialize(market.frame(spark, name, rows).repartition(4))
+
+    [bar] = market.bars("HOT", [5.0])
+    bars = in_four_parts("daily_bars", [market.redelivered(bar) for _ in range(3000)])
+    requests = in_four_parts("forecast_requests", [market.request("HOT") for _ in range(3000)])
+    universe = market.frame(spark, "ticker_universe", [{"ticker": "HOT"}, {"ticker": "COLD"}])
+    for joined in (
+        select_bars(bars, universe, date(2020, 1, 1), date(2030, 1, 1)),
+        issues(bars, keep_first(bars)),
+        validate(requests, universe),
+        shard(requests, ["ticker"], 100).rows,
+    ):
+        assert len(joined.collect()) == 3000
+        assert "skew=true" in plan(joined)
+
+
 def test_a_popular_ticker_is_answered_from_all_its_shards(spark, data_dir):
     starts = [str(date(2023, 1, 1) + timedelta(days=days)) for days in range(4 * RANGES_PER_SHARD)]
     requests = market.frame(spark, "forecast_requests", [market.request("RISING", day) for day in starts])
@@ -88,8 +123,8 @@ def test_of_a_much_repeated_day_only_the_copies_that_were_ever_kept_remain(spark
 
 
 def test_bracketed_medians_are_exact(spark):
-    rows = spark.range(100_001).selectExpr("id % 2 AS key", "double(id * id) AS value")
-    assert dict(exact_medians(rows, "key", "value").collect()) == {0: 50_000**2, 1: (49_999**2 + 50_001**2) / 2}
+    rows = spark.range(100_001).selectExpr("id % 2 AS model", "double(id * id) AS value")
+    assert dict(median_per_model(rows, "value").collect()) == {0: 50_000**2, 1: (49_999**2 + 50_001**2) / 2}
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
