@@ -65,7 +65,7 @@ def best(field: str) -> Column:
 
 
 def error_margin(coverage_percent: int) -> Column:
-    """How far the best model's forecast misses at most in that share of cases, judged by its `holdout` errors.
+    """How far the best model's forecast misses at most in that share of cases, going by its `holdout` errors.
 
     This is the split conformal rule (Lei et al., 2018). It is null where the holdout is too short to tell.
     """

@@ -14,6 +14,6 @@ WITH contenders AS (
 )
 SELECT ticker, newer.bundle_id, newer.model AS best_model, newer.mse AS best_mse,
        older.bundle_id AS previous_bundle_id, older.model AS previous_model, older.mse AS previous_mse,
-       newer.mse > older.mse AS got_worse
+       newer.mse > older.mse * (1 + 1e-9) AS got_worse
 FROM winners AS newer JOIN winners AS older USING (ticker)
 WHERE newer.is_current AND NOT older.is_current
