@@ -48,7 +48,7 @@ def count_ngrams(documents: DataFrame, buckets: int) -> np.ndarray:
     return counts
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 16, smoothing: float = 4.0) -> np.ndarray:
+def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 18, smoothing: float = 16.0) -> np.ndarray:
     """Each bucket's log probability among the trusted texts, less that in the raw corpus.
 
     The trusted counts get `smoothing` more per bucket, and the raw counts the same share of their total. An n-gram
@@ -63,7 +63,7 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 16, s
 def apply_quality_rules(
     documents: DataFrame,
     log_ratios: np.ndarray,
-    threshold: float = -0.2,
+    threshold: float = -0.15,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
