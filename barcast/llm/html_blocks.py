@@ -37,6 +37,7 @@ NO_LANDMARK, MAIN, ARTICLE = 0, 1, 2
 
 WHITE_SPACE = re.compile(r"[ \t-\r]{2,}|[\t-\r]")
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+CUT_OFF_MARKUP = re.compile(r"<!--|<[A-Za-z/!?][^>]*\Z")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 FEATURES = (
@@ -144,8 +145,9 @@ class _Flattener(HTMLParser):
 def text_blocks(html: str) -> list[Block]:
     """The page's visible text in order, with references decoded and white space collapsed. Any markup is accepted."""
     flattener = _Flattener()
-    flattener.feed(html.removeprefix("﻿"))
-    flattener.close()
+    flattener.feed(html.removeprefix("\ufeff"))
+    if not CUT_OFF_MARKUP.match(flattener.rawdata):
+        flattener.close()
     flattener.end_block()
     return flattener.blocks
 
