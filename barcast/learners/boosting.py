@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from barcast.learners.trees import LEAF, Boosted, Trees, threshold_between
+from barcast.learners.trees import LEAF, Boosted, Trees, label_unit, threshold_between
 
 # A split must remove more than this share of the squared error, or it would only fit rounding noise.
 MIN_GAIN_SHARE = 1e-12
@@ -28,11 +28,12 @@ class Boosting:
 
     def __call__(self, points: np.ndarray, labels: np.ndarray) -> Boosted:
         bins, edges = self._bin(points)
-        errors, grown = labels - labels.mean(), []
+        unit = label_unit(labels)
+        errors, grown = (labels - labels.mean()) / unit, []
         for _ in range(self.trees):
             axis, cut, value, reached = self._grow(errors, bins, edges.shape[1])
             errors = errors - value[reached]
-            grown.append((axis, edges[axis, cut], value))
+            grown.append((axis, edges[axis, cut], value * unit))
         return Boosted(labels.mean(), _reachable_nodes(*map(np.array, zip(*grown))))
 
     def _bin(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

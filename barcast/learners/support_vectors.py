@@ -1,14 +1,15 @@
 """Epsilon-insensitive support vector regression with a Gaussian kernel, exact or of a fixed size."""
 
 import bisect
-import warnings
 from collections.abc import Callable
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
-MAX_STAGES = 100
-MAX_NEWTON_STEPS = 50
+# A fit takes a few dozen stages. Reaching this many means a defect, which must not hang a task or pass for a fit.
+HOPELESS_STAGES = 10_000
+NEWTON_STEPS_PER_STAGE = 50
 
 # The most kernel values that are held at once, 128 MB: the whole matrix for 16 years of daily bars.
 MAX_KERNEL_VALUES = 4096**2
@@ -73,12 +74,14 @@ def _solve_dual(multiply: Callable, solve: Callable, labels, cost, epsilon, tole
     on the edge of the tube, which are few. It ends once no row is further than `tolerance` from optimal.
     """
     weights, anchor, fitted = np.zeros((3, len(labels)))
-    centred, intercept = labels - np.median(labels), 0.0
-    smoothing = (labels.std() / 20 + tolerance) / cost
-    for _ in range(MAX_STAGES):
+    # No prediction can lie this far from the median, so a label beyond it pulls no harder for being further.
+    reach = 2 * (len(labels) * cost + epsilon) + 1
+    centred, intercept = (labels - np.median(labels)).clip(-reach, reach), 0.0
+    smoothing = (centred.std() / 20 + tolerance) / cost
+    for _ in range(HOPELESS_STAGES):
         corners = np.array([-epsilon - smoothing * cost, -epsilon, epsilon, epsilon + smoothing * cost])
         errors = centred - fitted - intercept + smoothing * anchor
-        for _ in range(MAX_NEWTON_STEPS):
+        for _ in range(NEWTON_STEPS_PER_STAGE):
             wanted = _weights_for(errors, corners, cost)
             if np.abs(wanted - weights).sum() + abs(wanted.sum()) < tolerance:
                 break
@@ -102,8 +105,7 @@ def _solve_dual(multiply: Callable, solve: Callable, labels, cost, epsilon, tole
             break
         smoothing = max(smoothing / 2, tolerance / cost)
     else:
-        # One stubborn series must not fail a whole market's run. Its holdout error still shows how good it is.
-        warnings.warn("A support vector fit stopped short of its tolerance.", RuntimeWarning, stacklevel=2)
+        raise ArithmeticError("A support vector fit did not reach its tolerance.")
 
     # Every intercept between the two middle corners of the loss is optimal; the median is their midpoint.
     residuals = labels - multiply(weights)
@@ -111,21 +113,23 @@ def _solve_dual(multiply: Callable, solve: Callable, labels, cost, epsilon, tole
 
 
 def fit_exact(points, labels, *, cost, epsilon, tolerance) -> KernelModel:
-    """The optimal model. A series too long for its kernel matrix to be held computes the values as it needs them."""
-    gamma = _default_gamma(points)
-    kernel = gaussian(points, points, gamma) if len(points) ** 2 <= MAX_KERNEL_VALUES else None
+    """The optimal model. The kernel matrix is computed in blocks of rows, of which the latest is kept."""
+    gamma, height = _default_gamma(points), max(1, MAX_KERNEL_VALUES // len(points))
+    firsts = range(0, len(points), height)
 
-    def model(intercept, weights):
-        return KernelModel(intercept, gamma, points[weights != 0], weights[weights != 0])
+    @lru_cache(maxsize=1)
+    def block(first: int) -> np.ndarray:
+        return gaussian(points[first : first + height], points, gamma)
 
     def multiply(weights):
-        return model(0.0, weights).predict(points) if kernel is None else kernel @ weights
+        return np.concatenate([block(first) @ weights for first in firsts])
 
     def solve(rows, shift, sides):
-        among = gaussian(points[rows], points[rows], gamma) if kernel is None else kernel[rows].take(rows, axis=1)
-        return _solve_shifted(among, shift, sides)
+        parts = [block(first)[rows[rows // height == first // height] - first].take(rows, axis=1) for first in firsts]
+        return _solve_shifted(np.vstack(parts), shift, sides)
 
-    return model(*_solve_dual(multiply, solve, labels, cost, epsilon, tolerance))
+    intercept, weights = _solve_dual(multiply, solve, labels, cost, epsilon, tolerance)
+    return KernelModel(intercept, gamma, points[weights != 0], weights[weights != 0])
 
 
 def fit_reduced(points, labels, *, cost, epsilon, tolerance, landmarks) -> KernelModel:

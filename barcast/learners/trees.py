@@ -51,6 +51,11 @@ class Forest(NamedTuple):
         return values.mean(axis=0).clip(values.min(axis=0), values.max(axis=0))
 
 
+def label_unit(labels: np.ndarray) -> float:
+    """A power of two near the largest label. Dividing by it changes no digit, and keeps squared errors finite."""
+    return float(np.ldexp(0.5, np.frexp(np.abs(labels).max())[1]))
+
+
 def threshold_between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
     """The midpoint, kept under the upper value even where the two are neighbouring doubles."""
     return np.minimum((below + above) / 2, np.nextafter(above, -np.inf))
