@@ -6,7 +6,15 @@ Periods count bars, not calendar days, and include the current bar.
 import math
 from collections.abc import Sequence
 
-from barcast.functions.windows import YEAR_ENDS, Passes, decaying_sum, rolling_mean, rolling_spread, together
+from barcast.functions.windows import (
+    ENDS_YEAR,
+    Passes,
+    decaying_sum,
+    rolling_mean,
+    rolling_spread,
+    running_decay,
+    together,
+)
 
 KNOWN_CLOSE = {"_known_close": "last(close_price) IGNORE NULLS OVER ($earlier_rows)"}
 
@@ -70,37 +78,65 @@ def macd(fast: int = 12, slow: int = 26, signal: int = 9, resume_from: str | Non
 
     `resume_from` names a struct column that, on a series' first bar only, may hold that bar's known results.
     """
-    if min(fast, slow, signal) < 2:
-        raise ValueError("An exponential average needs a span of at least 2.")
+    spans = {"fast": fast, "slow": slow, "signal": signal, "name": "_macd_input"}
+    return macd_inputs(**spans) + macd_averages(**spans, resume_from=resume_from)
 
-    def saved(name: str) -> str:
-        return f"{resume_from}.{name}" if resume_from else "NULL"
 
-    # Tracking how far an average trails the close keeps a small MACD exact beside a large price.
-    def trailing(name: str, span: int) -> Passes:
+def macd_inputs(fast: int = 12, slow: int = 26, signal: int = 9, name: str = "macd_input") -> Passes:
+    """The first half of `macd`: a struct of all that doesn't depend on where the series starts."""
+    if min(fast, slow, signal) < 2:
+        raise ValueError("An exponential average needs a span of at least 2.")
+    fields = {
+        "close": "coalesce(close_price, _known_close)",
+        "moved_since": "_known_date",
+        "ends_year": "_ends_year",
+        "signal_decay": running_decay(f"{math.log1p(-2 / (signal + 1))}D"),
+    }
+    for average, span in (("fast", fast), ("slow", slow)):
         alpha = 2 / (span + 1)
         per_bar = math.log1p(-alpha)
         after_gap = f"greatest({LOG_NEGLIGIBLE}, -log1p({alpha}D * exp({-per_bar}D * _gap)))"
         log_kept = f"if(_gap = 1, {per_bar}D, {after_gap})"
-        term = f"coalesce(close_price - {saved(f'ema{span}')}, _move * exp({log_kept}), 0)"
-        return decaying_sum(name, term, f"if(_move IS NULL, 0, {log_kept})")
-
-    weight = 2 / (signal + 1)
-    signal_term = f"coalesce({saved('signal_line')}, {weight}D * (_slow - _fast))"
-    signal_decay, *signal_sum = decaying_sum("_signal", signal_term, f"{math.log1p(-weight)}D")
+        fields[f"{average}_term"] = f"_move * exp({log_kept})"
+        fields[f"{average}_decay"] = running_decay(f"if(_move IS NULL, 0, {log_kept})")
     return [
-        {"_bar_no": "row_number() OVER ($series)", **YEAR_ENDS, **KNOWN_CLOSE},
+        {"_bar_no": "row_number() OVER ($series)", "_ends_year": ENDS_YEAR, **KNOWN_CLOSE},
         {
             "_gap": "_bar_no - max(if(close_price IS NULL, NULL, _bar_no)) OVER ($earlier_rows)",
+            "_known_date": "max(if(close_price IS NULL, NULL, trade_date)) OVER ($earlier_rows)",
             "_move": "close_price - _known_close",
-            "_close": "coalesce(close_price, _known_close)",
         },
-        *together(trailing("_fast", fast), trailing("_slow", slow), [signal_decay]),
-        *signal_sum,
+        {name: f"struct({', '.join(f'{sql} AS {field}' for field, sql in fields.items())})"},
+    ]
+
+
+def macd_averages(
+    fast: int = 12,
+    slow: int = 26,
+    signal: int = 9,
+    name: str = "macd_input",
+    since: str | None = None,
+    resume_from: str | None = None,
+) -> Passes:
+    """The second half of `macd`. If the series was cut after the first, `since` names the day that it now starts on."""
+
+    def saved(field: str) -> str:
+        return f"{resume_from}.{field}" if resume_from else "NULL"
+
+    # Tracking how far an average trails the close keeps a small MACD exact beside a large price.
+    def trailing(average: str, span: int) -> Passes:
+        moved = f"if({name}.moved_since >= {since}, {name}.{average}_term, 0)" if since else f"{name}.{average}_term"
+        term = f"coalesce(close_price - {saved(f'ema{span}')}, {moved}, 0)"
+        return decaying_sum(f"_{average}", term, f"{name}.{average}_decay", f"{name}.ends_year")
+
+    signal_term = f"coalesce({saved('signal_line')}, {2 / (signal + 1)}D * (_slow - _fast))"
+    return [
+        *together(trailing("fast", fast), trailing("slow", slow)),
+        *decaying_sum("_signal", signal_term, f"{name}.signal_decay", f"{name}.ends_year"),
         {
-            f"ema{fast}": "_close - _fast",
-            f"ema{slow}": "_close - _slow",
-            "macd": "if(_close IS NULL, NULL, _slow - _fast)",
-            "signal_line": "if(_close IS NULL, NULL, _signal)",
+            f"ema{fast}": f"{name}.close - _fast",
+            f"ema{slow}": f"{name}.close - _slow",
+            "macd": f"if({name}.close IS NULL, NULL, _slow - _fast)",
+            "signal_line": f"if({name}.close IS NULL, NULL, _signal)",
         },
     ]

@@ -18,8 +18,11 @@ Passes = list[dict[str, str]]
 # combining runs, is four times faster. Unlike a difference of running totals, it loses no precision.
 RUN = 5
 
-# The column that a pass before any `decaying_sum` must add.
-YEAR_ENDS = {"_ends_year": "lead(_year) OVER ($series) > _year"}
+# Numbers are multiplied by this before they are squared. As a power of two it changes no digit of a result, and it
+# lets deviations range from 1e-33 to 1e270 instead of overflowing at 1e154.
+SHRINK = 2.0**-400
+
+ENDS_YEAR = "lead(_year) OVER ($series) > _year"
 
 
 def add_columns(rows: DataFrame, passes: Passes, keys: Sequence[str] = TICKER) -> DataFrame:
@@ -60,6 +63,10 @@ def _back(column: str, rows: int) -> str:
     return f"lag({column}, {rows}) OVER ($series)" if rows else column
 
 
+def _square(difference: str) -> str:
+    return f"pow(({difference}) * {SHRINK}, 2)"
+
+
 def _runs(period: int) -> dict[int, int]:
     """The length of each run of a period, by how many rows back it ends."""
     return {back: min(RUN, period - back) for back in range(0, period, RUN)}
@@ -81,30 +88,36 @@ def rolling_spread(mean: str, deviation: str, column: str, period: int) -> Passe
     runs = _runs(period)
     within = {
         f"_{column}_squares{size}": " + ".join(
-            f"pow({_back(column, back)} - _{column}_sum{size} / {size}, 2)" for back in range(size)
+            _square(f"{_back(column, back)} - _{column}_sum{size} / {size}") for back in range(size)
         )
         for size in runs.values()
     }
     squares = " + ".join(
         f"{_back(f'_{column}_squares{size}', back)}"
-        f" + {size} * pow({_back(f'_{column}_sum{size}', back)} / {size} - {mean}, 2)"
+        f" + {size} * " + _square(f"{_back(f'_{column}_sum{size}', back)} / {size} - {mean}")
         for back, size in runs.items()
     )
-    return together(rolling_mean(mean, column, period), [{}, within, {deviation: f"sqrt(({squares}) / {period - 1})"}])
+    root = f"sqrt(({squares}) / {period - 1}) / {SHRINK}"
+    return together(rolling_mean(mean, column, period), [{}, within, {deviation: root}])
+
+
+def running_decay(log_decay: str) -> str:
+    """The product of `exp(log_decay)` over the calendar year so far."""
+    return f"exp(sum({log_decay}) OVER ($year_so_far))"
 
 
-def decaying_sum(name: str, term: str, log_decay: str) -> Passes:
-    """The recurrence `value = exp(log_decay) * previous value + term`, which starts from 0.
+def decaying_sum(name: str, term: str, decay: str, ends_year: str) -> Passes:
+    """The recurrence `value = factor * previous value + term` from 0, given the factors' `running_decay` and `ENDS_YEAR`.
 
     No frame can express it, so it is solved as a blocked prefix scan (Blelloch, 1990). Within a calendar year
     it is a running sum of terms divided by their running decay; a year is short enough for that quotient not
-    to overflow. The results of the earlier years, one pair of numbers each, are then folded in.
+    to overflow. The results of the earlier years, one pair of numbers each, are then folded in. Both inputs
+    remain valid if the series is cut short at either end.
     """
-    decay, in_year = f"_{name}_decay", f"_{name}_in_year"
-    year_ends = f"collect_list(if(_ends_year, struct({decay} AS decay, {in_year} AS value), NULL)) OVER ($earlier_rows)"
+    in_year = f"_{name}_in_year"
+    year_ends = f"collect_list(if({ends_year}, struct({decay} AS decay, {in_year} AS value), NULL)) OVER ($earlier_rows)"
     carried = f"aggregate({year_ends}, 0D, (before, year) -> before * year.decay + year.value)"
     return [
-        {decay: f"exp(sum({log_decay}) OVER ($year_so_far))"},
         {in_year: f"{decay} * sum(({term}) / {decay}) OVER ($year_so_far)"},
         {name: f"{in_year} + {decay} * {carried}"},
     ]

@@ -18,6 +18,7 @@ HOLDOUT_PERCENT = 20
 
 # Where these are present, so is every other indicator. Jobs that only count rows never compute the rest.
 DECIDING_INDICATORS = ("returns", "ma50", "rsi", "volume_ma20", "volatility")
+COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in (*BAR_VALUES, *DECIDING_INDICATORS, "target"))
 
 # The SQL that selects the 18 features in their fixed order, all as doubles.
 FEATURE_COLUMNS = tuple("double(volume) AS volume" if name == "volume" else name for name in FEATURES)
@@ -39,10 +40,9 @@ def split_by_time(eligible: str) -> Passes:
     ]
 
 
-def with_rolling_indicators(bars: DataFrame, keys: Sequence[str] = TICKER, *extras: Passes) -> DataFrame:
-    """`with_indicators` without MACD and its signal line, for jobs that only count rows."""
-    rolling = together(
-        [{"bar_no": "row_number() OVER ($series)"}],
+def rolling_indicators() -> Passes:
+    """The target, and the indicators that look back no further than the warm-up."""
+    return together(
         indicators.next_close(),
         indicators.changes(),
         indicators.moving_averages(),
@@ -50,8 +50,12 @@ def with_rolling_indicators(bars: DataFrame, keys: Sequence[str] = TICKER, *extr
         indicators.bands(),
         indicators.relative_strength(),
     )
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in (*BAR_VALUES, *DECIDING_INDICATORS, "target"))
-    labels = together([{"complete": complete}], split_by_time(complete))
+
+
+def with_rolling_indicators(bars: DataFrame, keys: Sequence[str] = TICKER, *extras: Passes) -> DataFrame:
+    """`with_indicators` without MACD and its signal line, for jobs that only count rows."""
+    rolling = together([{"bar_no": "row_number() OVER ($series)"}], rolling_indicators())
+    labels = together([{"complete": COMPLETE}], split_by_time(COMPLETE))
     return add_columns(bars, together(rolling + labels, *extras), keys)
 
 

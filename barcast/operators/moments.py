@@ -1,7 +1,7 @@
 """Means and covariances of the features and target: all that scaling, PCA and ridge need to know of the rows.
 
-The result has one row per group: `row_count`, `means`, population `deviations`, and `covariance`, whose
-entries below the diagonal are null. The arrays follow `COLUMNS`.
+The result has one row per group: `row_count`, `means`, population `deviations`, and the matrix `covariance`. That is
+of the columns times `SHRINK`, as a price's own square may be too large for a double. The arrays follow `COLUMNS`.
 """
 
 from collections.abc import Sequence
@@ -9,48 +9,66 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.functions.windows import SHRINK
 from barcast.schemas import FEATURES
 
 COLUMNS = (*FEATURES, "target")
 TARGET_AT = len(FEATURES)
 CONSTANT_TOLERANCE = 1e-12
 
+# Pairing each column with itself and this many after it, around the circle, meets every pair exactly once.
+REACH = len(COLUMNS) // 2
+PARTNERS = [f"(column_no + {step}) % {len(COLUMNS)}" for step in range(REACH + 1)]
+
 
 def real_deviation(mean: Column, deviation: Column) -> Column:
     """The deviation, or null for a constant column: one that varies by no more than rounding noise."""
     return F.when(deviation > CONSTANT_TOLERANCE * F.abs(mean), deviation)
 
 
-def _gather(per_column: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def in_column_order(name: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct("column_no", name)))[name]
-
-    return per_column.groupBy(*keys).agg(
-        F.max("row_count").alias("row_count"),
-        in_column_order("mean").alias("means"),
-        in_column_order("deviation").alias("deviations"),
-        in_column_order("covariances").alias("covariance"),
-    )
+def in_scales(covariance: Column, one: Column | float, other: Column | float) -> Column:
+    """An entry of `covariance`, for its two columns divided by these scales."""
+    return covariance / (one * SHRINK) / (other * SHRINK)
 
 
-def moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Aggregate each group's moments. Only partial sums are shuffled, never the rows.
+def _per_column(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each column's `mean`, and its `covariances` with its `PARTNERS`.
 
-    One matrix row is aggregated per group and column. All 190 entries in a single aggregate would be
-    too wide for Spark to compile, and run some thirty times slower.
+    All 190 pairs in a single aggregate would be too wide for Spark to compile, and run some thirty times slower.
     """
-    covariances = ", ".join(f"covar_pop(value, if(column_no <= {at}, {name}, NULL))" for at, name in enumerate(COLUMNS))
-    per_column = (
-        rows.select(*keys, *COLUMNS, F.posexplode(F.array(*COLUMNS)).alias("column_no", "value"))
+    covariances = ", ".join(f"covar_pop(value, shrunk[{partner}])" for partner in PARTNERS)
+    return (
+        rows.selectExpr(*keys, f"array({', '.join(f'{name} * {SHRINK}' for name in COLUMNS)}) AS shrunk")
+        .selectExpr("*", "posexplode_outer(shrunk) AS (column_no, value)")
         .groupBy(*keys, "column_no")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.avg("value").alias("mean"),
-            F.stddev_pop("value").alias("deviation"),
-            F.expr(f"array({covariances})").alias("covariances"),
-        )
+        .agg(F.count("*").alias("row_count"), F.avg("value").alias("mean"), F.expr(f"array({covariances}) AS covariances"))
     )
-    return _gather(per_column, keys)
+
+
+def _in_column_order(name: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("column_no", name)))[name]
+
+
+def _gather(per_column: DataFrame, keys: Sequence[str]) -> DataFrame:
+    size = len(COLUMNS)
+    entry = f"if(pmod(b - a, {size}) <= {REACH}, own[pmod(b - a, {size})], other[pmod(a - b, {size})])"
+    groups = per_column.groupBy(*keys).agg(
+        F.max("row_count").alias("row_count"),
+        _in_column_order("mean").alias("means"),
+        _in_column_order("covariances").alias("pairs"),
+    )
+    return groups.selectExpr(
+        *keys,
+        "row_count",
+        f"transform(means, mean -> mean / {SHRINK}) AS means",
+        f"transform(pairs, own -> sqrt(greatest(own[0], 0)) / {SHRINK}) AS deviations",
+        f"transform(pairs, (own, a) -> transform(pairs, (other, b) -> {entry})) AS covariance",
+    )
+
+
+def moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Aggregate each group's moments. Only partial sums are shuffled, never the rows."""
+    return _gather(_per_column(rows, keys), keys)
 
 
 def moments_before(rows: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
@@ -62,7 +80,7 @@ def moments_before(rows: DataFrame, keys: Sequence[str], period: str) -> DataFra
     per_column = (
         moments(rows, (*keys, period))
         .withColumn("origin", first_means)
-        .withColumn("offsets", F.zip_with("means", "origin", lambda mean, origin: mean - origin))
+        .withColumn("offsets", F.zip_with("means", "origin", lambda mean, origin: (mean - origin) * SHRINK))
         .select("*", F.posexplode("covariance").alias("column_no", "within"))
     )
     earlier = (
@@ -71,23 +89,22 @@ def moments_before(rows: DataFrame, keys: Sequence[str], period: str) -> DataFra
     )
 
     def running_sums(term: str) -> str:
-        return f"array({', '.join(f'sum(row_count * ({term.format(at)})) {earlier}' for at in range(len(COLUMNS)))})"
+        return f"array({', '.join(f'sum(row_count * ({term.format(at)})) {earlier}' for at in PARTNERS)})"
 
     sums = per_column.selectExpr(
         *keys,
         period,
         "column_no",
-        "origin[column_no] AS origin",
+        f"origin[column_no] * {SHRINK} AS origin",
         f"sum(row_count) {earlier} AS row_count",
         f"{running_sums('offsets[{0}]')} AS sums",
         f"{running_sums('within[{0}] + offsets[column_no] * offsets[{0}]')} AS products",
     )
-    count, offset = F.col("row_count"), F.expr("sums[column_no] / row_count")
+    count, offset = F.col("row_count"), F.expr("sums[0] / row_count")
     pooled = (
         sums.where("row_count > 0")
         .withColumn("mean", F.col("origin") + offset)
         .withColumn("covariances", F.zip_with("products", "sums", lambda both, other: (both - offset * other) / count))
-        .withColumn("deviation", F.expr("sqrt(greatest(covariances[column_no], 0))"))
     )
     return _gather(pooled, (*keys, period))
 
@@ -97,7 +114,7 @@ def correlations(group_moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     names = F.lit(list(COLUMNS))
     spreads = F.zip_with("means", "deviations", real_deviation)
     a, b, spread = F.col("a"), F.col("b"), F.col("spreads")
-    correlation = F.col("value") / spread[a] / spread[b]
+    correlation = in_scales(F.col("value"), spread[a], spread[b])
     return (
         group_moments.withColumn("spreads", spreads)
         .select(*keys, "spreads", F.posexplode("covariance").alias("a", "matrix_row"))

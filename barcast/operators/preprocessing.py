@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.vectors import standardised_features, weighted_features
+from barcast.functions.windows import SHRINK
 from barcast.operators.moments import COLUMNS, moments, real_deviation
 from barcast.schemas import FEATURES, PCA_TYPE, TICKER
 from barcast.session import materialize
@@ -27,23 +28,22 @@ class TrainingSet(NamedTuple):
 
 
 def with_scaler(group_moments: DataFrame) -> DataFrame:
-    """Add `scaler`: each feature's mean and population deviation, which is 1 for a constant feature.
-
-    A group whose numbers are so large that their variance overflows is left out, so that it can't fail the others.
-    """
+    """Add `scaler`: each feature's mean and population deviation, which is 1 for a constant feature."""
     means, deviations = (F.slice(name, 1, len(FEATURES)) for name in ("means", "deviations"))
     scales = F.zip_with(means, deviations, lambda mean, spread: F.coalesce(real_deviation(mean, spread), F.lit(1.0)))
-    finite = group_moments.where(F.array_max("deviations") < float("inf"))
-    return finite.withColumn("scaler", F.struct(means.alias("means"), scales.alias("scales")))
+    return group_moments.withColumn("scaler", F.struct(means.alias("means"), scales.alias("scales")))
 
 
 def scaled_covariances(covariance: pa.Array, scales: pa.Array) -> np.ndarray:
-    """A batch of full covariance matrices, with the features scaled and the target as it is."""
-    entries = covariance.flatten().flatten().to_numpy(zero_copy_only=False)
-    upper = np.triu(entries.reshape(-1, len(COLUMNS), len(COLUMNS)))
-    divisors = np.ones(upper.shape[:2])
-    divisors[:, : len(FEATURES)] = scales.flatten().to_numpy().reshape(-1, len(FEATURES))
-    return (upper + np.triu(upper, 1).transpose(0, 2, 1)) / divisors[:, :, None] / divisors[:, None, :]
+    """A batch of covariance matrices, with the features scaled and the target as it is.
+
+    An entry that is too large for a double counts as 0, so that one absurd series can't fail all others.
+    """
+    matrices = covariance.flatten().flatten().to_numpy().reshape(-1, len(COLUMNS), len(COLUMNS))
+    divisors = np.full(matrices.shape[:2], SHRINK)
+    divisors[:, : len(FEATURES)] *= scales.flatten().to_numpy().reshape(-1, len(FEATURES))
+    with np.errstate(all="ignore"):
+        return np.nan_to_num(matrices / divisors[:, :, None] / divisors[:, None, :], posinf=0, neginf=0)
 
 
 def with_components(scalers: DataFrame, variance_to_keep: float = VARIANCE_TO_KEEP) -> DataFrame:

@@ -72,7 +72,9 @@ def per_series(
         group = group.sort_by("trade_date")
         train_rows = int((group["split"].to_numpy() == "train").sum())
         dates, targets = group["trade_date"].to_numpy(), group["target"].to_numpy()
-        result = pa.table(work(Series(dates, component_scores(group, fit), targets, train_rows, saved_models(fit))))
+        # Scores are undefined only where a feature itself has overflowed, and then tell a model nothing.
+        scores = np.nan_to_num(component_scores(group, fit), posinf=0, neginf=0)
+        result = pa.table(work(Series(dates, scores, targets, train_rows, saved_models(fit))))
         repeated = fit.select(leading).take(np.zeros(result.num_rows, np.int64))
         return pa.table([*repeated.columns, *result.columns], [*leading, *result.column_names])
 
