@@ -6,6 +6,8 @@ import numpy as np
 
 NEIGHBOURS = 5
 CELL_SIZE = 32
+QUERIES_PER_BLOCK = 64
+MIDDLE_WEIGHT = 0.05
 
 
 class Neighbours(NamedTuple):
@@ -23,39 +25,90 @@ class Neighbours(NamedTuple):
         return np.where(np.isfinite(distances), self.targets[found], np.nan)
 
 
-def _cells(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-    """Halve the rows along their widest axis until every part fits a cell."""
-    if len(rows) <= CELL_SIZE:
-        return [rows]
-    rows = rows[points[rows, np.ptp(points[rows], axis=0).argmax()].argsort(kind="stable")]
-    return _cells(points, rows[: len(rows) // 2]) + _cells(points, rows[len(rows) // 2 :])
+class _Tree(NamedTuple):
+    """A k-d tree. Per depth, the `low` and `high` corners of its nodes' boxes; node i has the children 2i and 2i + 1.
+
+    `members` are the rows of each cell at the bottom, filled up with one row beyond the last, whose `coordinates`
+    are infinite.
+    """
+
+    low: list[np.ndarray]
+    high: list[np.ndarray]
+    members: np.ndarray
+    coordinates: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray) -> "_Tree":
+        """Halve all nodes of a depth at once, each along its widest axis, until they fit a cell."""
+        rows, edges, low, high = np.arange(len(points)), np.array([0, len(points)]), [], []
+        while True:
+            low.append(np.minimum.reduceat(points[rows], edges[:-1]))
+            high.append(np.maximum.reduceat(points[rows], edges[:-1]))
+            filled = np.arange(np.diff(edges).max()) < np.diff(edges)[:, None]
+            members = np.full(filled.shape, len(points))
+            members[filled] = rows
+            padded = np.vstack([points, np.full(points.shape[1], np.inf)])
+            if filled.shape[1] <= CELL_SIZE:
+                return cls(low, high, members, padded[members])
+            order = padded[members, (high[-1] - low[-1]).argmax(axis=1)[:, None]].argsort(axis=1)
+            rows = np.take_along_axis(members, order, axis=1)[filled]
+            edges = np.sort(np.concatenate([edges, (edges[:-1] + edges[1:]) // 2]))
 
 
-def nearest(points: np.ndarray, queries: np.ndarray, count: int, slack: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+def nearest(points: np.ndarray, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions and distances of each query's `count` nearest points; earlier points win ties.
 
-    A query visits cells nearest first and stops at one whose bounding box lies beyond its last
-    neighbour. That is exact. With `slack` it stops sooner, and a neighbour may then be up to
-    1 + slack times as far away as the true one of its rank (Arya et al., 1998).
+    A query visits cells nearest first and stops at one whose bounding box lies beyond its last neighbour.
     """
-    cells = _cells(points, np.arange(len(points)))
-    members = np.full((len(cells), max(map(len, cells))), len(points))
-    reach = np.empty((len(queries), len(cells)))
-    for cell, rows in enumerate(cells):
-        members[cell, : len(rows)] = rows
-        reach[:, cell] = ((queries - queries.clip(points[rows].min(axis=0), points[rows].max(axis=0))) ** 2).sum(axis=1)
-    coordinates = np.vstack([points, np.full(points.shape[1], np.inf)])[members]
-
+    tree = _Tree.of(points)
+    reach = np.column_stack([_squares(queries - queries.clip(*box)) for box in zip(tree.low[-1], tree.high[-1])])
     shape = (len(queries), min(count, len(points)))
     found, squared = np.full(shape, len(points)), np.full(shape, np.inf)
     searching = np.arange(len(queries))
     for visited in reach.argsort(axis=1, kind="stable").T:
-        searching = searching[reach[searching, visited[searching]] * (1 + slack) ** 2 <= squared[searching, -1]]
+        searching = searching[reach[searching, visited[searching]] <= squared[searching, -1]]
         if not searching.size:
             break
         cell = visited[searching]
-        rows = np.hstack([found[searching], members[cell]])
-        distances = np.hstack([squared[searching], ((coordinates[cell] - queries[searching, None]) ** 2).sum(axis=2)])
-        best = np.lexsort((rows, distances))[:, : shape[1]]
-        found[searching], squared[searching] = np.take_along_axis(rows, best, 1), np.take_along_axis(distances, best, 1)
+        rows = np.hstack([found[searching], tree.members[cell]])
+        distances = np.hstack([squared[searching], _squares(tree.coordinates[cell] - queries[searching, None])])
+        found[searching], squared[searching] = _closest(rows, distances, shape[1])
+    return found.clip(max=len(points) - 1), np.sqrt(squared)
+
+
+def nearly_nearest(points: np.ndarray, queries: np.ndarray, count: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `nearest`, but a query descends the tree along only the `beam` most promising nodes of each depth.
+
+    Its cost thus grows with the logarithm of the points. Distances are true ones, but a neighbour may be missed.
+    """
+    tree, count = _Tree.of(points), min(count, len(points))
+    beam = max(beam, -(-count // (CELL_SIZE // 2)))
+    blocks = np.array_split(queries, len(queries) // QUERIES_PER_BLOCK + 1)
+    found, squared = (np.vstack(parts) for parts in zip(*(_descend(tree, block, count, beam) for block in blocks)))
     return found.clip(max=len(points) - 1), np.sqrt(squared)
+
+
+def _descend(tree: _Tree, queries: np.ndarray, count: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    nodes = np.zeros((len(queries), 1), np.intp)
+    for low, high in zip(tree.low[1:], tree.high[1:]):
+        nodes = np.hstack([2 * nodes, 2 * nodes + 1])
+        if nodes.shape[1] > beam:
+            # In many dimensions a box's corners are empty, so the way to its middle counts too.
+            to_middle = np.abs(((low + high) / 2).take(nodes, axis=0) - queries[:, None])
+            outside = np.maximum(to_middle - ((high - low) / 2).take(nodes, axis=0), 0)
+            promise = _squares(outside) + MIDDLE_WEIGHT * _squares(to_middle)
+            nodes = np.take_along_axis(nodes, promise.argpartition(beam, axis=1)[:, :beam], axis=1)
+    width = nodes.shape[1] * tree.members.shape[1]
+    distances = _squares(tree.coordinates[nodes] - queries[:, None, None]).reshape(len(queries), width)
+    shortlist = distances.argpartition(count - 1, axis=1)[:, :count]
+    rows = np.take_along_axis(tree.members[nodes].reshape(len(queries), width), shortlist, axis=1)
+    return _closest(rows, np.take_along_axis(distances, shortlist, axis=1), count)
+
+
+def _squares(differences: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", differences, differences)
+
+
+def _closest(rows: np.ndarray, distances: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    best = np.lexsort((rows, distances))[:, :count]
+    return np.take_along_axis(rows, best, 1), np.take_along_axis(distances, best, 1)

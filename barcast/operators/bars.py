@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from barcast.schemas import BAR_KEY, BAR_VALUES
 
 COPY_SALTS = 256
-MAX_PUSHED_TICKERS = 100
 
 
 def listed_tickers(universe: DataFrame) -> DataFrame:
@@ -27,15 +26,6 @@ def select_bars(bars: DataFrame, universe: DataFrame, start: date, end: date) ->
     return bars.where(in_range).join(universe.select("ticker"), "ticker", "left_semi")
 
 
-def prune_to_tickers(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Let the scan skip other tickers' data if `wanted`, which has a row per ticker, is short.
-
-    For a longer list all rows pass, so the caller must still join them to it.
-    """
-    tickers = [row.ticker for row in wanted.select("ticker").take(MAX_PUSHED_TICKERS + 1)]
-    return rows.where(F.col("ticker").isin(tickers)) if len(tickers) <= MAX_PUSHED_TICKERS else rows
-
-
 def first_delivery() -> list[Column]:
     """Aggregates that pick a day's lowest-seq row. `seq` is unique, so values never mix."""
     return [F.min("seq").alias("seq"), *(F.min_by(name, "seq").alias(name) for name in (*BAR_VALUES, "fetched_at"))]

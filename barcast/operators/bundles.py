@@ -10,21 +10,32 @@ from barcast.schemas import MODELS
 
 NODE_FIELDS = {"axis": "int", "threshold": "double", "le_node": "int", "gt_node": "int", "leaf": "double"}
 
+# One small field that each part of a bundle has if it is there. Testing the part itself for null would read all of it.
+SMALL_FIELDS = {
+    "scaler": "scaler.means",
+    "pca": "pca.explained",
+    **{model: f"{model}.intercept" for model in MODELS},
+    "knn": "knn.targets",
+    "random_forest": "get(random_forest.trees, 0).axis",
+}
+HAS = {part: f"{field} IS NOT NULL" for part, field in SMALL_FIELDS.items()}
+
 
 def described(bundles: DataFrame) -> DataFrame:
-    """Add the names of each bundle's `models`, and its `status`: `usable` or what it lacks.
+    """Add the names of each bundle's `models`, and its `status`: `usable` or what it lacks. The store has them already.
 
-    This comes before any choice among bundles, so that a step that needs no model shuffles none.
+    This comes before any choice among bundles, so that a step that needs no model neither reads nor shuffles one.
     """
+    if "models" in bundles.columns:
+        return bundles
     status = first_match(
         {
-            "no_preprocessing": "scaler IS NULL OR pca IS NULL",
-            "no_models": " AND ".join(f"{model} IS NULL" for model in MODELS),
-            "usable": "true",
+            "no_preprocessing": f"NOT ({HAS['scaler']} AND {HAS['pca']})",
+            "usable": " OR ".join(HAS[model] for model in MODELS),
+            "no_models": "true",
         }
     )
-    models = all_matches({model: f"{model} IS NOT NULL" for model in MODELS})
-    return bundles.withColumns({"status": status, "models": models})
+    return bundles.withColumns({"status": status, "models": all_matches({model: HAS[model] for model in MODELS})})
 
 
 def only_usable(bundles: DataFrame) -> DataFrame:
@@ -43,31 +54,40 @@ def serving_bundles(bundles: DataFrame) -> DataFrame:
     return current_bundles(described(bundles)).where("status = 'usable'")
 
 
-def previous_bundles(bundles: DataFrame) -> DataFrame:
-    """Each ticker's latest usable save before its current one."""
-    return current_bundles(only_usable(bundles).join(current_bundles(bundles), "bundle_id", "left_anti"))
+def replacements(bundles: DataFrame) -> DataFrame:
+    """For each ticker whose current bundle is usable, its `current_id` and the `previous_id` of the usable one before."""
+    saves = Window.partitionBy("ticker").orderBy("saved_at", "bundle_id")
+    usable_id = F.expr("if(status = 'usable', bundle_id, NULL)")
+    ids = described(bundles).select(
+        "ticker",
+        F.when(F.lead("bundle_id").over(saves).isNull(), usable_id).alias("current_id"),
+        F.last(usable_id, True).over(saves.rowsBetween(Window.unboundedPreceding, -1)).alias("previous_id"),
+    )
+    return ids.dropna()
 
 
-def bundle_ids_as_of(moments: DataFrame, bundles: DataFrame) -> DataFrame:
-    """For each `ticker` and `as_of` time, the `bundle_id` that was current then, if there was one.
+def states_at(moments: DataFrame, bundles: DataFrame, bars: DataFrame) -> DataFrame:
+    """For each `ticker` and time it was `received_at`: its current `bundle_id`, and `as_of`, its latest save or fetch.
 
-    Only the last save before a day and the saves of that day can be current during it, so the
-    join is on ticker and day, and a much-requested ticker is not paired with all its saves.
+    Only the last change before a day and the changes of that day can be the latest during it, so the
+    join is on ticker and day, and a much-requested ticker is not paired with its whole history.
     """
-    asked = moments.select("ticker", "as_of", F.to_date("as_of").alias("day"))
-    saves = bundles.selectExpr("ticker", "to_date(saved_at) AS day", "struct(saved_at, bundle_id) AS save")
+    asked = moments.selectExpr("ticker", "received_at", "to_date(received_at) AS day").distinct()
+    saves = bundles.selectExpr("ticker", "saved_at AS as_of", "struct(saved_at, bundle_id) AS save")
+    changes = saves.unionByName(bars.selectExpr("ticker", "fetched_at AS as_of").distinct(), allowMissingColumns=True)
+    changes = changes.withColumn("day", F.to_date("as_of"))
     earlier_days = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     overnight = (
-        saves.unionByName(asked.drop("as_of"), allowMissingColumns=True)
+        changes.unionByName(asked.drop("received_at"), allowMissingColumns=True)
         .groupBy("ticker", "day")
-        .agg(F.max("save").alias("save"))
-        .withColumn("save", F.max("save").over(earlier_days))
+        .agg(*(F.max(name).alias(name) for name in ("as_of", "save")))
+        .withColumns({name: F.max(name).over(earlier_days) for name in ("as_of", "save")})
     )
     return (
-        asked.join(saves.unionByName(overnight), ["ticker", "day"])
-        .where("save.saved_at <= as_of")
-        .groupBy("ticker", "as_of")
-        .agg(F.max("save")["bundle_id"].alias("bundle_id"))
+        asked.join(changes.unionByName(overnight), ["ticker", "day"])
+        .where("as_of <= received_at")
+        .groupBy("ticker", "received_at")
+        .agg(F.max("as_of").alias("as_of"), F.max("save")["bundle_id"].alias("bundle_id"))
     )
 
 
@@ -81,7 +101,7 @@ def inventory(bundles: DataFrame, universe: DataFrame) -> DataFrame:
         F.coalesce("saves", F.lit(0)).alias("saves"),
         "bundle_id",
         F.coalesce("models", F.array()).alias("models"),
-        F.array_size("pca.components").alias("components"),
+        F.array_size("pca.explained").alias("components"),
         total("pca.explained").alias("explained_variance"),
     )
 

@@ -13,6 +13,8 @@ from barcast.schemas import MODELS
 # SQL aggregates of the prediction column {0}. R2 is null where `actual` doesn't vary.
 MSE = "avg(({0} - actual) * ({0} - actual))"
 R2 = f"1 - try_divide({MSE}, var_pop(actual))"
+# The fewest errors of which one is as large as four in five of all that follow.
+MIN_CALIBRATION_ROWS = 4
 
 
 def mean_squared_error(predicted: str) -> Column:
@@ -64,13 +66,31 @@ def best(field: str) -> Column:
     return F.expr(f"get(ranking, 0).{field}")
 
 
-def error_margin(coverage_percent: int) -> Column:
-    """How far the best model's forecast misses at most in that share of cases, going by its `holdout` errors.
+def with_band(ranked: DataFrame, coverage_percent: int) -> DataFrame:
+    """Add `band`: a `model`, its `forecast`, and a `centre` and `margin` that hold the next close that often.
 
-    This is the split conformal rule (Lei et al., 2018). It is null where the holdout is too short to tell.
+    This is the split conformal rule (Lei et al., 2018). The earlier half of `holdout` picks the model, and the later
+    half sizes the band. A model's errors run in streaks, so the centre is its forecast corrected by its latest error,
+    and what is ranked is how much the error changes from one row to the next, relative to the price.
     """
-    misses = "sort_array(transform(holdout, day -> abs(day.predictions[get(ranking, 0).model_order] - day.actual)))"
-    return F.expr(f"try_element_at({misses}, int(ceil((size(holdout) + 1) * {coverage_percent} / 100)))")
+    rank = f"(size(changes) + 1) * {coverage_percent / 100}D"
+    error = "({0}.actual - {0}.predictions[pick.model_order])".format
+    steps = {
+        "days": "sort_array(holdout)",
+        "picking": f"greatest(least(int(size(days) / 2), size(days) - {MIN_CALIBRATION_ROWS}), 1)",
+        "pick": f"""array_min(transform(ranking, pick -> struct(
+            aggregate(slice(days, 1, picking), 0D, (sum, day) -> sum + pow({error("day")}, 2)) AS squares,
+            pick.model_order AS model_order, pick.model AS model, pick.forecast AS forecast)))""",
+        "changes": f"""sort_array(array_compact(transform(slice(days, picking + 1, size(days)), (day, n) ->
+            abs(try_divide({error("day")} - {error("days[picking + n - 1]")}, days[picking + n - 1].actual)))))""",
+        "below": f"coalesce(get(changes, int({rank}) - 1), 0)",
+        "share": f"below + {rank} % 1 * (get(changes, int(ceil({rank})) - 1) - below)",
+        "band": f"""struct(pick.model AS model, pick.forecast AS forecast,
+            pick.forecast + {error("get(days, size(days) - 1)")} AS centre, share * abs(current_price) AS margin)""",
+    }
+    for name, sql in steps.items():
+        ranked = ranked.selectExpr("*", f"{sql} AS {name}")
+    return ranked.drop(*list(steps)[:-1])
 
 
 def mse_of(model: str) -> Column:

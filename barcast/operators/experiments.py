@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.learners.neighbours import NEIGHBOURS, Neighbours, nearest
+from barcast.learners.neighbours import NEIGHBOURS, Neighbours, nearly_nearest
 from barcast.operators.evaluation import mean_squared_error, r_squared
 from barcast.operators.features import complete_rows, train_size, with_indicators
 from barcast.operators.moments import moments, moments_before
@@ -56,12 +56,12 @@ def search_neighbours(validation: TrainingSet, counts: Sequence[int] = (1, 3, 5,
     return _choose(per_series(validation, work, "neighbours int, actual double, predicted double"), "neighbours")
 
 
-def similar_days(training: TrainingSet, count: int = NEIGHBOURS, slack: float = 0.0) -> DataFrame:
-    """Each test row's nearest train rows. `slack` trades exactness for a shorter search; see `nearest`."""
+def similar_days(training: TrainingSet, beam: int, count: int = NEIGHBOURS) -> DataFrame:
+    """Each test row's nearest train rows, or nearly so. A wider `beam` misses fewer; see `nearly_nearest`."""
 
     def work(series: Series) -> dict:
         dates, scores, _ = series.rows_from(series.train_rows)
-        found, distances = nearest(series.scores[: series.train_rows], scores, count, slack)
+        found, distances = nearly_nearest(series.scores[: series.train_rows], scores, count, beam)
         return {
             "trade_date": dates.repeat(found.shape[1]),
             "neighbour_no": np.tile(np.arange(1, found.shape[1] + 1, dtype=np.int32), len(dates)),

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from barcast.functions.logic import first_match
 from barcast.functions.prices import change_pct, direction
-from barcast.operators.bundles import bundle_ids_as_of, only_usable, serving_bundles
+from barcast.operators.bundles import only_usable, serving_bundles, states_at
 from barcast.operators.evaluation import best, holdout_series, leaderboard, rank_models, top_series
 from barcast.operators.features import series_sizes
-from barcast.operators.ranges import range_indicators, range_rolling_indicators, shard_ranges
+from barcast.operators.ranges import range_indicators, shard_ranges
 from barcast.operators.scoring import score
 from barcast.partitioning import look_up, shard
 from barcast.schemas import RANGE_KEY
@@ -36,11 +36,15 @@ def with_bundle_ids(requests: DataFrame, bundles: DataFrame) -> DataFrame:
     return stage(look_up(requests, _bundle_facts(serving_bundles(bundles)), ["ticker"]))
 
 
-def with_bundle_ids_as_of(requests: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Like `with_bundle_ids`, but every step will see only the saves and bars that existed on receipt."""
-    timed = requests.withColumn("as_of", F.col("received_at"))
-    chosen = bundle_ids_as_of(timed, bundles).join(_bundle_facts(only_usable(bundles)), ["ticker", "bundle_id"])
-    return stage(look_up(timed, chosen, ["ticker", "as_of"]))
+def with_bundle_ids_as_of(requests: DataFrame, bundles: DataFrame, versions: DataFrame) -> DataFrame:
+    """Like `with_bundle_ids`, but every step will see only the saves and bars that existed on receipt.
+
+    `versions` are the bars from `kept_over_time`, which the later steps then need too. A request is answered `as_of`
+    its ticker's last change, so equal requests between two changes still share one backtest.
+    """
+    facts = _bundle_facts(only_usable(bundles))
+    chosen = states_at(requests, bundles, versions).join(facts, ["ticker", "bundle_id"])
+    return stage(look_up(requests, chosen, ["ticker", "received_at"]))
 
 
 def _series_key(rows: DataFrame) -> list[str]:
@@ -71,29 +75,29 @@ def statuses(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Add each request's `bar_count`, `feature_rows` and `status`, without running any model."""
     key = _series_key(requests)
     ranges = shard_ranges(requests.where("is_valid").select(*key))
-    return _with_status(requests, series_sizes(range_rolling_indicators(ranges, bars), key))
+    return _with_status(requests, series_sizes(range_indicators(ranges, bars), key))
 
 
 def backtest(requests: DataFrame, bars: DataFrame, bundles: DataFrame, from_last_bar: bool = False) -> DataFrame:
     """Score each requested range's holdout with every saved model, and rank the models as `rank_models` does.
 
     By default the forecast is made from the last holdout row, and so predicts a close that the range
-    already holds. `from_last_bar` makes it from the range's last bar, if that has all features.
+    already holds. `from_last_bar` makes it from the range's last bar, and makes none if that lacks a feature.
     """
     key = _series_key(requests)
     ranges = shard_ranges(_servable(requests, "bundle_id"))
     # Every range keeps its last bar, which tells its length and current price.
     rows = range_indicators(ranges, bars).where(f"split = 'test' AND {HAS_HISTORY} OR target_date IS NULL")
-    needed = bundles.join(ranges.rows.select("ticker", "shard", "bundle_id").distinct(), ["ticker", "bundle_id"])
-    # With one bundle per ticker, the rows are scored in the partitions that they are already in.
-    group = ("ticker", "shard", "bundle_id") if "as_of" in key else ("ticker", "shard")
+    # A shard has one bundle, so the rows are scored in the partitions that they are already in.
+    group = (*ranges.on, "shard")
+    needed = ranges.rows.select(*group, "bundle_id").distinct().join(bundles, ["ticker", "bundle_id"])
     return rank_models(
-        score(rows, needed, group, carry=(*key, "feature_rows", "bar_no", "close_price")),
+        score(rows, needed, group, carry=(*key, "feature_rows", "bar_no", "close_price", "target_date")),
         (*key, "feature_rows"),
         F.expr("bigint(max(bar_no)) AS bar_count"),
         F.expr(f"if({HAS_HISTORY}, max_by(close_price, trade_date), NULL) AS current_price"),
         holdout_series(),
-        forecasts_from=HAS_HISTORY if from_last_bar else "actual IS NOT NULL",
+        forecasts_from=f"{HAS_HISTORY} AND target_date IS NULL" if from_last_bar else "actual IS NOT NULL",
     )
 
 
@@ -108,8 +112,12 @@ def with_forecast(ranked: DataFrame) -> DataFrame:
 
 
 def answers(requests: DataFrame, backtests: DataFrame) -> DataFrame:
-    """Add each request's `status` and, where that is `ok`, its range's `ranking` and forecast."""
-    return _with_status(requests, with_forecast(backtests.drop("holdout")))
+    """Add each request's `status` and, where that is `ok`, its range's `ranking` and forecast.
+
+    If a forecast from the last bar was asked for and can't be made, the status is `incomplete_last_bar`.
+    """
+    answered = _with_status(requests, with_forecast(backtests.drop("holdout")))
+    return answered.withColumn("status", F.expr("if(status = 'ok' AND feature_date IS NULL, 'incomplete_last_bar', status)"))
 
 
 def forecast(requests: DataFrame, bars: DataFrame, bundles: DataFrame, from_last_bar: bool = False) -> DataFrame:
@@ -137,7 +145,7 @@ def training_overlap(requests: DataFrame, bars: DataFrame) -> DataFrame:
     key = _series_key(requests)
     ranges = shard_ranges(_servable(requests, "train_start", "train_end"))
     holdouts = (
-        range_rolling_indicators(ranges, bars)
+        range_indicators(ranges, bars)
         .where(f"split = 'test' AND {HAS_HISTORY}")
         .groupBy(*key)
         .agg(

@@ -1,11 +1,9 @@
-"""Where a ticker's history is short, repeated, missing, interrupted or implausible."""
+"""Where a ticker's history is short, repeated, missing or interrupted."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.functions.indicators import changes, next_close
-from barcast.functions.logic import all_matches, any_null, first_match
-from barcast.functions.windows import add_columns, rolling_spread, together
+from barcast.functions.logic import all_matches, any_null
 from barcast.operators.bars import listed_tickers
 from barcast.schemas import BAR_KEY, BAR_VALUES
 
@@ -68,41 +66,14 @@ def missing_values(kept: DataFrame) -> DataFrame:
 
 def gaps(bars: DataFrame) -> DataFrame:
     """Neighbouring bars of a ticker between which other tickers traded, with the number of `missed_days`."""
-    days = bars.select(*BAR_KEY).distinct()
-    # The calendar bounds this table, at 366 rows a year.
-    trading_days = F.broadcast(bars.select("trade_date").distinct())
-    next_day = F.lead("trade_date").over(Window.partitionBy("ticker").orderBy("trade_date"))
-    days_between = F.sequence(F.date_add("before_date", 1), F.date_sub("after_date", 1))
-    return (
-        days.select("ticker", F.col("trade_date").alias("before_date"), next_day.alias("after_date"))
-        .where(F.datediff("after_date", "before_date") > 1)
-        .withColumn("trade_date", F.explode(days_between))
-        .join(trading_days, "trade_date")
-        .groupBy("ticker", "before_date", "after_date")
-        .agg(F.count("*").alias("missed_days"))
-    )
-
-
-def jumps(kept: DataFrame, min_return: float = 0.1, min_deviations: float = 6.0, period: int = 20) -> DataFrame:
-    """The bars whose return is large, both outright and in standard `deviations` of the returns before it.
-
-    `kind` is `split` if one is recorded that day, `unconfirmed` without a next close, `reverted` if that
-    undoes most of the move, and else `lasting`. After a flat stretch `deviations` is null and any large move counts.
-    """
-    earlier = {"_earlier_return": "lag(returns) OVER ($series)"}
-    usual = rolling_spread("usual_return", "usual_deviation", "_earlier_return", period)
-    kind = first_match(
-        {
-            "split": "stock_splits != 0",
-            "unconfirmed": "target IS NULL",
-            "reverted": "abs(target - close_price + price_delta) < abs(price_delta) / 2",
-            "lasting": "true",
-        }
-    )
-    return (
-        add_columns(kept, together([*changes(), earlier, *usual], next_close()))
-        .where(f"price_delta IS NOT NULL AND abs(returns) > {min_return}")
-        .where(f"abs(returns - usual_return) > {min_deviations} * usual_deviation")
-        .withColumns({"deviations": F.expr("try_divide(returns - usual_return, usual_deviation)"), "kind": kind})
-        .select(*BAR_KEY, "close_price", "returns", "deviations", "kind")
-    )
+    # The calendar bounds this list, at 366 rows a year.
+    calendar = sorted(row.trade_date for row in bars.select("trade_date").distinct().collect())
+    numbers = bars.sparkSession.createDataFrame(list(enumerate(calendar)), "day_no bigint, trade_date date")
+    series = Window.partitionBy("ticker").orderBy("trade_date")
+    days = bars.select(*BAR_KEY).distinct().join(F.broadcast(numbers), "trade_date")
+    return days.select(
+        "ticker",
+        F.col("trade_date").alias("before_date"),
+        F.lead("trade_date").over(series).alias("after_date"),
+        (F.lead("day_no").over(series) - F.col("day_no") - 1).alias("missed_days"),
+    ).where("missed_days > 0")

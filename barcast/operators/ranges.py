@@ -1,18 +1,30 @@
 """Giving every requested date range its own price series, so that the indicators restart at its first bar.
 
-A range's bars exist only inside the task of its shard: the indicator windows, keyed by all columns of the
-sharded ranges, reuse the join's partitioning. The shuffle thus carries a bar once per shard, not per request.
+Past a range's warm-up, its rolling indicators are those of its ticker, which are computed once. Only the exponential
+averages never forget where they started, so only they are computed per range.
+
+A range's bars exist only inside the task of its shard: its windows, keyed by all columns of the sharded ranges,
+reuse the join's partitioning. The shuffle thus carries a bar once per shard, not per request.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barcast.operators.bars import keep_first, kept_over_time, prune_to_tickers
-from barcast.operators.features import with_indicators, with_rolling_indicators
-from barcast.partitioning import Sharded, shard
-from barcast.schemas import TICKER
+from barcast.functions.indicators import macd_averages, macd_inputs
+from barcast.functions.windows import add_columns, together
+from barcast.operators.bars import keep_first
+from barcast.operators.features import COMPLETE, WARM_UP_BARS, rolling_indicators, split_by_time
+from barcast.partitioning import Sharded, look_up, shard
+from barcast.schemas import BAR_VALUES, INDICATORS, TICKER
 
 RANGES_PER_SHARD = 32
 
+ROLLING = [name for name in INDICATORS if name not in ("macd", "signal_line")]
+# When a column of the ticker's series rests on nothing outside a range.
+KNOWN_IF = {
+    **dict.fromkeys(ROLLING, "warm_up_date >= start_date"),
+    **dict.fromkeys(("target_date", "target"), "target_date < end_date"),
+}
 IN_RANGE = "start_date <= trade_date AND trade_date < end_date"
 KEPT_AS_OF = "fetched_at <= as_of AND (displaced_at IS NULL OR as_of < displaced_at)"
 
@@ -23,22 +35,29 @@ def shard_ranges(ranges: DataFrame) -> Sharded:
     A range has a `ticker`, a `start_date` and an exclusive `end_date`; further columns are carried along.
     With an `as_of` column, it sees only the deliveries fetched by then.
     """
-    return shard(ranges.distinct(), TICKER, RANGES_PER_SHARD)
-
-
-def range_bars(ranges: Sharded, bars: DataFrame) -> DataFrame:
-    """Each range's deduplicated bars."""
-    requested = prune_to_tickers(bars, ranges.demand)
-    if "as_of" in ranges.rows.columns:
-        return ranges.join(kept_over_time(requested)).where(f"{IN_RANGE} AND {KEPT_AS_OF}")
-    return ranges.join(keep_first(requested)).where(IN_RANGE)
+    return shard(ranges.distinct(), [name for name in ("ticker", "as_of") if name in ranges.columns], RANGES_PER_SHARD)
 
 
 def range_indicators(ranges: Sharded, bars: DataFrame) -> DataFrame:
-    """`with_indicators` for each range, from its own bars alone."""
-    return with_indicators(range_bars(ranges, bars), ranges.rows.columns)
+    """`with_indicators` for each range from its own bars alone, but without rolling indicators during the warm-up.
 
-
-def range_rolling_indicators(ranges: Sharded, bars: DataFrame) -> DataFrame:
-    """`with_rolling_indicators` for each range, from its own bars alone."""
-    return with_rolling_indicators(range_bars(ranges, bars), ranges.rows.columns)
+    For ranges with an `as_of`, `bars` must come from `kept_over_time`.
+    """
+    warm_up = [{"warm_up_date": f"lag(trade_date, {WARM_UP_BARS}) OVER ($series)"}]
+    passes = together(rolling_indicators(), warm_up, macd_inputs())
+    shared = add_columns(_requested_bars(ranges, bars), passes, ranges.on)
+    needed = ("trade_date", *BAR_VALUES, *KNOWN_IF, "warm_up_date", "macd_input")
+    rows = ranges.join(shared.select(*ranges.on, *needed)).where(IN_RANGE)
+
+    rows = rows.withColumns({name: F.expr(f"if({holds}, {name}, NULL)") for name, holds in KNOWN_IF.items()})
+    counts = together([{"bar_no": "row_number() OVER ($series)", "complete": COMPLETE}], split_by_time(COMPLETE))
+    restarted = together(macd_averages(since="start_date"), counts)
+    return add_columns(rows, restarted, ranges.rows.columns).drop("warm_up_date", "macd_input")
+
+
+def _requested_bars(ranges: Sharded, bars: DataFrame) -> DataFrame:
+    """The deduplicated bars of each requested ticker, or ticker and time, from its earliest range to its latest."""
+    spans = ranges.rows.groupBy(*ranges.on).agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
+    if "as_of" in ranges.on:
+        return shard(spans, TICKER, RANGES_PER_SHARD).join(bars).where(f"{IN_RANGE} AND {KEPT_AS_OF}")
+    return keep_first(look_up(bars, spans, TICKER, "inner").where(IN_RANGE))

@@ -38,11 +38,15 @@ def validate(requests: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
+def year_before(day: date) -> date:
+    """The same day a year earlier; 29 February looks back to 1 March."""
+    return date(day.year - 1, day.month, 1) + timedelta(days=day.day - 1)
+
+
 def default_ranges(universe: DataFrame, today: date) -> DataFrame:
-    """A valid request per listed ticker for the year that ends today; 29 February looks back to 1 March."""
-    year_ago = date(today.year - 1, today.month, 1) + timedelta(days=today.day - 1)
+    """A valid request per listed ticker for the year that ends today."""
     return listed_tickers(universe).withColumns(
-        {"start_date": F.lit(year_ago), "end_date": F.lit(today), "is_valid": F.lit(True)}
+        {"start_date": F.lit(year_before(today)), "end_date": F.lit(today), "is_valid": F.lit(True)}
     )
 
 

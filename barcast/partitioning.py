@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barcast.session import stage
+
 
 def spread(rows: DataFrame, *keys: Column | str, tasks_per_core: int = 1) -> DataFrame:
     """Partition by key for work that costs far more than its bytes suggest, such as fitting or opening files.
@@ -34,9 +36,11 @@ class Sharded(NamedTuple):
     on: list[str]
 
     def copies(self, shared: DataFrame) -> DataFrame:
-        """Repeat the shared rows for every shard of their key."""
-        demanded = shared.join(self.demand, self.on)
-        return demanded.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard").drop("shards")
+        """Repeat the shared rows for every shard of their key, in two steps so that no task makes all of a key's."""
+        demanded = shared.join(self.demand, self.on).selectExpr("*", "int(ceil(sqrt(shards))) AS step")
+        firsts = demanded.selectExpr("*", "explode(sequence(0, shards - 1, step)) AS first_shard")
+        own = "explode(sequence(first_shard, least(first_shard + step, shards) - 1)) AS shard"
+        return firsts.repartition(*self.on, "first_shard").selectExpr(*shared.columns, own)
 
     def join(self, shared: DataFrame) -> DataFrame:
         """Pair the rows with their key's shared rows. The pairs stay partitioned by key and shard."""
@@ -47,11 +51,11 @@ def shard(rows: DataFrame, on: Sequence[str], rows_per_shard: int) -> Sharded:
     """Divide each key's rows, which must be distinct, into shards of about that size.
 
     This salts a join whose rows each expand their key's data, such as requests and their ticker's bars. That work
-    comes after the join, so adaptive execution can't see it coming. Most keys get one shard. As one task makes all
-    copies of a shared row, under extreme demand the shards grow as fast as their number.
+    comes after the join, so adaptive execution can't see it coming. Most keys get one shard.
     """
-    shards = F.expr(f"int(ceil(least(count(*) / {rows_per_shard}, sqrt(count(*))))) AS shards")
+    shards = F.expr(f"int(ceil(count(*) / {rows_per_shard})) AS shards")
     demand = rows.groupBy(*on).agg(shards)
     number = F.pmod(F.xxhash64(*rows.columns), "shards").cast("int").alias("shard")
     others = [name for name in rows.columns if name not in on]
-    return Sharded(look_up(rows, demand, on, "inner").select(*on, number, *others), demand, list(on))
+    numbered = stage(look_up(rows, demand, on, "inner").select(*on, number, *others, "shards"))
+    return Sharded(numbered.drop("shards"), numbered.select(*on, "shards").distinct(), list(on))

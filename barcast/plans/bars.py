@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.jobs import ingest
 from barcast.jobs.training import TRAINING_END, TRAINING_START
+from barcast.operators.adjustments import back_adjust
 from barcast.operators.bars import keep_first, select_bars
 from barcast.operators.profiling import coverage
 from barcast.plans.inputs import kept_bars
@@ -20,6 +21,11 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_bars(spark, data_dir).drop("fetched_at")
 
 
+def adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange's as-traded bars, one per ticker and day, back-adjusted for later splits and dividends."""
+    return back_adjust(keep_first(read_table(spark, data_dir, "exchange_bars")))
+
+
 def universe_bars(
     spark: SparkSession,
     data_dir: str,

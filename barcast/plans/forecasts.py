@@ -1,4 +1,4 @@
-"""Validating and answering forecast requests."""
+"""Validating forecast requests, and answering them from a model `store` or by default from `saved_bundles`."""
 
 from datetime import date, timedelta
 
@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from barcast.jobs.forecasting import answer_requests, write_responses
 from barcast.operators import forecasting, responses
-from barcast.operators.evaluation import error_margin, mse_of
+from barcast.operators.evaluation import mse_of, with_band
 from barcast.operators.features import complete_rows
 from barcast.operators.forecasting import FORECAST
 from barcast.operators.ranges import range_indicators, shard_ranges
 from barcast.operators.requests import default_ranges, validate
+from barcast.plans.inputs import bundle_path, saved_bundles
 from barcast.plans.models import train_universe
 from barcast.schemas import FEATURES, RANGE_KEY
-from barcast.session import materialize, new_run_folder
+from barcast.session import new_run_folder
 from barcast.sources.tables import read_table
 
 
@@ -22,9 +23,9 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(read_table(spark, data_dir, "forecast_requests"), read_table(spark, data_dir, "ticker_universe"))
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, data_dir: str, store: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The validated requests with their bundle ids, the bars and the bundles."""
-    bars, bundles = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "saved_bundles")
+    bars, bundles = read_table(spark, data_dir, "daily_bars"), saved_bundles(spark, data_dir, store)
     return forecasting.with_bundle_ids(_validated(spark, data_dir), bundles), bars, bundles
 
 
@@ -38,25 +39,25 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validated(spark, data_dir).drop("received_at")
 
 
-def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_status(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Whether each valid request has saved models and enough history."""
-    requests, bars, _ = _inputs(spark, data_dir)
+    requests, bars, _ = _inputs(spark, data_dir, store)
     statuses = forecasting.statuses(requests.where("is_valid"), bars)
     return statuses.select("request_id", "ticker", "model_count", "bar_count", "feature_rows", "status")
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's own feature table, with the indicators restarted at its start date."""
-    requests = materialize(_validated(spark, data_dir).where("is_valid").select("request_id", *RANGE_KEY))
+    requests = _validated(spark, data_dir).where("is_valid").select("request_id", *RANGE_KEY)
     enriched = range_indicators(shard_ranges(requests), read_table(spark, data_dir, "daily_bars"))
     rows = complete_rows(enriched, "request_id", "split")
     return rows.select("request_id", "trade_date", "ticker", "split", *FEATURES, "target")
 
 
-def answer_forecast_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def answer_forecast_requests(spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None) -> DataFrame:
     """The forecast service as a batch: validate each request, backtest its saved models and forecast with the best."""
     output = output or new_run_folder(spark, "forecasts")
-    answers = _answer_from(spark, data_dir, f"{data_dir}/saved_bundles.parquet", output)
+    answers = _answer_from(spark, data_dir, bundle_path(data_dir, store), output)
     return answers.select("request_id", "ticker", "status", "errors", "best_model", "best_mse", *FORECAST)
 
 
@@ -79,53 +80,54 @@ def train_then_forecast(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def forward_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_forecasts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Answer each request with a forecast of the close after its range, rather than of the range's own last close."""
-    answers = forecasting.forecast(*_inputs(spark, data_dir), from_last_bar=True)
+    answers = forecasting.forecast(*_inputs(spark, data_dir, store), from_last_bar=True)
     return answers.select("request_id", "ticker", "status", "best_model", "best_mse", *FORECAST)
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str, coverage_percent: int = 80) -> DataFrame:
-    """A band around each forward forecast, wide enough for that share of its model's errors on the holdout."""
-    requests, bars, bundles = _inputs(spark, data_dir)
+def forecast_intervals(spark: SparkSession, data_dir: str, coverage_percent: int = 80, store: str | None = None) -> DataFrame:
+    """For each forward forecast, a band that holds the real next close in that share of cases."""
+    requests, bars, bundles = _inputs(spark, data_dir, store)
     backtests = forecasting.backtest(requests, bars, bundles, from_last_bar=True)
-    answers = forecasting.answers(requests, backtests.withColumn("margin", error_margin(coverage_percent)))
+    answers = forecasting.answers(requests, with_band(backtests, coverage_percent))
     return answers.where("status = 'ok'").selectExpr(
         "request_id",
         "ticker",
-        "best_model",
+        "band.model",
         "feature_date",
-        "next_day_prediction",
-        "next_day_prediction - margin AS lower_bound",
-        "next_day_prediction + margin AS upper_bound",
+        "band.forecast AS next_day_prediction",
+        "band.centre AS corrected_prediction",
+        "band.centre - band.margin AS lower_bound",
+        "band.centre + band.margin AS upper_bound",
     )
 
 
-def request_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_backtest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every saved model's errors and rank on each request's own holdout."""
-    return forecasting.model_metrics(forecasting.forecast(*_inputs(spark, data_dir)))
+    return forecasting.model_metrics(forecasting.forecast(*_inputs(spark, data_dir, store)))
 
 
-def request_top_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_top_series(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The table behind each request's chart: actual and predicted closes for its three best models."""
-    requests, bars, bundles = _inputs(spark, data_dir)
+    requests, bars, bundles = _inputs(spark, data_dir, store)
     return forecasting.chart_series(requests, forecasting.backtest(requests, bars, bundles))
 
 
-def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each successful forecast formatted for display."""
-    return responses.display_text(forecasting.forecast(*_inputs(spark, data_dir)))
+    return responses.display_text(forecasting.forecast(*_inputs(spark, data_dir, store)))
 
 
-def forecast_responses_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def forecast_responses_json(spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None) -> DataFrame:
     """Write every request's answer, success or error, as a JSON response."""
-    answers = forecasting.forecast(*_inputs(spark, data_dir))
+    answers = forecasting.forecast(*_inputs(spark, data_dir, store))
     return write_responses(answers, output or new_run_folder(spark, "forecasts"))
 
 
-def default_range_forecasts(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
+def default_range_forecasts(spark: SparkSession, data_dir: str, today: date | None = None, store: str | None = None) -> DataFrame:
     """Forecast every listed ticker over the year ending `today`, by default the day after the latest bar."""
-    bars, bundles = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "saved_bundles")
+    bars, bundles = read_table(spark, data_dir, "daily_bars"), saved_bundles(spark, data_dir, store)
     if today is None:
         latest_bar = bars.agg(F.max("trade_date")).first()[0]
         today = latest_bar + timedelta(days=1) if latest_bar else date.today()
@@ -134,23 +136,23 @@ def default_range_forecasts(spark: SparkSession, data_dir: str, today: date | No
     return forecasting.forecast(requests, bars, bundles).select(*RANGE_KEY, "status", "best_model", *FORECAST)
 
 
-def holdout_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_overlap(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Which backtests are flattered because their holdout overlaps the models' training period."""
-    requests, bars, _ = _inputs(spark, data_dir)
+    requests, bars, _ = _inputs(spark, data_dir, store)
     return forecasting.training_overlap(requests, bars).select(
         "request_id", "ticker", "holdout_start", "holdout_end", "holdout_rows", "overlap_rows", "overlaps_training"
     )
 
 
-def request_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_outcome_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Demand and failures per ticker, which show where missing models or histories turn most requests away."""
-    requests, bars, _ = _inputs(spark, data_dir)
+    requests, bars, _ = _inputs(spark, data_dir, store)
     return responses.outcome_summary(forecasting.statuses(requests, bars))
 
 
-def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_outcomes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each served forecast beside the close that really came next."""
-    requests, bars, bundles = _inputs(spark, data_dir)
+    requests, bars, bundles = _inputs(spark, data_dir, store)
     outcomes = responses.next_bars(requests.where("is_valid"), bars)
     return responses.with_outcomes(forecasting.forecast(requests, bars, bundles), outcomes).select(
         "request_id",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators.bars import keep_first
 from barcast.operators.features import feature_rows
+from barcast.sources.model_store import load_bundles
 from barcast.sources.tables import read_table
 
 
@@ -12,6 +13,16 @@ def kept_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_first(read_table(spark, data_dir, "daily_bars"))
 
 
+def bundle_path(data_dir: str, store: str | None) -> str:
+    """Where a query finds its models: in the `store` that it was given, or else in the data folder's table of saves."""
+    return store or f"{data_dir}/saved_bundles.parquet"
+
+
+def saved_bundles(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    """The bundles at `bundle_path`."""
+    return load_bundles(spark, bundle_path(data_dir, store))
+
+
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows with their train or test split."""
     return feature_rows(kept_bars(spark, data_dir), "split")

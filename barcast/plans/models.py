@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.jobs.training import METRICS, seed_store, train_listed, train_runs
+from barcast.jobs.ingest import seed_merged_bars
+from barcast.jobs.nightly import refresh_market
+from barcast.jobs.training import METRICS, seed_store, train_downloads, train_listed, train_runs
 from barcast.operators import experiments
 from barcast.operators.bundles import bundle_parts
 from barcast.operators.evaluation import leaderboard, rank_models
@@ -57,9 +59,9 @@ def approximate_svr(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_and_predict(_training_set(spark, data_dir), REDUCED_SVR)
 
 
-def approximate_knn(spark: SparkSession, data_dir: str, slack: float = 0.25) -> DataFrame:
-    """Each holdout day's five most similar training days, by a search that may stop early."""
-    return experiments.similar_days(_training_set(spark, data_dir), slack=slack)
+def approximate_knn(spark: SparkSession, data_dir: str, beam: int = 16) -> DataFrame:
+    """Each holdout day's five most similar training days, by a search that looks at a fixed number of them."""
+    return experiments.similar_days(_training_set(spark, data_dir), beam)
 
 
 def pooled_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +118,19 @@ def train_requested_models(spark: SparkSession, data_dir: str, output: str | Non
     seed_store(read_table(spark, data_dir, "saved_bundles"), f"{output}/models")
     runs, bars = read_table(spark, data_dir, "training_requests"), read_table(spark, data_dir, "daily_bars")
     return train_runs(runs, bars, f"{output}/models", output)
+
+
+def train_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """From CSV downloads to stored models: load and audit the files, then export and train every ticker that passes."""
+    summary = train_downloads(read_table(spark, data_dir, "bar_files"), output or new_run_folder(spark, "training"))
+    counts = ("good_lines", "bad_lines", "bar_count", "status", "train_rows", "test_rows", "components")
+    return summary.select("ticker", *counts, "ridge_mse", "knn_mse", "best_model", "best_mse")
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the downloads into the history, retrain the tickers with new bars or no models, and forecast them all."""
+    output = output or new_run_folder(spark, "nightly")
+    seed_merged_bars(read_table(spark, data_dir, "daily_bars"), output)
+    seed_store(read_table(spark, data_dir, "saved_bundles"), f"{output}/models")
+    files, universe = read_table(spark, data_dir, "bar_files"), read_table(spark, data_dir, "ticker_universe")
+    return refresh_market(files, universe, output, f"{output}/models", output)

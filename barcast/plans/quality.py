@@ -5,11 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.jobs.audit import run_audit
+from barcast.jobs.audit import judge, run_audit
 from barcast.operators import profiling, quality
+from barcast.operators.jumps import jumps
 from barcast.plans.inputs import kept_bars
 from barcast.schemas import BAR_KEY, BAR_VALUES
-from barcast.session import materialize, new_run_folder
+from barcast.session import new_run_folder, stage
 from barcast.sources import exports
 from barcast.sources.stored_table import publish
 from barcast.sources.tables import read_table
@@ -22,9 +23,10 @@ def quality_audit(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def quality_issues(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every offending bar under each issue type that it meets. Also writes them as CSV per ticker and type."""
-    issues = materialize(quality.issues(read_table(spark, data_dir, "daily_bars"), kept_bars(spark, data_dir)))
-    exports.write_issues_csv(issues, f"{output or new_run_folder(spark, 'audit')}/issues")
-    return issues
+    output = output or new_run_folder(spark, "audit")
+    audit = judge(read_table(spark, data_dir, "daily_bars"), output)
+    audit.write_issues(output)
+    return quality.issues(audit.bars, audit.kept)
 
 
 def quality_reports(
@@ -33,17 +35,18 @@ def quality_reports(
     """Write a text summary for each ticker with issues, dated by default to the latest download."""
     if created_at is None:
         created_at = read_table(spark, data_dir, "daily_bars").agg(F.max("fetched_at")).first()[0] or datetime.now(UTC)
-    reports = materialize(quality.reports(quality.audit(kept_bars(spark, data_dir)), created_at))
-    exports.write_reports(reports, f"{output or new_run_folder(spark, 'audit')}/reports")
+    verdicts = stage(quality.audit(kept_bars(spark, data_dir)))
+    reports, covered = quality.reports(verdicts, created_at), verdicts.withColumn("has_files", F.expr(quality.HAS_ISSUES))
+    exports.write_reports(reports, covered, f"{output or new_run_folder(spark, 'audit')}/reports")
     return reports
 
 
 def accepted_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The deduplicated bars of the tickers without a fault. The others are listed in `rejected_tickers`."""
-    kept = kept_bars(spark, data_dir)
+    kept = stage(kept_bars(spark, data_dir))
     output = output or new_run_folder(spark, "gate")
     rejected = publish(f"{output}/rejected_tickers", quality.audit(kept).where("NOT passed"))
-    return kept.join(rejected, "ticker", "left_anti").select(*BAR_KEY, *BAR_VALUES)
+    return quality.passing(kept, rejected).select(*BAR_KEY, *BAR_VALUES)
 
 
 def daily_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +71,4 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausibly large moves, such as bad ticks and unadjusted splits, which pass the audit but mislead the models."""
-    return profiling.jumps(kept_bars(spark, data_dir))
+    return jumps(kept_bars(spark, data_dir))

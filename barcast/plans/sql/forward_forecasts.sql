@@ -1,12 +1,9 @@
--- uses: answer_forecast_requests, serving_bundles
-WITH to_score AS (
-    SELECT series_id, trade_date, bundle_id, features
-    FROM request_indicators JOIN serving_bundles USING (ticker)
-    WHERE target_date IS NULL AND list_count(features) = 18
-), forecasts AS (
-    SELECT request_id, ticker, status, best_model, best_mse, coalesce(trade_date, feature_date) AS feature_date,
-           coalesce(predicted, next_day_prediction) AS next_day_prediction, current_price
-    FROM answer_forecast_requests LEFT JOIN ($prediction_formulas) ON series_id = request_id AND model = best_model
+-- uses: answer_forecast_requests, forward_predictions
+WITH forecasts AS (
+    SELECT answers.request_id, ticker, if(status = 'ok' AND predicted IS NULL, 'incomplete_last_bar', status) AS status,
+           best_model, best_mse, trade_date AS feature_date, predicted AS next_day_prediction, current_price
+    FROM answer_forecast_requests AS answers
+    LEFT JOIN forward_predictions AS forward ON forward.request_id = answers.request_id AND model = best_model
 )
 SELECT *, round(100 * (next_day_prediction - current_price) / nullif(current_price, 0), 2) + 0 AS change_pct,
        CASE WHEN change_pct >= 0 THEN 'positive' WHEN change_pct < 0 THEN 'negative' END AS direction

@@ -1,13 +1,29 @@
--- uses: ticker_indicators
-WITH compared AS (
-    SELECT *, (returns - avg(returns) OVER recent) / nullif(stddev_samp(returns) OVER recent, 0) AS deviations,
-           count(returns) OVER recent AS recent_returns
-    FROM ticker_indicators
+-- uses: kept_bars
+WITH RECURSIVE closes AS (
+    SELECT ticker, trade_date, close_price, coalesce(stock_splits != 0, false) AS is_split, row_number() OVER days AS close_no,
+           lag(if(close_price > 0, close_price, NULL) IGNORE NULLS) OVER days AS base,
+           lead(close_price) OVER days AS next_close, close_price / base - 1 AS returns,
+           abs(close_price - base) / greatest(close_price, base) AS distance
+    FROM kept_bars WHERE close_price IS NOT NULL
+    WINDOW days AS (PARTITION BY ticker ORDER BY trade_date)
+), scaled AS (
+    SELECT *, if(count(returns) OVER recent = 20, 0.6745 * returns / nullif(median(abs(returns)) OVER recent, 0), NULL) AS deviations
+    FROM closes
     WINDOW recent AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+), moves AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS move_no
+    FROM scaled WHERE abs(returns) > 0.1 AND coalesce(abs(deviations) > 6, true)
+), walked AS (
+    SELECT *, false AS is_way_back FROM moves WHERE move_no = 1
+    UNION ALL
+    SELECT moves.*, NOT (w.is_way_back OR w.is_split OR moves.is_split) AND moves.close_no - w.close_no <= 5
+           AND abs(moves.close_price - w.base) / greatest(moves.close_price, w.base) < w.distance / 2
+    FROM walked AS w JOIN moves ON moves.ticker = w.ticker AND moves.move_no = w.move_no + 1
 )
 SELECT ticker, trade_date, close_price, returns, deviations,
-       CASE WHEN stock_splits != 0 THEN 'split' WHEN target IS NULL THEN 'unconfirmed'
-            WHEN abs(target - (close_price - price_delta)) < abs(price_delta) / 2 THEN 'reverted'
-            ELSE 'lasting' END AS kind
-FROM compared
-WHERE recent_returns = 20 AND price_delta IS NOT NULL AND abs(returns) > 0.1 AND coalesce(abs(deviations) > 6, true)
+       CASE WHEN is_split THEN 'split'
+            WHEN lead(is_way_back) OVER (PARTITION BY ticker ORDER BY move_no)
+                 OR abs(next_close - base) / greatest(next_close, base) < distance / 2 THEN 'reverted'
+            WHEN next_close IS NULL THEN 'unconfirmed' ELSE 'lasting' END AS kind
+FROM walked
+QUALIFY NOT is_way_back

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     # A bar is a few bytes but dozens of window functions, so even a small partition is worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -31,17 +35,22 @@ def build_session(app_name: str = "barcast", settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Only a local session may go without the setting; it then gets a temporary folder until the process ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not configured and context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="barcast-"))
+        context.setCheckpointDir(configured or _own_scratch_folder().name)
     return configured or context.getCheckpointDir()
 
 
+@cache
+def _own_scratch_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="barcast-", ignore_cleanup_errors=True)
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A path under the shared folder that no other run uses."""
     return f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
@@ -60,10 +69,18 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_run_folder(spark, "staged")
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
+    was_off = spark.conf.get(FREE_SHUFFLES) == "false"
+    if was_off:
+        spark.conf.set(FREE_SHUFFLES, "true")
     try:
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        if was_off:
+            spark.conf.set(FREE_SHUFFLES, "false")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent steps side by side and return their results. One step's tasks fill the gaps that another leaves."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [running.result() for running in [pool.submit(step) for step in steps]]

@@ -2,17 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.operators.bundles import described
 from barcast.schemas import SAVED_BUNDLES
+from barcast.sources.folders import STRICT_READ
 from barcast.sources.stored_table import StoredTable, newest_by
-from barcast.sources.tables import STRICT_READ
 
+# Bundles are stored `described`, so that choosing among them touches no model.
+STORED_BUNDLES = f"{SAVED_BUNDLES}, status string, models array<string>"
 # A bundle with a full forest takes megabytes. Small row groups keep a reader's batch of them within memory.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 1024 * 1024), "parquet.page.size.row.check.min": "1"}
 
 
 def model_store(spark: SparkSession, path: str) -> StoredTable:
     """The store at `path`, which need not exist yet."""
-    return StoredTable(spark, path, SAVED_BUNDLES, newest_by("ticker"), write_options=SMALL_ROW_GROUPS)
+    return StoredTable(spark, path, STORED_BUNDLES, newest_by("ticker"), write_options=SMALL_ROW_GROUPS)
+
+
+def save_bundles(bundles: DataFrame, path: str) -> DataFrame:
+    """Replace the bundles of these tickers, and return them as stored, with any further columns."""
+    return model_store(bundles.sparkSession, path).upsert(described(bundles))
 
 
 def load_bundles(spark: SparkSession, path: str) -> DataFrame:

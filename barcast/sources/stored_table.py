@@ -13,24 +13,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barcast.sources.tables import STRICT_READ
+from barcast.sources.folders import STRICT_READ, exists, list_names
+from barcast.sources.layout import PARTITION_COLUMNS, Layout
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 def newest_by(*keys: str) -> Step:
-    """The merge in which a key's most recently written row wins."""
+    """The merge in which a key has the rows of the latest write that mentions it."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("commit")))
+        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("commit")))
         return rows.withColumn("age", age).where("age = 1").drop("age")
 
     return merge
 
 
-def matching(keys: DataFrame) -> Step:
-    """The selection of the rows that agree with one of `keys` in all of its columns."""
-    return lambda rows: rows.join(keys, keys.columns, "left_semi")
+def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows to upsert into a `newest_by` table so that each of `keys` is left with just these, or with none."""
+    return rows.unionByName(keys.withColumn("deleted", F.lit(True)), allowMissingColumns=True)
 
 
 class _Commit(NamedTuple):
@@ -50,30 +51,35 @@ class _Commit(NamedTuple):
 class StoredTable:
     """A table at `path`. On reading, `merge` reduces the rows that several writes hold for the same key.
 
-    If the schema has a `deleted` column, a winning row in which that is true removes its key. Every
+    If the schema has a `deleted` column, rows in which that is true win like any others, but are never read. Every
     `fold_size` upserts are folded into one, and so are that many folds, which keeps the folders to read few.
+    A `layout` partitions every write, so that `read_within` can skip most of the table.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Step | None = None
+    layout: Layout | None = None
     file_format: str = "parquet"
     write_options: dict[str, str] = field(default_factory=dict)
     fold_size: int = 10
 
     def read(self, only: Step | None = None) -> DataFrame:
         """The rows as of now, unaffected by later writes. `only` selects by key, before any merging."""
-        rows = self._merged(self._live_commits(), only)
-        return rows.where("deleted IS NOT TRUE").drop("deleted") if "deleted" in rows.columns else rows
+        return undeleted(self._merged(self._live_commits(), only))
+
+    def read_within(self, spans: DataFrame) -> DataFrame:
+        """The rows of the tickers in `spans`; if the layout is dated, from their `first_day` through `last_day`."""
+        return self.read(lambda rows: self.layout.select(rows, spans))
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Write rows with distinct keys, and return them as stored. A named `batch` is written only once."""
+        """Write rows, and return them as stored. A named `batch` is written only once."""
         done = [commit for commit in self._commits() if commit.batch == batch and self._is_complete(commit)]
         if not done:
             self._fold()
             done = [self._write(rows, batch=batch)]
-        return self._load(done, rows.schema.toDDL()).drop("commit")
+        return self._load(done, rows.schema.toDDL()).select(rows.columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
@@ -100,21 +106,22 @@ class StoredTable:
         number = max((commit.number for commit in self._commits()), default=0) + 1
         commit = _Commit(number, number if oldest is None else oldest, level, batch or uuid.uuid4().hex)
         options = self.write_options | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.format(self.file_format).options(**options).save(f"{self.path}/{commit.folder}")
+        writer = self.layout.writer(rows) if self.layout else rows.write
+        writer.format(self.file_format).options(**options).save(f"{self.path}/{commit.folder}")
         return commit
 
     def _merged(self, commits: list[_Commit], only: Step | None = None) -> DataFrame:
+        if not commits:
+            return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self._load(commits, self.schema)
-        columns = rows.columns[:-1]
+        columns = rows.drop("commit", *PARTITION_COLUMNS).columns
         rows = only(rows) if only else rows
         return (self.merge(rows) if self.merge and len(commits) > 1 else rows).select(*columns)
 
     def _load(self, commits: list[_Commit], schema: str) -> DataFrame:
-        schema = f"{schema}, commit string"
-        if not commits:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(schema).options(basePath=self.path, **STRICT_READ)
-        return reader.load([f"{self.path}/{commit.folder}" for commit in commits])
+        partitions = [f"{name} int" for name in (self.layout.columns if self.layout else ())]
+        reader = self.spark.read.format(self.file_format).schema(", ".join([schema, "commit string", *partitions]))
+        return reader.load([f"{self.path}/{commit.folder}" for commit in commits], basePath=self.path, **STRICT_READ)
 
     def _live_commits(self) -> list[_Commit]:
         live = []
@@ -124,18 +131,17 @@ class StoredTable:
         return live
 
     def _commits(self) -> list[_Commit]:
-        files, path = self._locate(self.path)
-        names = [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+        names = list_names(self.spark, self.path)
         fields = (name.removeprefix("commit=").split(".", 3) for name in names if name.startswith("commit="))
         return [_Commit(*map(int, numbers), batch) for *numbers, batch in fields]
 
     def _is_complete(self, commit: _Commit) -> bool:
-        files, marker = self._locate(f"{self.path}/{commit.folder}/_SUCCESS")
-        return files.exists(marker)
+        return exists(self.spark, f"{self.path}/{commit.folder}/_SUCCESS")
+
 
-    def _locate(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+def undeleted(rows: DataFrame) -> DataFrame:
+    """The rows that don't merely mark a deletion."""
+    return rows.where("deleted IS NOT TRUE").drop("deleted") if "deleted" in rows.columns else rows
 
 
 def publish(path: str, rows: DataFrame) -> DataFrame:
@@ -145,7 +151,7 @@ def publish(path: str, rows: DataFrame) -> DataFrame:
 
 def upsert_into(path: str, rows: DataFrame, *keys: str) -> DataFrame:
     """Add the rows to the table at `path` in place of those with the same keys, and return them as stored."""
-    return StoredTable(rows.sparkSession, path, rows.schema.toDDL(), newest_by(*keys)).upsert(rows)
+    return undeleted(StoredTable(rows.sparkSession, path, rows.schema.toDDL(), newest_by(*keys)).upsert(rows))
 
 
 def read_output(spark: SparkSession, path: str, *keys: str) -> DataFrame:
@@ -153,5 +159,6 @@ def read_output(spark: SparkSession, path: str, *keys: str) -> DataFrame:
     live = StoredTable(spark, path, "")._live_commits()
     if not live:
         raise FileNotFoundError(f"No completed write at {path}.")
-    schema = spark.read.parquet(f"{path}/{live[0].folder}").schema.toDDL()
-    return StoredTable(spark, path, schema, newest_by(*keys) if keys else None).read()
+    written = spark.read.options(basePath=path).parquet(*(f"{path}/{commit.folder}" for commit in live))
+    schema = written.drop("commit", *PARTITION_COLUMNS).withColumn("deleted", F.lit(None).cast("boolean")).schema
+    return StoredTable(spark, path, schema.toDDL(), newest_by(*keys) if keys else None).read()

@@ -1,6 +1,7 @@
 """Batch and streaming scans of the input tables, each with its declared schema.
 
 A data folder holds each table as `<name>.parquet`, either one file or a folder of files.
+The output of a job that loads CSV downloads is a data folder too, with the loaded bars and their tickers.
 A table that is absent or unreadable raises; it is never taken for an empty one.
 """
 
@@ -8,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import schemas
+from barcast.sources.file_store import as_deliveries, file_bar_table
+from barcast.sources.folders import STRICT_READ, exists
 
 TABLE_SCHEMAS = {
     "daily_bars": schemas.DAILY_BARS,
+    "exchange_bars": schemas.DAILY_BARS,
     "bar_files": schemas.BAR_FILES,
     "ticker_universe": schemas.TICKER_UNIVERSE,
     "forecast_requests": schemas.FORECAST_REQUESTS,
@@ -18,7 +22,11 @@ TABLE_SCHEMAS = {
     "saved_bundles": schemas.SAVED_BUNDLES,
 }
 
-STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+# The tables that loaded downloads can stand in for.
+FROM_DOWNLOADS = {
+    "daily_bars": as_deliveries,
+    "ticker_universe": lambda lines: lines.selectExpr("ticker", "string(NULL) AS company_name").distinct(),
+}
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
@@ -29,8 +37,10 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table."""
-    reader = spark.read.schema(TABLE_SCHEMAS[name]).options(**STRICT_READ)
-    return nan_to_null(reader.parquet(f"{data_dir}/{name}.parquet"))
+    path = f"{data_dir}/{name}.parquet"
+    if name in FROM_DOWNLOADS and not exists(spark, path) and (loaded := file_bar_table(spark, data_dir)).exists():
+        return FROM_DOWNLOADS[name](loaded.read())
+    return nan_to_null(spark.read.schema(TABLE_SCHEMAS[name]).options(**STRICT_READ).parquet(path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from barcast.jobs import incremental, ingest
-from barcast.jobs.audit import verdict_table
 from barcast.operators.bundles import serving_bundles
 from barcast.streaming.job import StreamJob
 
@@ -21,7 +20,7 @@ def follow_bars(bars: DataFrame, output: str) -> StreamJob:
 
 def follow_verdicts(bars: DataFrame, output: str) -> StreamJob:
     """Keep every ticker's issue counts and verdict."""
-    return StreamJob(bars, incremental.update_verdicts, verdict_table, output)
+    return StreamJob(bars, incremental.update_verdicts, incremental.verdict_table, output)
 
 
 def follow_snapshots(bars: DataFrame, output: str) -> StreamJob:

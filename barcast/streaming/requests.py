@@ -6,9 +6,11 @@ store without a watermark. For a long-lived stream, use the RocksDB state store,
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.operators.bars import kept_over_time
 from barcast.operators.forecasting import FORECAST, forecast, with_bundle_ids_as_of
 from barcast.operators.requests import ERRORS, daily_traffic, validate
-from barcast.session import materialize
+from barcast.session import materialize, new_run_folder
+from barcast.sources.layout import BY_TICKER_AND_DAY, spans_of
 from barcast.sources.stored_table import StoredTable, newest_by
 from barcast.streaming.job import StreamJob
 
@@ -42,10 +44,20 @@ def follow_traffic(requests: DataFrame, universe: DataFrame, output: str) -> Str
 def serve_requests(
     requests: DataFrame, universe: DataFrame, bundles: DataFrame, bars: DataFrame, output: str
 ) -> StreamJob:
-    """Answer each request once, from the saves and bars that existed when it was received."""
+    """Answer each request once, from the saves and bars that existed when it was received.
+
+    The history of the bars is worked out once, when the job is set up. A batch reads only its own part of that.
+    """
+    kept = kept_over_time(bars)
+    spark = bars.sparkSession
+    history = StoredTable(spark, new_run_folder(spark, "bar-history"), kept.schema.toDDL(), layout=BY_TICKER_AND_DAY)
+    history.replace(kept)
 
     def answer(validated: DataFrame, folder: str, batch: str) -> None:
-        answers = forecast(with_bundle_ids_as_of(materialize(validated), bundles), bars, bundles)
+        validated = materialize(validated)
+        days = validated.where("is_valid").selectExpr("ticker", "explode(array(start_date, end_date)) AS trade_date")
+        versions = history.read_within(spans_of(days))
+        answers = forecast(with_bundle_ids_as_of(validated, bundles, versions), versions, bundles)
         used_bundle = "if(status = 'ok', bundle_id, NULL) AS bundle_id"
         rows = answers.selectExpr("request_id", "ticker", "status", used_bundle, "best_model", *FORECAST)
         answer_table(validated.sparkSession, folder).upsert(rows, batch)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barcast.plans import sql
+from barcast.sources.exports import current_folders
 from barcast.sources.tables import TABLE_SCHEMAS
 
 
@@ -28,6 +29,13 @@ class SqlResults:
         return self.connection.table(name).to_arrow_table()
 
 
+def exported(spark, path: Path | str) -> dict[str, Path]:
+    """Each ticker's current folder of an export."""
+    folders = {ticker: Path(folder) for ticker, folder in current_folders(spark, str(path)).collect()}
+    assert all(folder.is_dir() for folder in folders.values())
+    return folders
+
+
 def by_series(rows: pa.Table, key: str = "ticker", order: str = "trade_date") -> dict[object, pd.DataFrame]:
     """Each key's rows, in order."""
     return {value: group.sort_values(order).reset_index(drop=True) for value, group in rows.to_pandas().groupby(key)}

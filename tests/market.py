@@ -57,6 +57,7 @@ COLUMNS = {
         "ridge": pa.struct({"intercept": _NUMBER, "weights": _VECTOR}),
     },
 }
+COLUMNS["exchange_bars"] = COLUMNS["daily_bars"]
 
 
 def table(name: str, rows: list[dict]) -> pa.Table:
@@ -142,6 +143,20 @@ def download(name: str, text: str | None, landed_at: datetime = datetime(2025, 6
     return {"file_id": next(_ids), "file_name": name, "landed_at": landed_at, "csv_text": text}
 
 
+def as_download(rows: list[dict], landed_at: datetime = datetime(2025, 6, 3)) -> dict:
+    """One ticker's bars as the provider's CSV file."""
+    lines = (",".join(str(row[name]) for name in ("trade_date", *BAR_VALUES)) for row in rows)
+    return download(f"{rows[0]['ticker']}_raw_data.csv", "\n".join([HEADER, *lines]), landed_at)
+
+
+def write_market(folder: Path, **tables: list[dict]) -> str:
+    """A data folder of these tables, in which the tickers of `daily_bars` are listed unless a list is given."""
+    listed = [{"ticker": ticker} for ticker in {row["ticker"] for row in tables.get("daily_bars", [])}]
+    for name, rows in ({"ticker_universe": listed} | tables).items():
+        write_table(folder, name, rows)
+    return str(folder)
+
+
 def _odd_bars() -> list[dict]:
     closes = random_walk(420, seed=1)
     closes[:3], closes[80:95], closes[200], closes[230], closes[-1] = [None] * 3, [NAN] * 15, 0.0, -4.0, None
@@ -175,6 +190,7 @@ def odd_rows() -> dict[str, list[dict]]:
     line = "2025-06-02 00:00:00+09:00,1,2,0.5,1.5,10,0,0"
     return {
         "daily_bars": _odd_bars(),
+        "exchange_bars": [*_odd_bars(), *bars("PAYS", [None, 9.0, -1.0, NAN, 0.5, 8.0], dividends=1.0, stock_splits=0.5)],
         "ticker_universe": [{"ticker": ticker} for ticker in listed],
         "saved_bundles": [
             *(bundle(ticker) for ticker in (*served, "SINGLE", "UNLISTED")),

@@ -1,12 +1,14 @@
 """The commands, run as a user would."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from barcast import cli
 from barcast.plans.catalog import QUERIES
 from barcast.sources.stored_table import read_output
+from tests import market
 from tests.compare import assert_same_rows
 
 
@@ -45,3 +47,26 @@ def test_forecast_serves_the_tickers_that_train_stored(run, spark, tmp_path):
     assert read_output(spark, f"{tmp_path}/chart_series").count() == 3 * 6 * len(served)
     lines = [json.loads(line) for file in tmp_path.glob("responses/*/*.json") for line in file.read_text().splitlines()]
     assert sum("success" in line["body"] for line in lines) == len(served)
+
+
+def test_from_loose_files_to_one_forecast_and_the_drift_of_its_models(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    rows = market.bars("BRK.B", market.random_walk(150, seed=1))
+    downloads, loaded, trained, out = (str(tmp_path / name) for name in ("downloads", "loaded", "trained", "out"))
+    file, store = market.as_download(rows), ("--store", f"{trained}/models")
+    Path(downloads).mkdir()
+    Path(downloads, file["file_name"]).write_text(file["csv_text"])
+
+    cli.main(["ingest", "--loose-files", "--data", downloads, "--output", loaded])
+    cli.main(["train", "--data", loaded, "--output", trained])
+    asked = ("--ticker", "BRK.B", "--start", "2023-01-01", "--end", "2024-12-31", "--from-last-bar")
+    cli.main(["forecast", "--data", loaded, "--output", out, *store, *asked])
+    [answer] = read_output(spark, f"{out}/answers").collect()
+    assert (answer.status, answer.feature_date, answer.current_price) == ("ok", rows[-1]["trade_date"], rows[-1]["close_price"])
+    cli.main(["query", "feature_drift", "--data", loaded, "--output", out, *store])
+    assert read_output(spark, f"{out}/result").select("ticker", "row_count").collect() == [("BRK.B", 20)] * 18
+
+    capsys.readouterr()
+    cli.main(["files", f"{trained}/features"])
+    ticker, folder = capsys.readouterr().out.split()
+    assert ticker == "BRK.B" and len(list(Path(folder).glob("*.csv"))) == 1

@@ -14,7 +14,7 @@ from barcast.sources import exports
 from barcast.sources.bar_files import parse_lines, read_downloads
 from barcast.sources.tables import read_table
 from tests import market
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, exported
 
 
 def csv_rows(folder) -> list[dict]:
@@ -72,14 +72,16 @@ def test_the_audit_writes_evidence_only_for_what_it_finds(spark, tmp_path):
 
     passed = dict(audit.verdicts.select("ticker", "passed").collect())
     assert passed == {"CLEAN": True, "REPEATED": True, "BROKEN": False}
-    written = {(folder.parent.name, folder.name): len(csv_rows(folder)) for folder in tmp_path.glob("issues/*/*")}
+    folders = exported(spark, tmp_path / "issues")
+    written = {(ticker, kind.name): len(csv_rows(kind)) for ticker in folders for kind in folders[ticker].iterdir()}
+    assert len(list(tmp_path.glob("issues/run=*/series=*"))) == 2 * len(folders)
     assert written == {
-        ("series=REPEATED", "issue_type=Duplicates"): 3,
-        ("series=BROKEN", "issue_type=Invalid_Prices"): 1,
-        ("series=BROKEN", "issue_type=Invalid_Volume"): 1,
+        ("REPEATED", "issue_type=Duplicates"): 3,
+        ("BROKEN", "issue_type=Invalid_Prices"): 1,
+        ("BROKEN", "issue_type=Invalid_Volume"): 1,
     }
-    assert not (tmp_path / "reports/series=CLEAN").exists()
-    [report] = tmp_path.glob("reports/series=REPEATED/*.txt")
+    assert not list(tmp_path.glob("reports/*/series=CLEAN*"))
+    [report] = exported(spark, tmp_path / "reports")["REPEATED"].glob("*.txt")
     assert report.read_text() == (
         "Data quality report for REPEATED\nCreated: 2025-06-01 00:00:00\n\n"
         "Rows with a repeated day, of which the first was kept:\nRows: 3\n-------------------\n"
@@ -100,9 +102,21 @@ def test_reports_list_the_counts_of_the_audit_in_check_order(result, expected):
 def test_an_export_replaces_its_own_tickers_and_keeps_the_others(spark, tmp_path):
     schema = "ticker string, trade_date date, close_price double"
     for rows in ([*market.bars("A", [1.0]), *market.bars("B", [2.0])], market.bars("B", [0.1 + 0.2, None, 4.0])[::-1]):
-        exports.write_series_csv(market.frame(spark, "daily_bars", rows), str(tmp_path), schema)
-    closes = {folder.name: [row["close_price"] for row in csv_rows(folder)] for folder in tmp_path.glob("series=*")}
-    assert closes == {"series=A": ["1.0"], "series=B": ["0.30000000000000004", "", "4.0"]}
+        bars = market.frame(spark, "daily_bars", rows)
+        exports.write_series_csv(bars, bars.selectExpr("ticker", "true AS has_files").distinct(), str(tmp_path), schema)
+    folders = exported(spark, tmp_path)
+    closes = {ticker: [row["close_price"] for row in csv_rows(folder)] for ticker, folder in folders.items()}
+    assert closes == {"A": ["1.0"], "B": ["0.30000000000000004", "", "4.0"]}
+
+
+def test_every_ticker_gets_a_folder_of_its_own_even_where_case_is_ignored(spark, tmp_path):
+    tickers = [*market.AWKWARD_TICKERS, "X" * 500, "X" * 501]
+    bars = market.frame(spark, "daily_bars", [bar for ticker in tickers for bar in market.bars(ticker, [1.0])])
+    schema = "ticker string, trade_date date"
+    exports.write_series_csv(bars, bars.selectExpr("ticker", "true AS has_files"), str(tmp_path), schema)
+    folders = exported(spark, tmp_path)
+    assert [csv_rows(folders[ticker])[0]["ticker"] for ticker in tickers] == tickers
+    assert len({folder.name.lower() for folder in folders.values()}) == len(tickers)
 
 
 def test_an_absent_or_corrupt_table_fails_the_read(spark, tmp_path):
@@ -117,6 +131,6 @@ def test_the_issues_of_a_much_repeated_day_are_split_over_several_files(spark, t
     monkeypatch.setattr(exports, "ISSUES_PER_FILE", 10)
     [bar] = market.bars("HOT", [5.0])
     run_audit(market.frame(spark, "daily_bars", [market.redelivered(bar) for _ in range(200)]), str(tmp_path))
-    folder = tmp_path / "issues/series=HOT/issue_type=Duplicates"
+    folder = exported(spark, tmp_path / "issues")["HOT"] / "issue_type=Duplicates"
     assert len(list(folder.glob("*.csv"))) > 1
     assert len({row["seq"] for row in csv_rows(folder)}) == len(csv_rows(folder)) == 200

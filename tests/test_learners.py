@@ -1,5 +1,6 @@
 """The numerical steps, against slow textbook versions and optimality conditions."""
 
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from barcast.learners import support_vectors
 from barcast.learners.bundle_format import model_to_arrow, saved_models
-from barcast.learners.neighbours import nearest
+from barcast.learners.neighbours import nearest, nearly_nearest
 from barcast.learners.trees import LEAF
 from barcast.operators.training import LEARNERS, REDUCED_SVR, SUPPORT_VECTORS
 from tests import brute_force
@@ -116,6 +117,29 @@ def test_neighbours_are_exact_and_earlier_points_win_ties():
     np.testing.assert_equal(nearest(points, queries, 20)[0], brute_force.neighbours(points, queries, 20))
 
 
+def test_the_approximate_search_is_several_times_faster_on_a_long_series():
+    points, queries = np.split(np.random.default_rng(0).normal(size=(25_000, 6)), [20_000])
+    started = time.process_time()
+    exact = nearest(points, queries, 5)[0]
+    halfway = time.process_time()
+    found = nearly_nearest(points, queries, 5, beam=16)[0]
+    assert 3 * (time.process_time() - halfway) < halfway - started
+    assert (found[:, :, None] == exact[:, None]).any(axis=2).mean() >= 0.9
+
+
+def test_a_fit_that_cannot_reach_its_tolerance_is_never_returned(monkeypatch):
+    monkeypatch.setattr(support_vectors, "HOPELESS_STAGES", 1)
+    with pytest.raises(ArithmeticError):
+        LEARNERS["svr"](*sample(200))
+
+
+@pytest.mark.parametrize("name", ["boosted_depthwise", "random_forest"])
+def test_trees_are_the_same_for_labels_whose_squares_overflow(name):
+    points, labels = sample(60)
+    huge = LEARNERS[name](points, labels * 2.0**700).predict(points)
+    np.testing.assert_equal(huge, LEARNERS[name](points, labels).predict(points) * 2.0**700)
+
+
 @pytest.mark.parametrize("name", LEARNERS)
 def test_constant_labels_and_identical_points_are_no_trouble(name):
     points, labels = sample(50)

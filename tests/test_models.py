@@ -4,12 +4,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from barcast.operators.features import feature_rows
-from barcast.operators.pooled import pooled_predictions
 from barcast.operators.preprocessing import prepare_training
 from barcast.operators.training import holdout_predictions
-from barcast.plans.inputs import split_features
 from barcast.schemas import FEATURES, MODELS
 from tests import brute_force, market
 from tests.brute_force import errors, knn, predict, reduction, ridge, split
@@ -87,17 +86,30 @@ def test_model_fits_its_train_rows_and_beats_their_mean_on_the_holdout(result, s
     assert_learns(result(query), splits, min_train_r2=0.95)
 
 
-def test_one_pooled_model_serves_tickers_of_any_price(spark, data_dir, splits):
-    predictions = pooled_predictions(prepare_training(split_features(spark, data_dir)), trees=8)
-    assert_learns(predictions.toArrow(), splits, min_train_r2=0.9)
+def test_one_pooled_model_of_a_hundred_trees_serves_tickers_of_any_price(result, splits, monkeypatch):
+    fit, models = GBTRegressor.fit, []
+
+    def recording(*arguments):
+        models.append(fit(*arguments))
+        return models[-1]
+
+    monkeypatch.setattr(GBTRegressor, "fit", recording)
+    assert_learns(result("pooled_boosting"), splits, min_train_r2=0.9)
+    [model] = models
+    # MLlib fits its later trees to twice the residual, so a weight of 0.05 is a learning rate of 0.1.
+    assert model.treeWeights == [1.0] + [0.05] * 99
+    assert max(tree.depth for tree in model.trees) == 5
 
 
 def test_reduced_support_vectors_stay_close_to_the_exact_fit(result):
-    exact = by_series(result("svr_regression"))
+    exact, close_on_test = by_series(result("svr_regression")), []
     for ticker, rows in by_series(result("approximate_svr")).items():
         train = rows.split == "train"
         difference = errors(rows.predicted[train], exact[ticker].predicted[train])["mse"] ** 0.5
         assert difference <= 0.1 + 0.2 * rows.actual[train].std(ddof=0)
+        on_test = errors(rows.predicted[~train], exact[ticker].predicted[~train])["mse"] ** 0.5
+        close_on_test.append(on_test <= 0.1 + 0.5 * rows.actual[train].std(ddof=0))
+    assert np.mean(close_on_test) >= 0.5
 
 
 def test_approximate_neighbours_are_mostly_the_true_ones(result, splits):
@@ -231,6 +243,7 @@ def test_a_ticker_is_fitted_alike_whatever_its_test_rows_and_its_neighbours_hold
     }
     bars = market.frame(spark, "daily_bars", [bar for variant in variants.items() for bar in market.bars(*variant)])
     predictions = by_series(holdout_predictions(prepare_training(feature_rows(bars, "split"))).toArrow())
-    assert predictions.keys() == variants.keys() - {"OVERFLOWS_IN_TRAIN"}
+    assert predictions.keys() == variants.keys()
+    assert np.isfinite(predictions.pop("OVERFLOWS_IN_TRAIN")[list(MODELS)]).all(axis=None)
     for rows in predictions.values():
         assert rows[list(MODELS)][:20].equals(predictions["PLAIN"][list(MODELS)][:20])

@@ -1,20 +1,25 @@
 """What keeps the jobs working on a large cluster: the shape of their plans, hot keys and shared storage."""
 
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from barcast.operators.bars import MAX_PUSHED_TICKERS, keep_first, kept_over_time, prune_to_tickers, select_bars
-from barcast.operators.forecasting import forecast, with_bundle_ids
+from barcast.jobs.incremental import bar_table, update_bars
+from barcast.operators.bars import keep_first, kept_over_time, select_bars
+from barcast.operators.bundles import replacements, serving_bundles
+from barcast.operators.forecasting import backtest, forecast, with_bundle_ids, with_bundle_ids_as_of
 from barcast.operators.quality import issues
 from barcast.operators.quantiles import median_per_model
-from barcast.operators.ranges import RANGES_PER_SHARD
+from barcast.operators.ranges import RANGES_PER_SHARD, range_indicators, shard_ranges
 from barcast.operators.requests import validate
-from barcast.partitioning import shard
+from barcast.partitioning import look_up, shard
 from barcast.plans.catalog import QUERIES
 from barcast.session import materialize, new_run_folder
+from barcast.sources.layout import BUCKETS_SETTING, spans_of
+from barcast.sources.model_store import load_bundles, save_bundles
 from barcast.sources.tables import read_table
 from tests import market
 
@@ -43,11 +48,65 @@ def test_scans_read_only_the_needed_days_and_columns(spark, data_dir, plan):
     assert needed in plan(QUERIES["macd"](spark, data_dir), "formatted")
 
 
-def test_a_short_ticker_list_reaches_the_scan_and_a_long_one_loses_nothing(spark, data_dir, plan):
-    bars = read_table(spark, data_dir, "daily_bars")
-    tickers = spark.range(MAX_PUSHED_TICKERS + 1).selectExpr("string(id) AS ticker")
-    assert "In(ticker, [0,1])" in plan(prune_to_tickers(bars, tickers.limit(2)), "formatted")
-    assert prune_to_tickers(bars, tickers) is bars
+def test_few_and_many_requested_tickers_get_the_same_plan(spark, data_dir, plan):
+    def steps(tickers: int) -> list[str]:
+        ranges = spark.range(tickers).selectExpr("string(id) AS ticker", "DATE'2024' AS start_date", "DATE'2025' AS end_date")
+        text = plan(range_indicators(shard_ranges(ranges), read_table(spark, data_dir, "daily_bars")))
+        return re.findall(r"^\W*(\w+)", text, re.MULTILINE)
+
+    assert steps(2) == steps(100) == steps(101)
+
+
+def test_rolling_windows_run_per_ticker_and_only_running_sums_per_range(spark, data_dir, plan):
+    windows = [line for line in plan(QUERIES["request_features"](spark, data_dir)).splitlines() if "Window [" in line]
+    per_range = [line for line in windows if "start_date" in line]
+    assert 0 < len(per_range) <= 4 and not any("lag(" in line for line in per_range)
+
+
+def test_equal_streamed_requests_share_a_backtest_until_something_changes(spark):
+    rows = market.bars("A", market.random_walk(100, seed=1))
+    rows[-1]["fetched_at"] = datetime(2025, 3, 1, 0, 5)
+    moments = [datetime(2025, 3, 1) + timedelta(seconds=seconds) for seconds in range(900)]
+    requests = market.frame(spark, "forecast_requests", [market.request("A", received_at=moment) for moment in moments])
+    bundles = market.frame(spark, "saved_bundles", [market.bundle("A"), market.bundle("A", datetime(2025, 3, 1, 0, 10))])
+    versions = kept_over_time(market.frame(spark, "daily_bars", rows))
+    checked = with_bundle_ids_as_of(validate(requests, bundles), bundles, versions)
+    assert [row.bar_count for row in backtest(checked, versions, bundles).orderBy("as_of").collect()] == [99, 100, 100]
+
+
+@pytest.mark.parametrize(
+    "name, scans_of_models",
+    [
+        *((name, 0) for name in ("bundle_inventory", "retraining_queue", "feature_drift")),
+        *((name, 1) for name in ("bundle_comparison", "request_backtest", "trading_backtest", "feature_importance")),
+    ],
+)
+def test_models_are_read_only_to_score_with(spark, data_dir, plan, name, scans_of_models):
+    schemas = [line for line in plan(QUERIES[name](spark, data_dir), "formatted").splitlines() if "ReadSchema" in line]
+    assert sum("threshold" in schema or "points" in schema for schema in schemas) == scans_of_models
+
+
+def test_choosing_bundles_reads_no_model_from_a_table_or_a_store(spark, data_dir, plan, tmp_path):
+    saves = read_table(spark, data_dir, "saved_bundles")
+    for ticker in ("RISING", "FLAT"):
+        save_bundles(saves.where(f"ticker = '{ticker}'"), str(tmp_path))
+    for bundles in (saves, load_bundles(spark, str(tmp_path))):
+        for choice in (serving_bundles(bundles).select("bundle_id", "models"), replacements(bundles)):
+            assert "threshold" not in plan(choice, "formatted") and "points" not in plan(choice, "formatted")
+
+
+def test_a_one_row_batch_reads_a_small_share_of_the_bar_store(spark, data_dir, plan, tmp_path):
+    rows = [bar for n in range(40) for bar in market.bars(f"T{n}", [1.0] * 1000, date(2021, 1, 1))[::50]]
+    update_bars(market.frame(spark, "daily_bars", rows[1:]), str(tmp_path), "history")
+    spark.conf.set(BUCKETS_SETTING, "3")
+    spans = spans_of(update_bars(market.frame(spark, "daily_bars", rows[:2]), str(tmp_path), "later"))
+    spark.conf.unset(BUCKETS_SETTING)
+
+    found = bar_table(spark, str(tmp_path)).read_within(spans)
+    assert sorted((row.seq, row.copies) for row in found.collect()) == [(rows[0]["seq"], 1), (rows[1]["seq"], 2)]
+    assert "in_bucket" in plan(found, "formatted").partition("PartitionFilters")[2].partition("\n")[0]
+    scan = found._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert scan.selectedPartitions().totalNumberOfFiles() == 2 and len(list(tmp_path.rglob("*.parquet"))) > 30
 
 
 def test_the_bars_of_requested_ranges_are_never_shuffled(spark, data_dir, plan):
@@ -70,6 +129,12 @@ def test_a_hot_key_is_spread_over_shards_without_losing_a_pair(spark):
     assert len(hot_shards) == 10 and max(hot_shards.values()) < 150
 
 
+def test_shards_stay_small_under_extreme_demand(spark):
+    sharded = shard(spark.range(20_000).selectExpr("0 AS key", "id"), ["key"], 10)
+    assert sharded.rows.groupBy("shard").count().agg({"count": "max"}).first()[0] < 30
+    assert sorted(row.shard for row in sharded.copies(spark.sql("SELECT 0 AS key")).collect()) == list(range(2000))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Makes a few thousand rows too many to broadcast, and enough for a skewed partition."""
@@ -98,7 +163,7 @@ def test_joins_on_a_hot_key_are_split_when_nothing_can_be_broadcast(spark, as_if
         select_bars(bars, universe, date(2020, 1, 1), date(2030, 1, 1)),
         issues(bars, keep_first(bars)),
         validate(requests, universe),
-        shard(requests, ["ticker"], 100).rows,
+        look_up(requests, requests.groupBy("ticker").count(), ["ticker"], "inner"),
     ):
         assert len(joined.collect()) == 3000
         assert "skew=true" in plan(joined)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from barcast.sources.stored_table import StoredTable, matching, newest_by, publish, read_output, upsert_into
+from barcast.sources.stored_table import StoredTable, newest_by, publish, read_output, replacing, upsert_into
 
 
 @pytest.fixture
@@ -41,7 +41,7 @@ def test_upsert_inserts_corrects_and_deletes_without_disturbing_a_reader(table,
     earlier = table.read()
     table.upsert(rows({2: 21, 3: None, 4: 40}))
     assert contents(table.read()) == {1: 10, 2: 21, 4: 40}
-    assert contents(table.read(matching(rows({2: 1, 3: 1}).select("key")))) == {2: 21}
+    assert contents(table.read(lambda stored: stored.where("key IN (2, 3)"))) == {2: 21}
     assert contents(earlier) == {1: 10, 2: 20, 3: 30}
     assert contents(table.replace(rows({5: 50}))) == {5: 50}
 
@@ -77,3 +77,9 @@ def test_outputs_are_read_back_without_knowing_their_schema(spark, table, rows):
     assert contents(read_output(spark, table.path, "key")) == {1: 10, 2: 21}
     publish(table.path, rows({3: 30}))
     assert contents(read_output(spark, table.path)) == {3: 30}
+
+
+def test_a_key_with_several_rows_is_replaced_as_a_whole_or_by_nothing(spark, table, rows):
+    upsert_into(table.path, spark.range(6).selectExpr("int(id % 3) AS key", "int(id) AS value"), "key")
+    upsert_into(table.path, replacing(rows({1: 0, 2: 0}).select("key"), rows({1: 10}).drop("deleted")), "key")
+    assert sorted(read_output(spark, table.path, "key").collect()) == [(0, 0), (0, 3), (1, 10)]

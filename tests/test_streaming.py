@@ -84,6 +84,7 @@ def test_stream_resumes_after_a_stop_in_the_middle_of_a_batch(
 
 def test_a_new_day_reworks_only_the_end_of_a_long_history(spark, tmp_path, monkeypatch):
     rows = market.bars("LONG", market.random_walk(900, seed=8))
+    old_copy = market.redelivered(rows[100], close_price=1.0)
     history_to_rework, reworked = incremental._history_to_rework, []
 
     def recording(*arguments):
@@ -97,8 +98,8 @@ def test_a_new_day_reworks_only_the_end_of_a_long_history(spark, tmp_path, monke
         return incremental.snapshot_table(spark, output).read()
 
     monkeypatch.setattr(incremental, "_history_to_rework", recording)
-    day_by_day = snapshot(str(tmp_path / "day_by_day"), rows[:-2], rows[-2:-1], rows[-5:])
-    assert [history.count() for history in reworked] == [898, *[incremental.RESUME_BARS + 2] * 2]
+    day_by_day = snapshot(str(tmp_path / "day_by_day"), rows[:-2], rows[-2:-1], [old_copy, *rows[-5:]], [old_copy])
+    assert [history.count() for history in reworked] == [898, *[incremental.RESUME_BARS + 2] * 2, 0]
     assert_same_rows(day_by_day, snapshot(str(tmp_path / "at_once"), rows), tolerance=1e-12)
 
 
@@ -112,5 +113,5 @@ def test_many_batches_in_random_order_end_at_the_audit_of_the_whole_table(spark,
     query = job.start(interval="0 seconds")
     query.processAllAvailable()
     query.stop()
-    assert len(list(tmp_path.glob("output/verdicts/*stream-*"))) == batches
+    assert len(list(tmp_path.glob("output/live_verdicts/*stream-*"))) == batches
     assert_same_rows(job.read(), expected["quality_audit"])

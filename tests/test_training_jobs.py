@@ -6,12 +6,14 @@ from datetime import date
 import pytest
 
 from barcast.jobs import training
+from barcast.jobs.monitoring import monitor_store
 from barcast.plans.catalog import QUERIES
-from barcast.schemas import MODELS
+from barcast.schemas import FEATURES, MODELS
 from barcast.sources.model_store import load_bundles
 from barcast.sources.stored_table import read_output
+from barcast.sources.tables import read_table
 from tests.brute_force import errors, knn, predict, reduction, ridge, split
-from tests.compare import assert_same_rows, by_series
+from tests.compare import assert_same_rows, by_series, exported
 
 
 def holdout_mse(model, train, test):
@@ -77,9 +79,9 @@ def test_the_run_stores_whole_bundles_that_saw_only_train_rows(spark, output, su
     metrics = read_output(spark, f"{output}/training/metrics", "ticker", "model").select("ticker", "model")
     assert set(metrics.collect()) == {(ticker, model) for ticker in trained for model in MODELS}
     for export, rows in (("enriched", 80), ("features", 30)):
-        [file] = output.glob(f"training/{export}/series=RISING/*.csv")
+        [file] = exported(spark, output / "training" / export)["RISING"].glob("*.csv")
         assert len(list(csv.DictReader(file.read_text().splitlines()))) == rows
-        assert not (output / f"training/{export}/series=FAULTY").exists()
+        assert not list(output.glob(f"training/{export}/*/series=FAULTY*"))
 
 
 def test_a_stopped_and_restarted_run_ends_like_an_unbroken_one(spark, data_dir, summary, tmp_path, monkeypatch):
@@ -91,7 +93,7 @@ def test_a_stopped_and_restarted_run_ends_like_an_unbroken_one(spark, data_dir,
         QUERIES["train_universe"](spark, data_dir, str(tmp_path))
     assert_same_rows(QUERIES["train_universe"](spark, data_dir, str(tmp_path)), summary)
     assert load_bundles(spark, f"{tmp_path}/models").count() == summary.where("status = 'trained'").count()
-    assert len(list(tmp_path.glob("features/series=RISING/*.csv"))) == 1
+    assert len(list(exported(spark, tmp_path / "features")["RISING"].glob("*.csv"))) == 1
 
 
 def test_requests_are_answered_by_the_reloaded_models(answers, summary, expected, training_bars):
@@ -138,3 +140,26 @@ def test_only_the_last_trained_run_of_a_ticker_replaces_its_bundle(spark, data_d
 
     QUERIES["train_requested_models"](spark, data_dir, str(tmp_path))
     assert_same_rows(load_bundles(spark, f"{tmp_path}/models").select(store.columns), store)
+
+
+def test_monitoring_reports_on_the_trained_store_and_leaves_it_alone(spark, data_dir, expected, training_bars, tmp_path):
+    health = QUERIES["train_then_monitor"](spark, data_dir, str(tmp_path))
+    features, rows = by_series(expected["feature_table"]), health.collect()
+    assert {row.ticker for row in rows} == {t for t, bars in training_bars.items() if len(split_complete(bars)[0]) >= 5}
+    for row in rows:
+        train, _ = split_complete(training_bars[row.ticker])
+        later = features[row.ticker][features[row.ticker].trade_date > train.trade_date.max()]
+        assert row[1:5] == (train.trade_date.max(), 6, len(reduction(train).explained), len(later))
+        assert row.naive_mse == pytest.approx(errors(later.target, later.close_price)["mse"])
+        assert (row.ridge_mse, row.knn_mse) == (holdout_mse(ridge, train, later), holdout_mse(knn, train, later))
+        assert row.best_mse <= min(row.ridge_mse, row.knn_mse)
+        known, seen = train[list(FEATURES)], later[list(FEATURES)]
+        scales = known.std(ddof=0).where(known.std(ddof=0) > 1e-12 * known.mean().abs(), 1)
+        assert row.max_drift == pytest.approx(((seen.mean() - known.mean()) / scales).abs().max())
+
+    store = sorted(tmp_path.glob("training/models/**"))
+    tables = (read_table(spark, data_dir, name) for name in ("daily_bars", "ticker_universe"))
+    assert_same_rows(monitor_store(*tables, f"{tmp_path}/training/models", f"{tmp_path}/monitoring"), health)
+    counts = [read_output(spark, f"{tmp_path}/monitoring/{name}").count() for name in ("errors", "drift", "inventory")]
+    assert counts == [6 * len(rows), 18 * len(rows), expected["series_coverage"].num_rows]
+    assert sorted(tmp_path.glob("training/models/**")) == store
