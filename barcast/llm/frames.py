@@ -20,6 +20,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def only_keys(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = BROADCAST_ROWS) -> DataFrame:
+    """Spare a join with `wanted` the shuffle of rows that it won't match, if its keys are few enough to broadcast."""
+    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi") if wanted.count() <= max_keys else rows
+
+
 def literal_array(values: Iterable, element_type: str) -> Column:
     """An array of constants, sent to the JVM in one piece instead of one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

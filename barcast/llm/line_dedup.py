@@ -11,7 +11,7 @@ deleting whole segments first: lines can share a variant only inside a segment w
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.frames import once
+from barcast.llm.frames import once, only_keys
 from barcast.partitioning import look_up
 from barcast.session import stage
 
@@ -118,7 +118,7 @@ def _near_duplicates(segments: DataFrame, texts: DataFrame, max_edits: int) -> D
 def _with_lines(segments: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = segments.groupBy(F.struct("place.doc_id", "place.version").alias("key"))
     wanted = stage(wanted.agg(F.collect_list(F.struct(*segments.columns)).alias("segments")))
-    found = texts.select(F.struct("doc_id", "version").alias("key"), "text").join(wanted, "key")
+    found = only_keys(texts.select(F.struct("doc_id", "version").alias("key"), "text"), wanted, "key").join(wanted, "key")
     found = found.select("segments", once(F.split("text", "\n")).alias("lines"))
     with_line = F.transform("segments", lambda s: s.withField("line", F.get("lines", s.place.line_no)))
     return found.select(F.inline(with_line))
