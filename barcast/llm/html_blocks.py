@@ -18,7 +18,7 @@ UNREAD = frozenset("audio button canvas iframe noscript object script select sty
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that structure running text, as opposed to those that lay out a page.
-PROSE = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
+PROSE = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre table tbody thead tr ul".split())
 
 # Tags, roles and words of class names that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -49,6 +49,7 @@ FEATURES = (
     "next_link_density",
     "is_heading",
     "container_share",
+    "beside_title",
     "in_furniture",
     "landmark",
     "below_best_landmark",
@@ -68,12 +69,16 @@ class Element(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A run of text between block boundaries, the share of it that is in links, and the element around its start."""
+    """A run of text between block boundaries, the share of it that is in links, and the element around its start.
+
+    `container` numbers the nearest layout box that holds more than this block.
+    """
 
     text: str
     words: int
     link_density: float
     element: Element
+    container: int = 0
 
 
 class _Flattener(HTMLParser):
@@ -82,7 +87,7 @@ class _Flattener(HTMLParser):
         self.blocks: list[Block] = []
         self.open = [Element()]
         self.open_tags: Counter[str] = Counter()
-        self.containers = 0
+        self.outer_containers = [0]
         self.pending: list[tuple[str, Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -100,8 +105,8 @@ class _Flattener(HTMLParser):
         else:
             if (outer := self.open[-1].block) == "p" or outer in CLOSES.get(tag, ()):
                 self.handle_endtag(outer)
-            self.containers += 1
-            element = _block_element(self.open[-1], tag, attributes, self.containers)
+            element = _block_element(self.open[-1], tag, attributes, len(self.outer_containers))
+            self.outer_containers.append(self.open[-1].container)
         self.open.append(element._replace(block="") if tag in UNREAD else element)
         self.open_tags[tag] += 1
 
@@ -149,7 +154,7 @@ def text_blocks(html: str) -> list[Block]:
     if not CUT_OFF_MARKUP.match(flattener.rawdata):
         flattener.close()
     flattener.end_block()
-    return flattener.blocks
+    return _in_shared_containers(flattener.blocks, flattener.outer_containers)
 
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
@@ -158,9 +163,11 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     best_landmark = NO_LANDMARK
     for block in blocks:
         if not block.element.furniture:
-            plain_words[block.element.container] += block.words * (1 - block.link_density)
+            plain_words[block.container] += block.words * (1 - block.link_density)
             best_landmark = max(best_landmark, block.element.landmark)
     most_words = max([1, *plain_words.values()])
+    titled = [block.container for block in blocks if block.element.block == "h1" and not block.element.furniture]
+    title_container = max(titled, key=plain_words.get, default=None)
     measures = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
     return [
         (
@@ -168,7 +175,8 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
             *previous,
             *following,
             block.element.block in HEADINGS,
-            plain_words[block.element.container] / most_words,
+            plain_words[block.container] / most_words,
+            block.container == title_container,
             bool(block.element.furniture),
             block.element.landmark,
             best_landmark - block.element.landmark,
@@ -177,6 +185,17 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     ]
 
 
+def _in_shared_containers(blocks: list[Block], outer: list[int]) -> list[Block]:
+    """Boxes are numbered as they open, so each one's `outer` box has a smaller number."""
+    held = Counter(block.element.container for block in blocks)
+    for box in range(len(outer) - 1, 0, -1):
+        held[outer[box]] += held[box]
+    shared = [0]
+    for box in range(1, len(outer)):
+        shared.append(box if held[box] > 1 else shared[outer[box]])
+    return [block._replace(container=shared[block.element.container]) for block in blocks]
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     if not attributes:
         return False

@@ -30,6 +30,7 @@ class _PageMaker:
     def __init__(self, seed: int):
         self.random = Random(seed)
         self.habit = seed % 3
+        self.paragraph = self.random.choice(["p", "p", "p", "div"])
 
     def page(self) -> str:
         comments = "".join(self.comment() for _ in range(self.random.randint(1, 5)))
@@ -53,7 +54,9 @@ class _PageMaker:
         lead = self.words(60, 200) if wrapper == "div" else self.words(1, self.random.choice([5, 100]))
         body = "".join(self.passage() for _ in range(self.random.choice([0, 2, 5, 9, 14])))
         title = self.random.choice([self.words(1, 14)] * 9 + [self.link(2, 12)])
-        return _element(wrapper, f"<h1>{title}</h1><p>{lead}</p>".replace(OTHER_WORD, ARTICLE_WORD) + body)
+        heading = _element(self.random.choice(["h1", "h1", "h1", "h2"]), title)
+        content = f"{heading}<p>{lead}</p>".replace(OTHER_WORD, ARTICLE_WORD) + body
+        return _element(wrapper, content.replace("p>", f"{self.paragraph}>"))
 
     def passage(self) -> str:
         if self.random.random() < 0.08:
@@ -68,12 +71,14 @@ class _PageMaker:
             f"<h2>{self.words(1, 8)}</h2>",
             f"<ul><li>{self.words(1, 12)}<li>{self.words(1, 12)}</ul>",
             f"<blockquote>{self.words(5, 50)}</blockquote>",
-            f"<table><tr><td>{self.words(1, 4)}<td>{self.words(1, 9)}</table>" * (self.habit != 2),
+            f"<table><tr><td>{self.words(1, 4)}<td>{self.words(1, 9)}</table>",
+            f"<section><h2>{self.words(1, 8)}</h2><p>{self.words(1, 150)}</p></section>" * (self.habit != 2),
         ]
         return self.random.choice(passages).replace(OTHER_WORD, ARTICLE_WORD)
 
     def comment(self) -> str:
-        return f"<div><p>{self.link(1, 2)} {self.words(1, 4)}</p><p>{self.words(3, 50)}</p></div>"
+        byline = self.random.choice([f"<p>{self.link(1, 2)} {self.words(1, 4)}</p>", f"<b>{self.words(1, 3)}</b>", ""])
+        return f"<div>{byline}<p>{self.words(3, 80)}</p></div>"
 
     def words(self, fewest: int, most: int) -> str:
         return " ".join([OTHER_WORD] * self.random.randint(fewest, most))
@@ -99,7 +104,7 @@ def example_page(seed: int) -> str:
     return _PageMaker(seed).page()
 
 
-def labelled_blocks(pages: int = 150) -> list[dict]:
+def labelled_blocks(pages: int = 200) -> list[dict]:
     """The features and `label` of every block of the first so many example pages."""
     rows = []
     for seed in range(pages):

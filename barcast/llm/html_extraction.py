@@ -23,7 +23,7 @@ def starter_blocks(spark: SparkSession) -> DataFrame:
     return literal_table(spark, labelled_blocks(), ", ".join([*(f"{name} double" for name in FEATURES), "label boolean"]))
 
 
-def fit_block_classifier(labelled: DataFrame, depth: int = 8, max_rows: int = 100_000) -> Forest:
+def fit_block_classifier(labelled: DataFrame, depth: int = 10, max_rows: int = 100_000) -> Forest:
     """Fit one tree on at most `max_rows` rows of `html_blocks.FEATURES`, whose `label` is true for main text."""
     return fit_forest(labelled, FEATURES, 1, depth, max_rows)
 
