@@ -9,28 +9,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from barcast.llm.words import Texts, as_bytes, byte_set, text_udf
+from barcast.llm.words import Texts, as_bytes, bounds, byte_set, text_udf
 
-CACHED_CHUNKS = 1_000_000
-MAX_CACHED_BYTES = 40
-CHUNKS_PER_CALL = 4096
-
-STOPS = b".,;:!?"
-IS_STOP = byte_set(STOPS)
 IS_LETTER = byte_set(string.ascii_letters.encode())
 IS_VISIBLE = byte_set(bytes(range(0x21, 0x7F)))
 # The bytes that a white space character can start with in UTF-8.
 SPACE_LEADS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+# A run of Latin, Greek or Cyrillic letters, which the byte-level pre-tokenizer leaves in one piece.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏα-ωА-я]{1,100}$"
+# A byte-level vocabulary writes these bytes as themselves, and the others, in order, as U+0100 and up.
+PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 class Encoder:
-    """Encodes texts chunk by chunk, remembering the ids of recent chunks, which is several times faster.
+    """Gives the ids of a `tokenizers` definition, several times faster if it is a plain byte-level BPE.
 
-    Texts are cut only where the byte-level pre-tokenizer splits in any context, so the ids equal those of the whole
-    text. For other kinds of tokenizer, a text is one chunk.
+    Texts are then cut wherever its pre-tokenizer splits in any context, and each distinct chunk of a batch is encoded
+    once. Those that are single words need only the vocabulary's merges, which `tiktoken` applies in bulk.
     """
 
     def __init__(self, definition: str, id_type: str):
@@ -38,58 +38,73 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.id_type = id_type
-        self.known: dict[bytes, bytes] = {}
+        self.id_type = np.dtype(id_type)
         settings = json.loads(definition)
-        self.can_cut = _splits_at_words(settings)
-        self.starts_word = ~byte_set(SPACE_LEADS + bytes(t["content"].encode()[0] for t in settings["added_tokens"]))
+        special = [token["content"].encode() for token in settings["added_tokens"]]
+        self.starts_word = ~byte_set(SPACE_LEADS + bytes(token[0] for token in special))
+        self.ends_word = byte_set(string.punctuation.encode()) & ~byte_set(b"".join(special))
+        self.merger = _word_merger(settings["model"]["vocab"]) if _is_plain_byte_level(settings) else None
 
     def encode(self, values: pa.Array) -> pa.Array:
         """Each text's ids, packed into one binary value."""
         texts = as_bytes(values)
+        if self.merger is None:
+            return self._encode_any(texts.to_arrow()).cast(pa.binary())
         cuts = self._cuts(texts)
         chunks = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        distinct = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = as_bytes(pa.array(distinct, pa.large_binary()).take(chunks.indices))
+        is_word = pc.match_substring_regex(chunks.dictionary.view(pa.large_string()), PLAIN_WORD)
+        words, others = chunks.dictionary.filter(is_word), chunks.dictionary.filter(pc.invert(is_word))
+        distinct = pa.concat_arrays([self._encode_any(others), self._encode_words(words)])
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        places = np.where(is_word, len(others) + np.cumsum(is_word), np.cumsum(~is_word)) - 1
+        ids = as_bytes(distinct.take(places[chunks.indices.to_numpy()]))
         return Texts(ids.data, ids.offsets[np.searchsorted(cuts, texts.offsets)]).to_arrow().cast(pa.binary())
 
     def _cuts(self, texts: Texts) -> np.ndarray:
-        data = texts.data
+        """Before the space that leads a word, between a letter and a sign, and after a single line feed."""
+        data, starts_word = texts.data, self.starts_word[texts.data]
         cut = np.zeros(len(data) + 1, bool)
-        if self.can_cut and len(data) > 2:
-            starts_word = self.starts_word[data]
-            cut[:-2] = (data[:-1] == ord(" ")) & starts_word[1:]
-            stops = np.flatnonzero(IS_STOP[data[1:]]) + 1
-            cut[stops[IS_LETTER[data[stops - 1]]]] = True
-            breaks = np.flatnonzero(data[1:-1] == ord("\n")) + 1
-            cut[breaks[IS_VISIBLE[data[breaks - 1]] & starts_word[breaks + 1]] + 1] = True
+        cut[:-2] = (data[:-1] == ord(" ")) & starts_word[1:]
+        signs = np.flatnonzero(self.ends_word[data[1:]]) + 1
+        cut[signs[IS_LETTER[data[signs - 1]]]] = True
+        breaks = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+        cut[breaks[IS_VISIBLE[data[breaks - 1]] & starts_word[breaks + 1]] + 1] = True
         cut[texts.offsets] = True
         return np.flatnonzero(cut)
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
-        ids = list(map(self.known.get, chunks))
-        missing = [index for index, found in enumerate(ids) if found is None]
-        for first in range(0, len(missing), CHUNKS_PER_CALL):
-            some = missing[first : first + CHUNKS_PER_CALL]
-            texts = [chunks[index].decode(errors="replace") for index in some]
-            for index, encoding in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids[index] = np.array(encoding.ids, self.id_type).tobytes()
-                if len(chunks[index]) <= MAX_CACHED_BYTES:
-                    self.known[chunks[index]] = ids[index]
-        return ids
-
-
-def _splits_at_words(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    cut_at = set(STOPS + b" \n")
-    crossing = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or cut_at & set(token["content"].encode())
-        for token in settings["added_tokens"]
-    )
-    return byte_level and not (splitter["add_prefix_space"] or settings["normalizer"] or crossing)
+    def _encode_any(self, texts: pa.Array) -> pa.Array:
+        decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
+        encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return pa.array([np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings], pa.large_binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, offsets = as_bytes(words)
+        ids = self.merger.encode_to_numpy(np.insert(data, offsets[1:], ord("\n")).tobytes().decode())
+        is_end = ids == self.merger.encode_single_token("\n")
+        sizes = (np.diff(np.flatnonzero(is_end), prepend=-1) - 1) * self.id_type.itemsize
+        return Texts(ids[~is_end].astype(self.id_type).view(np.uint8), bounds(sizes)).to_arrow()
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether texts are split by the usual byte-level pattern alone, and merged in the order of the merged ids."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    if splitter.get("type") != "ByteLevel" or model.get("type") != "BPE":
+        return False
+    extras = [settings["normalizer"], splitter["add_prefix_space"], not splitter.get("use_regex", True)]
+    extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    for token in settings["added_tokens"]:
+        is_word_like = token["content"].isalpha() or token["content"].split() != [token["content"]]
+        extras += [token["lstrip"], token["rstrip"], token["single_word"], is_word_like]
+    merged_ids = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    only_merges = len(model["vocab"].keys() - {token["content"] for token in settings["added_tokens"]}) == 256 + len(merged_ids)
+    return not any(extras) and only_merges and merged_ids == sorted(set(merged_ids))
+
+
+def _word_merger(vocabulary: dict[str, int]) -> tiktoken.Encoding:
+    """An encoding of text that has one word per line."""
+    byte_of = {0x100 + at: byte for at, byte in enumerate(sorted(set(range(256)) - set(PRINTABLE_BYTES)))}
+    ranks = {token.translate(byte_of).encode("latin-1", "replace"): rank for token, rank in vocabulary.items()}
+    return tiktoken.Encoding("words", pat_str=r"\n|[^\n]+", mergeable_ranks=ranks, special_tokens={})
 
 
 class TokenIds(NamedTuple):
@@ -106,7 +121,7 @@ def load_tokenizer(spark: SparkSession, path: str) -> TokenIds:
     shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(texts: pa.Array) -> pa.Array:
-        # A worker keeps its copy of a broadcast between tasks, and with it the chunks that the encoder has seen.
+        # A worker keeps its copy of a broadcast between tasks, so it builds the encoder only once.
         state = shared.value
         if "encoder" not in state:
             state["encoder"] = Encoder(state["definition"], id_type)
