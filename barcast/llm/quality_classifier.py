@@ -28,17 +28,15 @@ from barcast.llm.words import (
     text_udf,
 )
 
-CAPITALS = byte_set(string.ascii_uppercase.encode())
-SENTENCE_ENDS = byte_set(b".?\"')")
 CHARACTER_CLASSES = [
-    CAPITALS,
+    byte_set(string.ascii_uppercase.encode()),
     byte_set(string.digits.encode()),
-    byte_set(b".,;:'\"()-"),
+    byte_set(b".,;:'\"()-/"),
     byte_set(b"!?"),
-    byte_set(b"|/\\"),
-    byte_set(b"#$%&*+<=>@[]^_`{}~"),
+    byte_set(b"|"),
+    byte_set(b"#$%&*+<=>@[\\]^_`{}~"),
 ]
-FEATURES = len(CHARACTER_CLASSES) + 8
+FEATURES = len(CHARACTER_CLASSES) + 6
 KEEP_FROM = 0.3
 LARGEST_DEVIATION = 8
 # Shrinking the neighbours' features penalises their weights more, so that a line's own evidence comes first.
@@ -115,7 +113,10 @@ def drop_low_quality(documents: DataFrame, model: QualityModel, threshold: float
 
 
 def describe_lines(values: pa.Array) -> Lines:
-    """Cut texts after their line feeds and measure each line's size, kinds of character, repetition and ends."""
+    """Cut texts after their line feeds and measure each line's size, kinds of character and repetition.
+
+    How a line starts and ends is left out on purpose: it would mark all hard-wrapped prose as bad.
+    """
     texts = as_bytes(values)
     is_break = texts.data == ord("\n")
     totals = texts.tally(is_break) + 1
@@ -123,15 +124,12 @@ def describe_lines(values: pa.Array) -> Lines:
     words = split_words(lines)
     has_words = words.counts > 0
     lengths, word_counts = (lines.lengths() - lines.tally(is_break))[has_words], words.counts[has_words]
-    edges = bounds(word_counts)
     features = [
         np.log(lengths),
         np.log(word_counts),
         np.log(lengths / word_counts),
         *(np.sqrt(lines.tally(members[lines.data])[has_words] / lengths) for members in CHARACTER_CLASSES),
         *(repeats[has_words] / word_counts for repeats in _repeats(words)),
-        CAPITALS[lines.data[words.starts[edges[:-1]]]],
-        SENTENCE_ENDS[lines.data[words.ends[edges[1:] - 1] - 1]],
     ]
     counts = np.diff(bounds(has_words)[bounds(totals)])
     return Lines(totals, has_words, counts, lengths, np.column_stack(features).astype(np.float32))

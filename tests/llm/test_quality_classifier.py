@@ -1,5 +1,6 @@
 """The field's marginals equal those from listing all labellings, and its scores predict unseen labels."""
 
+import textwrap
 import zlib
 from itertools import pairwise, product
 
@@ -57,6 +58,10 @@ def test_lines_of_a_mixed_document_get_their_own_labels_and_count_by_length(spar
     assert scored.score == pytest.approx(np.average([chance or 0 for chance in scored.line_scores], weights=weights))
 
 
+def test_hard_wrapped_prose_is_as_good_as_any(spark, model):
+    assert score_quality(frame(spark, [(1, textwrap.fill(prose(905, 300), 130))]), model).first().score > 0.9
+
+
 def test_odd_rows_get_scores_and_the_filter_keeps_all_columns(spark, model):
     rows = [*enumerate(ODD_TEXTS), (20, prose(901, 100_000)), (None, prose(902)), (21, junk(903)), *[(22, prose(904))] * 2]
     documents = with_clashes(frame(spark, rows))
