@@ -91,7 +91,8 @@ def nightly(spark: SparkSession, options: Namespace) -> None:
     """Merge new downloads into the history, retrain the tickers that need it, and forecast every next close."""
     bar_folder = options.bar_store or options.output
     seed_merged_bars(read_table(spark, options.data, "daily_bars"), bar_folder)
-    new = read_downloads(spark, options.downloads) if options.downloads else read_table(spark, options.data, "bar_files")
+    landed = options.downloads
+    new = read_downloads(spark, landed) if landed else read_table(spark, options.data, "bar_files")
     universe = read_table(spark, options.data, "ticker_universe")
     _show_counts(refresh_market(new, universe, bar_folder, options.store, options.output), "status")
 

@@ -107,7 +107,7 @@ def running_decay(log_decay: str) -> str:
 
 
 def decaying_sum(name: str, term: str, decay: str, ends_year: str) -> Passes:
-    """The recurrence `value = factor * previous value + term` from 0, given the factors' `running_decay` and `ENDS_YEAR`.
+    """The recurrence `value = factor * previous value + term`, from the factors' `running_decay` and `ENDS_YEAR`.
 
     No frame can express it, so it is solved as a blocked prefix scan (Blelloch, 1990). Within a calendar year
     it is a running sum of terms divided by their running decay; a year is short enough for that quotient not
@@ -115,7 +115,8 @@ def decaying_sum(name: str, term: str, decay: str, ends_year: str) -> Passes:
     remain valid if the series is cut short at either end.
     """
     in_year = f"_{name}_in_year"
-    year_ends = f"collect_list(if({ends_year}, struct({decay} AS decay, {in_year} AS value), NULL)) OVER ($earlier_rows)"
+    year_end = f"if({ends_year}, struct({decay} AS decay, {in_year} AS value), NULL)"
+    year_ends = f"collect_list({year_end}) OVER ($earlier_rows)"
     carried = f"aggregate({year_ends}, 0D, (before, year) -> before * year.decay + year.value)"
     return [
         {in_year: f"{decay} * sum(({term}) / {decay}) OVER ($year_so_far)"},

@@ -55,7 +55,7 @@ def serving_bundles(bundles: DataFrame) -> DataFrame:
 
 
 def replacements(bundles: DataFrame) -> DataFrame:
-    """For each ticker whose current bundle is usable, its `current_id` and the `previous_id` of the usable one before."""
+    """Each ticker's `current_id` if that bundle is usable, and the `previous_id` of the usable one before it."""
     saves = Window.partitionBy("ticker").orderBy("saved_at", "bundle_id")
     usable_id = F.expr("if(status = 'usable', bundle_id, NULL)")
     ids = described(bundles).select(

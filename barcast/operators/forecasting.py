@@ -117,7 +117,8 @@ def answers(requests: DataFrame, backtests: DataFrame) -> DataFrame:
     If a forecast from the last bar was asked for and can't be made, the status is `incomplete_last_bar`.
     """
     answered = _with_status(requests, with_forecast(backtests.drop("holdout")))
-    return answered.withColumn("status", F.expr("if(status = 'ok' AND feature_date IS NULL, 'incomplete_last_bar', status)"))
+    status = F.expr("if(status = 'ok' AND feature_date IS NULL, 'incomplete_last_bar', status)")
+    return answered.withColumn("status", status)
 
 
 def forecast(requests: DataFrame, bars: DataFrame, bundles: DataFrame, from_last_bar: bool = False) -> DataFrame:

@@ -41,7 +41,11 @@ def _per_column(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         rows.selectExpr(*keys, f"array({', '.join(f'{name} * {SHRINK}' for name in COLUMNS)}) AS shrunk")
         .selectExpr("*", "posexplode_outer(shrunk) AS (column_no, value)")
         .groupBy(*keys, "column_no")
-        .agg(F.count("*").alias("row_count"), F.avg("value").alias("mean"), F.expr(f"array({covariances}) AS covariances"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg("value").alias("mean"),
+            F.expr(f"array({covariances}) AS covariances"),
+        )
     )
 
 

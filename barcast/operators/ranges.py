@@ -57,7 +57,9 @@ def range_indicators(ranges: Sharded, bars: DataFrame) -> DataFrame:
 
 def _requested_bars(ranges: Sharded, bars: DataFrame) -> DataFrame:
     """The deduplicated bars of each requested ticker, or ticker and time, from its earliest range to its latest."""
-    spans = ranges.rows.groupBy(*ranges.on).agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
+    spans = ranges.rows.groupBy(*ranges.on).agg(
+        F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")
+    )
     if "as_of" in ranges.on:
         return shard(spans, TICKER, RANGES_PER_SHARD).join(bars).where(f"{IN_RANGE} AND {KEPT_AS_OF}")
     return keep_first(look_up(bars, spans, TICKER, "inner").where(IN_RANGE))

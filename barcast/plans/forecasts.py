@@ -54,7 +54,9 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("request_id", "trade_date", "ticker", "split", *FEATURES, "target")
 
 
-def answer_forecast_requests(spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None) -> DataFrame:
+def answer_forecast_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None
+) -> DataFrame:
     """The forecast service as a batch: validate each request, backtest its saved models and forecast with the best."""
     output = output or new_run_folder(spark, "forecasts")
     answers = _answer_from(spark, data_dir, bundle_path(data_dir, store), output)
@@ -86,7 +88,9 @@ def forward_forecasts(spark: SparkSession, data_dir: str, store: str | None = No
     return answers.select("request_id", "ticker", "status", "best_model", "best_mse", *FORECAST)
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str, coverage_percent: int = 80, store: str | None = None) -> DataFrame:
+def forecast_intervals(
+    spark: SparkSession, data_dir: str, coverage_percent: int = 80, store: str | None = None
+) -> DataFrame:
     """For each forward forecast, a band that holds the real next close in that share of cases."""
     requests, bars, bundles = _inputs(spark, data_dir, store)
     backtests = forecasting.backtest(requests, bars, bundles, from_last_bar=True)
@@ -119,13 +123,17 @@ def forecast_report(spark: SparkSession, data_dir: str, store: str | None = None
     return responses.display_text(forecasting.forecast(*_inputs(spark, data_dir, store)))
 
 
-def forecast_responses_json(spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None) -> DataFrame:
+def forecast_responses_json(
+    spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None
+) -> DataFrame:
     """Write every request's answer, success or error, as a JSON response."""
     answers = forecasting.forecast(*_inputs(spark, data_dir, store))
     return write_responses(answers, output or new_run_folder(spark, "forecasts"))
 
 
-def default_range_forecasts(spark: SparkSession, data_dir: str, today: date | None = None, store: str | None = None) -> DataFrame:
+def default_range_forecasts(
+    spark: SparkSession, data_dir: str, today: date | None = None, store: str | None = None
+) -> DataFrame:
     """Forecast every listed ticker over the year ending `today`, by default the day after the latest bar."""
     bars, bundles = read_table(spark, data_dir, "daily_bars"), saved_bundles(spark, data_dir, store)
     if today is None:

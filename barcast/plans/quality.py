@@ -36,7 +36,8 @@ def quality_reports(
     if created_at is None:
         created_at = read_table(spark, data_dir, "daily_bars").agg(F.max("fetched_at")).first()[0] or datetime.now(UTC)
     verdicts = stage(quality.audit(kept_bars(spark, data_dir)))
-    reports, covered = quality.reports(verdicts, created_at), verdicts.withColumn("has_files", F.expr(quality.HAS_ISSUES))
+    reports = quality.reports(verdicts, created_at)
+    covered = verdicts.withColumn("has_files", F.expr(quality.HAS_ISSUES))
     exports.write_reports(reports, covered, f"{output or new_run_folder(spark, 'audit')}/reports")
     return reports
 

@@ -40,13 +40,17 @@ def stream_feature_rows(spark: SparkSession, data_dir: str, output: str | None =
     return job.catch_up()
 
 
-def stream_model_errors(spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None) -> DataFrame:
+def stream_model_errors(
+    spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None
+) -> DataFrame:
     """Track each saved model's monthly error since its training, as the real closes come in."""
     stream, bundles = stream_table(spark, data_dir, "daily_bars"), saved_bundles(spark, data_dir, store)
     return errors_by_model(bars.follow_errors(stream, bundles, output or new_run_folder(spark, "stream")).catch_up())
 
 
-def stream_forecast_requests(spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None) -> DataFrame:
+def stream_forecast_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None
+) -> DataFrame:
     """Answer each request from the models and bars that existed when it was received."""
     universe, deliveries = (read_table(spark, data_dir, name) for name in ("ticker_universe", "daily_bars"))
     tables = universe, saved_bundles(spark, data_dir, store), deliveries

@@ -81,6 +81,6 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def concurrently(*steps: Callable[[], object]) -> list:
-    """Run independent steps side by side and return their results. One step's tasks fill the gaps that another leaves."""
+    """Run independent steps side by side, so that each fills the others' idle cores, and return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:
         return [running.result() for running in [pool.submit(step) for step in steps]]

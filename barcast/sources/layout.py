@@ -41,13 +41,14 @@ class Layout(NamedTuple):
         if not self.dated:
             slots = [row[0] for row in spans.select(_slot()).distinct().collect()]
             return rows.where(_holds_any(slots)).join(wanted.select("wanted"), same_ticker, "left_semi")
-        firsts, lasts = F.min("first_day"), F.max("last_day")
-        days = spans.groupBy(_slot()).agg(F.year(firsts), F.year(lasts), F.unix_date(firsts), F.unix_date(lasts)).collect()
-        if not days:
+        earliest, latest = F.min("first_day"), F.max("last_day")
+        ends = F.year(earliest), F.year(latest), F.unix_date(earliest).alias("first"), F.unix_date(latest).alias("last")
+        slots = spans.groupBy(_slot()).agg(*ends).collect()
+        if not slots:
             return rows.limit(0)
-        years = ", ".join(f"array{tuple(slot[:3])}" for slot in days)
+        years = ", ".join(f"array({slot}, {first_year}, {last_year})" for slot, first_year, last_year, *_ in slots)
         touched = f"exists(array({years}), s -> s[0] % of_buckets = in_bucket AND in_year >= s[1] AND in_year <= s[2])"
-        first, last = min(slot[3] for slot in days), max(slot[4] for slot in days)
+        first, last = min(slot.first for slot in slots), max(slot.last for slot in slots)
         in_any_span = f"trade_date >= date_from_unix_date({first}) AND trade_date <= date_from_unix_date({last})"
         in_own_span = same_ticker & F.expr("trade_date BETWEEN first_day AND last_day")
         return rows.where(touched).where(in_any_span).join(wanted, in_own_span, "left_semi")

@@ -14,7 +14,9 @@ from tests.market import odd_rows, read_rows, write_table
 
 def pytest_configure(config):
     if "TEST_DATA_DIR" not in os.environ:
-        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.")
+        raise pytest.UsageError(
+            "Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1."
+        )
 
 
 @pytest.fixture(scope="session")

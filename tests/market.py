@@ -190,7 +190,9 @@ def odd_rows() -> dict[str, list[dict]]:
     line = "2025-06-02 00:00:00+09:00,1,2,0.5,1.5,10,0,0"
     return {
         "daily_bars": _odd_bars(),
-        "exchange_bars": [*_odd_bars(), *bars("PAYS", [None, 9.0, -1.0, NAN, 0.5, 8.0], dividends=1.0, stock_splits=0.5)],
+        "exchange_bars": [
+            *_odd_bars(), *bars("PAYS", [None, 9.0, -1.0, NAN, 0.5, 8.0], dividends=1.0, stock_splits=0.5)
+        ],
         "ticker_universe": [{"ticker": ticker} for ticker in listed],
         "saved_bundles": [
             *(bundle(ticker) for ticker in (*served, "SINGLE", "UNLISTED")),

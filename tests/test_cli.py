@@ -62,7 +62,9 @@ def test_from_loose_files_to_one_forecast_and_the_drift_of_its_models(spark, tmp
     asked = ("--ticker", "BRK.B", "--start", "2023-01-01", "--end", "2024-12-31", "--from-last-bar")
     cli.main(["forecast", "--data", loaded, "--output", out, *store, *asked])
     [answer] = read_output(spark, f"{out}/answers").collect()
-    assert (answer.status, answer.feature_date, answer.current_price) == ("ok", rows[-1]["trade_date"], rows[-1]["close_price"])
+    assert (
+        answer.status, answer.feature_date, answer.current_price
+    ) == ("ok", rows[-1]["trade_date"], rows[-1]["close_price"])
     cli.main(["query", "feature_drift", "--data", loaded, "--output", out, *store])
     assert read_output(spark, f"{out}/result").select("ticker", "row_count").collect() == [("BRK.B", 20)] * 18
 

@@ -60,7 +60,9 @@ def test_a_forward_forecast_comes_from_the_last_bar_or_not_at_all(spark, tmp_pat
 
 def test_the_band_holds_four_in_five_real_next_closes(spark, tmp_path):
     series = {f"T{seed}": market.bars(f"T{seed}", market.random_walk(200, seed)) for seed in range(30)}
-    outcomes = [(market.request(t, end=str(bar["trade_date"])), bar) for t, rows in series.items() for bar in rows[80::2]]
+    outcomes = [
+        (market.request(t, end=str(bar["trade_date"])), bar) for t, rows in series.items() for bar in rows[80::2]
+    ]
     folder = market.write_market(
         tmp_path,
         daily_bars=sum(series.values(), []),
@@ -99,7 +101,9 @@ def test_a_split_and_a_dividend_leave_a_continuous_price(spark, tmp_path):
 def test_the_strategy_holds_only_what_its_model_calls_positive(spark, tmp_path):
     start = market.random_walk(49, seed=1)
     rows = [*market.bars("HELD", [*start, 100.0, 200.0, 150.0]), *market.bars("LEFT", [*start, 100.0, 50.0, 50.0])]
-    saves = [ridge_bundle(ticker, offset, train_end=date(2020, 1, 1)) for ticker, offset in (("HELD", 0.0), ("LEFT", -1.0))]
+    saves = [
+        ridge_bundle(ticker, offset, train_end=date(2020, 1, 1)) for ticker, offset in (("HELD", 0.0), ("LEFT", -1.0))
+    ]
     curve = QUERIES["trading_backtest"](spark, market.write_market(tmp_path, daily_bars=rows, saved_bundles=saves))
     expected = [(2, 1, 1.0, 0.25, 2.0, 1.25, 0.0), (2, 1, -0.25, -0.125, 1.5, 1.09375, 0.25)]
     assert [row[2:] for row in sorted(curve.collect())] == expected
@@ -108,4 +112,6 @@ def test_the_strategy_holds_only_what_its_model_calls_positive(spark, tmp_path):
 def test_only_the_feature_that_a_model_reads_is_important(spark, tmp_path):
     tables = {"daily_bars": market.bars("A", np.arange(1.0, 56.0)), "saved_bundles": [ridge_bundle("A", 0.0)]}
     rows = QUERIES["feature_importance"](spark, market.write_market(tmp_path, **tables)).collect()
-    assert len(rows) == 18 and [row[2:] for row in rows if row.mse_ratio != 1] == [("close_price", 1, 1.0, 3025.0, 3025.0)]
+    assert len(rows) == 18 and [
+        row[2:] for row in rows if row.mse_ratio != 1
+    ] == [("close_price", 1, 1.0, 3025.0, 3025.0)]

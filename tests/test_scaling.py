@@ -50,7 +50,9 @@ def test_scans_read_only_the_needed_days_and_columns(spark, data_dir, plan):
 
 def test_few_and_many_requested_tickers_get_the_same_plan(spark, data_dir, plan):
     def steps(tickers: int) -> list[str]:
-        ranges = spark.range(tickers).selectExpr("string(id) AS ticker", "DATE'2024' AS start_date", "DATE'2025' AS end_date")
+        ranges = spark.range(tickers).selectExpr(
+            "string(id) AS ticker", "DATE'2024' AS start_date", "DATE'2025' AS end_date"
+        )
         text = plan(range_indicators(shard_ranges(ranges), read_table(spark, data_dir, "daily_bars")))
         return re.findall(r"^\W*(\w+)", text, re.MULTILINE)
 
@@ -68,7 +70,9 @@ def test_equal_streamed_requests_share_a_backtest_until_something_changes(spark)
     rows[-1]["fetched_at"] = datetime(2025, 3, 1, 0, 5)
     moments = [datetime(2025, 3, 1) + timedelta(seconds=seconds) for seconds in range(900)]
     requests = market.frame(spark, "forecast_requests", [market.request("A", received_at=moment) for moment in moments])
-    bundles = market.frame(spark, "saved_bundles", [market.bundle("A"), market.bundle("A", datetime(2025, 3, 1, 0, 10))])
+    bundles = market.frame(
+        spark, "saved_bundles", [market.bundle("A"), market.bundle("A", datetime(2025, 3, 1, 0, 10))]
+    )
     versions = kept_over_time(market.frame(spark, "daily_bars", rows))
     checked = with_bundle_ids_as_of(validate(requests, bundles), bundles, versions)
     assert [row.bar_count for row in backtest(checked, versions, bundles).orderBy("as_of").collect()] == [99, 100, 100]

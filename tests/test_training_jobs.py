@@ -142,7 +142,7 @@ def test_only_the_last_trained_run_of_a_ticker_replaces_its_bundle(spark, data_d
     assert_same_rows(load_bundles(spark, f"{tmp_path}/models").select(store.columns), store)
 
 
-def test_monitoring_reports_on_the_trained_store_and_leaves_it_alone(spark, data_dir, expected, training_bars, tmp_path):
+def test_monitoring_reports_on_the_store_and_leaves_it_alone(spark, data_dir, expected, training_bars, tmp_path):
     health = QUERIES["train_then_monitor"](spark, data_dir, str(tmp_path))
     features, rows = by_series(expected["feature_table"]), health.collect()
     assert {row.ticker for row in rows} == {t for t, bars in training_bars.items() if len(split_complete(bars)[0]) >= 5}
