@@ -13,20 +13,25 @@ INLINE = frozenset(
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content isn't text for reading.
-UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements that close an open one of these kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that structure running text, as opposed to those that lay out a page.
-PROSE = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre table tbody thead tr ul".split())
+PROSE = HEADINGS | frozenset(
+    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody thead tr ul".split()
+)
 
 # Tags, roles and words of class names that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright crumbs dialog discussion disqus foot footer gdpr header "
-    "legal login masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright crumbs dialog discussion disqus foot footer gdpr "
+    "header legal login masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 # Those that mark the article itself, and a region that probably holds it.
 ARTICLE_WORDS = frozenset("article entry post story".split())

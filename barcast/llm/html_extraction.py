@@ -20,7 +20,9 @@ from barcast.llm.words import as_bytes, bounds, text_udf
 
 def starter_blocks(spark: SparkSession) -> DataFrame:
     """A few thousand labelled blocks, for want of some from the crawl at hand."""
-    return literal_table(spark, labelled_blocks(), ", ".join([*(f"{name} double" for name in FEATURES), "label boolean"]))
+    return literal_table(
+        spark, labelled_blocks(), ", ".join([*(f"{name} double" for name in FEATURES), "label boolean"])
+    )
 
 
 def fit_block_classifier(labelled: DataFrame, depth: int = 10, max_rows: int = 100_000) -> Forest:

@@ -177,8 +177,8 @@ def _matches(words: Words, index: Index, min_coverage: float) -> Iterator[tuple[
     for owner, template, lowest, highest in _candidates(words, index, min_coverage):
         origin, sought = edges[owner], index.words[template]
         found = align(sought, words.hashes[origin : edges[owner + 1]], lowest - origin, highest - origin)
-        matched = len(found.in_template)
-        if matched >= min_coverage * len(sought) and np.isin(index.key_words[template], sought[found.in_template]).all():
+        matched, has_keys = len(found.in_template), np.isin(index.key_words[template], sought[found.in_template]).all()
+        if has_keys and matched >= min_coverage * len(sought):
             span = origin + found.in_text[0], origin + found.in_text[-1]
             confirmed.append((-found.score, len(sought) - matched, template, matched, *span))
     taken = np.zeros(len(words.hashes), bool)

@@ -53,8 +53,8 @@ def remove_duplicate_lines(
     """
     places = duplicate_lines(documents, **settings).select("place.*")
     removals = places.groupBy(F.struct("doc_id", "version").alias("key")).agg(F.collect_list("line_no").alias("gone"))
-    rows = documents.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key"))
-    rows = look_up(rows, removals, ["key"])
+    key = F.struct("doc_id", F.xxhash64("text").alias("version"))
+    rows = look_up(documents.select(F.struct("*").alias("row"), key.alias("key")), removals, ["key"])
     rows = rows.select("row", "gone", once(F.when(F.isnotnull("gone"), F.split("row.text", "\n"))).alias("lines"))
     left = F.expr("array_join(transform(array_except(sequence(0, size(lines) - 1), gone), i -> lines[i]), '\\n')")
     row = F.col("row").withField("text", F.coalesce(left, "row.text"))
@@ -117,9 +117,9 @@ def _near_duplicates(segments: DataFrame, texts: DataFrame, max_edits: int) -> D
 
 def _with_lines(segments: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = segments.groupBy(F.struct("place.doc_id", "place.version").alias("key"))
-    wanted = stage(wanted.agg(F.collect_list(F.struct(*segments.columns)).alias("segments")))
-    found = only_keys(texts.select(F.struct("doc_id", "version").alias("key"), "text"), wanted, "key").join(wanted, "key")
-    found = found.select("segments", once(F.split("text", "\n")).alias("lines"))
+    wanted = stage(wanted.agg(F.collect_set(F.struct(*segments.columns)).alias("segments")))
+    keyed = only_keys(texts.select(F.struct("doc_id", "version").alias("key"), "text"), wanted, "key")
+    found = keyed.join(wanted, "key").select("segments", once(F.split("text", "\n")).alias("lines"))
     with_line = F.transform("segments", lambda s: s.withField("line", F.get("lines", s.place.line_no)))
     return found.select(F.inline(with_line))
 
@@ -137,7 +137,7 @@ def _variants(stretches: DataFrame, max_edits: int) -> DataFrame:
 def _verified(matches: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """Check on the lines themselves that they are equal outside their stretches, and within the bound inside."""
     pairs = matches.selectExpr("span.place", "other.place AS earlier", "span", "other").join(lines, "place")
-    pairs = pairs.join(lines.toDF("earlier", "other_line"), "earlier")
+    pairs = pairs.distinct().join(lines.toDF("earlier", "other_line"), "earlier")
 
     def cut(line: str, span: str) -> tuple[Column, Column]:
         outside = f"concat(left({line}, {span}.start), '\\n', substr({line}, {span}.start + {span}.size + 1))"

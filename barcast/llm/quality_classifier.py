@@ -153,7 +153,9 @@ def _with_neighbours(features: np.ndarray, counts: np.ndarray, means: np.ndarray
     is_first = ranges(np.zeros_like(counts), counts) == 0
     is_last = np.roll(is_first, -1)
     before, after = np.roll(own, 1, axis=0) * ~is_first[:, None], np.roll(own, -1, axis=0) * ~is_last[:, None]
-    return np.column_stack([own, NEIGHBOUR_SCALE * before, NEIGHBOUR_SCALE * after, is_first, is_last, np.ones(len(own))])
+    return np.column_stack(
+        [own, NEIGHBOUR_SCALE * before, NEIGHBOUR_SCALE * after, is_first, is_last, np.ones(len(own))]
+    )
 
 
 def _quality(model: QualityModel) -> Column:

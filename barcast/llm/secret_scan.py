@@ -14,7 +14,9 @@ from barcast.llm.trees import Forest, fit_forest
 # A candidate is any assigned value of 8 characters or more, or any run of 20 such as keys are made of.
 ASSIGNMENT = r"""[=:][ \t]*+["']?+"""
 KEY_CHARACTER = r"[A-Za-z0-9+/_-]"
-CANDIDATE = rf"""{ASSIGNMENT}(?!//)[^\s"'`,;:=&<>()\[\]]{{8,}}+=*+|(?<!{KEY_CHARACTER}){KEY_CHARACTER}{{20,}}+(?:=++(?![^\s,;]))?"""
+ASSIGNED_VALUE = rf"""{ASSIGNMENT}(?!//)[^\s"'`,;:=&<>()\[\]]{{8,}}+=*+"""
+LONG_RUN = rf"(?<!{KEY_CHARACTER}){KEY_CHARACTER}{{20,}}+(?:=++(?![^\s,;]))?"
+CANDIDATE = f"{ASSIGNED_VALUE}|{LONG_RUN}"
 CONTEXT_CHARS = 40
 
 # Words that make up placeholders and identifiers.
@@ -25,7 +27,9 @@ DICTIONARY = (
 ).split()
 # Words that announce a credential, and words that announce a harmless look-alike.
 CREDENTIAL_WORDS = "auth bearer credential key pass passphrase passwd password pwd secret token".split()
-HARMLESS_WORDS = "base64 checksum commit digest etag example hash id integrity md5 sample sha1 sha256 sha512 uuid".split()
+HARMLESS_WORDS = (
+    "base64 checksum commit digest etag example hash id integrity md5 sample sha1 sha256 sha512 uuid"
+).split()
 # Parts of paths that hold samples rather than live settings.
 SAMPLE_PATH_WORDS = "doc docs example examples fixture fixtures lock mock sample samples spec test tests".split()
 # How the keys of well-known services start.
@@ -47,7 +51,7 @@ def fit_secret_classifier(findings: DataFrame, trees: int = 25, depth: int = 9,
 
 
 def find_candidates(documents: DataFrame, path_column: str = "source") -> DataFrame:
-    """Each candidate's `doc_id`, `path`, `start` in code points from 0, `value`, and the text `before` and `after` it."""
+    """Each candidate's `doc_id`, `path`, `start` in code points, `value`, and the text `before` and `after` it."""
     texts = documents.select("doc_id", F.col(path_column).cast("string").alias("path"), "text")
     matched = texts.select("*", once(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)).alias("matches"))
     matched = matched.where("size(matches) > 0").select("*", once(F.split("text", CANDIDATE)).alias("gaps"))
@@ -80,7 +84,9 @@ def score_candidates(candidates: DataFrame, classifier: Forest) -> DataFrame:
     return scored.select(F.col("row").withField("score", F.col("score")).alias("row")).select("row.*")
 
 
-def scan_secrets(documents: DataFrame, classifier: Forest, threshold: float = 0.5, path_column: str = "source") -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, classifier: Forest, threshold: float = 0.5, path_column: str = "source"
+) -> DataFrame:
     """One row per candidate that scores at least `threshold`, without the secret itself.
 
     Returns `doc_id`, `path`, the `start` and `length` in code points, a `preview` of the first four characters, and
@@ -88,7 +94,9 @@ def scan_secrets(documents: DataFrame, classifier: Forest, threshold: float = 0.
     path and text are reported once.
     """
     found = score_candidates(find_candidates(documents, path_column), classifier).where(F.col("score") >= threshold)
-    return found.selectExpr("doc_id", "path", "start", "bigint(length(value)) AS length", "left(value, 4) AS preview", "score")
+    return found.selectExpr(
+        "doc_id", "path", "start", "bigint(length(value)) AS length", "left(value, 4) AS preview", "score"
+    )
 
 
 def _any_of(words: list[str]) -> str:

@@ -126,4 +126,6 @@ def _last_not_above(ordered: list[str], key: Column) -> Column:
     """Binary search for the index of the last entry that doesn't exceed the key."""
     entries = literal_array(ordered, "string")
     steps = F.lit([1 << bit for bit in reversed(range(len(ordered).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(entries, at + step) <= key, at + step).otherwise(at))
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(entries, at + step) <= key, at + step).otherwise(at)
+    )

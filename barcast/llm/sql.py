@@ -9,12 +9,14 @@ split AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM split WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 common AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ),
 links AS (
     SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
@@ -32,7 +34,8 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 BENCHMARK_CONTAMINATION = r"""
 WITH
 item_words AS (
-    SELECT DISTINCT item_id, regexp_extract_all(lower(text), '[\p{L}\p{N}\p{M}]+') AS words, least(len(words), 5) AS width
+    SELECT DISTINCT item_id, regexp_extract_all(lower(text), '[\p{L}\p{N}\p{M}]+') AS words,
+        least(len(words), 5) AS width
     FROM benchmark WHERE len(words) > 0
 ),
 item_shingles AS (

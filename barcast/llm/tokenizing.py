@@ -96,8 +96,8 @@ def _is_plain_byte_level(settings: dict) -> bool:
         is_word_like = token["content"].isalpha() or token["content"].split() != [token["content"]]
         extras += [token["lstrip"], token["rstrip"], token["single_word"], is_word_like]
     merged_ids = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
-    only_merges = len(model["vocab"].keys() - {token["content"] for token in settings["added_tokens"]}) == 256 + len(merged_ids)
-    return not any(extras) and only_merges and merged_ids == sorted(set(merged_ids))
+    ordinary = model["vocab"].keys() - {token["content"] for token in settings["added_tokens"]}
+    return not any(extras) and len(ordinary) == 256 + len(merged_ids) and merged_ids == sorted(set(merged_ids))
 
 
 def _word_merger(vocabulary: dict[str, int]) -> tiktoken.Encoding:

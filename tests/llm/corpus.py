@@ -15,14 +15,16 @@ ODD_TEXTS = [None, "", " \t\n\r\n", "one", "Two words", "\u00a0", "tab\tand\vfor
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
 # Names that the operators use for their own working and result columns.
-CLASHING = "row key size shard slot score kept rank words line count group version hash n_shingles start part gone".split()
+CLASHING = "row key size shard slot score kept rank words line count group version hash start part gone".split()
 
 
 def words(seed: int | str, count: int) -> list[str]:
     """Invented words, different for every seed."""
     random = Random(seed)
     return [
-        random.choice(COMMON_WORDS) if random.random() < 0.2 else "".join(random.choices(SYLLABLES, k=random.randint(2, 3)))
+        random.choice(COMMON_WORDS)
+        if random.random() < 0.2
+        else "".join(random.choices(SYLLABLES, k=random.randint(2, 3)))
         for _ in range(count)
     ]
 

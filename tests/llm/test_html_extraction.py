@@ -56,7 +56,11 @@ def test_pages_are_flattened_into_blocks(markup, expected):
     assert [block.text for block in text_blocks(markup)] == expected
 
 
-@given(st.lists(st.sampled_from([*"<>/!&;-[]?'\"= ", "p", "a", "li", "script", "<![", "<!--", "&#", "x", "9"])).map("".join))
+@given(
+    st.lists(
+        st.sampled_from([*"<>/!&;-[]?'\"= ", "p", "a", "li", "script", "<![", "<!--", "&#", "x", "9"])
+    ).map("".join)
+)
 @settings(deadline=None, database=None)
 def test_any_markup_is_accepted(markup):
     blocks = text_blocks(markup)
@@ -98,7 +102,9 @@ def test_only_the_article_is_kept_in_every_layout_and_odd_rows_are_empty(spark,
 
 def test_the_query_returns_the_article_element_of_each_sample_page(spark):
     def article(page: str) -> str:
-        parts = re.split(r"</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        parts = re.split(
+            r"</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")
+        )
         return "\n".join(filter(None, (" ".join(split_words(html.unescape(part))) for part in parts)))
 
     pages = sample_rows("pages", "sf0.01")

@@ -49,14 +49,18 @@ def test_lines_within_the_bound_of_an_earlier_one_go(spark, edits, longest):
 
 def test_a_duplicate_names_the_earliest_line_and_short_lines_can_be_spared(spark):
     long_line = prose(1, 60_000, 60_000)
-    rows = [(5, f"}}\n{long_line[:70_000]}#{long_line[70_001:]}\nsame line"), (2, f"same line\n}}\n{long_line}\nsame line")]
+    rows = [
+        (5, f"}}\n{long_line[:70_000]}#{long_line[70_001:]}\nsame line"), (2, f"same line\n}}\n{long_line}\nsame line")
+    ]
     found = duplicate_lines(frame(spark, rows), min_chars=2)
     places = found.select("place.doc_id", "place.line_no", "earlier.doc_id", "earlier.line_no", "distance")
     assert sorted(places.collect()) == [(2, 3, 2, 0, 0), (5, 1, 2, 2, 1), (5, 2, 2, 0, 0)]
 
 
 def test_null_ids_repeated_rows_and_other_columns(spark):
-    rows = [(1, "first\nshared"), (1, "first\nshared"), (None, "shared\nown"), (2, "first\n\nshared!"), (3, " "), (4, None)]
+    rows = [
+        (1, "first\nshared"), (1, "first\nshared"), (None, "shared\nown"), (2, "first\n\nshared!"), (3, " "), (4, None)
+    ]
     documents = with_clashes(frame(spark, rows))
     edited = remove_duplicate_lines(documents, drop_emptied=True)
     assert edited.dtypes == documents.dtypes and "Python" not in plan(edited)

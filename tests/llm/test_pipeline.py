@@ -12,7 +12,8 @@ DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 ITEM, BOILERPLATE = prose("item", 20), prose("boilerplate", 20)
-CLEAN = {n: f"{prose(n, 120, 15 + 3 * n)}\n{BOILERPLATE}" for n in range(40)} | {None: prose("no id"), 50: prose("long", 30_000)}
+CLEAN = {n: f"{prose(n, 120, 15 + 3 * n)}\n{BOILERPLATE}" for n in range(40)}
+CLEAN |= {None: prose("no id"), 50: prose("long", 30_000)}
 PLANTED = {
     "quality_classifier": {n: junk(n) for n in range(100, 130)} | {130: None, 131: ""},
     "line_dedup": {200: CLEAN[3], 201: CLEAN[4].replace(".", "..")},

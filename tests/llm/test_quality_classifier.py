@@ -35,7 +35,9 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     positive, pairs, log_partition = [], np.zeros((2, 2)), 0
     for scores in np.split(features @ crf.weights, [3, 4]):
         labellings = np.array(list(product([0, 1], repeat=len(scores))))
-        odds = np.exp([labels @ scores + sum(crf.transitions[pair] for pair in pairwise(labels)) for labels in labellings])
+        odds = np.exp(
+            [labels @ scores + sum(crf.transitions[pair] for pair in pairwise(labels)) for labels in labellings]
+        )
         positive += list(odds @ labellings / odds.sum())
         log_partition += np.log(odds.sum())
         for labels, chance in zip(labellings, odds / odds.sum()):
@@ -63,7 +65,9 @@ def test_hard_wrapped_prose_is_as_good_as_any(spark, model):
 
 
 def test_odd_rows_get_scores_and_the_filter_keeps_all_columns(spark, model):
-    rows = [*enumerate(ODD_TEXTS), (20, prose(901, 100_000)), (None, prose(902)), (21, junk(903)), *[(22, prose(904))] * 2]
+    rows = [
+        *enumerate(ODD_TEXTS), (20, prose(901, 100_000)), (None, prose(902)), (21, junk(903)), *[(22, prose(904))] * 2
+    ]
     documents = with_clashes(frame(spark, rows))
     scored = score_quality(documents, model)
     scores = [row.score for row in scored.collect()]
@@ -85,7 +89,9 @@ def test_held_out_labels_and_partitioning_do_not_affect_the_model(spark, tmp_pat
     weights = []
     for partitions, labels in ((1, QUALITIES), (5, flipped)):
         frame(spark, labels, LABELS).write.parquet(f"{tmp_path}/{partitions}/labels.parquet")
-        weights.append(quality_model(frame(spark, TEXTS).repartition(partitions), f"{tmp_path}/{partitions}").crf.weights)
+        weights.append(
+            quality_model(frame(spark, TEXTS).repartition(partitions), f"{tmp_path}/{partitions}").crf.weights
+        )
     assert weights[0].tolist() == weights[1].tolist()
 
 
@@ -95,4 +101,6 @@ def test_the_query_predicts_the_held_out_labels(spark):
     assert all(row.held_out == is_held_out(n) and row.predicted == (row.score >= 0.3) for n, row in scored.items())
     held_out = [row for row in sample_rows("labels", "sf0.1") if is_held_out(row["doc_id"])]
     for quality, least in ((1, 0.99), (0, 0.93)):
-        assert np.mean([scored[row["doc_id"]].predicted == quality for row in held_out if row["quality"] == quality]) > least
+        assert np.mean(
+            [scored[row["doc_id"]].predicted == quality for row in held_out if row["quality"] == quality]
+        ) > least

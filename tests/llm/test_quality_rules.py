@@ -43,7 +43,9 @@ def test_the_ratio_is_the_mean_over_words_and_pairs_of_two_smoothed_multinomials
     target, raw = grams(*texts[:2]), grams(*texts)
     verdicts = sorted(apply_quality_rules(documents, ratios, threshold=0, min_words=1).collect())
     for text, row in zip(texts, verdicts):
-        odds = [(target[gram] + 0.5) / (raw[gram] * target.total() / raw.total() + 0.5) for gram in grams(text).elements()]
+        odds = [
+            (target[gram] + 0.5) / (raw[gram] * target.total() / raw.total() + 0.5) for gram in grams(text).elements()
+        ]
         assert row.log_ratio == pytest.approx(np.log(odds).mean())
     assert [row.kept for row in verdicts] == [True, True, False, False]
 

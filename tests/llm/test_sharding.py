@@ -32,7 +32,9 @@ def test_the_query_balances_the_sample(spark):
     assert plan(manifest).count("Exchange") == 1 and "Python" not in plan(manifest)
     rows = manifest.collect()
     texts = {row["doc_id"]: row["text"].encode() for row in sample_rows("documents", "sf0.1")}
-    assert sorted(row[:4] for row in rows) == [(n, len(text) + 16, zlib.crc32(text), "bytes") for n, text in sorted(texts.items())]
+    assert sorted(row[:4] for row in rows) == [
+        (n, len(text) + 16, zlib.crc32(text), "bytes") for n, text in sorted(texts.items())
+    ]
     assert {row.shard for row in rows} == set(range(40))
     assert_balanced(rows, 40, 0.005)
 
@@ -42,7 +44,9 @@ def test_a_huge_group_of_copies_is_divided_and_parts_do_not_change_the_order(spa
     whole = shard_by_bytes(documents, 9, tolerance=0).collect()
     assert_balanced(whole, 9, 0)
     assert len({row.shard for row in whole if row.text == prose(0, 20)}) in (3, 4, 5)
-    assert in_order(shard_by_bytes(documents.repartition(5), 9, tolerance=0, part_bytes=4000).collect()) == in_order(whole)
+    assert in_order(
+        shard_by_bytes(documents.repartition(5), 9, tolerance=0, part_bytes=4000).collect()
+    ) == in_order(whole)
 
 
 def test_any_string_key_sorts_odd_rows_and_ties_stay_together(spark, tmp_path):
