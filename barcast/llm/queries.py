@@ -25,7 +25,7 @@ FOLDS = 5
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into windows of 1,024 tokens that each have the corpus's mixture of sources."""
-    return piece_manifest(read_table(spark, data_dir, "documents"))
+    return checksummed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,11 +94,11 @@ def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
     return fit_quality_model(documents, read_table(documents.sparkSession, data_dir, "labels").where(~_held_out()))
 
 
-def piece_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents and list the pieces, with a checksum for their ids. The folder defaults to `TOKENIZER_DIR`."""
+def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents into pieces, with a checksum beside their `ids`. The folder defaults to `TOKENIZER_DIR`."""
     pieces = pack(documents, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "ids")
 
 
 def _held_out() -> Column:

@@ -4,16 +4,19 @@ Every stage takes the session, the documents that the stage before it kept, and
 quality labels and the benchmark. All but the last return the columns of the documents.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm.decontamination import drop_contaminated
 from barcast.llm.line_dedup import remove_duplicate_lines
 from barcast.llm.near_dedup import drop_near_duplicates
+from barcast.llm.packing import assemble
 from barcast.llm.quality_classifier import drop_low_quality
-from barcast.llm.queries import piece_manifest, quality_model
+from barcast.llm.queries import checksummed_pieces, quality_model
 from barcast.llm.tables import read_table
-from barcast.session import stage
+from barcast.session import build_session, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +41,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, a null text as an empty one, into windows of a fixed source mixture, and list the pieces."""
-    return piece_manifest(docs)
+    """Pack every row, a null text as an empty one, into the pieces of windows with a fixed source mixture."""
+    return checksummed_pieces(docs)
 
 
 STAGES = [
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write one row of token ids per window."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of the documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the windows")
+    options = parser.parse_args()
+    assemble(run(build_session("corpus pipeline"), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
