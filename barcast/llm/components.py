@@ -1,23 +1,44 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by large-star and small-star steps (Kiveris et al., 2014), sped up by contraction in tasks."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.partitioning import look_up
 from barcast.session import stage
 
+EDGES_PER_TASK = 1_000_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """From a table of two id columns, each `node` that can reach a smaller one, with the smallest as its `root`.
 
     Roots themselves get no row. The steps needed grow with the logarithm of a component's size, and never add edges.
     """
     one, other = (F.col(name) for name in links.columns)
     edges = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = stage(edges.distinct())
-    while not _only_stars(edges):
-        edges = stage(_small_star(_large_star(edges)).distinct())
-    return edges
+    edges = stage(edges)
+    while True:
+        for step in (partial(_contract, edges_per_task=edges_per_task), _star_steps):
+            edges = stage(step(edges))
+            if _only_stars(edges):
+                return edges
+
+
+def smallest_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to `count` - 1 of a graph that fits in memory, the smallest that its edges lead to."""
+    roots = np.arange(count)
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
 
 
 def with_root(rows: DataFrame, components: DataFrame, key: str, name: str) -> DataFrame:
@@ -26,6 +47,32 @@ def with_root(rows: DataFrame, components: DataFrame, key: str, name: str) -> Da
     return rows.join(roots, key, "left").withColumn(name, F.coalesce(name, key))
 
 
+def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Replace each run of so many edges by stars that connect the same nodes. This needs no shuffle."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_per_task:
+                yield _as_stars(pa.concat_batches(held))
+                held = []
+        if held:
+            yield _as_stars(pa.concat_batches(held))
+
+    return edges.coalesce(edges.count() // edges_per_task + 1).mapInArrow(to_stars, edges.schema)
+
+
+def _as_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ids = pa.concat_arrays(edges.columns).unique().sort()
+    roots = smallest_reachable(len(ids), *(pc.index_in(end, ids).to_numpy() for end in edges.columns))
+    return pa.record_batch({"node": ids, "root": ids.take(roots)}).filter(roots != np.arange(len(ids)))
+
+
+def _star_steps(edges: DataFrame) -> DataFrame:
+    return _small_star(_large_star(edges)).distinct()
+
+
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("smallest"))
 

@@ -53,7 +53,8 @@ def near_duplicate_groups(
     sets = stage(_full_sets(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), shingle_words))
     groups = connected_components(_links_to_leaders(members, sets, share))
     undecided = _undecided(with_root(members, groups, "doc_id", "group"), sets, share)
-    links = links_in_tiles(undecided, share, block_shingles).union(groups).union(copies.select("doc_id", "original"))
+    between_groups = stage(links_in_tiles(undecided, share, block_shingles))
+    links = between_groups.union(groups).union(copies.select("doc_id", "original"))
 
     rows = with_root(sketches.select("doc_id", "n_shingles"), connected_components(links), "doc_id", "component_id")
     return rows.selectExpr("*", "doc_id <=> component_id AS kept")
@@ -92,7 +93,8 @@ def _full_sets(texts: DataFrame, width: int) -> DataFrame:
 
 def _in_mixed_buckets(members: DataFrame, label: str) -> DataFrame:
     """The members of the buckets in which `label` varies, with the smallest id there as `leader`."""
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), (F.min(label) < F.max(label)).alias("mixed"))
+    is_mixed = F.min(label) < F.max(label)
+    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), is_mixed.alias("mixed"))
     return look_up(members.drop("leader"), buckets.where("mixed").drop("mixed"), ["bucket"], "inner")
 
 

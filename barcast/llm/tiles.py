@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barcast.llm.components import smallest_reachable
 from barcast.partitioning import look_up, spread
 
 BLOCK_SHINGLES = 1 << 19
@@ -34,7 +35,9 @@ def links_in_tiles(sets: DataFrame, share: Fraction, block_shingles: int = BLOCK
 
     weight = F.greatest(F.size("shingles"), F.lit(block_shingles // MAX_BLOCK_SETS)).cast("long")
     keys, id_type = ["cluster", "first_block", "second_block"], dict(sets.dtypes)["doc_id"]
-    tiles = _dealt_to_tiles(sets.select("cluster", "group", "doc_id", "shingles", weight.alias("weight")), block_shingles)
+    tiles = _dealt_to_tiles(
+        sets.select("cluster", "group", "doc_id", "shingles", weight.alias("weight")), block_shingles
+    )
     return spread(tiles, *keys).groupBy(*keys).applyInArrow(connect, f"doc_id {id_type}, other_id {id_type}")
 
 
@@ -66,12 +69,8 @@ def _spanning_links(tile: pa.Table, share: Fraction) -> pa.Table:
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     first, second = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_first", "is_second"))
     common = _intersections(sets.flatten().to_numpy(), sizes, first, second)
-    linked = np.eye(len(tile), dtype=bool)
-    linked[np.ix_(first, second)] |= is_similar(common, sizes[first, None] + sizes[second], share)
-    linked |= linked.T
-    roots = np.arange(len(tile))
-    while ((smallest := np.where(linked, roots, len(tile)).min(axis=1)) < roots).any():
-        roots = smallest[smallest]
+    rows, columns = is_similar(common, sizes[first, None] + sizes[second], share).nonzero()
+    roots = smallest_reachable(len(tile), first[rows], second[columns])
     moved = np.flatnonzero(roots != np.arange(len(tile)))
     return pa.table({"doc_id": tile["doc_id"].take(moved), "other_id": tile["doc_id"].take(roots[moved])})
 
