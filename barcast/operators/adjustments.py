@@ -33,3 +33,26 @@ def back_adjust(kept: DataFrame) -> DataFrame:
         "stock_splits",
         *factors,
     )
+
+
+def reconcile(provided: DataFrame, adjusted: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per ticker, how far two sources' deduplicated, adjusted bars agree. Only days with a positive close count.
+
+    Sources may adjust to different dates, so moves are compared, not prices. A move's `gap` is the share by which the
+    ratio of the two closes changes from one common day to the next. It disagrees if that is above `tolerance`.
+    """
+
+    def closes(bars: DataFrame, name: str) -> DataFrame:
+        return bars.where("close_price > 0").select(*BAR_KEY, F.col("close_price").alias(name))
+
+    days = closes(provided, "provided").join(closes(adjusted, "traded"), list(BAR_KEY), "full")
+    ratio_before = "lag(traded / provided) IGNORE NULLS OVER (PARTITION BY ticker ORDER BY trade_date)"
+    gaps = days.selectExpr("*", f"round(abs(try_divide(traded / provided, {ratio_before}) - 1), 9) AS gap")
+    return gaps.groupBy("ticker").agg(
+        F.expr("count(provided, traded) AS common_days"),
+        F.count_if(F.isnull("traded")).alias("provider_only_days"),
+        F.count_if(F.isnull("provided")).alias("exchange_only_days"),
+        F.count_if(F.col("gap") > tolerance).alias("disagreeing_moves"),
+        F.max("gap").alias("worst_gap"),
+        F.expr("max(if(gap IS NULL, NULL, struct(gap, trade_date))).trade_date AS worst_date"),
+    )

@@ -15,7 +15,7 @@ from barcast.operators.evaluation import best, holdout_series, leaderboard, rank
 from barcast.operators.features import series_sizes
 from barcast.operators.ranges import range_indicators, shard_ranges
 from barcast.operators.scoring import score
-from barcast.partitioning import look_up, shard
+from barcast.partitioning import Sharded, look_up, shard
 from barcast.schemas import RANGE_KEY
 from barcast.session import stage
 
@@ -132,11 +132,14 @@ def model_metrics(answered: DataFrame) -> DataFrame:
     return leaderboard(answered).select("request_id", "model", "ticker", holdout_rows, "mse", "r2", "model_rank")
 
 
-def chart_series(requests: DataFrame, backtests: DataFrame) -> DataFrame:
-    """The holdout's actual and predicted closes under each answerable request's three best models."""
-    key = _series_key(requests)
-    matched = shard(_servable(requests, "request_id"), key, REQUESTS_PER_SHARD).join(backtests)
-    return top_series(matched, ("request_id", "ticker")).select(
+def shard_requests(requests: DataFrame) -> Sharded:
+    """The answerable requests, with those for a popular range spread over many tasks."""
+    return shard(_servable(requests, "request_id"), _series_key(requests), REQUESTS_PER_SHARD)
+
+
+def chart_series(requests: Sharded, backtests: DataFrame) -> DataFrame:
+    """The holdout's actual and predicted closes under the three best models, for each of `shard_requests`."""
+    return top_series(requests.join(backtests), ("request_id", "ticker")).select(
         "request_id", "model", "trade_date", "ticker", "model_rank", "actual", "predicted"
     )
 

@@ -19,35 +19,43 @@ def jumps(
     The scale is the median of the last `period` absolute returns, which a few bad ticks can't inflate. Until there
     are that many, and after a flat stretch, `deviations` is null and the outright limit decides alone.
 
-    `kind` is `split` if one is recorded that day, `reverted` if the next close or a jump within `revert_bars` closes
-    undoes most of the move, `unconfirmed` without a later close, and else `lasting`. The way back isn't listed.
+    `kind` is `split` if one recorded that day explains the move, and `reverted` if the next close, or a jump within
+    `revert_bars` closes, leads most of the way back to where it or an earlier such move began. The way back isn't
+    listed. Other moves are `lasting`, or `unconfirmed` if they involve a series' first or last close.
     """
+    undone_later = "array_min(slice(undone, number + 1, size(undone))) <= number"
     kind = first_match(
         {
             "split": "is_split",
-            "reverted": f"array_contains(ways_back, number + 1) OR {_undoes('next_close', 'close_price', 'base')}",
-            "unconfirmed": "next_close IS NULL",
+            "reverted": f"{undone_later} OR {_undoes('next_close', 'close_price', 'base')}",
+            "unconfirmed": "next_close IS NULL OR close_no = 2",
             "lasting": "true",
         }
     )
     moves = _large_moves(kept, min_return, min_deviations, period)
-    # Whether a move is a way back depends on whether the one before it was, so each ticker's few are folded in order.
-    ways_back = f"""aggregate(sequence(0, size(moves) - 1), CAST(array() AS array<int>), (found, n) -> if(
-        n > 0 AND NOT array_contains(found, n - 1) AND NOT (moves[n].is_split OR moves[n - 1].is_split)
-            AND moves[n].close_no - moves[n - 1].close_no <= {revert_bars}
-            AND {_undoes("moves[n].close_price", "moves[n - 1].close_price", "moves[n - 1].base")},
-        array_append(found, n), found)) AS ways_back"""
     return (
         moves.groupBy("ticker")
         .agg(F.sort_array(F.collect_list(F.struct(*moves.columns[1:]))).alias("moves"))
-        .selectExpr("*", ways_back)
-        .selectExpr("ticker", "ways_back", "posexplode(moves) AS (number, move)")
-        .where("NOT array_contains(ways_back, number)")
+        .selectExpr("*", f"{_undone_moves(revert_bars)} AS undone")
+        .selectExpr("ticker", "undone", "posexplode(moves) AS (number, move)")
+        .where("undone[number] IS NULL")
         .select("*", "move.*")
         .select(*BAR_KEY, "close_price", "returns", "deviations", kind.alias("kind"))
     )
 
 
+def _undone_moves(revert_bars: int) -> str:
+    """SQL for the number of the earliest move that each of `moves` undoes, or null.
+
+    Only moves since the last way back can be undone, so a ticker's few moves are folded in order.
+    """
+    return f"""aggregate(sequence(0, size(moves) - 1), CAST(array() AS array<int>), (undone, n) -> array_append(undone,
+        array_min(filter(sequence(greatest(n - {revert_bars}, 0), n), m ->
+            m < n AND array_max(slice(undone, m + 1, n - m)) IS NULL AND NOT (moves[n].is_split OR moves[m].is_split)
+            AND moves[n].close_no - moves[m].close_no <= {revert_bars}
+            AND {_undoes("moves[n].close_price", "moves[m].close_price", "moves[m].base")}))))"""
+
+
 def _large_moves(kept: DataFrame, min_return: float, min_deviations: float, period: int) -> DataFrame:
     recent = ", ".join(f"lag(abs(returns), {back}) OVER ($series)" for back in range(1, period + 1))
     passes = [
@@ -60,12 +68,13 @@ def _large_moves(kept: DataFrame, min_return: float, min_deviations: float, peri
         {"recent": f"if(abs(returns) > {min_return}, sort_array(array({recent})), NULL)"},
     ]
     median = f"if(recent[0] IS NULL, NULL, (recent[{(period - 1) // 2}] + recent[{period // 2}]) / 2)"
+    explained = _undoes("close_price * stock_splits", "close_price", "base")
     return (
         add_columns(kept.where("close_price IS NOT NULL"), passes)
         .where("recent IS NOT NULL")
         .selectExpr("*", f"try_divide({MEDIAN_DEVIATION} * returns, {median}) AS deviations")
         .where(f"deviations IS NULL OR abs(deviations) > {min_deviations}")
-        .selectExpr("*", "stock_splits != 0 IS TRUE AS is_split")
+        .selectExpr("*", f"(stock_splits > 0 AND {explained}) IS TRUE AS is_split")
         .select(*BAR_KEY, "close_no", "close_price", "base", "next_close", "returns", "deviations", "is_split")
     )
 

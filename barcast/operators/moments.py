@@ -1,11 +1,14 @@
 """Means and covariances of the features and target: all that scaling, PCA and ridge need to know of the rows.
 
-The result has one row per group: `row_count`, `means`, population `deviations`, and the matrix `covariance`. That is
-of the columns times `SHRINK`, as a price's own square may be too large for a double. The arrays follow `COLUMNS`.
+The result has one row per group: `row_count`, `means`, population `deviations`, and `covariance`, which holds each
+column's with its `PARTNERS`. Those are of the columns times `SHRINK`, as a price's own square may be too large for a
+double; `covariance_of` and `covariance_matrices` read them. The arrays follow `COLUMNS`.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +29,25 @@ def real_deviation(mean: Column, deviation: Column) -> Column:
     return F.when(deviation > CONSTANT_TOLERANCE * F.abs(mean), deviation)
 
 
-def in_scales(covariance: Column, one: Column | float, other: Column | float) -> Column:
-    """An entry of `covariance`, for its two columns divided by these scales."""
-    return covariance / (one * SHRINK) / (other * SHRINK)
+def _entry(one: Column, other: Column) -> Column:
+    ahead, stored = F.pmod(other - one, F.lit(len(COLUMNS))), F.col("covariance")
+    return F.when(ahead <= REACH, stored[one][ahead]).otherwise(stored[other][len(COLUMNS) - ahead])
+
+
+def covariance_of(one: Column, other: Column, one_scale: Column, other_scale: Column) -> Column:
+    """The covariance of the columns at two positions, once they are divided by these scales."""
+    return _entry(one, other) / (one_scale * SHRINK) / (other_scale * SHRINK)
+
+
+def covariance_matrices(covariance: pa.Array, scales: np.ndarray) -> np.ndarray:
+    """The same for all pairs in a batch of groups. An entry that is too large for a double counts as 0."""
+    stored = covariance.flatten().flatten().to_numpy().reshape(-1, len(COLUMNS), REACH + 1)
+    own = np.arange(len(COLUMNS))[:, None]
+    partners = (own + np.arange(REACH + 1)) % len(COLUMNS)
+    matrices, divisors = np.empty((len(stored), len(COLUMNS), len(COLUMNS))), scales * SHRINK
+    matrices[:, own, partners] = matrices[:, partners, own] = stored
+    with np.errstate(all="ignore"):
+        return np.nan_to_num(matrices / divisors[:, :, None] / divisors[:, None, :], posinf=0, neginf=0)
 
 
 def _per_column(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,19 +73,16 @@ def _in_column_order(name: str) -> Column:
 
 
 def _gather(per_column: DataFrame, keys: Sequence[str]) -> DataFrame:
-    size = len(COLUMNS)
-    entry = f"if(pmod(b - a, {size}) <= {REACH}, own[pmod(b - a, {size})], other[pmod(a - b, {size})])"
-    groups = per_column.groupBy(*keys).agg(
-        F.max("row_count").alias("row_count"),
-        _in_column_order("mean").alias("means"),
-        _in_column_order("covariances").alias("pairs"),
-    )
-    return groups.selectExpr(
-        *keys,
-        "row_count",
-        f"transform(means, mean -> mean / {SHRINK}) AS means",
-        f"transform(pairs, own -> sqrt(greatest(own[0], 0)) / {SHRINK}) AS deviations",
-        f"transform(pairs, (own, a) -> transform(pairs, (other, b) -> {entry})) AS covariance",
+    unshrunk = {"mean": F.col("mean") / SHRINK, "deviation": F.expr("sqrt(greatest(covariances[0], 0))") / SHRINK}
+    return (
+        per_column.withColumns(unshrunk)
+        .groupBy(*keys)
+        .agg(
+            F.max("row_count").alias("row_count"),
+            _in_column_order("mean").alias("means"),
+            _in_column_order("deviation").alias("deviations"),
+            _in_column_order("covariances").alias("covariance"),
+        )
     )
 
 
@@ -93,7 +109,8 @@ def moments_before(rows: DataFrame, keys: Sequence[str], period: str) -> DataFra
     )
 
     def running_sums(term: str) -> str:
-        return f"array({', '.join(f'sum(row_count * ({term.format(at)})) {earlier}' for at in PARTNERS)})"
+        terms = (term.format(step=step, partner=partner) for step, partner in enumerate(PARTNERS))
+        return f"array({', '.join(f'sum(row_count * ({each})) {earlier}' for each in terms)})"
 
     sums = per_column.selectExpr(
         *keys,
@@ -101,8 +118,8 @@ def moments_before(rows: DataFrame, keys: Sequence[str], period: str) -> DataFra
         "column_no",
         f"origin[column_no] * {SHRINK} AS origin",
         f"sum(row_count) {earlier} AS row_count",
-        f"{running_sums('offsets[{0}]')} AS sums",
-        f"{running_sums('within[{0}] + offsets[column_no] * offsets[{0}]')} AS products",
+        f"{running_sums('offsets[{partner}]')} AS sums",
+        f"{running_sums('within[{step}] + offsets[column_no] * offsets[{partner}]')} AS products",
     )
     count, offset = F.col("row_count"), F.expr("sums[0] / row_count")
     pooled = (
@@ -117,12 +134,12 @@ def correlations(group_moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every two different columns, null if either is constant."""
     names = F.lit(list(COLUMNS))
     spreads = F.zip_with("means", "deviations", real_deviation)
-    a, b, spread = F.col("a"), F.col("b"), F.col("spreads")
-    correlation = in_scales(F.col("value"), spread[a], spread[b])
+    a, b = F.col("a"), F.col("b")
+    correlation = covariance_of(a, b, F.col("a_spread"), F.col("b_spread"))
     return (
-        group_moments.withColumn("spreads", spreads)
-        .select(*keys, "spreads", F.posexplode("covariance").alias("a", "matrix_row"))
-        .select(*keys, "spreads", "a", F.posexplode("matrix_row").alias("b", "value"))
+        group_moments.select(*keys, "covariance", spreads.alias("spreads"))
+        .select("*", F.posexplode("spreads").alias("a", "a_spread"))
+        .select("*", F.posexplode("spreads").alias("b", "b_spread"))
         .where(a < b)
         .select(
             *keys,

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.vectors import standardised_features, weighted_features
-from barcast.functions.windows import SHRINK
-from barcast.operators.moments import COLUMNS, moments, real_deviation
+from barcast.operators.moments import covariance_matrices, moments, real_deviation
 from barcast.schemas import FEATURES, PCA_TYPE, TICKER
 from barcast.session import materialize
 
@@ -35,15 +34,9 @@ def with_scaler(group_moments: DataFrame) -> DataFrame:
 
 
 def scaled_covariances(covariance: pa.Array, scales: pa.Array) -> np.ndarray:
-    """A batch of covariance matrices, with the features scaled and the target as it is.
-
-    An entry that is too large for a double counts as 0, so that one absurd series can't fail all others.
-    """
-    matrices = covariance.flatten().flatten().to_numpy().reshape(-1, len(COLUMNS), len(COLUMNS))
-    divisors = np.full(matrices.shape[:2], SHRINK)
-    divisors[:, : len(FEATURES)] *= scales.flatten().to_numpy().reshape(-1, len(FEATURES))
-    with np.errstate(all="ignore"):
-        return np.nan_to_num(matrices / divisors[:, :, None] / divisors[:, None, :], posinf=0, neginf=0)
+    """A batch of covariance matrices, with the features scaled and the target as it is."""
+    of_features = scales.flatten().to_numpy().reshape(-1, len(FEATURES))
+    return covariance_matrices(covariance, np.column_stack([of_features, np.ones(len(of_features))]))
 
 
 def with_components(scalers: DataFrame, variance_to_keep: float = VARIANCE_TO_KEEP) -> DataFrame:

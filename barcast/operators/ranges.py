@@ -1,7 +1,7 @@
 """Giving every requested date range its own price series, so that the indicators restart at its first bar.
 
-Past a range's warm-up, its rolling indicators are those of its ticker, which are computed once. Only the exponential
-averages never forget where they started, so only they are computed per range.
+Past a range's warm-up, its rolling indicators are those of its ticker, which are computed once, or once per group of
+shards if it has hundreds of ranges. Only the exponential averages never forget their start, and are computed per range.
 
 A range's bars exist only inside the task of its shard: its windows, keyed by all columns of the sharded ranges,
 reuse the join's partitioning. The shuffle thus carries a bar once per shard, not per request.
@@ -15,7 +15,7 @@ from barcast.functions.windows import add_columns, together
 from barcast.operators.bars import keep_first
 from barcast.operators.features import COMPLETE, WARM_UP_BARS, rolling_indicators, split_by_time
 from barcast.partitioning import Sharded, look_up, shard
-from barcast.schemas import BAR_VALUES, INDICATORS, TICKER
+from barcast.schemas import INDICATORS, TICKER
 
 RANGES_PER_SHARD = 32
 
@@ -45,9 +45,8 @@ def range_indicators(ranges: Sharded, bars: DataFrame) -> DataFrame:
     """
     warm_up = [{"warm_up_date": f"lag(trade_date, {WARM_UP_BARS}) OVER ($series)"}]
     passes = together(rolling_indicators(), warm_up, macd_inputs())
-    shared = add_columns(_requested_bars(ranges, bars), passes, ranges.on)
-    needed = ("trade_date", *BAR_VALUES, *KNOWN_IF, "warm_up_date", "macd_input")
-    rows = ranges.join(shared.select(*ranges.on, *needed)).where(IN_RANGE)
+    joined = ranges.join(_requested_bars(ranges, bars), lambda series, keys: add_columns(series, passes, keys))
+    rows = joined.where(IN_RANGE)
 
     rows = rows.withColumns({name: F.expr(f"if({holds}, {name}, NULL)") for name, holds in KNOWN_IF.items()})
     counts = together([{"bar_no": "row_number() OVER ($series)", "complete": COMPLETE}], split_by_time(COMPLETE))

@@ -1,6 +1,6 @@
 """Spreading work evenly over tasks, even where one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from barcast.session import stage
 
+MIN_SHARDS_PER_GROUP = 8
+
+Regroup = Callable[[DataFrame, list[str]], DataFrame]
+
 
 def spread(rows: DataFrame, *keys: Column | str, tasks_per_core: int = 1) -> DataFrame:
     """Partition by key for work that costs far more than its bytes suggest, such as fitting or opening files.
@@ -28,6 +32,10 @@ def look_up(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "
     return rows.join(per_key.hint("rebalance"), list(on), how)
 
 
+def _repartition(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.repartition(*keys)
+
+
 class Sharded(NamedTuple):
     """`rows` that lead with the `on` columns and their `shard`, and each key's number of `shards` in `demand`."""
 
@@ -35,16 +43,21 @@ class Sharded(NamedTuple):
     demand: DataFrame
     on: list[str]
 
-    def copies(self, shared: DataFrame) -> DataFrame:
-        """Repeat the shared rows for every shard of their key, in two steps so that no task makes all of a key's."""
-        demanded = shared.join(self.demand, self.on).selectExpr("*", "int(ceil(sqrt(shards))) AS step")
-        firsts = demanded.selectExpr("*", "explode(sequence(0, shards - 1, step)) AS first_shard")
-        own = "explode(sequence(first_shard, least(first_shard + step, shards) - 1)) AS shard"
-        return firsts.repartition(*self.on, "first_shard").selectExpr(*shared.columns, own)
-
-    def join(self, shared: DataFrame) -> DataFrame:
-        """Pair the rows with their key's shared rows. The pairs stay partitioned by key and shard."""
-        return self.rows.hint("merge").join(self.copies(shared), [*self.on, "shard"])
+    def copies(self, shared: DataFrame, between: Regroup = _repartition) -> DataFrame:
+        """Repeat the shared rows for every shard of their key, in two steps so that no task makes all of a key's.
+
+        The first makes a copy per group of shards, which for all but the hottest keys is just one. `between` must
+        partition those by the columns that it is given, and may do work there that all of a group's shards need.
+        """
+        step = f"greatest(int(ceil(sqrt(shards))), {MIN_SHARDS_PER_GROUP}) AS step"
+        demanded = shared.join(self.demand, self.on).selectExpr("*", step)
+        groups = demanded.selectExpr("*", "explode(sequence(0, shards - 1, step)) AS first_shard")
+        own = F.expr("explode(sequence(first_shard, least(first_shard + step, shards) - 1))")
+        return between(groups, [*self.on, "first_shard"]).withColumn("shard", own).drop("shards", "step", "first_shard")
+
+    def join(self, shared: DataFrame, between: Regroup = _repartition) -> DataFrame:
+        """Pair the rows with `copies` of their key's shared rows. The pairs stay partitioned by key and shard."""
+        return self.rows.hint("merge").join(self.copies(shared, between), [*self.on, "shard"])
 
 
 def shard(rows: DataFrame, on: Sequence[str], rows_per_shard: int) -> Sharded:

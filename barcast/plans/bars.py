@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.jobs import ingest
 from barcast.jobs.training import TRAINING_END, TRAINING_START
-from barcast.operators.adjustments import back_adjust
+from barcast.operators.adjustments import back_adjust, reconcile
 from barcast.operators.bars import keep_first, select_bars
 from barcast.operators.profiling import coverage
 from barcast.plans.inputs import kept_bars
@@ -26,6 +26,11 @@ def adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return back_adjust(keep_first(read_table(spark, data_dir, "exchange_bars")))
 
 
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the provider's bars and the exchange's, once adjusted, cover different days or show different moves."""
+    return reconcile(kept_bars(spark, data_dir), adjusted_bars(spark, data_dir))
+
+
 def universe_bars(
     spark: SparkSession,
     data_dir: str,

@@ -115,7 +115,7 @@ def request_backtest(spark: SparkSession, data_dir: str, store: str | None = Non
 def request_top_series(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The table behind each request's chart: actual and predicted closes for its three best models."""
     requests, bars, bundles = _inputs(spark, data_dir, store)
-    return forecasting.chart_series(requests, forecasting.backtest(requests, bars, bundles))
+    return forecasting.chart_series(forecasting.shard_requests(requests), forecasting.backtest(requests, bars, bundles))
 
 
 def forecast_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

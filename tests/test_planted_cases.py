@@ -29,13 +29,17 @@ def test_bad_ticks_are_found_wherever_they_are_and_their_recovery_is_no_move(spa
         "DOWN": (planted({30: 0.1}), {30: "reverted"}),
         "ZERO": (planted({30: 0.0}), {30: "reverted"}),
         "THREE_DAYS": (planted({30: 5, 31: 5, 32: 5}), {30: "reverted"}),
+        "UP_THEN_DOWN": (planted({30: 10, 31: 0.1}), {30: "reverted", 31: "reverted"}),
+        "AFTER_A_MOVE": (planted({32: 0.01}, 30), {30: "lasting", 32: "reverted"}),
+        "FALSE_SPLIT": (planted({30: 10}), {30: "reverted"}),
+        "FIRST": (planted({0: 10}), {1: "unconfirmed"}),
         "LAST": (planted({59: 2}), {59: "unconfirmed"}),
         "SPLIT": (planted({}, 30), {30: "split"}),
         "CALM": (planted({}), {}),
         "WILD": ([100.0, 109.0] * 15 + [125.0, 115.0], {}),
     }
     series = {ticker: market.bars(ticker, closes) for ticker, (closes, _) in cases.items()}
-    series["SPLIT"][30]["stock_splits"] = 2.0
+    series["SPLIT"][30]["stock_splits"] = series["FALSE_SPLIT"][30]["stock_splits"] = 2.0
     found = QUERIES["price_jumps"](spark, market.write_market(tmp_path, daily_bars=sum(series.values(), [])))
     expected = [(t, series[t][n]["trade_date"], kind) for t, (_, kinds) in cases.items() for n, kind in kinds.items()]
     assert sorted(found.select("ticker", "trade_date", "kind").collect()) == sorted(expected)
@@ -98,6 +102,18 @@ def test_a_split_and_a_dividend_leave_a_continuous_price(spark, tmp_path):
     assert adjusted.select("close_price", "volume", "split_factor").collect() == [(49, 20, 2), (49, 10, 1), (49, 10, 1)]
 
 
+def test_two_sources_agree_across_a_split_and_disagree_around_a_bad_tick(spark, tmp_path):
+    provided = market.bars("A", [50.0, 51.0, 52.0, 53.0, 54.0, None, 56.0]) + market.bars("PROVIDED_ONLY", [1.0])
+    traded = market.bars("A", [100.0, 102.0, 52.0, 106.0, 54.0, 55.0]) + market.bars("TRADED_ONLY", [1.0, 2.0])
+    traded[2]["stock_splits"] = 2.0
+    folder = market.write_market(tmp_path, daily_bars=provided, exchange_bars=traded)
+    assert sorted(QUERIES["source_reconciliation"](spark, folder).collect()) == [
+        ("A", 5, 1, 1, 2, pytest.approx(1.0), traded[3]["trade_date"]),
+        ("PROVIDED_ONLY", 0, 1, 0, 0, None, None),
+        ("TRADED_ONLY", 0, 0, 2, 0, None, None),
+    ]
+
+
 def test_the_strategy_holds_only_what_its_model_calls_positive(spark, tmp_path):
     start = market.random_walk(49, seed=1)
     rows = [*market.bars("HELD", [*start, 100.0, 200.0, 150.0]), *market.bars("LEFT", [*start, 100.0, 50.0, 50.0])]
