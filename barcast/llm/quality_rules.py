@@ -23,6 +23,7 @@ from barcast.llm.words import (
     split_words,
     struct_of,
     text_udf,
+    use_small_batches,
 )
 
 SYMBOLS = byte_set(b"#*$%&|<>")
@@ -41,6 +42,7 @@ def count_ngrams(documents: DataFrame, buckets: int) -> np.ndarray:
                 counts += np.bincount(_hashed_ngrams(split_words(as_bytes(values)), buckets)[0], minlength=buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "ngrams": counts[counts > 0]})
 
+    use_small_batches(documents.sparkSession)
     partial = documents.select("text").mapInArrow(count, "bucket long, ngrams long")
     totals = partial.groupBy("bucket").agg(F.sum("ngrams").alias("ngrams")).toArrow()
     counts = np.zeros(buckets, np.int64)

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 LONG_WORD_BYTES = 64
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -72,12 +73,22 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices at a time, unless the session has a size of its own.
+
+    By default a batch may take 64 MB, and both the JVM and the worker hold on to several times their largest batch.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
+
+
 def text_udf(function: Callable[[pa.Array], pa.Array], schema: str) -> Callable[[Column | str], Column]:
     """Make a column function of one that gives a value for each text in a slice."""
 
     def per_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in slices(texts)])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(per_batch, schema)
 
 
