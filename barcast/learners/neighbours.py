@@ -7,6 +7,7 @@ import numpy as np
 NEIGHBOURS = 5
 CELL_SIZE = 32
 QUERIES_PER_BLOCK = 64
+MIN_BEAM = 8
 MIDDLE_WEIGHT = 0.05
 
 
@@ -76,13 +77,16 @@ def nearest(points: np.ndarray, queries: np.ndarray, count: int) -> tuple[np.nda
     return found.clip(max=len(points) - 1), np.sqrt(squared)
 
 
-def nearly_nearest(points: np.ndarray, queries: np.ndarray, count: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Like `nearest`, but a query descends the tree along only the `beam` most promising nodes of each depth.
+def nearly_nearest(
+    points: np.ndarray, queries: np.ndarray, count: int, effort: float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like `nearest`, but a query descends the tree along only a beam of the most promising nodes of each depth.
 
-    Its cost thus grows with the logarithm of the points. Distances are true ones, but a neighbour may be missed.
+    Its cost thus grows with the logarithm of the points. Distances are true ones, but a neighbour may be missed. To
+    find over nine in ten, the beam doubles with every two dimensions; `effort` widens or narrows it.
     """
     tree, count = _Tree.of(points), min(count, len(points))
-    beam = max(beam, -(-count // (CELL_SIZE // 2)))
+    beam = max(round(effort * max(2 ** (points.shape[1] / 2 + 1), MIN_BEAM)), -(-count // (CELL_SIZE // 2)))
     blocks = np.array_split(queries, len(queries) // QUERIES_PER_BLOCK + 1)
     found, squared = (np.vstack(parts) for parts in zip(*(_descend(tree, block, count, beam) for block in blocks)))
     return found.clip(max=len(points) - 1), np.sqrt(squared)

@@ -56,12 +56,12 @@ def search_neighbours(validation: TrainingSet, counts: Sequence[int] = (1, 3, 5,
     return _choose(per_series(validation, work, "neighbours int, actual double, predicted double"), "neighbours")
 
 
-def similar_days(training: TrainingSet, beam: int, count: int = NEIGHBOURS) -> DataFrame:
-    """Each test row's nearest train rows, or nearly so. A wider `beam` misses fewer; see `nearly_nearest`."""
+def similar_days(training: TrainingSet, count: int = NEIGHBOURS, effort: float = 1.0) -> DataFrame:
+    """Each test row's nearest train rows, or nearly so. More `effort` misses fewer; see `nearly_nearest`."""
 
     def work(series: Series) -> dict:
         dates, scores, _ = series.rows_from(series.train_rows)
-        found, distances = nearly_nearest(series.scores[: series.train_rows], scores, count, beam)
+        found, distances = nearly_nearest(series.scores[: series.train_rows], scores, count, effort)
         return {
             "trade_date": dates.repeat(found.shape[1]),
             "neighbour_no": np.tile(np.arange(1, found.shape[1] + 1, dtype=np.int32), len(dates)),

@@ -15,7 +15,7 @@ from barcast.functions.windows import add_columns, together
 from barcast.operators.bars import keep_first
 from barcast.operators.features import COMPLETE, WARM_UP_BARS, rolling_indicators, split_by_time
 from barcast.partitioning import Sharded, look_up, shard
-from barcast.schemas import INDICATORS, TICKER
+from barcast.schemas import BAR_VALUES, INDICATORS, TICKER
 
 RANGES_PER_SHARD = 32
 
@@ -60,5 +60,7 @@ def _requested_bars(ranges: Sharded, bars: DataFrame) -> DataFrame:
         F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")
     )
     if "as_of" in ranges.on:
-        return shard(spans, TICKER, RANGES_PER_SHARD).join(bars).where(f"{IN_RANGE} AND {KEPT_AS_OF}")
-    return keep_first(look_up(bars, spans, TICKER, "inner").where(IN_RANGE))
+        kept = shard(spans, TICKER, RANGES_PER_SHARD).join(bars).where(f"{IN_RANGE} AND {KEPT_AS_OF}")
+    else:
+        kept = keep_first(look_up(bars, spans, TICKER, "inner").where(IN_RANGE))
+    return kept.select(*ranges.on, "trade_date", *BAR_VALUES)

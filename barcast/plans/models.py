@@ -59,9 +59,9 @@ def approximate_svr(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_and_predict(_training_set(spark, data_dir), REDUCED_SVR)
 
 
-def approximate_knn(spark: SparkSession, data_dir: str, beam: int = 16) -> DataFrame:
+def approximate_knn(spark: SparkSession, data_dir: str, effort: float = 1.0) -> DataFrame:
     """Each holdout day's five most similar training days, by a search that looks at a fixed number of them."""
-    return experiments.similar_days(_training_set(spark, data_dir), beam)
+    return experiments.similar_days(_training_set(spark, data_dir), effort=effort)
 
 
 def pooled_boosting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -82,5 +83,6 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def concurrently(*steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that each fills the others' idle cores, and return their results."""
+    in_callers_job_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(steps)) as pool:
-        return [running.result() for running in [pool.submit(step) for step in steps]]
+        return [running.result() for running in [pool.submit(in_callers_job_group(step)) for step in steps]]

@@ -118,11 +118,11 @@ def test_neighbours_are_exact_and_earlier_points_win_ties():
 
 
 def test_the_approximate_search_is_several_times_faster_on_a_long_series():
-    points, queries = np.split(np.random.default_rng(0).normal(size=(25_000, 6)), [20_000])
+    points, queries = np.split(np.random.default_rng(0).normal(size=(25_000, 8)), [20_000])
     started = time.process_time()
     exact = nearest(points, queries, 5)[0]
     halfway = time.process_time()
-    found = nearly_nearest(points, queries, 5, beam=16)[0]
+    found = nearly_nearest(points, queries, 5)[0]
     assert 3 * (time.process_time() - halfway) < halfway - started
     assert (found[:, :, None] == exact[:, None]).any(axis=2).mean() >= 0.9
 
