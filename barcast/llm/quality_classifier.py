@@ -159,7 +159,7 @@ def _with_neighbours(features: np.ndarray, counts: np.ndarray, means: np.ndarray
 
 
 def _quality(model: QualityModel) -> Column:
-    def judge(values: pa.Array) -> pa.Array:
+    def label_lines(values: pa.Array) -> pa.Array:
         lines = describe_lines(values)
         features = _with_neighbours(lines.features, lines.counts, model.means, model.scales)
         good = model.crf.marginals(features, lines.counts).positive
@@ -170,4 +170,4 @@ def _quality(model: QualityModel) -> Column:
         line_scores = lists_of(pa.array(per_line, mask=~lines.has_words), lines.totals)
         return struct_of(score=in_good / np.maximum(in_all, 1), line_scores=line_scores)
 
-    return text_udf(judge, "score double, line_scores array<float>")("text")
+    return text_udf(label_lines, "score double, line_scores array<float>")("text")
