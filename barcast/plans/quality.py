@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.jobs.audit import judge, run_audit
+from barcast.jobs.audit import assess, run_audit
 from barcast.operators import profiling, quality
 from barcast.operators.jumps import jumps
 from barcast.plans.inputs import kept_bars
@@ -24,7 +24,7 @@ def quality_audit(spark: SparkSession, data_dir: str, output: str | None = None)
 def quality_issues(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every offending bar under each issue type that it meets. Also writes them as CSV per ticker and type."""
     output = output or new_run_folder(spark, "audit")
-    audit = judge(read_table(spark, data_dir, "daily_bars"), output)
+    audit = assess(read_table(spark, data_dir, "daily_bars"), output)
     audit.write_issues(output)
     return quality.issues(audit.bars, audit.kept)
 
