@@ -92,8 +92,8 @@ def fit_quality_model(
     features = table["features"].combine_chunks()
     counts = features.value_lengths().to_numpy().astype(np.int64) // FEATURES
     features = features.flatten().to_numpy().reshape(-1, FEATURES).astype(np.float64)
-    reference = features if len(features) else np.zeros((1, FEATURES))
-    means, scales = reference.mean(axis=0), np.maximum(reference.std(axis=0), 0.05)
+    measured = features if len(features) else np.zeros((1, FEATURES))
+    means, scales = measured.mean(axis=0), np.maximum(measured.std(axis=0), 0.05)
     line_labels = np.repeat(table["quality"].to_numpy().astype(np.int64), counts)
     crf = fit_crf(_with_neighbours(features, counts, means, scales), line_labels, counts, penalty, stickiness)
     return QualityModel(crf, means, scales)
