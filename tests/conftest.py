@@ -8,6 +8,7 @@ import pytest
 
 from barcast.plans.catalog import QUERIES
 from barcast.session import build_session
+from barcast.sources.layout import BUCKETS_SETTING
 from tests.compare import SqlResults
 from tests.market import odd_rows, read_rows, write_table
 
@@ -24,10 +25,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
-        # Queries this short finish before the optimising compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "1",
+        BUCKETS_SETTING: "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone.

@@ -101,10 +101,11 @@ def test_choosing_bundles_reads_no_model_from_a_table_or_a_store(spark, data_dir
 
 def test_a_one_row_batch_reads_a_small_share_of_the_bar_store(spark, data_dir, plan, tmp_path):
     rows = [bar for n in range(40) for bar in market.bars(f"T{n}", [1.0] * 1000, date(2021, 1, 1))[::50]]
+    usual_buckets = spark.conf.get(BUCKETS_SETTING)
+    spark.conf.unset(BUCKETS_SETTING)
     update_bars(market.frame(spark, "daily_bars", rows[1:]), str(tmp_path), "history")
-    spark.conf.set(BUCKETS_SETTING, "3")
+    spark.conf.set(BUCKETS_SETTING, usual_buckets)
     spans = spans_of(update_bars(market.frame(spark, "daily_bars", rows[:2]), str(tmp_path), "later"))
-    spark.conf.unset(BUCKETS_SETTING)
 
     found = bar_table(spark, str(tmp_path)).read_within(spans)
     assert sorted((row.seq, row.copies) for row in found.collect()) == [(rows[0]["seq"], 1), (rows[1]["seq"], 2)]
