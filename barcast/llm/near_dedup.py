@@ -1,13 +1,15 @@
 """Near-duplicate groups by circulant MinHash, banding and exact Jaccard similarity of word shingles.
 
-A band's bucket may hold much of the corpus, so its pairs are never listed. Links are found in three steps:
+A band's bucket may hold much of the corpus, so its pairs are never listed. Links are found in four steps:
 
 1. Documents with equal shingle sets collapse into one.
 2. Each of the others is verified against a single partner, the bucket leader with which it shares the most bands.
    That settles a group of close copies in linear time, however large it is.
-3. Buckets that still hold several groups are settled exactly. Documents with too few shingles in common with other
-   groups, such as those that only share boilerplate, can't gain a link and leave. The rest are compared in tiles of
-   bounded size, each of which returns at most one link per document.
+3. In buckets that still hold several groups, documents with too few shingles in common with other groups can't gain a
+   link and leave, as pages from one template do. The rest are verified against the bucket's most typical document,
+   which finds the original behind loose copies.
+4. What is left is settled exactly, in tiles of bounded size that each return at most one link per document. Only
+   documents with the same leader meet there, so a long chain of overlapping texts costs no more than its length.
 """
 
 from dataclasses import replace
@@ -16,7 +18,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.llm.components import connected_components, with_root
@@ -49,12 +51,9 @@ def near_duplicate_groups(
     copies = look_up(usable.select("doc_id", "digest"), originals.select("digest", "original"), ["digest"], "inner")
 
     buckets = originals.selectExpr("original AS doc_id", "explode(bands) AS bucket")
-    members = stage(_in_mixed_buckets(buckets, "doc_id"))
+    members = stage(_in_mixed_buckets(buckets, "doc_id", F.min("doc_id").alias("leader")))
     sets = stage(_full_sets(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), shingle_words))
-    groups = connected_components(_links_to_leaders(members, sets, share))
-    undecided = _undecided(with_root(members, groups, "doc_id", "group"), sets, share)
-    between_groups = stage(links_in_tiles(undecided, share, block_shingles))
-    links = between_groups.union(groups).union(copies.select("doc_id", "original"))
+    links = _links_in_buckets(members, sets, share, block_shingles).union(copies.select("doc_id", "original"))
 
     rows = with_root(sketches.select("doc_id", "n_shingles"), connected_components(links), "doc_id", "component_id")
     return rows.selectExpr("*", "doc_id <=> component_id AS kept")
@@ -91,11 +90,20 @@ def _full_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.distinct().select("doc_id", version, text_udf(shingles, "array<long>")("text").alias("shingles"))
 
 
-def _in_mixed_buckets(members: DataFrame, label: str) -> DataFrame:
-    """The members of the buckets in which `label` varies, with the smallest id there as `leader`."""
-    is_mixed = F.min(label) < F.max(label)
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), is_mixed.alias("mixed"))
-    return look_up(members.drop("leader"), buckets.where("mixed").drop("mixed"), ["bucket"], "inner")
+def _in_mixed_buckets(members: DataFrame, label: str, *aggregates: Column) -> DataFrame:
+    """The members of the buckets in which `label` varies, each with these aggregates of its bucket."""
+    buckets = members.groupBy("bucket").agg((F.min(label) < F.max(label)).alias("mixed"), *aggregates)
+    return look_up(members, buckets.where("mixed").drop("mixed"), ["bucket"], "inner")
+
+
+def _links_in_buckets(members: DataFrame, sets: DataFrame, share: Fraction, block_shingles: int) -> DataFrame:
+    """Pairs of ids that connect all that the similar pairs of each bucket connect."""
+    groups = connected_components(_links_to_leaders(members, sets, share))
+    hopeful = stage(_hopeful(with_root(members.drop("leader"), groups, "doc_id", "group"), sets, share))
+    groups = connected_components(groups.union(_links_to_leaders(hopeful.where("is_outsider"), sets, share)))
+    undecided = _in_mixed_buckets(with_root(hopeful, groups, "doc_id", "group"), "group")
+    clusters = stage(undecided.selectExpr("leader AS cluster", "doc_id", "group", "needs_smaller").distinct())
+    return groups.union(stage(links_in_tiles(stage(sets.join(clusters, "doc_id")), share, block_shingles)))
 
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
@@ -107,20 +115,33 @@ def _links_to_leaders(members: DataFrame, sets: DataFrame, share: Fraction) -> D
     return pairs.where(is_similar(common, sizes, share)).select("doc_id", "leader")
 
 
-def _undecided(members: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    """The sets that might yet link two groups, each with its `group` and a `cluster` that holds all its candidates."""
-    members = stage(_in_mixed_buckets(members, "group"))
-    sets = sets.join(members.select("doc_id", "group").distinct(), "doc_id")
-    hopeful = stage(_mostly_found_in_other_groups(sets, share))
-    members = _in_mixed_buckets(members.join(hopeful, "doc_id", "left_semi"), "group")
-    candidates = stage(members.select("doc_id", "leader").distinct())
-    sets = sets.join(candidates, "doc_id", "left_semi")
-    return stage(with_root(sets, connected_components(candidates), "doc_id", "cluster"))
+def _hopeful(members: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
+    """The members that might yet link two groups, led in each bucket by the one with the fewest shingles of its own.
 
-
-def _mostly_found_in_other_groups(sets: DataFrame, share: Fraction) -> DataFrame:
-    """The ids with at least `share` of their shingles in other groups, as every link between groups needs."""
+    A member `is_outsider` unless it is in its leader's group, and `needs_smaller` if only smaller sets can match it.
+    """
+    members = stage(_in_mixed_buckets(members, "group"))
+    prospects = stage(_prospects(sets.join(members.select("doc_id", "group").distinct(), "doc_id"), share))
+    typical, smallest = F.min(F.struct("own", "doc_id", "group")).alias("typical"), F.min("size").alias("smallest")
+    members = _in_mixed_buckets(members.join(prospects, "doc_id"), "group", typical, smallest)
+    return members.where("reach >= smallest").selectExpr(
+        "bucket",
+        "doc_id",
+        "typical.doc_id AS leader",
+        "group != typical.group AS is_outsider",
+        "reach < size AS needs_smaller",
+    )
+
+
+def _prospects(sets: DataFrame, share: Fraction) -> DataFrame:
+    """The ids with at least `share` of their shingles in other groups, as every link between groups needs.
+
+    Each comes with its `size`, the number of its `own` shingles, which no other group has, and its `reach`: the size
+    of the largest set that would be similar to it if that had all its other shingles.
+    """
     shingles = sets.selectExpr("doc_id", "version", "group", "size(shingles) AS size", "explode(shingles) AS shingle")
     spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
     counts = look_up(shingles, spread, ["shingle"], "inner").groupBy("doc_id", "version", "size").count()
-    return counts.where(f"count * {share.denominator} >= size * {share.numerator}L").select("doc_id")
+    enough = counts.where(f"count * {share.denominator} >= size * {share.numerator}L")
+    reach = F.expr(f"max(count * {share.numerator + share.denominator} div {share.numerator} - size) AS reach")
+    return enough.groupBy("doc_id").agg(F.min("size").alias("size"), F.expr("min(size - count) AS own"), reach)

@@ -26,32 +26,32 @@ def is_similar(common: Counts, sum_of_sizes: Counts, share: Fraction) -> Counts:
 def links_in_tiles(sets: DataFrame, share: Fraction, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Pairs of `doc_id` that connect whatever similar `shingles` connect between the `group`s of each `cluster`.
 
-    A cluster is hashed into blocks, and a tile is two of them. The sets of its largest group are known to be
-    connected, so they get blocks of their own, which are never paired with each other.
+    A cluster is hashed into blocks, and a tile is two of them. Two kinds of sets get blocks of their own, which are
+    never paired with their like: those of the largest group, which are connected already, and those marked as
+    `needs_smaller`, no two of which can be similar.
     """
 
     def connect(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, share)
 
-    weight = F.greatest(F.size("shingles"), F.lit(block_shingles // MAX_BLOCK_SETS)).cast("long")
     keys, id_type = ["cluster", "first_block", "second_block"], dict(sets.dtypes)["doc_id"]
-    tiles = _dealt_to_tiles(
-        sets.select("cluster", "group", "doc_id", "shingles", weight.alias("weight")), block_shingles
-    )
+    tiles = deal_to_tiles(sets, block_shingles)
     return spread(tiles, *keys).groupBy(*keys).applyInArrow(connect, f"doc_id {id_type}, other_id {id_type}")
 
 
-def _dealt_to_tiles(sets: DataFrame, block_weight: int) -> DataFrame:
-    groups = sets.groupBy("cluster", "group").agg(F.sum("weight").alias("weight"))
-    layouts = groups.groupBy("cluster").agg(
-        F.max_by("group", F.struct("weight", "group")).alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("loose_blocks"),
-        F.ceil(F.max("weight") / block_weight).alias("settled_blocks"),
-    )
-    block = "if(group = largest, loose_blocks + pmod(hash(doc_id), settled_blocks), pmod(hash(doc_id), loose_blocks))"
-    partners = "explode(sequence(0, loose_blocks + if(group = largest, 0, settled_blocks) - 1))"
-    dealt = look_up(sets, layouts.where("loose_blocks > 0"), ["cluster"], "inner")
-    return dealt.selectExpr("*", f"{block} AS block", f"{partners} AS partner").selectExpr(
+def deal_to_tiles(sets: DataFrame, block_shingles: int) -> DataFrame:
+    """A copy of each set for every tile that its block is part of."""
+    sets = sets.withColumn("weight", F.greatest(F.size("shingles"), F.lit(block_shingles // MAX_BLOCK_SETS)))
+    # Blocks are numbered kind by kind, so a kind's partners are those that follow it, counting round in a circle.
+    kind = """CASE
+        WHEN group = largest THEN struct(loose AS first, settled AS blocks, total - settled AS partners)
+        WHEN needs_smaller THEN struct(loose + settled AS first, needy AS blocks, total - needy AS partners)
+        ELSE struct(0L AS first, loose AS blocks, total AS partners) END AS kind"""
+    laid_out = look_up(sets, _layouts(sets, block_shingles), ["cluster"], "inner").selectExpr("*", kind)
+    block = "kind.first + pmod(hash(doc_id, shingles), kind.blocks) AS block"
+    dealt = laid_out.where("kind.partners > 0").selectExpr("*", block)
+    dealt = dealt.selectExpr("*", "explode(sequence(0, kind.partners - 1)) AS step")
+    return dealt.selectExpr("*", "(kind.first + kind.blocks + step) % total AS partner").selectExpr(
         "cluster",
         "least(block, partner) AS first_block",
         "greatest(block, partner) AS second_block",
@@ -62,6 +62,19 @@ def _dealt_to_tiles(sets: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
+def _layouts(sets: DataFrame, block_weight: int) -> DataFrame:
+    """Per cluster, its `largest` group and the blocks that each kind of set fills: `loose`, `settled` and `needy`."""
+    weights = F.sum("weight").alias("weight"), F.expr("sum(if(needs_smaller, weight, 0)) AS needy")
+    groups = sets.groupBy("cluster", "group").agg(*weights).withColumn("loose", F.expr("weight - needy"))
+    largest = F.max(F.struct("weight", "group", "loose", "needy"))
+    layouts = groups.groupBy("cluster").agg(
+        largest["group"].alias("largest"),
+        F.ceil(largest["weight"] / block_weight).alias("settled"),
+        *(F.ceil((F.sum(kind) - largest[kind]) / block_weight).alias(kind) for kind in ("loose", "needy")),
+    )
+    return layouts.withColumn("total", F.expr("loose + settled + needy"))
+
+
 def _spanning_links(tile: pa.Table, share: Fraction) -> pa.Table:
     """Link each of the tile's sets to the one with the smallest id that it is connected with there."""
     tile = tile.sort_by("doc_id")

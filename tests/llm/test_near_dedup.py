@@ -1,21 +1,24 @@
 """Near-duplicate groups equal those from comparing all pairs."""
 
+from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from barcast.llm import near_dedup
 from barcast.llm.components import connected_components
 from barcast.llm.minhash import CirculantMinHash
 from barcast.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from barcast.llm.tiles import links_in_tiles
+from barcast.llm.tiles import deal_to_tiles, links_in_tiles
 from tests.llm.corpus import ODD_TEXTS, frame, prose, split_words, with_clashes, words
 
 ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 PAIRS = pa.schema({"one": pa.int64(), "other": pa.int64()})
+SETS = "cluster long, group long, doc_id long, needs_smaller boolean, shingles array<long>"
 
 
 def shingles(text: str | None) -> set:
@@ -43,6 +46,14 @@ def edited(original: list[str], edits: int, random: Random) -> str:
     return " ".join(f"x{random.randrange(3)}" if at in places else word for at, word in enumerate(original))
 
 
+def compared_pairs(sets, block_shingles: int) -> set[tuple[int, int]]:
+    sides = defaultdict(lambda: ([], []))
+    for row in deal_to_tiles(sets, block_shingles).drop("shingles").collect():
+        for side, is_there in zip(sides[row[:3]], (row.is_first, row.is_second)):
+            side += [row.doc_id] * is_there
+    return {(min(pair), max(pair)) for both in sides.values() for pair in product(*both) if pair[0] != pair[1]}
+
+
 def test_a_signature_is_the_minimum_under_each_circular_shift():
     minhash = CirculantMinHash(bands=6, rows=3, universe_bits=6)
     scatter, circulant = minhash.permutations
@@ -79,14 +90,44 @@ def test_tiles_find_every_link_between_groups_whatever_their_size(spark):
         (n, set(random.sample(range(14), 9))) for n in range(40)
     ] + [(40 + n, set(range(n, 9000))) for n in range(2)]
     known = [(n, 0) for n in range(10)]
-    rows = [(0, 0 if n < 10 else n, n, sorted(members)) for n, members in sets]
-    table = spark.createDataFrame(rows, "cluster long, group long, doc_id long, shingles array<long>")
+    rows = [(0, 0 if n < 10 else n, n, False, sorted(members)) for n, members in sets]
+    table = spark.createDataFrame(rows, SETS)
     expected = roots(range(42), known + similar_pairs(sets))
     assert roots(range(42), known + links_in_tiles(table, Fraction(3, 4)).collect()) == expected
     small = links_in_tiles(table.where("doc_id < 40"), Fraction(3, 4), block_shingles=30).collect()
     assert roots(range(42), [*known, *small, (40, 41)]) == expected
 
 
+def test_tiles_skip_exactly_the_pairs_that_cannot_add_a_link(spark):
+    rows = [(0, 0 if n < 10 else n, n, n % 2 == 1, [n]) for n in range(40)]
+    wanted = {(a, b) for a, b in combinations(range(40), 2) if b >= 10 and not (a >= 10 and a % 2 and b % 2)}
+    assert compared_pairs(spark.createDataFrame(rows, SETS), block_shingles=4) == wanted
+
+
+def test_templates_chains_and_loose_copies_are_settled_without_comparing_most_pairs(spark, monkeypatch):
+    count, random = 300, Random(5)
+    template, original, book = ([f"{name}{n}" for n in range(size)] for name, size in zip("tob", (84, 84, 6100)))
+    texts = [
+        *(template + [f"u{page}-{n}" for n in range(20)] for page in range(count)),
+        *(book[20 * page :][:104] for page in range(count)),
+        *(
+            [f"e{copy}" if at in places else word for at, word in enumerate(original)]
+            for copy, places in enumerate(random.sample(range(84), 2) for _ in range(count - 1))
+        ),
+        original,
+    ]
+    compared = set()
+
+    def recording(sets, share, block_shingles):
+        compared.update(compared_pairs(sets, block_shingles))
+        return links_in_tiles(sets, share, block_shingles)
+
+    monkeypatch.setattr(near_dedup, "links_in_tiles", recording)
+    found = near_duplicate_groups(frame(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])).collect()
+    assert {row.doc_id: row.component_id for row in found} == {n: min(n, 2 * count) for n in range(len(texts))}
+    assert len(compared) < 5 * len(texts)
+
+
 def test_groups_equal_those_from_all_pairs(spark):
     random, original, chain = Random(3), words("cloud", 60), words("chain", 150)
     numbered, boilerplate, long_text = [f"w{n}" for n in range(104)], " ".join(words("notice", 40)), prose(4, 100_000)
