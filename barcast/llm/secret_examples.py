@@ -18,6 +18,7 @@ CREDENTIAL_SETTINGS = [
     ('"client_secret": "', '",'),
     ("export ACCESS_KEY=", ""),
     ("Authorization: Bearer ", ""),
+    ("postgres://app:", "@db.example.org/main"),
 ]
 HARMLESS_SETTINGS = [
     ("commit ", ""),
@@ -35,6 +36,8 @@ PLACEHOLDERS = (
     "changeme your_api_key_here example-token xxxxxxxxxxxxxxxx ******** ${DB_PASSWORD} os.environ.get getPassword "
     "REPLACE_WITH_YOUR_TOKEN placeholder redacted dummy_secret_value 00000000000000000000 self.password required"
 ).split()
+PRIVATE_BLOCKS = ["PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY"]
+PUBLIC_BLOCKS = ["CERTIFICATE", "CERTIFICATE REQUEST", "PUBLIC KEY", "PGP SIGNATURE"]
 LIVE_PATHS = [".env", "config/production.yaml", "src/app/settings.py", "deploy/run.sh", "forum", "crawl", None]
 SAMPLE_PATHS = ["tests/fixtures/login.json", "docs/example.md", "test/mock_client.py", "package-lock.json"]
 
@@ -60,11 +63,20 @@ def _draw(random: Random, alphabet: str, fewest: int, most: int) -> str:
     return "".join(random.choices(alphabet, k=random.randint(fewest, most)))
 
 
+def _pem_block(random: Random, kinds: list[str]) -> str:
+    kind = random.choice(kinds)
+    lines = [_draw(random, ALPHANUMERIC + "+/", 64, 64) for _ in range(random.randint(1, 8))]
+    return "\n".join([f"-----BEGIN {kind}-----", *lines, f"-----END {kind}-----"])
+
+
 def _secrets(random: Random) -> list[tuple]:
     """One value of each kind, with the settings and paths in which it is a secret."""
     key_id = "AKIA" + _draw(random, string.ascii_uppercase + random.choice(["", "234567", string.digits]), 16, 16)
     branded = random.choice(["ghp_", "sk_live_", "xoxb-", "AIza", "glpat-"]) + _draw(random, ALPHANUMERIC, 20, 40)
+    web_token = "eyJ" + ".".join(_draw(random, ALPHANUMERIC + "_-", 20, 90) for _ in range(3))
     return [
+        (_pem_block(random, PRIVATE_BLOCKS), CREDENTIAL_SETTINGS + BARE * 7, LIVE_PATHS + SAMPLE_PATHS),
+        (web_token, CREDENTIAL_SETTINGS + BARE * 7, LIVE_PATHS + SAMPLE_PATHS),
         (key_id, CREDENTIAL_SETTINGS + BARE * 7, LIVE_PATHS + SAMPLE_PATHS),
         (branded, CREDENTIAL_SETTINGS + BARE * 7, LIVE_PATHS + SAMPLE_PATHS),
         (_draw(random, HEX, 12, 24), CREDENTIAL_SETTINGS, LIVE_PATHS),
@@ -84,6 +96,7 @@ def _lookalikes(random: Random) -> list[tuple]:
     return [
         (random.choice([word, word.title(), word.upper()]), PLAIN_SETTINGS + BARE * 9, paths),
         (name, anywhere + CREDENTIAL_SETTINGS, paths),
+        (_pem_block(random, PUBLIC_BLOCKS), anywhere + CREDENTIAL_SETTINGS, paths),
         (random.choice(PLACEHOLDERS), CREDENTIAL_SETTINGS, paths),
         (random.choice(["AKIA", "ghp_"]) + random.choice(["EXAMPLE" * 3, "x" * 24]), CREDENTIAL_SETTINGS + BARE, paths),
         (_draw(random, HEX, 20, 64), anywhere, paths),

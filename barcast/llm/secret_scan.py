@@ -10,14 +10,24 @@ from pyspark.sql import functions as F
 from barcast.llm.frames import literal_table, once
 from barcast.llm.secret_examples import labelled_findings
 from barcast.llm.trees import Forest, fit_forest
+from barcast.session import stage
 
-# A candidate is any assigned value of 8 characters or more, or any run of 20 such as keys are made of.
+# A candidate is a PEM block, a JSON web token, the password of a URL, any assigned value of 8 characters or more, or
+# any run of 20 such as keys are made of.
 ASSIGNMENT = r"""[=:][ \t]*+["']?+"""
+URL_USER = r"://[^\s/:@]*+:"
+REST_OF_URL = r"//|\d{1,5}/"
 KEY_CHARACTER = r"[A-Za-z0-9+/_-]"
-ASSIGNED_VALUE = rf"""{ASSIGNMENT}(?!//)[^\s"'`,;:=&<>()\[\]]{{8,}}+=*+"""
+PEM_BLOCK = r"-----BEGIN [A-Z0-9 ]++-----[A-Za-z0-9+/=\s\\]++-----END [A-Z0-9 ]++-----"
+WEB_TOKEN = rf"(?<!{KEY_CHARACTER})eyJ[\w-]++\.[\w-]++\.[\w-]++"
+URL_PASSWORD = rf"{URL_USER}[^\s/@]++(?=@)"
+ASSIGNED_VALUE = rf"""{ASSIGNMENT}(?!{REST_OF_URL}|-----BEGIN )[^\s"'`,;:=&<>()\[\]]{{8,}}+=*+"""
 LONG_RUN = rf"(?<!{KEY_CHARACTER}){KEY_CHARACTER}{{20,}}+(?:=++(?![^\s,;]))?"
-CANDIDATE = f"{ASSIGNED_VALUE}|{LONG_RUN}"
+CANDIDATE = "|".join([PEM_BLOCK, WEB_TOKEN, URL_PASSWORD, ASSIGNED_VALUE, LONG_RUN])
+# The part of a match that only leads up to the value.
+SIGN = f"^(?:{URL_USER}|{ASSIGNMENT})?"
 CONTEXT_CHARS = 40
+MASK = "[REDACTED]"
 
 # Words that make up placeholders and identifiers.
 DICTIONARY = (
@@ -34,6 +44,7 @@ HARMLESS_WORDS = (
 SAMPLE_PATH_WORDS = "doc docs example examples fixture fixtures lock mock sample samples spec test tests".split()
 # How the keys of well-known services start.
 KEY_PREFIXES = "AIza AKIA ASIA ghp_ gho_ ghs_ github_pat_ glpat- sk_live_ xoxb- xoxp-".split()
+PRIVATE_KEY = "-----BEGIN [A-Z0-9 ]*PRIVATE KEY"
 
 FINDING_COLUMNS = "value string, before string, after string, path string, label boolean"
 
@@ -51,7 +62,10 @@ def fit_secret_classifier(findings: DataFrame, trees: int = 25, depth: int = 9,
 
 
 def find_candidates(documents: DataFrame, path_column: str = "source") -> DataFrame:
-    """Each candidate's `doc_id`, `path`, `start` in code points, `value`, and the text `before` and `after` it."""
+    """Each candidate's `doc_id`, `path`, `start` in code points, `value`, and the text `before` and `after` it.
+
+    `version`, a hash of the text, tells apart the rows that share an id and a path.
+    """
     texts = documents.select("doc_id", F.col(path_column).cast("string").alias("path"), "text")
     matched = texts.select("*", once(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)).alias("matches"))
     matched = matched.where("size(matches) > 0").select("*", once(F.split("text", CANDIDATE)).alias("gaps"))
@@ -65,10 +79,9 @@ def find_candidates(documents: DataFrame, path_column: str = "source") -> DataFr
     keys = ["doc_id", "path", "version"]
     rows = matched.withColumn("version", F.xxhash64("text")).select(*keys, F.inline(F.expr(around)))
     end = F.sum("advance").over(Window.partitionBy(*keys).orderBy("number"))
-    rows = rows.distinct().withColumns({"end": end, "sign": F.regexp_extract("found", f"^(?:{ASSIGNMENT})?", 0)})
+    rows = rows.distinct().withColumns({"end": end, "sign": F.regexp_extract("found", SIGN, 0)})
     return rows.selectExpr(
-        "doc_id",
-        "path",
+        *keys,
         "end - length(found) + length(sign) AS start",
         "substr(found, length(sign) + 1) AS value",
         "concat(lead, sign) AS before",
@@ -89,14 +102,36 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per candidate that scores at least `threshold`, without the secret itself.
 
-    Returns `doc_id`, `path`, the `start` and `length` in code points, a `preview` of the first four characters, and
-    the `score`. Null and empty texts have no findings, a null path is an ordinary one, and rows that are equal in id,
-    path and text are reported once.
+    Returns `doc_id`, `path`, the `start` and `length` in code points, a `preview` of the first fifth but at most four
+    characters, and the `score`. Null and empty texts have no findings, a null path is an ordinary one, and rows that
+    are equal in id, path and text are reported once.
     """
     found = score_candidates(find_candidates(documents, path_column), classifier).where(F.col("score") >= threshold)
-    return found.selectExpr(
-        "doc_id", "path", "start", "bigint(length(value)) AS length", "left(value, 4) AS preview", "score"
-    )
+    preview = "left(value, int(least(length(value) div 5, 4))) AS preview"
+    return found.selectExpr("doc_id", "path", "start", "bigint(length(value)) AS length", preview, "score")
+
+
+def redact_secrets(
+    documents: DataFrame, classifier: Forest, threshold: float = 0.5, path_column: str = "source", mask: str = MASK
+) -> DataFrame:
+    """The documents with `mask` in place of every finding of `scan_secrets`.
+
+    All rows stay, repeated ones too, and so do their other columns. Null, empty and clean texts are left as they are.
+    """
+    scored = score_candidates(find_candidates(documents, path_column), classifier)
+    verdicts = F.array_sort(F.collect_list(F.struct("start", (F.col("score") >= threshold).alias("is_secret"))))
+    marks = scored.groupBy(F.struct("doc_id", "path", "version").alias("key")).agg(verdicts.is_secret.alias("hidden"))
+    key = F.struct("doc_id", F.col(path_column).cast("string").alias("path"), F.xxhash64("text").alias("version"))
+    rows = documents.select(F.struct("*").alias("row"), key.alias("key"))
+    rows = rows.join(stage(marks.where(F.array_contains("hidden", True))), "key", "left")
+
+    def masked(found: Column, is_hidden: Column) -> Column:
+        return F.when(is_hidden, F.concat(F.regexp_extract(found, SIGN, 0), F.lit(mask))).otherwise(found)
+
+    matches = F.zip_with(F.regexp_extract_all("row.text", F.lit(CANDIDATE), 0), "hidden", masked)
+    pieces = F.zip_with(F.split("row.text", CANDIDATE), matches, lambda gap, found: F.concat_ws("", gap, found))
+    text = F.when(F.isnull("hidden"), F.col("row.text")).otherwise(F.array_join(pieces, ""))
+    return rows.select(once(F.col("row").withField("text", text)).alias("row")).select("row.*")
 
 
 def _any_of(words: list[str]) -> str:
@@ -121,9 +156,10 @@ def _features() -> dict[str, Column]:
         "digits": share("[0-9]"),
         "separators": share("[-_/.]"),
         "dictionary_coverage": share(f"(?i){_any_of(DICTIONARY)}"),
-        "known_prefix": value.rlike(f"^{_any_of(KEY_PREFIXES)}"),
+        "known_prefix": value.rlike(f"^(?:{_any_of(KEY_PREFIXES)}|{PRIVATE_KEY}|{WEB_TOKEN})"),
+        "is_block": value.startswith("-----BEGIN "),
         "sample_path": has_word(path, SAMPLE_PATH_WORDS),
-        "named_credential": before.rlike(rf"{_any_of(CREDENTIAL_WORDS)}s?(?:_id)?\W*$"),
+        "named_credential": before.rlike(rf"{_any_of(CREDENTIAL_WORDS)}s?(?:_id)?\W*$|{URL_USER}$"),
         "named_harmless": before.rlike(rf"(?<![a-z]){_any_of(HARMLESS_WORDS)}\W*$"),
         "credential_nearby": has_word(F.concat_ws(" ", before, after), CREDENTIAL_WORDS),
     }
