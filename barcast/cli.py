@@ -17,7 +17,7 @@ from barcast.operators.forecasting import FORECAST
 from barcast.operators.requests import year_before
 from barcast.plans.catalog import QUERIES
 from barcast.schemas import FORECAST_REQUESTS
-from barcast.session import build_session
+from barcast.session import build_session, working_tables
 from barcast.sources.bar_files import read_downloads
 from barcast.sources.exports import current_folders
 from barcast.sources.stored_table import publish
@@ -161,4 +161,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in QUERIES.items():
             print(f"{name:26}{inspect.getdoc(function).splitlines()[0]}")
     else:
-        options.job(build_session(f"barcast {options.command}"), options)
+        spark = build_session(f"barcast {options.command}")
+        with working_tables(spark):
+            options.job(spark, options)

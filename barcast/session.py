@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.sources.folders import locate
+
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SESSION_DEFAULTS = {
@@ -27,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
 
 def build_session(app_name: str = "barcast", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. The master comes from `settings` or spark-submit."""
@@ -66,10 +72,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as a table, whose true size lets Spark decide whether to broadcast it in a join.
 
-    The table stands in for the shuffles behind it, so Spark is told to free their disk space at once.
+    The table stands in for the shuffles behind it, so Spark is told to free their disk space at once. It lasts until
+    the end of the enclosing `working_tables` block, and for good if there is none.
     """
-    spark = rows.sparkSession
-    path = new_run_folder(spark, "staged")
+    spark, folder = rows.sparkSession, _working_folder.get()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_run_folder(spark, "staged")
     was_off = spark.conf.get(FREE_SHUFFLES) == "false"
     if was_off:
         spark.conf.set(FREE_SHUFFLES, "true")
@@ -81,8 +88,26 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Stage tables in a new folder of the block's own, and remove that when the block ends, also by an error.
+
+    Whatever is to outlive the block must be written elsewhere inside it. Blocks may be nested.
+    """
+    folder = new_run_folder(spark, "working")
+    files, path = locate(spark, folder)
+    files.mkdirs(path)
+    enclosing = _working_folder.set(folder)
+    try:
+        yield
+    finally:
+        _working_folder.reset(enclosing)
+        files.delete(path, True)
+
+
 def concurrently(*steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that each fills the others' idle cores, and return their results."""
     in_callers_job_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(steps)) as pool:
-        return [running.result() for running in [pool.submit(in_callers_job_group(step)) for step in steps]]
+        started = [pool.submit(copy_context().run, in_callers_job_group(step)) for step in steps]
+        return [running.result() for running in started]

@@ -1,5 +1,6 @@
 """Looking into folders through Spark's own file systems. This needs a classic session, not Spark Connect."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # With these options an unreadable or vanished file fails a scan, whatever the session's settings.
@@ -8,16 +9,17 @@ STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder."""
-    files, path = _locate(spark, location)
+    files, path = locate(spark, location)
     return files.exists(path)
 
 
 def list_names(spark: SparkSession, location: str) -> list[str]:
     """The names in a folder, and none if it doesn't exist."""
-    files, path = _locate(spark, location)
+    files, path = locate(spark, location)
     return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -154,6 +154,11 @@ def upsert_into(path: str, rows: DataFrame, *keys: str) -> DataFrame:
     return undeleted(StoredTable(rows.sparkSession, path, rows.schema.toDDL(), newest_by(*keys)).upsert(rows))
 
 
+def has_output(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the table at `path` has completed."""
+    return StoredTable(spark, path, "").exists()
+
+
 def read_output(spark: SparkSession, path: str, *keys: str) -> DataFrame:
     """Read a table that `publish` wrote or, given its keys, one that `upsert_into` wrote."""
     live = StoredTable(spark, path, "")._live_commits()

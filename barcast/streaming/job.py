@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from barcast.session import working_tables
 from barcast.sources.stored_table import StoredTable
 
 
@@ -14,7 +15,7 @@ class StreamJob:
     """Calls `apply_batch` with each batch of `stream`, the `output` folder, and a name that a replay repeats.
 
     Stored tables write a named batch only once, so every row takes effect exactly once across restarts.
-    Give each job an output folder of its own.
+    The tables that a batch stages are removed after it. Give each job an output folder of its own.
     """
 
     stream: DataFrame
@@ -40,5 +41,9 @@ class StreamJob:
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/progress")
-            .foreachBatch(lambda rows, batch_id: self.apply_batch(rows, self.output, f"stream-{batch_id}"))
+            .foreachBatch(self._apply)
         )
+
+    def _apply(self, rows: DataFrame, batch_id: int) -> None:
+        with working_tables(rows.sparkSession):
+            self.apply_batch(rows, self.output, f"stream-{batch_id}")
