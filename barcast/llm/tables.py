@@ -15,3 +15,9 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan `<name>.parquet`, a file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).options(**STRICT_READ).parquet(f"{data_dir}/{name}.parquet")
+
+
+def version_of(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A short name that changes whenever a file of these tables is added, removed or rewritten. No file is opened."""
+    files = spark.read.load([f"{data_dir}/{name}.parquet" for name in names], "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]

@@ -15,8 +15,9 @@ from barcast.llm.near_dedup import drop_near_duplicates
 from barcast.llm.packing import assemble
 from barcast.llm.quality_classifier import drop_low_quality
 from barcast.llm.queries import checksummed_pieces, quality_model
-from barcast.llm.tables import read_table
-from barcast.session import build_session, stage
+from barcast.llm.tables import read_table, version_of
+from barcast.session import build_session, new_run_folder, working_tables
+from barcast.sources.stored_table import has_output, publish, read_output
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +55,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there."""
+def run(spark: SparkSession, sf_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read from there.
+
+    The results lie under `stage_dir`, by default a new folder in the shared one, and a stage's other tables are
+    removed as it ends. A later run with the same `stage_dir` goes on after the last finished stage, or starts afresh
+    if an input table has changed. Take a new `stage_dir` after changing the stages or the tokenizer.
+    """
+    stage_dir = stage_dir or new_run_folder(spark, "corpus")
+    version = version_of(spark, sf_dir, "documents", "labels", "benchmark")
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        path = f"{stage_dir}/input-{version}/{name}"
+        if not has_output(spark, path):
+            with working_tables(spark):
+                publish(path, apply(spark, docs, sf_dir))
+        docs = read_output(spark, path)
     return docs
 
 
@@ -67,8 +79,9 @@ def main() -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="the folder of the documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="a new folder for the windows")
+    parser.add_argument("--stages", help="a folder for each stage's result, from which a stopped run can resume")
     options = parser.parse_args()
-    assemble(run(build_session("corpus pipeline"), options.data)).write.parquet(options.output)
+    assemble(run(build_session("corpus pipeline"), options.data, options.stages)).write.parquet(options.output)
 
 
 if __name__ == "__main__":

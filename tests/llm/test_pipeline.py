@@ -56,3 +56,28 @@ def test_each_stage_removes_its_own_cases(spark, folder):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_folder(spark, tmp_path, []))
     assert pieces.collect() == [] and "sequence_id" in pieces.columns
+
+
+def test_a_stopped_run_resumes_and_changed_input_starts_afresh(spark, tmp_path, monkeypatch):
+    applied, stop_at = [], {"second"}
+
+    def dropping(name: str, doc_id: int) -> tuple:
+        def apply(_spark, docs, _folder):
+            applied.append(name)
+            kept = stage(docs.where(f"doc_id != {doc_id}"))
+            return kept.where("isnull(raise_error('stopped by the test'))") if name in stop_at else kept
+
+        return name, apply
+
+    def kept_ids() -> list[int]:
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, data, f"{tmp_path}/stages").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping("first", 1), dropping("second", 2)])
+    data = write_folder(spark, tmp_path, [(n, prose(n)) for n in (1, 2, 3)])
+    with pytest.raises(Exception, match="stopped by the test"):
+        kept_ids()
+    stop_at.clear()
+    assert kept_ids() == kept_ids() == [3] and applied == ["first", "second", "second"]
+
+    frame(spark, [(4, prose(4))], DOCUMENTS).write.parquet(f"{data}/documents.parquet", mode="append")
+    assert kept_ids() == [3, 4] and applied[3:] == ["first", "second"]
