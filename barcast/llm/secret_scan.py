@@ -13,17 +13,20 @@ from barcast.llm.trees import Forest, fit_forest
 from barcast.session import stage
 
 # A candidate is a PEM block, a JSON web token, the password of a URL, any assigned value of 8 characters or more, or
-# any run of 20 such as keys are made of.
+# any run of 20 such as keys are made of. A quoted password may also hold the punctuation that ends other values.
 ASSIGNMENT = r"""[=:][ \t]*+["']?+"""
 URL_USER = r"://[^\s/:@]*+:"
 REST_OF_URL = r"//|\d{1,5}/"
 KEY_CHARACTER = r"[A-Za-z0-9+/_-]"
-PEM_BLOCK = r"-----BEGIN [A-Z0-9 ]++-----[A-Za-z0-9+/=\s\\]++-----END [A-Z0-9 ]++-----"
+PEM_HEADER = r"(?:\s|\\[rn])++[A-Za-z][A-Za-z-]*+: (?:(?!-----)[^\r\n\\])*+"
+PEM_BLOCK = rf"-----BEGIN [A-Z0-9 ]++-----(?:{PEM_HEADER})*+[A-Za-z0-9+/=\s\\]++-----END [A-Z0-9 ]++-----"
 WEB_TOKEN = rf"(?<!{KEY_CHARACTER})eyJ[\w-]++\.[\w-]++\.[\w-]++"
 URL_PASSWORD = rf"{URL_USER}[^\s/@]++(?=@)"
+AFTER_PASSWORD_NAME = r"""(?=[=:])(?<=(?i:passphrase|passwd|password|pwd|secret)["']?[ \t]?)"""
+QUOTED_PASSWORD = rf"""{AFTER_PASSWORD_NAME}[=:][ \t]*+(?:"[^\s"]{{8,}}+(?=")|'[^\s']{{8,}}+(?='))"""
 ASSIGNED_VALUE = rf"""{ASSIGNMENT}(?!{REST_OF_URL}|-----BEGIN )[^\s"'`,;:=&<>()\[\]]{{8,}}+=*+"""
 LONG_RUN = rf"(?<!{KEY_CHARACTER}){KEY_CHARACTER}{{20,}}+(?:=++(?![^\s,;]))?"
-CANDIDATE = "|".join([PEM_BLOCK, WEB_TOKEN, URL_PASSWORD, ASSIGNED_VALUE, LONG_RUN])
+CANDIDATE = "|".join([PEM_BLOCK, WEB_TOKEN, URL_PASSWORD, QUOTED_PASSWORD, ASSIGNED_VALUE, LONG_RUN])
 # The part of a match that only leads up to the value.
 SIGN = f"^(?:{URL_USER}|{ASSIGNMENT})?"
 CONTEXT_CHARS = 40
@@ -103,12 +106,14 @@ def scan_secrets(
     """One row per candidate that scores at least `threshold`, without the secret itself.
 
     Returns `doc_id`, `path`, the `start` and `length` in code points, a `preview` of the first fifth but at most four
-    characters, and the `score`. Null and empty texts have no findings, a null path is an ordinary one, and rows that
-    are equal in id, path and text are reported once.
+    characters, the `score`, and the `kind`: `private_key`, `web_token`, `service_key`, `url_password` or `other`.
+    Null and empty texts have no findings, a null path is an ordinary one, and rows that are equal in id, path and text
+    are reported once.
     """
     found = score_candidates(find_candidates(documents, path_column), classifier).where(F.col("score") >= threshold)
     preview = "left(value, int(least(length(value) div 5, 4))) AS preview"
-    return found.selectExpr("doc_id", "path", "start", "bigint(length(value)) AS length", preview, "score")
+    named = found.withColumn("kind", _kind())
+    return named.selectExpr("doc_id", "path", "start", "bigint(length(value)) AS length", preview, "score", "kind")
 
 
 def redact_secrets(
@@ -138,6 +143,17 @@ def _any_of(words: list[str]) -> str:
     return f"(?:{'|'.join(sorted(words, key=len, reverse=True))})"
 
 
+def _kind() -> Column:
+    value = F.col("value")
+    return (
+        F.when(value.rlike(f"^{PRIVATE_KEY}"), "private_key")
+        .when(value.rlike(f"^{WEB_TOKEN}"), "web_token")
+        .when(value.rlike(f"^{_any_of(KEY_PREFIXES)}"), "service_key")
+        .when(F.col("before").rlike(f"{URL_USER}$"), "url_password")
+        .otherwise("other")
+    )
+
+
 def _features() -> dict[str, Column]:
     value, length = F.col("value"), F.nullif(F.length("value"), F.lit(0))
     before, after, path = (F.lower(F.coalesce(name, F.lit(""))) for name in ("before", "after", "path"))
