@@ -6,6 +6,7 @@ against the earliest line of each of its variants, and the pairs that share a va
 
 Nearly all variants of a corpus belong to one line alone. For one edit these are ruled out wholesale, without loss, by
 deleting whole segments first: lines can share a variant only inside a segment whose deletion makes them equal.
+For more edits, whole lines are ruled out: of k + 1 pieces of a line, k edits must leave one intact and nearly in place.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,15 +25,15 @@ def duplicate_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 1
 
     A place is a struct of `doc_id`, `version` (a hash of the text) and `line_no` (from 0), and places are ordered by
     these, null ids first. The earlier line may be in the same document, and may itself be a duplicate. Lines end at
-    line feeds; those that are blank or shorter than `min_chars` take no part. A line of n characters has about
-    (2n) ** max_edits variants, so bounds above 1 suit only short lines.
+    line feeds; those that are blank or shorter than `min_chars` take no part. With a bound above 1, a line of n
+    characters that shares a piece with another emits about (2n) ** max_edits variants, which is slow if it is long.
     """
     if max_edits < 0:
         raise ValueError("The edit bound can't be negative.")
     texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    halves = _segments("line", "0L", 2) if max_edits == 1 else _whole_line()
+    segments = _segments("line", "0L", 2) if max_edits == 1 else _pieces(max_edits)
     digest = F.unhex(F.sha2("line", 256)).substr(1, 16)
-    hashed = stage(_lines(texts, min_chars).select("place", digest.alias("digest"), halves.alias("segments")))
+    hashed = stage(_lines(texts, min_chars).select("place", digest.alias("digest"), segments.alias("segments")))
 
     repeated = hashed.groupBy("digest").agg(F.min("place").alias("earlier"), F.count("*").alias("copies"))
     copies = look_up(hashed.select("digest", "place"), repeated.where("copies > 1"), ["digest"], "inner")
@@ -88,9 +89,20 @@ def _segments(text: str, context: str, count: int) -> Column:
                     'extra', extra, 'skip', span.from, 'size', span.to - span.from))))""")
 
 
-def _whole_line() -> Column:
-    """The one segment that rules nothing out."""
-    return F.expr("array(named_struct('context', 0L, 'extra', 0, 'skip', 0, 'size', length(line)))")
+def _pieces(max_edits: int) -> Column:
+    """The whole line as a segment, with a context for each piece that it may share with a line that is no longer.
+
+    Some piece of that line is intact and has no more edits before it than pieces, which bounds how far it is shifted
+    (Li, Deng, Wang and Feng, 2011). `extra` is 0 for the line's own pieces.
+    """
+    first, following = (f"({part}) * n div {max_edits + 1}" for part in ("part", "part + 1"))
+    piece = f"substr(line, int(greatest({first} + shift, 0)) + 1, int({following} - {first}))"
+    return F.expr(f"""
+        flatten(transform(sequence(bigint(length(line)), greatest(length(line) - {max_edits}, 0)), (n, extra) ->
+            flatten(transform(sequence(0, {max_edits}), part ->
+                transform(sequence(-part, part), shift -> named_struct(
+                    'context', xxhash64(n, part, {piece}),
+                    'extra', extra + abs(shift), 'skip', 0, 'size', length(line)))))))""")
 
 
 def _shared(segments: DataFrame) -> DataFrame:
@@ -101,7 +113,10 @@ def _shared(segments: DataFrame) -> DataFrame:
 
 def _near_duplicates(segments: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     """Match the distinct lines, of which only hashes are at hand until they are seen to share a context."""
-    suspects = stage(_with_lines(stage(_shared(segments)), texts))
+    shared = _shared(segments)
+    if max_edits > 1:
+        shared = shared.withColumn("context", F.lit(0))  # One neighbourhood per line, however many pieces it shares.
+    suspects = stage(_with_lines(stage(shared), texts))
     stretches = suspects.selectExpr("place", "context", "skip AS start", "substr(line, skip + 1, size) AS stretch")
     while max_edits == 1 and not stretches.where(F.length("stretch") > SHORT_STRETCH).isEmpty():
         parts = stretches.select("place", "start", "stretch", F.inline(_segments("stretch", "context", SEGMENTS)))

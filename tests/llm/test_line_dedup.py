@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from barcast.llm import line_dedup
 from barcast.llm.line_dedup import duplicate_lines, remove_duplicate_lines
 from barcast.llm.queries import deduplicated_lines
 from tests.llm.corpus import ODD_TEXTS, frame, plan, prose, sample_dir, sample_rows, split_words, with_clashes
@@ -36,7 +37,7 @@ def mistyped(line: str, random: Random) -> str:
     return line
 
 
-@pytest.mark.parametrize(("edits", "longest"), [(0, 30), (1, 400), (2, 12)])
+@pytest.mark.parametrize(("edits", "longest"), [(0, 30), (1, 400), (2, 12), (2, 40), (3, 10)])
 def test_lines_within_the_bound_of_an_earlier_one_go(spark, edits, longest):
     random = Random(edits)
     originals = ["".join(random.choices("ab é", k=random.randint(1, random.choice([5, longest])))) for _ in range(60)]
@@ -47,6 +48,21 @@ def test_lines_within_the_bound_of_an_earlier_one_go(spark, edits, longest):
     assert sorted(remove_duplicate_lines(documents, "removed", max_edits=edits).collect()) == cleaned(rows, edits)
 
 
+def test_with_two_edits_only_lines_that_share_a_piece_emit_variants(spark, monkeypatch):
+    variants, emitting = line_dedup._variants, []
+
+    def recording(stretches, max_edits):
+        emitting.extend(row.place.doc_id for row in stretches.collect())
+        return variants(stretches, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_variants", recording)
+    line = prose("copied", 12)
+    rows = [(n, prose(n, 3000, 1000)) for n in range(20)] + [(20, line), (21, f"#{line[:30]}#{line[30:]}")]
+    found = duplicate_lines(frame(spark, rows), max_edits=2)
+    assert found.select("place.doc_id", "earlier.doc_id", "distance").collect() == [(21, 20, 2)]
+    assert sorted(emitting) == [20, 21]
+
+
 def test_a_duplicate_names_the_earliest_line_and_short_lines_can_be_spared(spark):
     long_line = prose(1, 60_000, 60_000)
     rows = [
