@@ -73,7 +73,12 @@ def _creative_commons(terms: str) -> list[Template]:
     ]
 
 
-COMMON_TEMPLATES = (
+def spdx_tag(spdx_id: str) -> Template:
+    """The one-line tag by which a source file names its license."""
+    return Template(spdx_id, f"SPDX-License-Identifier: {spdx_id}", spdx_id)
+
+
+WORDINGS = (
     Template("MIT", MIT, "sublicense"),
     Template("MIT", "Released under the MIT License.", "MIT"),
     Template("MIT", "Licensed under the MIT License.", "MIT"),
@@ -89,3 +94,7 @@ COMMON_TEMPLATES = (
     *(template for parts in GNU_LICENSES for template in _gnu(*parts)),
     *(template for terms in CREATIVE_COMMONS_LICENSES for template in _creative_commons(terms)),
 )
+# Further licenses, which are recognised by their tags alone.
+TAGGED_ONLY = "0BSD Artistic-2.0 BSL-1.0 BUSL-1.1 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 MIT-0 SSPL-1.0 Zlib".split()
+SPDX_IDS = sorted({template.license for template in WORDINGS}.union(TAGGED_ONLY))
+COMMON_TEMPLATES = (*WORDINGS, *map(spdx_tag, SPDX_IDS))
