@@ -27,11 +27,11 @@ PROSE = HEADINGS | frozenset(
 # Tags, roles and words of class names that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
+    "ad ads adsbygoogle advert advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright crumbs dialog discussion disqus foot footer gdpr "
-    "header legal login masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+    "header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "recommended related replies reply respond responses search share sharing side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar trending widget".split()
 )
 # Those that mark the article itself, and a region that probably holds it.
 ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -62,7 +62,11 @@ FEATURES = (
 
 
 class Element(NamedTuple):
-    """An open element, with what it inherits. `block` is the nearest block tag; `container` numbers a layout box."""
+    """An open element, with what it inherits.
+
+    `block` is the nearest block tag. `container` numbers the nearest layout box, and `marked_by` the nearest box that
+    is marked as `furniture`.
+    """
 
     tag: str = ""
     block: str = ""
@@ -71,6 +75,7 @@ class Element(NamedTuple):
     is_link: bool = False
     furniture: str = ""
     landmark: int = NO_LANDMARK
+    marked_by: int = 0
 
 
 class Block(NamedTuple):
@@ -159,7 +164,7 @@ def text_blocks(html: str) -> list[Block]:
     if not CUT_OFF_MARKUP.match(flattener.rawdata):
         flattener.close()
     flattener.end_block()
-    return _in_shared_containers(flattener.blocks, flattener.outer_containers)
+    return _in_shared_containers(_without_false_mark(flattener.blocks), flattener.outer_containers)
 
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
@@ -190,6 +195,19 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     ]
 
 
+def _without_false_mark(blocks: list[Block]) -> list[Block]:
+    """A name like "sidebar-left" or "comments-open" doesn't make furniture of a box with the page's only article."""
+    elements = [block.element for block in blocks]
+    titles = [element for element in elements if element.block == "h1" and element.landmark == ARTICLE]
+    unmarked = (element for element in elements if not element.furniture)
+    if not titles or any(element.block == "h1" or element.landmark == ARTICLE for element in unmarked):
+        return blocks
+    return [
+        block._replace(element=element._replace(furniture="")) if element.marked_by == titles[0].marked_by else block
+        for block, element in zip(blocks, elements)
+    ]
+
+
 def _in_shared_containers(blocks: list[Block], outer: list[int]) -> list[Block]:
     """Boxes are numbered as they open, so each one's `outer` box has a smaller number."""
     held = Counter(block.element.container for block in blocks)
@@ -226,4 +244,5 @@ def _block_element(parent: Element, tag: str, attributes: dict[str, str], number
     furniture = min(marks, default="" if is_wrapped else parent.furniture)
     container = parent.container if tag in PROSE else number
     is_unread = parent.is_unread or _is_hidden(attributes)
-    return Element(tag, tag, container, is_unread, parent.is_link, furniture, landmark)
+    marked_by = number if marks else parent.marked_by
+    return Element(tag, tag, container, is_unread, parent.is_link, furniture, landmark, marked_by)

@@ -100,6 +100,18 @@ def test_only_the_article_is_kept_in_every_layout_and_odd_rows_are_empty(spark,
     assert extract_main_text(frame(spark, [], PAGES), classifier).collect() == []
 
 
+def test_a_misleading_class_name_does_not_hide_the_article(spark, classifier):
+    body = f'<h1>Title</h1><p>{FIRST}</p><div class="ad">{CHATTER}</div><p>{SECOND}</p>'
+    teaser = f"<aside><article><h1>Elsewhere</h1><p>{CHATTER}</p></article></aside>"
+    layouts = [
+        f'<div class="page sidebar-left"><nav>{MENU}</nav><article>{body}</article>{teaser}</div>',
+        f'<nav>{MENU}</nav><article class="comments-open">{body}<div id="respond">{CHATTER}</div></article>',
+        f"<nav>{MENU}</nav>{teaser}<div>{body}</div>",
+    ]
+    extracted = extract_main_text(frame(spark, list(enumerate(layouts)), PAGES), classifier)
+    assert [row.text for row in extracted.collect()] == [f"Title\n{FIRST}\n{SECOND}"] * len(layouts)
+
+
 def test_the_query_returns_the_article_element_of_each_sample_page(spark):
     def article(page: str) -> str:
         parts = re.split(
