@@ -26,7 +26,9 @@ AFTER_PASSWORD_NAME = r"""(?=[=:])(?<=(?i:passphrase|passwd|password|pwd|secret)
 QUOTED_PASSWORD = rf"""{AFTER_PASSWORD_NAME}[=:][ \t]*+(?:"[^\s"]{{8,}}+(?=")|'[^\s']{{8,}}+(?='))"""
 ASSIGNED_VALUE = rf"""{ASSIGNMENT}(?!{REST_OF_URL}|-----BEGIN )[^\s"'`,;:=&<>()\[\]]{{8,}}+=*+"""
 LONG_RUN = rf"(?<!{KEY_CHARACTER}){KEY_CHARACTER}{{20,}}+(?:=++(?![^\s,;]))?"
-CANDIDATE = "|".join([PEM_BLOCK, WEB_TOKEN, URL_PASSWORD, QUOTED_PASSWORD, ASSIGNED_VALUE, LONG_RUN])
+# Every candidate passes this cheap test, which spares most positions of a text the full patterns.
+MAY_START = rf"(?=[-:=]|eyJ|(?<![a-z]){KEY_CHARACTER}{{20}})"
+CANDIDATE = f"{MAY_START}(?:{PEM_BLOCK}|{WEB_TOKEN}|{URL_PASSWORD}|{QUOTED_PASSWORD}|{ASSIGNED_VALUE}|{LONG_RUN})"
 # The part of a match that only leads up to the value.
 SIGN = f"^(?:{URL_USER}|{ASSIGNMENT})?"
 CONTEXT_CHARS = 40
