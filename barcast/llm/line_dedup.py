@@ -7,8 +7,14 @@ against the earliest line of each of its variants, and the pairs that share a va
 Nearly all variants of a corpus belong to one line alone. For one edit these are ruled out wholesale, without loss, by
 deleting whole segments first: lines can share a variant only inside a segment whose deletion makes them equal.
 For more edits, whole lines are ruled out: of k + 1 pieces of a line, k edits must leave one intact and nearly in place.
+
+Long lines go through the same join a second time with words in place of characters, so that a replaced, added or
+dropped word is one edit. Those rows are marked `by_words`, and hold the line's words with one space between them.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +26,13 @@ SEGMENTS = 8
 SHORT_STRETCH = 16
 
 
-def duplicate_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 1) -> DataFrame:
-    """Each line within `max_edits` character edits of an earlier one: its `place`, that `earlier` one, the `distance`.
+def duplicate_lines(
+    documents: DataFrame, max_edits: int = 1, min_chars: int = 1, words_per_edit: int = 10
+) -> DataFrame:
+    """Each line within `max_edits` edits of an earlier one: its `place`, that `earlier` one, and the `distance`.
+
+    The edits are of characters, or else of words if both lines have at least `words_per_edit` for each edit allowed;
+    `by_words` tells which. Words are runs between ASCII white space. A bound of 0 asks for equal lines.
 
     A place is a struct of `doc_id`, `version` (a hash of the text) and `line_no` (from 0), and places are ordered by
     these, null ids first. The earlier line may be in the same document, and may itself be a duplicate. Lines end at
@@ -31,13 +42,20 @@ def duplicate_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 1
     if max_edits < 0:
         raise ValueError("The edit bound can't be negative.")
     texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    segments = _segments("line", "0L", 2) if max_edits == 1 else _pieces(max_edits)
+    lines = _lines(texts, min_chars).withColumn("words", _single_spaced(F.col("line")))
+    lines = lines.selectExpr("*", "length(line) AS n_chars", f"{_length('words', 'true')} AS n_words")
+    of_chars, of_words = (
+        _halves(*unit) if max_edits == 1 else _pieces(*unit, max_edits)
+        for unit in (("line", "n_chars", "false"), ("words", "n_words", "true"))
+    )
+    segments = F.when(F.col("n_words") >= words_per_edit * max_edits, F.concat(of_chars, of_words)).otherwise(of_chars)
     digest = F.unhex(F.sha2("line", 256)).substr(1, 16)
-    hashed = stage(_lines(texts, min_chars).select("place", digest.alias("digest"), segments.alias("segments")))
+    hashed = stage(lines.select("place", digest.alias("digest"), segments.alias("segments")))
 
     repeated = hashed.groupBy("digest").agg(F.min("place").alias("earlier"), F.count("*").alias("copies"))
     copies = look_up(hashed.select("digest", "place"), repeated.where("copies > 1"), ["digest"], "inner")
-    exact = stage(copies.where("earlier < place").selectExpr("place", "earlier", "0 AS distance").distinct())
+    later = copies.where("earlier < place")
+    exact = stage(later.selectExpr("place", "earlier", "0 AS distance", "false AS by_words").distinct())
     if max_edits == 0:
         return exact
     distinct = hashed.join(exact, "place", "left_anti")
@@ -72,37 +90,76 @@ def _lines(texts: DataFrame, min_chars: int) -> DataFrame:
     return lines.select(F.struct("doc_id", "version", "line_no").alias("place"), "line")
 
 
-def _segments(text: str, context: str, count: int) -> Column:
+def _single_spaced(line: Column) -> Column:
+    """The line's words with one space between them. Most lines are like that, and are spared the slow pattern."""
+    uneven = reduce(or_, map(line.contains, ["  ", *"\t\v\f\r"]))
+    return F.trim(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
+
+
+def _length(line: str, by_words: str = "by_words") -> str:
+    """SQL for the number of units, characters or words, in a line that isn't empty."""
+    return f"if({by_words}, octet_length({line}) - octet_length(replace({line}, ' ')) + 1, length({line}))"
+
+
+def _first(text: str, count: str, by_words: str = "by_words") -> str:
+    return f"if({by_words}, substring_index({text}, ' ', int({count})), left({text}, int({count})))"
+
+
+def _last(text: str, count: str, by_words: str = "by_words") -> str:
+    return f"if({by_words}, substring_index({text}, ' ', -int({count})), substr({text}, -int({count}), int({count})))"
+
+
+def _slice(text: str, skip: str, size: str, by_words: str = "by_words") -> str:
+    return _last(_first(text, f"{skip} + {size}", by_words), size, by_words)
+
+
+def _halves(line: str, length: str, by_words: str) -> Column:
+    """Like `_segments`, for the two halves of a line. Every line has these, so they avoid Spark's slow lambdas."""
+    halves = []
+    for extra in (0, 1):
+        n = f"({length} - {extra})"
+        front, back = f"int({n} div 2)", f"int(({n} + 1) div 2)"
+        deletions = ("0", front, _last(line, back, by_words)), (front, back, _first(line, front, by_words))
+        for part, (skip, size, rest) in enumerate(deletions):
+            halves.append(f"""named_struct(
+                'context', xxhash64({by_words}, {n}, {part}, {rest}),
+                'extra', {extra}, 'skip', {skip}, 'size', {size} + {extra}, 'by_words', {by_words})""")
+    return F.array(*map(F.expr, halves))
+
+
+def _segments(text: str, length: str, context: str, count: int) -> Column:
     """The ways to delete one of `count` segments of a text: the segment's span, and a hash of all that is left.
 
     Each comes twice: as the text's own length divides it, and as it must be divided to match a text that is one
-    character shorter, with that `extra` character inside the deleted segment.
+    unit shorter, with that `extra` unit inside the deleted segment.
     """
+    before, after = _first(text, "span.from"), _last(text, f"{length} - span.to")
     return F.expr(f"""
-        flatten(transform(sequence(bigint(length({text})), greatest(length({text}) - 1, 0)), (n, extra) ->
+        flatten(transform(sequence(bigint({length}), greatest({length} - 1, 0)), (n, extra) ->
             transform(
                 transform(sequence(0, least(greatest(n, 1), {count}) - 1), part -> named_struct(
                     'from', int(part * n div least(greatest(n, 1), {count})),
                     'to', int((part + 1) * n div least(greatest(n, 1), {count})) + extra)),
                 span -> named_struct(
-                    'context', xxhash64({context}, n, span.from, left({text}, span.from), substr({text}, span.to + 1)),
+                    'context', xxhash64({context}, n, span.from, {before}, {after}),
                     'extra', extra, 'skip', span.from, 'size', span.to - span.from))))""")
 
 
-def _pieces(max_edits: int) -> Column:
+def _pieces(line: str, length: str, by_words: str, max_edits: int) -> Column:
     """The whole line as a segment, with a context for each piece that it may share with a line that is no longer.
 
     Some piece of that line is intact and has no more edits before it than pieces, which bounds how far it is shifted
     (Li, Deng, Wang and Feng, 2011). `extra` is 0 for the line's own pieces.
     """
     first, following = (f"({part}) * n div {max_edits + 1}" for part in ("part", "part + 1"))
-    piece = f"substr(line, int(greatest({first} + shift, 0)) + 1, int({following} - {first}))"
+    rest = _last(line, f"greatest({length} - greatest({first} + shift, 0), 0)", by_words)
+    piece = _first(rest, f"{following} - {first}", by_words)
     return F.expr(f"""
-        flatten(transform(sequence(bigint(length(line)), greatest(length(line) - {max_edits}, 0)), (n, extra) ->
+        flatten(transform(sequence(bigint({length}), greatest({length} - {max_edits}, 0)), (n, extra) ->
             flatten(transform(sequence(0, {max_edits}), part ->
                 transform(sequence(-part, part), shift -> named_struct(
-                    'context', xxhash64(n, part, {piece}),
-                    'extra', extra + abs(shift), 'skip', 0, 'size', length(line)))))))""")
+                    'context', xxhash64({by_words}, n, part, {piece}),
+                    'extra', extra + abs(shift), 'skip', 0, 'size', {length}, 'by_words', {by_words}))))))""")
 
 
 def _shared(segments: DataFrame) -> DataFrame:
@@ -117,17 +174,19 @@ def _near_duplicates(segments: DataFrame, texts: DataFrame, max_edits: int) -> D
     if max_edits > 1:
         shared = shared.withColumn("context", F.lit(0))  # One neighbourhood per line, however many pieces it shares.
     suspects = stage(_with_lines(stage(shared), texts))
-    stretches = suspects.selectExpr("place", "context", "skip AS start", "substr(line, skip + 1, size) AS stretch")
-    while max_edits == 1 and not stretches.where(F.length("stretch") > SHORT_STRETCH).isEmpty():
-        parts = stretches.select("place", "start", "stretch", F.inline(_segments("stretch", "context", SEGMENTS)))
-        narrowed = ["start + skip AS start", "substr(stretch, skip + 1, size) AS stretch"]
-        stretches = stage(_shared(parts.selectExpr("place", "context", "extra", *narrowed)))
+    stretch = f"{_slice('line', 'skip', 'size')} AS stretch"
+    stretches = suspects.selectExpr("place", "by_words", "context", "skip AS start", "size", stretch)
+    while max_edits == 1 and not stretches.where(F.col("size") > SHORT_STRETCH).isEmpty():
+        smaller = F.inline(_segments("stretch", "size", "context", SEGMENTS))
+        parts = stretches.select("place", "by_words", "start", "stretch", smaller)
+        narrowed = ["start + skip AS start", "size", f"{_slice('stretch', 'skip', 'size')} AS stretch"]
+        stretches = stage(_shared(parts.selectExpr("place", "by_words", "context", "extra", *narrowed)))
 
     variants = _variants(stretches, max_edits)
     earliest = variants.groupBy("variant").agg(F.min("span").alias("other"), F.count("*").alias("lines"))
     matches = look_up(variants, earliest.where("lines > 1"), ["variant"], "inner").where("other.place < span.place")
     best = matches.groupBy(F.col("span.place")).agg(F.min(F.struct("other", "span")).alias("match"))
-    return _verified(best.select("match.*"), suspects.select("place", "line"), max_edits)
+    return _verified(best.select("match.*"), suspects.select("place", "by_words", "line"), max_edits)
 
 
 def _with_lines(segments: DataFrame, texts: DataFrame) -> DataFrame:
@@ -136,28 +195,44 @@ def _with_lines(segments: DataFrame, texts: DataFrame) -> DataFrame:
     keyed = only_keys(texts.select(F.struct("doc_id", "version").alias("key"), "text"), wanted, "key")
     found = keyed.join(wanted, "key").select("segments", once(F.split("text", "\n")).alias("lines"))
     with_line = F.transform("segments", lambda s: s.withField("line", F.get("lines", s.place.line_no)))
-    return found.select(F.inline(with_line))
+    in_units = F.when(F.col("by_words"), _single_spaced(F.col("line"))).otherwise(F.col("line"))
+    return found.select(F.inline(with_line)).withColumn("line", in_units)
 
 
 def _variants(stretches: DataFrame, max_edits: int) -> DataFrame:
     """Hashes of all variants whose marks lie in the stretch. The mark is a line feed, which no line contains."""
-    rows = stretches.selectExpr("struct(place, start, length(stretch) AS size) AS span", "context", "stretch")
-    marked = "concat(left(stretch, int(gap div 2)), '\\n', substr(stretch, int((gap + 1) div 2) + 1)) AS stretch"
+    rows = stretches.selectExpr("*", "struct(place, by_words, start, size) AS span")
+    before, after = _first("stretch", "gap div 2"), _last("stretch", "size - (gap + 1) div 2")
+    marked = f"if(by_words, trim(concat({before}, ' \\n ', {after})), concat({before}, '\\n', {after})) AS stretch"
     for _ in range(max_edits):
-        rows = rows.selectExpr("*", "explode(sequence(0, 2 * length(stretch))) AS gap")
-        rows = rows.selectExpr("span", "context", marked)
-    return rows.selectExpr("span", "xxhash64(context, stretch) AS variant")
+        rows = rows.selectExpr("*", "explode(sequence(0, 2 * size)) AS gap")
+        rows = rows.selectExpr("span", "by_words", "context", "size + 1 - gap % 2 AS size", marked)
+    return rows.selectExpr("span", "xxhash64(by_words, context, stretch) AS variant")
+
+
+def _word_distance(one: Column, other: Column) -> Column:
+    """The edit distance in words, found by writing each distinct word as one character beyond the basic plane."""
+    both = [F.regexp_extract_all(text, F.lit(r"\S+"), 0) for text in (one, other)]
+
+    def code(word: Column) -> Column:
+        return F.lpad(F.hex(F.array_position(F.array_union(*both), word) + 0xFFFF), 8, "0")
+
+    return F.levenshtein(*(F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32") for words in both))
 
 
 def _verified(matches: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """Check on the lines themselves that they are equal outside their stretches, and within the bound inside."""
-    pairs = matches.selectExpr("span.place", "other.place AS earlier", "span", "other").join(lines, "place")
-    pairs = pairs.distinct().join(lines.toDF("earlier", "other_line"), "earlier")
+    pairs = matches.selectExpr("span.place", "span.by_words", "other.place AS earlier", "span", "other")
+    pairs = pairs.join(lines, ["place", "by_words"]).distinct()
+    pairs = pairs.join(lines.toDF("earlier", "by_words", "other_line"), ["earlier", "by_words"])
 
     def cut(line: str, span: str) -> tuple[Column, Column]:
-        outside = f"concat(left({line}, {span}.start), '\\n', substr({line}, {span}.start + {span}.size + 1))"
-        return F.expr(outside), F.expr(f"substr({line}, {span}.start + 1, {span}.size)")
+        start, size = f"{span}.start", f"{span}.size"
+        before, after = _first(line, start), _last(line, f"{_length(line)} - {start} - {size}")
+        return F.expr(f"concat({before}, '\\n', {after})"), F.expr(_slice(line, start, size))
 
     (outside, inside), (other_outside, other_inside) = cut("line", "span"), cut("other_line", "other")
-    distance = F.when(outside == other_outside, F.levenshtein(inside, other_inside))
-    return pairs.select("place", "earlier", distance.alias("distance")).where(F.col("distance") <= max_edits).distinct()
+    edits = F.when(F.col("by_words"), _word_distance(inside, other_inside))
+    distance = F.when(outside == other_outside, edits.otherwise(F.levenshtein(inside, other_inside)))
+    verified = pairs.select("place", "earlier", once(distance).alias("distance"), "by_words")
+    return verified.where(F.col("distance") <= max_edits).distinct()

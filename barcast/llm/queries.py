@@ -60,7 +60,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every line that is at most one character edit from an earlier line of the corpus."""
+    """Remove every line within one character of an earlier one, or one word if both have ten words or more."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_duplicate_lines(documents, count_as="n_removed_lines")
 

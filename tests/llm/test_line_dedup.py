@@ -1,5 +1,6 @@
 """The removed lines are exactly those that comparing all pairs finds."""
 
+from collections.abc import Sequence
 from random import Random
 
 import pytest
@@ -10,7 +11,7 @@ from barcast.llm.queries import deduplicated_lines
 from tests.llm.corpus import ODD_TEXTS, frame, plan, prose, sample_dir, sample_rows, split_words, with_clashes
 
 
-def within(one: str, other: str, edits: int) -> bool:
+def within(one: Sequence, other: Sequence, edits: int) -> bool:
     if one == other or not edits or abs(len(one) - len(other)) > edits:
         return one == other
     at = next((at for at, pair in enumerate(zip(one, other)) if pair[0] != pair[1]), min(len(one), len(other)))
@@ -22,9 +23,15 @@ def cleaned(rows: list[tuple], edits: int) -> list[tuple]:
     for doc_id, text in sorted(rows):
         lines, kept = (text or "").split("\n"), []
         for line in lines:
-            if not split_words(line) or not any(within(line, other, edits) for other in earlier):
+            words = split_words(line)
+            near = (
+                within(line, other, edits)
+                or (min(len(words), len(other_words)) >= 10 * edits > 0 and within(words, other_words, edits))
+                for other, other_words in earlier
+            )
+            if not words or not any(near):
                 kept.append(line)
-            earlier += [line] if split_words(line) else []
+            earlier += [(line, words)] if words else []
         result.append((doc_id, text and "\n".join(kept), len(lines) - len(kept)))
     return result
 
@@ -48,6 +55,24 @@ def test_lines_within_the_bound_of_an_earlier_one_go(spark, edits, longest):
     assert sorted(remove_duplicate_lines(documents, "removed", max_edits=edits).collect()) == cleaned(rows, edits)
 
 
+def reworded(words: list[str], edits: int, random: Random) -> str:
+    """A line of the words with up to that many made-up changes of a whole word, and at times uneven spacing."""
+    for _ in range(random.randint(0, edits)):
+        at = random.choice([0, len(words) // 2, len(words), random.randint(0, len(words))])
+        words = words[:at] + random.choice([[], ["the"], ["école"], ["😀😀"]]) + words[at + random.randint(0, 1) :]
+    return random.choice(["", "", "\t"]) + random.choice([" ", " ", "  ", "\v"]).join(words) + random.choice(["", " "])
+
+
+@pytest.mark.parametrize(("edits", "lengths"), [(1, [9, 10, 11, 20, 33, 300] * 8), (2, [20, 21, 22])])
+def test_long_lines_within_the_bound_in_words_go(spark, edits, lengths):
+    random = Random(edits)
+    originals = [random.choices(["the", "école", "of", "and"], k=length) for length in lengths] + [["the"] * 21]
+    texts = ["\n".join(reworded(random.choice(originals), edits + 1, random) for _ in range(6)) for _ in originals]
+    rows = list(enumerate(texts))
+    documents = frame(spark, rows).drop("source").repartition(3)
+    assert sorted(remove_duplicate_lines(documents, "removed", max_edits=edits).collect()) == cleaned(rows, edits)
+
+
 def test_with_two_edits_only_lines_that_share_a_piece_emit_variants(spark, monkeypatch):
     variants, emitting = line_dedup._variants, []
 

@@ -53,6 +53,16 @@ def test_each_stage_removes_its_own_cases(spark, folder):
     assert all(row.n_chars == len(row.text) for row in packed)
 
 
+def test_a_near_copy_also_loses_the_lines_in_which_a_word_was_changed(spark, folder):
+    original, own = prose("original", 60), prose("own", 20)
+    first, second, third = map(str.split, original.split("\n"))
+    # The changes are made up for the test: a word replaced, one dropped and one added.
+    changed = [*first[:5], "replaced", *first[6:]], second[1:], [*third, "added"]
+    rows = [(1, original), (2, "\n".join([*map(" ".join, changed), own]))]
+    kept = corpus_pipeline.deduplicate_lines(spark, frame(spark, rows, DOCUMENTS), folder)
+    assert sorted(kept.select("doc_id", "text").collect()) == [(1, original), (2, own)]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_folder(spark, tmp_path, []))
     assert pieces.collect() == [] and "sequence_id" in pieces.columns
