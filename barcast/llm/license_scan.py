@@ -42,7 +42,10 @@ MATCH_COLUMNS = "license string, coverage double, matched_words long, template_w
 
 
 class Index(NamedTuple):
-    """Postings sorted by fingerprint, and per template its words, key words, number of postings and band margin."""
+    """Postings sorted by fingerprint, and per template its words, key words, number of postings and band margin.
+
+    `openings` has the number of words in each template's opening, or in all of it; `postings` counts within those.
+    """
 
     fingerprints: np.ndarray
     templates: np.ndarray
@@ -51,6 +54,7 @@ class Index(NamedTuple):
     key_words: list[np.ndarray]
     postings: np.ndarray
     margins: np.ndarray
+    openings: np.ndarray
 
 
 class Alignment(NamedTuple):
@@ -64,22 +68,27 @@ class Alignment(NamedTuple):
 def scan_licenses(
     documents: DataFrame, templates: Sequence[Template] = COMMON_TEMPLATES, min_coverage: float = 0.7, window: int = 2
 ) -> DataFrame:
-    """One row per passage that has at least `min_coverage` of a template's words, in order.
+    """One row per passage that has at least `min_coverage` of the words of a template or its opening, in order.
 
     Returns `doc_id`, `license`, `coverage`, `matched_words`, `template_words`, and the passage's `start` and exclusive
     `end` in code points. Case, punctuation and comment marks are ignored. Of overlapping matches the best is kept,
     and of equally good ones the earlier template. Every `window` + 2 consecutive words of a template hold a
     fingerprint. Null and empty texts have no matches; repeated rows each have theirs. Nothing is shuffled: the index
     travels to every task, so the templates may total `MAX_TEMPLATE_CHARS`.
+
+    Coverage is always that of the whole template, so it can be below `min_coverage` where only the opening is found.
     """
-    index, licenses = build_index(templates, window), [template.license for template in templates]
+    # Openings are also sought alone, as the whole may align best with a like disclaimer of the license that follows.
+    openings = {n: Template(name, opening, keys) for n, (name, _, keys, opening) in enumerate(templates) if opening}
+    sought, wholes = [*templates, *openings.values()], [*range(len(templates)), *openings]
+    index, licenses = build_index(sought, window), [template.license for template in sought]
 
     def scan(values: pa.Array) -> pa.Array:
         texts = as_bytes(values)
         words, continuations = _words(texts), np.flatnonzero(CONTINUATION[texts.data])
         found = [[] for _ in range(len(values))]
         for template, matched, first, last in _matches(words, index, min_coverage):
-            owner, size = words.owners[first], len(index.words[template])
+            owner, size = words.owners[first], len(index.words[wholes[template]])
             span = np.array([texts.offsets[owner], words.starts[first], words.ends[last]])
             origin, start, end = (span - np.searchsorted(continuations, span)).tolist()
             found[owner].append((licenses[template], matched / size, matched, size, start - origin, end - origin))
@@ -98,9 +107,10 @@ def build_index(templates: Sequence[Template], window: int) -> Index:
     """Index the winnowed fingerprints of the templates."""
     if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates must total between 1 and {MAX_TEMPLATE_CHARS} characters.")
-    fingerprints, positions, texts, key_words = [], [], [], []
+    fingerprints, positions, texts, key_words, openings = [], [], [], [], []
     for template in templates:
-        words, keys = (_words(as_bytes(pa.array([text]))) for text in (template.text, template.key_words))
+        parts = template.text, template.key_words, template.opening or template.text
+        words, keys, opening = (_words(as_bytes(pa.array([text]))) for text in parts)
         if len(words.hashes) < GRAM_WORDS:
             raise ValueError(f"A template needs at least {GRAM_WORDS} words, unlike {template.text!r}.")
         hashes = ngrams(words, GRAM_WORDS)[0]
@@ -108,10 +118,12 @@ def build_index(templates: Sequence[Template], window: int) -> Index:
         fingerprints.append(hashes[positions[-1]])
         texts.append(words.hashes)
         key_words.append(keys.hashes)
+        openings.append(len(opening.hashes))
     postings, margins = np.array(list(map(len, positions))), np.array([max(2, len(text) // 8) for text in texts])
     columns = np.concatenate(fingerprints), np.repeat(np.arange(len(templates)), postings), np.concatenate(positions)
     order = np.argsort(columns[0])
-    return Index(*(column[order] for column in columns), texts, key_words, postings, margins)
+    in_opening = np.array([np.sum(starts + GRAM_WORDS <= size) for starts, size in zip(positions, openings)])
+    return Index(*(column[order] for column in columns), texts, key_words, in_opening, margins, np.array(openings))
 
 
 def align(template: np.ndarray, text: np.ndarray, lowest: int, highest: int) -> Alignment:
@@ -178,7 +190,8 @@ def _matches(words: Words, index: Index, min_coverage: float) -> Iterator[tuple[
         origin, sought = edges[owner], index.words[template]
         found = align(sought, words.hashes[origin : edges[owner + 1]], lowest - origin, highest - origin)
         matched, has_keys = len(found.in_template), np.isin(index.key_words[template], sought[found.in_template]).all()
-        if has_keys and matched >= min_coverage * len(sought):
+        opens = np.searchsorted(found.in_template, index.openings[template]) >= min_coverage * index.openings[template]
+        if has_keys and (opens or matched >= min_coverage * len(sought)):
             span = origin + found.in_text[0], origin + found.in_text[-1]
             confirmed.append((-found.score, len(sought) - matched, template, matched, *span))
     taken = np.zeros(len(words.hashes), bool)

@@ -4,11 +4,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a `license`, named by its SPDX id. A match must include the `key_words`, which set it apart."""
+    """A wording of a `license`, named by its SPDX id. A match must include the `key_words`, which set it apart.
+
+    The `opening` is a start of the text that is often quoted alone, and is enough to name the license.
+    """
 
     license: str
     text: str
     key_words: str = ""
+    opening: str = ""
 
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -21,11 +25,16 @@ MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVE
 HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
 ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
-ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+ISC_OPENING = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS
 PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES
 OF MERCHANTABILITY AND FITNESS."""
 
+ISC = f"""{ISC_OPENING} IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
+DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
 BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
 notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
@@ -35,6 +44,16 @@ materials provided with the distribution."""
 BSD_THIRD_CONDITION = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+BSD_THREE_CONDITIONS = f"{BSD_CONDITIONS} {BSD_THIRD_CONDITION}"
+
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
 required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
@@ -48,10 +67,21 @@ version."""
 MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
-UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+UNLICENSE_OPENING = """
+This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""
 
+UNLICENSE = f"""{UNLICENSE_OPENING} In jurisdictions that recognize copyright laws, the author or authors of this
+software dedicate any and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this dedication to be an
+overt act of relinquishment in perpetuity of all present and future rights to this software under copyright law. THE
+SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please
+refer to <https://unlicense.org/>"""
+
 GNU_LICENSES = [
     ("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3"), ("AGPL", "Affero", "3")
 ]
@@ -82,13 +112,13 @@ WORDINGS = (
     Template("MIT", MIT, "sublicense"),
     Template("MIT", "Released under the MIT License.", "MIT"),
     Template("MIT", "Licensed under the MIT License.", "MIT"),
-    Template("ISC", ISC, "fee"),
-    Template("BSD-2-Clause", BSD_CONDITIONS),
-    Template("BSD-3-Clause", f"{BSD_CONDITIONS} {BSD_THIRD_CONDITION}", "endorse"),
+    Template("ISC", ISC, "fee", ISC_OPENING),
+    Template("BSD-2-Clause", f"{BSD_CONDITIONS} {BSD_DISCLAIMER}", opening=BSD_CONDITIONS),
+    Template("BSD-3-Clause", f"{BSD_THREE_CONDITIONS} {BSD_DISCLAIMER}", "endorse", BSD_THREE_CONDITIONS),
     Template("Apache-2.0", APACHE_HEADER, "Apache"),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache 2"),
     Template("MPL-2.0", MOZILLA_HEADER, "Mozilla"),
-    Template("Unlicense", UNLICENSE, "unencumbered"),
+    Template("Unlicense", UNLICENSE, "unencumbered", UNLICENSE_OPENING),
     Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication", "CC0"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *(template for parts in GNU_LICENSES for template in _gnu(*parts)),
