@@ -154,3 +154,8 @@ def test_a_saved_model_predicts_what_it_did_before(name):
     model = LEARNERS[name](points, labels)
     bundle = pa.table({"pca": [{"components": [[0.0]] * 3}], name: model_to_arrow(model)})
     np.testing.assert_equal(saved_models(bundle)[name].predict(points + 0.1), model.predict(points + 0.1))
+
+
+def test_a_saved_forest_takes_a_few_bytes_per_node():
+    forest = LEARNERS["random_forest"](*sample(300))
+    assert model_to_arrow(forest).nbytes < 8 * len(forest.trees.axis)

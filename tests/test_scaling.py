@@ -9,7 +9,7 @@ import pytest
 
 from barcast.jobs.incremental import bar_table, update_bars
 from barcast.operators.bars import keep_first, kept_over_time, select_bars
-from barcast.operators.bundles import replacements, serving_bundles
+from barcast.operators.bundles import bundle_parts, replacements, serving_bundles
 from barcast.operators.forecasting import backtest, forecast, with_bundle_ids, with_bundle_ids_as_of
 from barcast.operators.quality import issues
 from barcast.operators.quantiles import median_per_model
@@ -203,3 +203,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert materialize(spark.range(3)).count() == 3
     assert set(shared.glob("*/rdd-*")) - before
     assert Path(new_run_folder(spark, "job")).parent == shared
+
+
+def test_trees_saved_node_by_node_are_exported_from_a_store_too(spark, tmp_path):
+    saves = [market.bundle("A"), market.bundle("B") | {"random_forest": None}]
+    save_bundles(market.frame(spark, "saved_bundles", saves), str(tmp_path))
+    trees = bundle_parts(load_bundles(spark, str(tmp_path))).where("model = 'random_forest'").orderBy("part_no")
+    leaves = [[node.get("leaf") for node in tree] for tree in saves[0]["random_forest"]["trees"]]
+    assert trees.select("ticker", "leaf").collect() == [("A", own) for own in leaves]
