@@ -1,6 +1,7 @@
 """Gradient boosting on squared error (Friedman, 2001), with splits found on histograms (Ke et al., 2017)."""
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +29,10 @@ class Boosting:
 
     def __call__(self, points: np.ndarray, labels: np.ndarray) -> Boosted:
         bins, edges = self._bin(points)
-        unit = label_unit(labels)
+        cells, unit = bins + edges.shape[1] * np.arange(len(bins))[:, None], label_unit(labels)
         errors, grown = (labels - labels.mean()) / unit, []
         for _ in range(self.trees):
-            axis, cut, value, reached = self._grow(errors, bins, edges.shape[1])
+            axis, cut, value, reached = self._grow(errors, cells, edges.shape[1])
             errors = errors - value[reached]
             grown.append((axis, edges[axis, cut], value * unit))
         return Boosted(labels.mean(), _reachable_nodes(*map(np.array, zip(*grown))))
@@ -45,62 +46,70 @@ class Boosting:
             edges[axis, : len(lasts)] = threshold_between(values[lasts], values[lasts + 1])
         return np.array([np.searchsorted(*pair) for pair in zip(edges, points.T)]), edges
 
-    def _grow(self, errors: np.ndarray, bins: np.ndarray, bin_count: int) -> tuple[np.ndarray, ...]:
-        """One tree: each node's axis, last bin on the left and value, and the bottom node that each row reaches."""
-        axes, rows = bins.shape
-        axis = np.full(2 ** (self.max_depth + 1) - 1, LEAF)
-        # A leaf's cut is the last bin, so its rows go on to its left child and keep their value.
-        cut = np.full(len(axis), bin_count - 1)
-        value, gain = np.zeros((2, len(axis)))
-        row_nos, cell_errors = np.arange(rows), np.tile(errors, axes)
-        cells, per_node = bins + bin_count * np.arange(axes)[:, None], axes * bin_count
-        min_gain = MIN_GAIN_SHARE * (errors @ errors)
-
-        position = np.zeros(rows, np.intp)
+    def _grow(self, errors: np.ndarray, cells: np.ndarray, bin_count: int) -> tuple[np.ndarray, ...]:
+        """One tree: each node's axis, last bin on the left and value, and the bottom node that each row reaches.
+
+        `cells` are the rows' bins, numbered through all axes. A level has so few nodes that plain numbers beat arrays.
+        """
+        (axes, rows), heap_size = cells.shape, 2 ** (self.max_depth + 1) - 1
+        axis, cut, value, gain = ([start] * heap_size for start in (LEAF, bin_count - 1, 0.0, 0.0))
+        row_nos, cell_errors, per_node = np.arange(rows), np.concatenate([errors] * axes), axes * bin_count
+        min_gain = float(MIN_GAIN_SHARE * (errors @ errors))
+
+        position, sizes = np.zeros(rows, np.intp), [rows]
         for depth in range(self.max_depth + 1):
-            width = 2**depth
-            level = slice(width - 1, 2 * width - 1)
-            totals, sizes = np.bincount(position, errors, width), np.maximum(np.bincount(position, None, width), 1)
-            value[level] = totals / (sizes + self.l2)
-            splittable = sizes >= 2 * self.min_leaf_rows
-            if depth == self.max_depth or not splittable.any():
+            width, first = 2**depth, 2**depth - 1
+            totals = np.bincount(position, errors, width).tolist()
+            value[first : first + width] = [total / ((size or 1) + self.l2) for total, size in zip(totals, sizes)]
+            nodes = [node for node, size in enumerate(sizes) if size >= 2 * self.min_leaf_rows]
+            if depth == self.max_depth or not nodes:
                 break
-            # Each splittable node has a histogram. The rows of all other nodes land in a spare first one.
-            slots = (cells + (splittable.cumsum() * splittable * per_node)[position]).ravel()
-            nodes = np.flatnonzero(splittable)
-            left_sums, left_rows = (
-                np.bincount(slots, weights, (len(nodes) + 1) * per_node)[per_node:]
-                .reshape(-1, bin_count)
-                .cumsum(axis=1)
-                .reshape(-1, per_node)
-                for weights in (cell_errors, None)
-            )
-            best, gains = self._best_cuts(left_sums, left_rows, totals[nodes], sizes[nodes])
-            nodes += level.start
-            axis[nodes], cut[nodes] = np.divmod(np.where(gains > min_gain, best, LEAF), bin_count)
-            gain[nodes] = gains
-            position = 2 * position + (bins[axis[level][position], row_nos] > cut[level][position])
-
-        if np.count_nonzero(axis != LEAF) >= self.max_leaves:
+            # Each splittable node has a histogram. The rows of all other nodes land in a spare last one.
+            spare = len(nodes) * per_node
+            offsets = [spare] * width
+            for number, node in enumerate(nodes):
+                offsets[node] = number * per_node
+            slots = (cells + np.array(offsets).take(position) if depth else cells).ravel()
+            # Errors and rows are the two parts of a complex number, so that one pass accumulates both.
+            left = np.empty(spare, complex)
+            left.real = np.bincount(slots, cell_errors, spare)[:spare]
+            left.imag = np.bincount(slots, None, spare)[:spare]
+            left = left.reshape(-1, bin_count).cumsum(axis=1).reshape(-1, per_node)
+            cuts = self._best_cuts(left, [totals[node] for node in nodes], [sizes[node] for node in nodes])
+
+            # No cell lies beyond a leaf's cut, so its rows go on to its left child and keep their value.
+            starts, last_cells, left_sizes = [0] * width, [per_node] * width, list(sizes)
+            for node, (cell, left_size, node_gain) in zip(nodes, cuts):
+                if node_gain > min_gain:
+                    (axis[first + node], cut[first + node]), gain[first + node] = divmod(cell, bin_count), node_gain
+                    starts[node], last_cells[node], left_sizes[node] = cell // bin_count * rows, cell, left_size
+            own_cells = cells.take(np.array(starts).take(position) + row_nos)
+            position = position + position + (own_cells > np.array(last_cells).take(position))
+            sizes = [part for size, left_size in zip(sizes, left_sizes) for part in (left_size, size - left_size)]
+
+        if heap_size - axis.count(LEAF) >= self.max_leaves:
             self._keep_best_leaves(axis, value, gain)
-        return axis, cut, self.learning_rate * value, level.start + position
-
-    def _best_cuts(self, left_sums, left_rows, totals, sizes) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best cut and its gain, given the errors and rows on the left of every candidate."""
-        weights = sizes + 2 * self.l2
-        left_weights, means = left_rows + self.l2, totals / weights
-        balance = weights[:, None] - left_weights
+        return np.array(axis), np.array(cut), self.learning_rate * np.array(value), first + position
+
+    def _best_cuts(self, left: np.ndarray, totals: list[float], sizes: list[int]) -> Iterator[tuple[int, int, float]]:
+        """Each node's best cut, the rows on its left and its gain, given what is on the `left` of every candidate."""
+        weights, lightest = [size + 2 * self.l2 for size in sizes], self.min_leaf_rows + self.l2
+        means = [total / weight for total, weight in zip(totals, weights)]
+        least_balances = [lightest * max(weight - lightest, lightest) for weight in weights]
+        per_node = np.array([weights, means, least_balances])[:, :, None]
+        left_weights = left.imag + self.l2
+        balance = per_node[0] - left_weights
         balance *= left_weights
-        lightest = self.min_leaf_rows + self.l2
-        balance[balance < (lightest * np.maximum(weights - lightest, lightest))[:, None]] = np.inf
-        left_weights *= means[:, None]
-        left_sums -= left_weights
-        left_sums *= left_sums
-        left_sums /= balance
-        best = left_sums.argmax(axis=1)
-        return best, left_sums[np.arange(len(best)), best] * weights + totals * (means - totals / (sizes + self.l2))
-
-    def _keep_best_leaves(self, axis: np.ndarray, value: np.ndarray, gain: np.ndarray) -> None:
+        np.putmask(balance, balance < per_node[2], np.inf)
+        left_weights *= per_node[1]
+        merits = np.subtract(left.real, left_weights, out=left_weights)
+        merits *= merits
+        merits /= balance
+        for node, cell in enumerate(merits.argmax(axis=1).tolist()):
+            penalty = totals[node] * (means[node] - totals[node] / (sizes[node] + self.l2))
+            yield cell, int(left.item(node, cell).imag), merits.item(node, cell) * weights[node] + penalty
+
+    def _keep_best_leaves(self, axis: list[int], value: list[float], gain: list[float]) -> None:
         """Cut a tree back to what grows if the most gainful leaf is always split next, up to `max_leaves`."""
         kept, splittable = set(), [(-gain[0], 0)]
         while len(kept) < self.max_leaves - 1:
@@ -111,7 +120,7 @@ class Boosting:
                     heapq.heappush(splittable, (-gain[child], child))
         for node in range(len(axis) // 2):
             if node not in kept:
-                axis[node], value[2 * node + 1 : 2 * node + 3] = LEAF, value[node]
+                axis[node], value[2 * node + 1 : 2 * node + 3] = LEAF, [value[node]] * 2
 
 
 def _reachable_nodes(axis: np.ndarray, threshold: np.ndarray, value: np.ndarray) -> Trees:

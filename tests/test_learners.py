@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -159,3 +160,10 @@ def test_a_saved_model_predicts_what_it_did_before(name):
 def test_a_saved_forest_takes_a_few_bytes_per_node():
     forest = LEARNERS["random_forest"](*sample(300))
     assert model_to_arrow(forest).nbytes < 8 * len(forest.trees.axis)
+
+
+def test_boosting_takes_the_size_of_a_child_from_the_histogram_of_its_parent():
+    booster = replace(LEARNERS["boosted_depthwise"], trees=1)
+    with patch.object(np, "bincount", wraps=np.bincount) as passes:
+        booster(*sample(200))
+    assert sum(call.args[1] is None for call in passes.call_args_list) == booster.max_depth
