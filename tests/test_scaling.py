@@ -4,10 +4,13 @@ import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from barcast.jobs import nightly
 from barcast.jobs.incremental import bar_table, update_bars
+from barcast.jobs.ingest import seed_merged_bars
 from barcast.operators.bars import keep_first, kept_over_time, select_bars
 from barcast.operators.bundles import bundle_parts, replacements, serving_bundles
 from barcast.operators.forecasting import backtest, forecast, with_bundle_ids, with_bundle_ids_as_of
@@ -211,3 +214,12 @@ def test_trees_saved_node_by_node_are_exported_from_a_store_too(spark, tmp_path)
     trees = bundle_parts(load_bundles(spark, str(tmp_path))).where("model = 'random_forest'").orderBy("part_no")
     leaves = [[node.get("leaf") for node in tree] for tree in saves[0]["random_forest"]["trees"]]
     assert trees.select("ticker", "leaf").collect() == [("A", own) for own in leaves]
+
+
+def test_the_nightly_run_scores_its_bundles_apart_from_its_last_joins(spark, plan, tmp_path):
+    files, universe = market.frame(spark, "bar_files", []), market.frame(spark, "ticker_universe", [{"ticker": "A"}])
+    seed_merged_bars(market.frame(spark, "daily_bars", market.bars("A", market.random_walk(80, 1))), str(tmp_path))
+    with patch.object(nightly, "upsert_into", wraps=nightly.upsert_into) as written:
+        [row] = nightly.refresh_market(files, universe, str(tmp_path), f"{tmp_path}/models", str(tmp_path)).collect()
+    assert row.status == "trained" and row.next_day_prediction is not None
+    assert "FlatMapCoGroupsInArrow" not in plan(written.call_args.args[1])
