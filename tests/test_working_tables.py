@@ -6,9 +6,11 @@ from urllib.parse import urlparse
 import pytest
 
 from barcast import cli
+from barcast.jobs.training import train_listed
 from barcast.session import concurrently, shared_folder, stage, working_tables
 from barcast.sources.stored_table import StoredTable, read_output
 from barcast.streaming.job import StreamJob
+from tests import market
 from tests.compare import assert_same_rows
 
 
@@ -60,3 +62,11 @@ def test_a_command_leaves_only_its_output(spark, data_dir, expected, tmp_path, m
     cli.main(["query", "request_status", "--data", data_dir, "--output", str(tmp_path)])
     assert staging_folders(spark) == before
     assert_same_rows(read_output(spark, f"{tmp_path}/result"), expected["request_status"])
+
+
+def test_training_leaves_nothing_in_the_shared_folder(spark, tmp_path):
+    bars = market.frame(spark, "daily_bars", market.bars("A", market.random_walk(80, seed=1)))
+    shared = Path(shared_folder(spark))
+    before = staging_folders(spark) | set(shared.glob("*/rdd-*"))
+    assert train_listed(bars, bars.select("ticker"), str(tmp_path)).first().status == "trained"
+    assert staging_folders(spark) | set(shared.glob("*/rdd-*")) <= before
