@@ -6,8 +6,9 @@ from urllib.parse import urlparse
 import pytest
 
 from barcast import cli
+from barcast.jobs import monitoring
 from barcast.jobs.training import train_listed
-from barcast.session import concurrently, shared_folder, stage, working_tables
+from barcast.session import FREE_SHUFFLES, concurrently, shared_folder, stage, working_tables
 from barcast.sources.stored_table import StoredTable, read_output
 from barcast.streaming.job import StreamJob
 from tests import market
@@ -70,3 +71,18 @@ def test_training_leaves_nothing_in_the_shared_folder(spark, tmp_path):
     before = staging_folders(spark) | set(shared.glob("*/rdd-*"))
     assert train_listed(bars, bars.select("ticker"), str(tmp_path)).first().status == "trained"
     assert staging_folders(spark) | set(shared.glob("*/rdd-*")) <= before
+
+
+def test_monitoring_frees_the_shuffles_of_its_reports_and_restores_the_setting(spark, data_dir, tmp_path, monkeypatch):
+    publish, freed, usual = monitoring.publish, {}, spark.conf.get(FREE_SHUFFLES)
+
+    def recording(path, rows):
+        stored = publish(path, rows)
+        freed[Path(path).name] = spark.conf.get(FREE_SHUFFLES)
+        return stored
+
+    monkeypatch.setattr(monitoring, "publish", recording)
+    monkeypatch.setattr(monitoring, "concurrently", lambda *steps: [step() for step in steps])
+    bars = market.frame(spark, "daily_bars", market.bars("RISING", market.random_walk(80, seed=1)))
+    monitoring.monitor_store(bars, bars.select("ticker"), f"{data_dir}/saved_bundles.parquet", str(tmp_path))
+    assert (freed["drift"], freed["inventory"], spark.conf.get(FREE_SHUFFLES)) == ("true", "true", usual)
