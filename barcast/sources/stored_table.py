@@ -71,7 +71,10 @@ class StoredTable:
 
     def read_within(self, spans: DataFrame) -> DataFrame:
         """The rows of the tickers in `spans`; if the layout is dated, from their `first_day` through `last_day`."""
-        return self.read(lambda rows: self.layout.select(rows, spans))
+        live = self._live_commits()
+        names = (name for commit in live for name in list_names(self.spark, f"{self.path}/{commit.folder}"))
+        counts = {int(name.removeprefix("of_buckets=")) for name in names if name.startswith("of_buckets=")}
+        return undeleted(self._merged(live, lambda rows: self.layout.select(rows, spans, counts)))
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Write rows, and return them as stored. A named `batch` is written only once."""

@@ -8,7 +8,7 @@ from unittest.mock import patch
 
 import pytest
 
-from barcast.jobs import nightly
+from barcast.jobs import incremental, nightly
 from barcast.jobs.incremental import bar_table, update_bars
 from barcast.jobs.ingest import seed_merged_bars
 from barcast.operators.bars import keep_first, kept_over_time, select_bars
@@ -223,3 +223,11 @@ def test_the_nightly_run_scores_its_bundles_apart_from_its_last_joins(spark, pla
         [row] = nightly.refresh_market(files, universe, str(tmp_path), f"{tmp_path}/models", str(tmp_path)).collect()
     assert row.status == "trained" and row.next_day_prediction is not None
     assert "FlatMapCoGroupsInArrow" not in plan(written.call_args.args[1])
+
+
+def test_pruning_a_store_uses_no_lambda_that_two_scans_could_share(spark, plan, tmp_path):
+    bars = market.frame(spark, "daily_bars", market.bars("A", [1.0, 2.0]))
+    incremental.update_verdicts(bars, str(tmp_path), "first")
+    for table, rows in ((bar_table, 2), (incremental.verdict_table, 1)):
+        found = table(spark, str(tmp_path)).read_within(spans_of(bars))
+        assert found.count() == rows and "lambda" not in plan(found, "formatted")
