@@ -23,6 +23,7 @@ from barcast.plans.catalog import QUERIES
 from barcast.session import materialize, new_run_folder
 from barcast.sources.layout import BUCKETS_SETTING, spans_of
 from barcast.sources.model_store import load_bundles, save_bundles
+from barcast.sources.stored_table import StoredTable
 from barcast.sources.tables import read_table
 from tests import market
 
@@ -231,3 +232,12 @@ def test_pruning_a_store_uses_no_lambda_that_two_scans_could_share(spark, plan,
     for table, rows in ((bar_table, 2), (incremental.verdict_table, 1)):
         found = table(spark, str(tmp_path)).read_within(spans_of(bars))
         assert found.count() == rows and "lambda" not in plan(found, "formatted")
+
+
+def test_catching_up_stores_its_bars_compressed_and_without_grouping_them_again(spark, plan, tmp_path):
+    bars = market.frame(spark, "daily_bars", market.bars("A", market.random_walk(60, seed=1)))
+    with patch.object(StoredTable, "_write", autospec=True, side_effect=StoredTable._write) as written:
+        incremental.catch_up_features(bars, str(tmp_path))
+    [stored] = [call.args[1] for call in written.call_args_list if call.args[0].path.endswith("/bars")]
+    assert "Aggregate" not in plan(stored)
+    assert {path.suffixes[-2] for path in tmp_path.rglob("*.parquet")} == {".zstd"}
