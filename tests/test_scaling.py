@@ -241,3 +241,9 @@ def test_catching_up_stores_its_bars_compressed_and_without_grouping_them_again(
     [stored] = [call.args[1] for call in written.call_args_list if call.args[0].path.endswith("/bars")]
     assert "Aggregate" not in plan(stored)
     assert {path.suffixes[-2] for path in tmp_path.rglob("*.parquet")} == {".zstd"}
+
+
+def test_the_history_to_rework_leaves_the_details_of_delivery_behind(spark, tmp_path):
+    bars = market.frame(spark, "daily_bars", market.bars("A", [1.0, 2.0]))
+    reworked = incremental._changed_months(bars, str(tmp_path), "first")
+    assert reworked.count() == 2 and not {"seq", "fetched_at", "copies", "resume"} & set(reworked.columns)
