@@ -21,6 +21,7 @@ from barcast.operators.requests import validate
 from barcast.partitioning import look_up, shard
 from barcast.plans.catalog import QUERIES
 from barcast.session import materialize, new_run_folder
+from barcast.sources import exports
 from barcast.sources.layout import BUCKETS_SETTING, spans_of
 from barcast.sources.model_store import load_bundles, save_bundles
 from barcast.sources.stored_table import StoredTable
@@ -247,3 +248,10 @@ def test_the_history_to_rework_leaves_the_details_of_delivery_behind(spark, tmp_
     bars = market.frame(spark, "daily_bars", market.bars("A", [1.0, 2.0]))
     reworked = incremental._changed_months(bars, str(tmp_path), "first")
     assert reworked.count() == 2 and not {"seq", "fetched_at", "copies", "resume"} & set(reworked.columns)
+
+
+@pytest.mark.parametrize("name", ["enriched_csv_export"])
+def test_an_export_is_written_by_the_tasks_that_derive_its_rows(spark, data_dir, plan, name):
+    with patch.object(exports, "_writer", wraps=exports._writer) as written:
+        QUERIES[name](spark, data_dir)
+    assert "Window" in plan(written.call_args.args[0]).partition("Exchange")[0]
