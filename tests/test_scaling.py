@@ -250,7 +250,7 @@ def test_the_history_to_rework_leaves_the_details_of_delivery_behind(spark, tmp_
     assert reworked.count() == 2 and not {"seq", "fetched_at", "copies", "resume"} & set(reworked.columns)
 
 
-@pytest.mark.parametrize("name", ["enriched_csv_export"])
+@pytest.mark.parametrize("name", ["enriched_csv_export", "features_csv_export"])
 def test_an_export_is_written_by_the_tasks_that_derive_its_rows(spark, data_dir, plan, name):
     with patch.object(exports, "_writer", wraps=exports._writer) as written:
         QUERIES[name](spark, data_dir)
