@@ -14,7 +14,7 @@ from barcast.functions.indicators import macd_averages, macd_inputs
 from barcast.functions.windows import add_columns, together
 from barcast.operators.bars import keep_first
 from barcast.operators.features import COMPLETE, WARM_UP_BARS, rolling_indicators, split_by_time
-from barcast.partitioning import Sharded, look_up, shard
+from barcast.partitioning import Sharded, look_up, shard, spread_hot_groups
 from barcast.schemas import BAR_VALUES, INDICATORS, TICKER
 
 RANGES_PER_SHARD = 32
@@ -45,7 +45,14 @@ def range_indicators(ranges: Sharded, bars: DataFrame) -> DataFrame:
     """
     warm_up = [{"warm_up_date": f"lag(trade_date, {WARM_UP_BARS}) OVER ($series)"}]
     passes = together(rolling_indicators(), warm_up, macd_inputs())
-    joined = ranges.join(_requested_bars(ranges, bars), lambda series, keys: add_columns(series, passes, keys))
+    requested = _requested_bars(ranges, bars)
+    if "as_of" in ranges.on:
+        # Few requests share a moment, so there is little work to share, and bare bars are far less to shuffle.
+        own = [*ranges.on, "shard"]
+        copies = add_columns(ranges.copies(requested, spread_hot_groups), passes, own)
+        joined = ranges.rows.hint("merge").join(copies, own)
+    else:
+        joined = ranges.join(requested, lambda series, keys: add_columns(series, passes, keys))
     rows = joined.where(IN_RANGE)
 
     rows = rows.withColumns({name: F.expr(f"if({holds}, {name}, NULL)") for name, holds in KNOWN_IF.items()})

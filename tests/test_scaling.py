@@ -255,3 +255,16 @@ def test_an_export_is_written_by_the_tasks_that_derive_its_rows(spark, data_dir,
     with patch.object(exports, "_writer", wraps=exports._writer) as written:
         QUERIES[name](spark, data_dir)
     assert "Window" in plan(written.call_args.args[0]).partition("Exchange")[0]
+
+
+def test_ranges_as_of_a_moment_shuffle_no_indicators_and_lose_no_shard(spark, plan):
+    versions, hot = kept_over_time(market.frame(spark, "daily_bars", market.bars("A", [1.0, 2.0]))), 300
+    ranges = spark.range(hot + 1).selectExpr(
+        "'A' AS ticker",
+        "DATE'2000' + int(id) AS start_date",
+        "DATE'2030' AS end_date",
+        f"if(id < {hot}, TIMESTAMP_NTZ'2030-01-01', TIMESTAMP_NTZ'2031-01-01') AS as_of",
+    )
+    rows = range_indicators(shard_ranges(ranges), versions)
+    assert "Exchange" not in plan(rows).partition("SortMergeJoin")[2].partition("FileScan")[2].partition("Window")[0]
+    assert Counter(row.bar_no for row in rows.collect()) == {1: hot + 1, 2: hot + 1}
