@@ -16,6 +16,8 @@ from barcast.session import materialize
 MIN_TRAIN_ROWS = 5
 VARIANCE_TO_KEEP = 0.95
 LOADING_TIE = 1e-10
+# Decomposing takes several copies of each matrix, so a batch is worked through in parts of this size.
+MATRICES_AT_ONCE = 256
 
 
 class TrainingSet(NamedTuple):
@@ -45,8 +47,7 @@ def with_components(scalers: DataFrame, variance_to_keep: float = VARIANCE_TO_KE
     Each component is turned so that its first loading of largest magnitude is positive.
     """
 
-    @F.arrow_udf(PCA_TYPE)
-    def leading_components(covariance: pa.Array, scales: pa.Array) -> pa.Array:
+    def decompose(covariance: pa.Array, scales: pa.Array) -> pa.Array:
         variances, axes = np.linalg.eigh(scaled_covariances(covariance, scales)[:, :-1, :-1])
         variances, axes = variances[:, ::-1].clip(min=np.finfo(float).tiny), axes.transpose(0, 2, 1)[:, ::-1]
         shares = variances / variances.sum(axis=1, keepdims=True)
@@ -60,6 +61,11 @@ def with_components(scalers: DataFrame, variance_to_keep: float = VARIANCE_TO_KE
             [pa.ListArray.from_arrays(offsets, field) for field in fields], ["components", "explained"]
         )
 
+    @F.arrow_udf(PCA_TYPE)
+    def leading_components(covariance: pa.Array, scales: pa.Array) -> pa.Array:
+        parts = (slice(first, first + MATRICES_AT_ONCE) for first in range(0, len(scales) or 1, MATRICES_AT_ONCE))
+        return pa.concat_arrays([decompose(covariance[part], scales[part]) for part in parts])
+
     return scalers.withColumn("pca", leading_components("covariance", "scaler.scales"))
 
 

@@ -1,16 +1,19 @@
 """What keeps the jobs working on a large cluster: the shape of their plans, hot keys and shared storage."""
 
 import re
+import tracemalloc
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
+import pyarrow as pa
 import pytest
 
 from barcast.jobs import incremental, nightly
 from barcast.jobs.incremental import bar_table, update_bars
 from barcast.jobs.ingest import seed_merged_bars
+from barcast.operators import preprocessing
 from barcast.operators.bars import keep_first, kept_over_time, select_bars
 from barcast.operators.bundles import bundle_parts, replacements, serving_bundles
 from barcast.operators.forecasting import backtest, forecast, with_bundle_ids, with_bundle_ids_as_of
@@ -268,3 +271,15 @@ def test_ranges_as_of_a_moment_shuffle_no_indicators_and_lose_no_shard(spark, pl
     rows = range_indicators(shard_ranges(ranges), versions)
     assert "Exchange" not in plan(rows).partition("SortMergeJoin")[2].partition("FileScan")[2].partition("Window")[0]
     assert Counter(row.bar_no for row in rows.collect()) == {1: hot + 1, 2: hot + 1}
+
+
+def test_a_full_batch_of_folds_is_decomposed_in_little_memory():
+    with patch.object(preprocessing.F, "arrow_udf") as udf:
+        preprocessing.with_components(Mock())
+    [decompose] = udf.return_value.call_args.args
+    covariance, scales = (pa.repeat(row, 5000) for row in ([[2.0**-800] + [0.0] * 9] * 19, [1.0] * 18))
+    tracemalloc.start()
+    components = decompose(covariance, scales)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(components) == 5000 and components[0] == components[-1] and peak < 20_000_000
