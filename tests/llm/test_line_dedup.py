@@ -116,3 +116,16 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_cleans_the_sample(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
     assert sorted(deduplicated_lines(spark, sample_dir()).collect()) == cleaned(rows, 1)
+
+
+def test_exact_copies_are_set_aside_once_and_the_documents_are_never_sorted(spark, monkeypatch):
+    stage, plans = line_dedup.stage, []
+
+    def recording(rows):
+        plans.append(plan(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(line_dedup, "stage", recording)
+    edited = remove_duplicate_lines(frame(spark, [(1, "same line"), (2, "same line\nsame lines\nown")]))
+    assert sum("LeftAnti" in steps for steps in plans) == 1 and "ShuffledHashJoin" in plan(edited)
+    assert sorted(row.text for row in edited.collect()) == ["own", "same line"]
