@@ -59,3 +59,11 @@ def expected(data_dir) -> SqlResults:
 def result(spark, data_dir):
     """Runs a named query on the market, at most once, and gives its rows as an Arrow table."""
     return cache(lambda name: QUERIES[name](spark, data_dir).toArrow())
+
+
+@pytest.fixture
+def small_batches(spark):
+    """Hands tasks their rows seven at a time, so that even a short series spans several batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
