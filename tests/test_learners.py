@@ -1,6 +1,7 @@
 """The numerical steps, against slow textbook versions and optimality conditions."""
 
 import time
+import tracemalloc
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -85,6 +86,15 @@ def test_every_forest_node_makes_the_best_split_of_its_bootstrap_sample():
             pending += [(trees.le_node[node], rows[left]), (trees.gt_node[node], rows[~left])]
 
 
+def test_a_forest_weighs_its_cuts_without_a_working_copy_of_every_axis():
+    points, forest = np.random.default_rng(0).normal(size=(2000, 18)), replace(LEARNERS["random_forest"], trees=10)
+    tracemalloc.start()
+    forest(points, points[:, 0])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * forest.trees * points.nbytes
+
+
 @pytest.mark.parametrize("price_level", [0.001, 1, 1000])
 def test_support_vectors_meet_the_optimality_conditions(price_level):
     points, labels = sample(200)
