@@ -5,12 +5,13 @@ column's with its `PARTNERS`. Those are of the columns times `SHRINK`, as a pric
 double; `covariance_of` and `covariance_matrices` read them. The arrays follow `COLUMNS`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barcast.functions.windows import SHRINK
 from barcast.schemas import FEATURES
@@ -22,6 +23,8 @@ CONSTANT_TOLERANCE = 1e-12
 # Pairing each column with itself and this many after it, around the circle, meets every pair exactly once.
 REACH = len(COLUMNS) // 2
 PARTNERS = [f"(column_no + {step}) % {len(COLUMNS)}" for step in range(REACH + 1)]
+OWN_AT = np.arange(len(COLUMNS))[:, None]
+PARTNERS_AT = (OWN_AT + np.arange(REACH + 1)) % len(COLUMNS)
 
 
 def real_deviation(mean: Column, deviation: Column) -> Column:
@@ -42,30 +45,51 @@ def covariance_of(one: Column, other: Column, one_scale: Column, other_scale: Co
 def covariance_matrices(covariance: pa.Array, scales: np.ndarray) -> np.ndarray:
     """The same for all pairs in a batch of groups. An entry that is too large for a double counts as 0."""
     stored = covariance.flatten().flatten().to_numpy().reshape(-1, len(COLUMNS), REACH + 1)
-    own = np.arange(len(COLUMNS))[:, None]
-    partners = (own + np.arange(REACH + 1)) % len(COLUMNS)
     matrices, divisors = np.empty((len(stored), len(COLUMNS), len(COLUMNS))), scales * SHRINK
-    matrices[:, own, partners] = matrices[:, partners, own] = stored
+    matrices[:, OWN_AT, PARTNERS_AT] = matrices[:, PARTNERS_AT, OWN_AT] = stored
     with np.errstate(all="ignore"):
         return np.nan_to_num(matrices / divisors[:, :, None] / divisors[:, None, :], posinf=0, neginf=0)
 
 
-def _per_column(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each column's `mean`, and its `covariances` with its `PARTNERS`.
+def _lists(numbers: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(numbers) + 1, dtype=np.int32) * numbers[0].size
+    return pa.ListArray.from_arrays(offsets, numbers.ravel())
 
-    All 190 pairs in a single aggregate would be too wide for Spark to compile, and run some thirty times slower.
-    """
-    covariances = ", ".join(f"covar_pop(value, shrunk[{partner}])" for partner in PARTNERS)
-    return (
-        rows.selectExpr(*keys, f"array({', '.join(f'{name} * {SHRINK}' for name in COLUMNS)}) AS shrunk")
-        .selectExpr("*", "posexplode_outer(shrunk) AS (column_no, value)")
-        .groupBy(*keys, "column_no")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.avg("value").alias("mean"),
-            F.expr(f"array({covariances}) AS covariances"),
-        )
-    )
+
+def _batch_moments(batch: pa.RecordBatch, keys: list[str]) -> pa.Table:
+    """The `row_count`, `means` and flattened `covariance` of each group's shrunk columns within one batch."""
+    numbered = pa.table(batch.select(keys)).append_column("row_no", pa.array(np.arange(batch.num_rows)))
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("row_no", "list")])
+    members = groups["row_no_list"].combine_chunks()
+    sizes = members.value_lengths().to_numpy().astype(np.int64)
+    starts = sizes.cumsum() - sizes
+    values = np.array([batch[name].to_numpy(zero_copy_only=False) for name in COLUMNS])
+    values = values.take(members.flatten().to_numpy(), axis=1)
+    means, covariance = np.empty((len(sizes), len(COLUMNS))), np.empty((len(sizes), *PARTNERS_AT.shape))
+    with np.errstate(all="ignore"):
+        for number, (start, size) in enumerate(zip(starts, sizes)):
+            own = values[:, start : start + size]
+            # Measured from its first value, a constant column has no variance at all, however large it is.
+            origin = np.where(np.isfinite(own[:, 0]), own[:, 0], 0)
+            centred = own - origin[:, None]
+            offsets = centred.sum(axis=1) / size
+            centred -= offsets[:, None]
+            means[number] = origin + offsets
+            covariance[number] = (centred @ centred.T)[OWN_AT, PARTNERS_AT] / size
+    found = {"row_count": sizes, "means": _lists(means), "covariance": _lists(covariance)}
+    return pa.table({key: groups[key] for key in keys} | found)
+
+
+def _partial_moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `_batch_moments` of every batch. One matrix product costs far less than an aggregate per pair."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield from _batch_moments(batch, list(keys)).to_batches()
+
+    found = StructType.fromDDL("row_count bigint, means array<double>, covariance array<double>")
+    shrunk = rows.selectExpr(*keys, *(f"{name} * {SHRINK} AS {name}" for name in COLUMNS))
+    return shrunk.mapInArrow(summarise, StructType([*(rows.schema[key] for key in keys), *found]))
 
 
 def _in_column_order(name: str) -> Column:
@@ -87,8 +111,42 @@ def _gather(per_column: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Aggregate each group's moments. Only partial sums are shuffled, never the rows."""
-    return _gather(_per_column(rows, keys), keys)
+    """Aggregate the moments of each group of complete rows. Only partial sums are shuffled, never the rows.
+
+    A group has a part for each batch that it is in, so mostly one: the indicators leave a series' rows together.
+    """
+
+    def pooled(term: str) -> str:
+        return f"aggregate(parts, 0D, (so_far, part) -> so_far + part.row_count / row_count * ({term}))"
+
+    def offset(at: str) -> str:
+        return f"(part.means[{at}] - parts[0].means[{at}])"
+
+    def per_column(sql: str) -> str:
+        return f"transform(sequence(0, {len(COLUMNS) - 1}), column_no -> {sql})"
+
+    partner = f"(column_no + step) % {len(COLUMNS)}"
+    between = " * ".join(f"({offset(at)} - mean_offsets[{at}])" for at in ("column_no", partner))
+    entry = pooled(f"part.covariance[column_no * {REACH + 1} + step] + {between}")
+    # An infinite mean has no offset from itself.
+    mean = f"nanvl(parts[0].means[column_no] + mean_offsets[column_no], {pooled('part.means[column_no]')})"
+    parts = F.sort_array(F.collect_list(F.struct("row_count", "means", "covariance")))
+    per_group = (
+        _partial_moments(rows, keys)
+        .groupBy(*keys)
+        .agg(F.sum("row_count").alias("row_count"), parts.alias("parts"))
+        .selectExpr("*", f"{per_column(pooled(offset('column_no')))} AS mean_offsets")
+        .selectExpr("*", f"{per_column(f'transform(sequence(0, {REACH}), step -> {entry})')} AS covariance")
+        .selectExpr(
+            *keys,
+            "row_count",
+            f"{per_column(f'{mean} / {SHRINK}')} AS means",
+            f"transform(covariance, own -> sqrt(greatest(own[0], 0)) / {SHRINK}) AS deviations",
+            "covariance",
+        )
+    )
+    # This needs no shuffle. It keeps Spark from inlining the nested lambdas into a UDF's arguments, where they fail.
+    return per_group.groupBy(*keys).agg(*(F.first(name).alias(name) for name in per_group.columns[len(keys) :]))
 
 
 def moments_before(rows: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
