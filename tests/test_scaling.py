@@ -16,6 +16,7 @@ from barcast.jobs.ingest import seed_merged_bars
 from barcast.operators import preprocessing
 from barcast.operators.bars import keep_first, kept_over_time, select_bars
 from barcast.operators.bundles import bundle_parts, replacements, serving_bundles
+from barcast.operators.features import with_indicators
 from barcast.operators.forecasting import backtest, forecast, with_bundle_ids, with_bundle_ids_as_of
 from barcast.operators.quality import issues
 from barcast.operators.quantiles import median_per_model
@@ -23,6 +24,7 @@ from barcast.operators.ranges import RANGES_PER_SHARD, range_indicators, shard_r
 from barcast.operators.requests import validate
 from barcast.partitioning import look_up, shard
 from barcast.plans.catalog import QUERIES
+from barcast.schemas import INDICATORS
 from barcast.session import materialize, new_run_folder
 from barcast.sources import exports
 from barcast.sources.layout import BUCKETS_SETTING, spans_of
@@ -30,6 +32,7 @@ from barcast.sources.model_store import load_bundles, save_bundles
 from barcast.sources.stored_table import StoredTable
 from barcast.sources.tables import read_table
 from tests import market
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -253,6 +256,28 @@ def test_the_history_to_rework_leaves_the_details_of_delivery_behind(spark, tmp_
     assert reworked.count() == 2 and not {"seq", "fetched_at", "copies", "resume"} & set(reworked.columns)
 
 
+def test_rolling_indicators_are_derived_only_for_wanted_bars_and_their_warm_up(spark, tmp_path):
+    closes = market.random_walk(400, seed=1)
+    series = {"A": closes, "GAP": [*closes[:300], *[None] * 90, *closes[390:]], "UNWANTED": closes}
+    rows = [bar for ticker, own in series.items() for bar in market.bars(ticker, own)]
+    bars, last_unwanted = market.frame(spark, "daily_bars", rows), rows[379]["trade_date"]
+    wanted = spark.createDataFrame([("A", last_unwanted), ("GAP", last_unwanted)], "ticker string, last_unwanted date")
+    with patch.object(incremental, "with_rolling_indicators", wraps=incremental.with_rolling_indicators) as derived:
+        given = incremental._changed_months(bars, str(tmp_path), "first", wanted)
+    assert dict(derived.call_args.args[0].groupBy("ticker").count().collect()) == {"A": 71, "GAP": 101, "UNWANTED": 1}
+    whole = with_indicators(bars).join(wanted, "ticker").where("trade_date > last_unwanted")
+    columns = ("ticker", "trade_date", "bar_no", "complete", "target", *INDICATORS)
+    assert_same_rows(given.select(*columns), whole.select(*columns), tolerance=0)
+
+
+def test_a_batch_is_not_read_back_to_be_compared_with_itself(spark, tmp_path):
+    first, second = (market.frame(spark, "daily_bars", market.bars("A", closes)) for closes in ([1.0], [2.0, 3.0]))
+    update_bars(first, str(tmp_path), "first")
+    update_bars(second, str(tmp_path), "second")
+    others = bar_table(spark, str(tmp_path)).read_within(spans_of(second), known_batch="second")
+    assert others.select("close_price", "copies").collect() == [(1.0, 1)]
+
+
 @pytest.mark.parametrize("name", ["enriched_csv_export", "features_csv_export"])
 def test_an_export_is_written_by_the_tasks_that_derive_its_rows(spark, data_dir, plan, name):
     with patch.object(exports, "_writer", wraps=exports._writer) as written:
