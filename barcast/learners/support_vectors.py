@@ -2,7 +2,7 @@
 
 import bisect
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,11 @@ import numpy as np
 # A fit takes a few dozen stages. Reaching this many means a defect, which must not hang a task or pass for a fit.
 HOPELESS_STAGES = 10_000
 NEWTON_STEPS_PER_STAGE = 50
+ZONE_STEPS_PER_STAGE = 16
+
+# The first zones are guessed in a few steps on an approximation of the kernel matrix. A poor guess only costs time.
+ROUGH_RANK = 64
+ROUGH_STEPS = 6
 
 # The most kernel values that are held at once, 128 MB: the whole matrix for 16 years of daily bars.
 MAX_KERNEL_VALUES = 4096**2
@@ -31,12 +36,16 @@ class KernelModel(NamedTuple):
 
 def gaussian(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
     """exp(-gamma * squared distance) from each left point (rows) to each right point (columns)."""
-    exponent = (2 * gamma * left) @ right.T
-    exponent -= gamma * (left * left).sum(axis=1)[:, None]
-    exponent -= gamma * (right * right).sum(axis=1)
+    exponent = _lifted(left, gamma)[0] @ _lifted(right, gamma)[1]
     return np.exp(exponent, out=exponent)
 
 
+def _lifted(points: np.ndarray, gamma: float) -> tuple[np.ndarray, np.ndarray]:
+    """The points as rows and as columns, extended so that their products are -gamma * squared distance."""
+    norms, ones = -gamma * (points * points).sum(axis=1), np.ones(len(points))
+    return np.column_stack([2 * gamma * points, norms, ones]), np.array([*points.T, ones, norms])
+
+
 def _default_gamma(points: np.ndarray) -> float:
     return 1 / (points.shape[1] * points.var()) if points.var() > 0 else 1.0
 
@@ -46,6 +55,64 @@ def _solve_shifted(symmetric: np.ndarray, shift: float, sides: np.ndarray) -> np
     return np.linalg.solve(symmetric.T, sides)
 
 
+class _Kernel(NamedTuple):
+    """A matrix K: `multiply(w)` is K w, and `solve(rows, shift, b)` solves (K[rows, rows] + shift I) x = b."""
+
+    multiply: Callable
+    solve: Callable
+
+
+def _whole_kernel(points: np.ndarray, gamma: float) -> _Kernel:
+    """The exact matrix. It is computed in blocks of rows, of which the latest is kept."""
+    height = max(1, MAX_KERNEL_VALUES // len(points))
+    firsts = range(0, len(points), height)
+
+    @lru_cache(maxsize=1)
+    def block(first: int) -> np.ndarray:
+        return gaussian(points[first : first + height], points, gamma)
+
+    def multiply(weights):
+        used = weights.nonzero()[0]
+        if len(firsts) == 1 and 4 * len(used) < len(weights):
+            return weights[used] @ block(0)[used]
+        return np.concatenate([block(first) @ weights for first in firsts])
+
+    def solve(rows, shift, sides):
+        among = np.empty((len(rows), len(rows)))
+        for first in firsts:
+            own = slice(*rows.searchsorted([first, first + height]))
+            block(first)[rows[own] - first].take(rows, axis=1, out=among[own], mode="wrap")
+        return _solve_shifted(among, shift, sides)
+
+    return _Kernel(multiply, solve)
+
+
+def _factored_kernel(factor: np.ndarray) -> _Kernel:
+    """The matrix `factor.T @ factor`. No system is larger than its rank (Woodbury, 1950)."""
+    factor = np.ascontiguousarray(factor.T)
+
+    def solve(rows, shift, sides):
+        part = factor[rows]
+        if len(rows) <= factor.shape[1]:
+            return _solve_shifted(part @ part.T, shift, sides)
+        return (sides - part @ _solve_shifted(part.T @ part, shift, part.T @ sides)) / shift
+
+    return _Kernel(lambda weights: factor @ (weights @ factor), solve)
+
+
+def _factorise(points: np.ndarray, gamma: float, landmarks: int) -> tuple[np.ndarray, list[int]]:
+    """A pivoted Cholesky factor, and its pivots: the points that others represent worst (Fine and Scheinberg, 2001)."""
+    factor, unexplained, chosen = np.zeros((landmarks, len(points))), np.ones(len(points)), []
+    as_rows, as_columns = _lifted(points, gamma)
+    while len(chosen) < landmarks and unexplained[pivot := unexplained.argmax()] > 1e-10:
+        rank = len(chosen)
+        column = np.exp(as_rows[pivot] @ as_columns) - factor[:rank, pivot] @ factor[:rank]
+        factor[rank] = column / np.sqrt(unexplained[pivot])
+        unexplained -= factor[rank] ** 2
+        chosen.append(pivot)
+    return factor[: len(chosen)], chosen
+
+
 def _weights_for(errors: np.ndarray, corners: np.ndarray, cost: float) -> np.ndarray:
     """The slope of the rounded-off loss: 0 inside the tube, rising to the cost between the corners on each side."""
     return np.interp(errors, corners, [-cost, 0, 0, cost])
@@ -66,24 +133,58 @@ def _best_step(errors, change, corners, cost, norm_slope: float, norm_curvature:
     return np.interp(0, [slope(step) for step in around], around)
 
 
-def _solve_dual(multiply: Callable, solve: Callable, labels, cost, epsilon, tolerance) -> tuple[float, np.ndarray]:
+def _settle_zones(kernel: _Kernel, zones, steps, labels, corners, cost, smoothing) -> tuple[np.ndarray, tuple | None]:
+    """Improve a guess of each row's zone: how many `corners` its error exceeds (Hintermueller, Ito and Kunisch, 2002).
+
+    Zones 1 and 3 are the edges of the tube, and all others fix a weight. A step solves for the weights on the edges,
+    and moves rows one zone towards their error. If none moves, the optimal weights, K weights and intercept come along.
+    """
+    zone_weights, (fixed, pull) = np.array([-cost, 0, 0, 0, cost]), np.zeros((2, len(labels)))
+    for _ in range(steps):
+        edge, weights = (zones & 1).nonzero()[0], zone_weights[zones]
+        if not len(edge):
+            break
+        pull, fixed = pull + kernel.multiply(weights - fixed), weights
+        sides, free = np.ones((len(edge), 2)), np.zeros(len(labels))
+        sides[:, 0] = (labels - pull - corners[2] * (zones - 2))[edge]
+        direct, per_lift = kernel.solve(edge, smoothing, sides).T
+        intercept = (fixed.sum() + direct.sum()) / per_lift.sum()
+        free[edge] = direct - intercept * per_lift
+        fitted = pull + kernel.multiply(free)
+        moves = np.sign(corners.searchsorted(labels - fitted - intercept) - zones)
+        if not moves.any():
+            return zones, (fixed + free, fitted, intercept)
+        zones = zones + moves
+    return zones, None
+
+
+def _solve_dual(kernel: _Kernel, factor: np.ndarray, labels, cost, epsilon, tolerance) -> tuple[float, np.ndarray]:
     """The intercept and one weight per row, by a semismooth Newton augmented Lagrangian method.
 
-    `multiply(w)` is K w, and `solve(rows, shift, b)` solves (K[rows, rows] + shift I) x = b. Each stage
-    rounds off the corners of the loss less than the one before. Its Newton steps only solve for the rows
-    on the edge of the tube, which are few. It ends once no row is further than `tolerance` from optimal.
+    Each stage rounds off the corners of the loss less than the one before. Its one optimum is mostly found by settling
+    zones, guessed from the stages before or at first from a `factor` of the kernel. Newton steps, which are slower but
+    always converge, do what is left. It ends once no row is further than `tolerance` from optimal.
     """
+    multiply, solve = kernel
     weights, anchor, fitted = np.zeros((3, len(labels)))
     # No prediction can lie this far from the median, so a label beyond it pulls no harder for being further.
     reach = 2 * (len(labels) * cost + epsilon) + 1
     centred, intercept = (labels - np.median(labels)).clip(-reach, reach), 0.0
-    smoothing = (centred.std() / 20 + tolerance) / cost
-    for _ in range(HOPELESS_STAGES):
+    smoothing, zones = (centred.std() / 20 + tolerance) / cost, np.where(centred > 0, 3, 1)
+    for stage in range(HOPELESS_STAGES):
         corners = np.array([-epsilon - smoothing * cost, -epsilon, epsilon, epsilon + smoothing * cost])
-        errors = centred - fitted - intercept + smoothing * anchor
+        anchored = centred + smoothing * anchor
+        settle = partial(_settle_zones, labels=anchored, corners=corners, cost=cost, smoothing=smoothing)
+        if stage == 0:
+            zones, _ = settle(_factored_kernel(factor[:ROUGH_RANK]), zones, ROUGH_STEPS)
+        _, optimum = settle(kernel, zones, ZONE_STEPS_PER_STAGE)
+        weights, fitted, intercept = optimum or (weights, fitted, intercept)
+        errors = anchored - fitted - intercept
+        # The weights are read off the errors, which magnifies rounding. One whole step clears the last stage of it.
+        refine = optimum is not None and smoothing * np.abs(weights - anchor).max() < tolerance
         for _ in range(NEWTON_STEPS_PER_STAGE):
             wanted = _weights_for(errors, corners, cost)
-            if np.abs(wanted - weights).sum() + abs(wanted.sum()) < tolerance:
+            if not refine and np.abs(wanted - weights).sum() + abs(wanted.sum()) < tolerance:
                 break
             edge = np.flatnonzero((wanted != 0) & (np.abs(wanted) < cost))
             shift = wanted - weights
@@ -94,16 +195,17 @@ def _solve_dual(multiply: Callable, solve: Callable, labels, cost, epsilon, tole
             shift[edge] = direct - lift * per_lift
 
             moved = multiply(shift)
-            step = _best_step(errors, moved + lift, corners, cost, fitted @ shift, moved @ shift)
+            step = 1.0 if refine else _best_step(errors, moved + lift, corners, cost, fitted @ shift, moved @ shift)
             weights, fitted, intercept = weights + step * shift, fitted + step * moved, intercept + step * lift
-            errors = errors - step * (moved + lift)
+            errors, refine = errors - step * (moved + lift), False
 
         previous, anchor = anchor, _weights_for(errors, corners, cost)
         violations = (smoothing * np.abs(anchor - previous).max(), np.abs(anchor - weights).sum(), abs(anchor.sum()))
         if max(violations) < tolerance:
             weights = anchor
             break
-        smoothing = max(smoothing / 2, tolerance / cost)
+        smoothing, ahead = max(smoothing / 2, tolerance / cost), anchor + (anchor - previous) / 2
+        zones = 2 + np.sign(anchor).astype(int) * (ahead * anchor > 0) * (1 + (np.abs(ahead) >= cost))
     else:
         raise ArithmeticError("A support vector fit did not reach its tolerance.")
 
@@ -113,45 +215,16 @@ def _solve_dual(multiply: Callable, solve: Callable, labels, cost, epsilon, tole
 
 
 def fit_exact(points, labels, *, cost, epsilon, tolerance) -> KernelModel:
-    """The optimal model. The kernel matrix is computed in blocks of rows, of which the latest is kept."""
-    gamma, height = _default_gamma(points), max(1, MAX_KERNEL_VALUES // len(points))
-    firsts = range(0, len(points), height)
-
-    @lru_cache(maxsize=1)
-    def block(first: int) -> np.ndarray:
-        return gaussian(points[first : first + height], points, gamma)
-
-    def multiply(weights):
-        return np.concatenate([block(first) @ weights for first in firsts])
-
-    def solve(rows, shift, sides):
-        parts = [block(first)[rows[rows // height == first // height] - first].take(rows, axis=1) for first in firsts]
-        return _solve_shifted(np.vstack(parts), shift, sides)
-
-    intercept, weights = _solve_dual(multiply, solve, labels, cost, epsilon, tolerance)
+    """The optimal model."""
+    gamma = _default_gamma(points)
+    factor, _ = _factorise(points, gamma, ROUGH_RANK)
+    intercept, weights = _solve_dual(_whole_kernel(points, gamma), factor, labels, cost, epsilon, tolerance)
     return KernelModel(intercept, gamma, points[weights != 0], weights[weights != 0])
 
 
 def fit_reduced(points, labels, *, cost, epsilon, tolerance, landmarks) -> KernelModel:
-    """The best model on at most `landmarks` of the points, in time and memory linear in the rows.
-
-    Pivoted Cholesky factorisation picks the points that the others represent worst (Fine and Scheinberg, 2001).
-    """
+    """The best model on at most `landmarks` of the points, in time and memory linear in the rows."""
     gamma = _default_gamma(points)
-    factor, unexplained, chosen = np.zeros((landmarks, len(points))), np.ones(len(points)), []
-    while len(chosen) < landmarks and unexplained.max() > 1e-10:
-        pivot, rank = unexplained.argmax(), len(chosen)
-        column = gaussian(points[[pivot]], points, gamma)[0] - factor[:rank, pivot] @ factor[:rank]
-        factor[rank] = column / np.sqrt(unexplained[pivot])
-        unexplained -= factor[rank] ** 2
-        chosen.append(pivot)
-    factor = factor[: len(chosen)]
-
-    def solve(rows, shift, sides):
-        part = factor[:, rows]
-        if len(rows) <= len(chosen):
-            return _solve_shifted(part.T @ part, shift, sides)
-        return (sides - part.T @ _solve_shifted(part @ part.T, shift, part @ sides)) / shift
-
-    intercept, weights = _solve_dual(lambda w: (factor @ w) @ factor, solve, labels, cost, epsilon, tolerance)
+    factor, chosen = _factorise(points, gamma, landmarks)
+    intercept, weights = _solve_dual(_factored_kernel(factor), factor, labels, cost, epsilon, tolerance)
     return KernelModel(intercept, gamma, points[chosen], np.linalg.solve(factor[:, chosen], factor @ weights))

@@ -177,3 +177,19 @@ def test_boosting_takes_the_size_of_a_child_from_the_histogram_of_its_parent():
     with patch.object(np, "bincount", wraps=np.bincount) as passes:
         booster(*sample(200))
     assert sum(call.args[1] is None for call in passes.call_args_list) == booster.max_depth
+
+
+def test_guessing_zones_gives_the_fit_of_newton_steps_for_half_the_elimination(monkeypatch):
+    points, labels = sample(900)
+    points = np.hstack([points, sample(900, seed=1)[0]])
+
+    def fit():
+        with patch.object(np.linalg, "solve", wraps=np.linalg.solve) as solves:
+            predicted = LEARNERS["svr"](points, labels).predict(points + 0.1)
+        return predicted, sum(len(call.args[0]) ** 3 for call in solves.call_args_list)
+
+    predicted, work = fit()
+    monkeypatch.setattr(support_vectors, "ZONE_STEPS_PER_STAGE", 0, raising=False)
+    by_newton, newton_work = fit()
+    np.testing.assert_allclose(predicted, by_newton, rtol=1e-11)
+    assert 2 * work < newton_work
