@@ -88,16 +88,37 @@ def _whole_kernel(points: np.ndarray, gamma: float) -> _Kernel:
 
 
 def _factored_kernel(factor: np.ndarray) -> _Kernel:
-    """The matrix `factor.T @ factor`. No system is larger than its rank (Woodbury, 1950)."""
+    """The matrix `factor.T @ factor`. No system is larger than its rank (Woodbury, 1950).
+
+    Few rows change from one system to the next, so only their products are computed anew.
+    """
     factor = np.ascontiguousarray(factor.T)
+    held, by_rows = np.array([-1]), np.zeros((1, 1))
+    counted, by_ranks = np.zeros(len(factor)), np.zeros((factor.shape[1],) * 2)
+
+    def multiply(weights):
+        used = weights.nonzero()[0] if 4 * np.count_nonzero(weights) < len(weights) else slice(None)
+        return factor @ (weights[used] @ factor[used])
 
     def solve(rows, shift, sides):
+        nonlocal held, by_rows, counted, by_ranks
+        if not len(rows):
+            return sides
         part = factor[rows]
-        if len(rows) <= factor.shape[1]:
-            return _solve_shifted(part @ part.T, shift, sides)
-        return (sides - part @ _solve_shifted(part.T @ part, shift, part.T @ sides)) / shift
+        if len(rows) <= len(by_ranks):
+            at = held.searchsorted(rows).clip(max=len(held) - 1)
+            new, held, by_rows = held[at] != rows, rows, by_rows[at].take(at, axis=1)
+            by_rows[new] = by_rows.T[new] = part[new] @ part.T
+            return _solve_shifted(by_rows.copy(), shift, sides)
+        change = np.bincount(rows, minlength=len(factor)) - counted
+        changed, counted = change.nonzero()[0], counted + change
+        if 3 * len(changed) < len(rows):
+            by_ranks += (factor[changed].T * change[changed]) @ factor[changed]
+        else:
+            by_ranks = part.T @ part
+        return (sides - part @ _solve_shifted(by_ranks.copy(), shift, part.T @ sides)) / shift
 
-    return _Kernel(lambda weights: factor @ (weights @ factor), solve)
+    return _Kernel(multiply, solve)
 
 
 def _factorise(points: np.ndarray, gamma: float, landmarks: int) -> tuple[np.ndarray, list[int]]:

@@ -193,3 +193,15 @@ def test_guessing_zones_gives_the_fit_of_newton_steps_for_half_the_elimination(m
     by_newton, newton_work = fit()
     np.testing.assert_allclose(predicted, by_newton, rtol=1e-11)
     assert 2 * work < newton_work
+
+
+def test_a_factored_kernel_stays_exact_while_rows_come_and_go():
+    random = np.random.default_rng(0)
+    factor, order = random.normal(size=(20, 100)), random.permutation(100)
+    kernel, matrix = support_vectors._factored_kernel(factor), factor.T @ factor
+    for first, last in [(0, 15), (2, 18), (0, 0), (1, 21), (0, 60), (3, 62), (5, 12), (4, 65), (50, 100)]:
+        rows, weights = np.sort(order[first:last]), np.zeros(100)
+        weights[rows] = random.normal(size=len(rows))
+        sides = (matrix @ weights + 0.5 * weights)[rows, None]
+        np.testing.assert_allclose(kernel.multiply(weights), matrix @ weights, atol=1e-9)
+        np.testing.assert_allclose(kernel.solve(rows, 0.5, sides)[:, 0], weights[rows], atol=1e-9)
