@@ -1,8 +1,9 @@
 """Gradient boosting on squared error (Friedman, 2001), with splits found on histograms (Ke et al., 2017)."""
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,6 +12,45 @@ from barcast.learners.trees import LEAF, Boosted, Trees, label_unit, threshold_b
 # A split must remove more than this share of the squared error, or it would only fit rounding noise.
 MIN_GAIN_SHARE = 1e-12
 
+# Adding these two in turn rounds a running sum to exactly 0, so that no histogram's sums depend on those before it.
+RESTART = np.array([[1], [-1]]) * 2.0**200 * (1 + 1j)
+
+
+class _Histograms(NamedTuple):
+    """The bins that hold rows, node by node and axis by axis. A small node thus costs little, however many bins exist.
+
+    `slots` has each row's entry for every axis. An entry counts the rows of one of the `cells`, which are the bins
+    numbered through all axes. Each histogram opens with two spare entries, a column of `openings`.
+    """
+
+    slots: np.ndarray
+    counts: np.ndarray
+    cells: np.ndarray
+    openings: np.ndarray
+
+    @classmethod
+    def of(cls, slots: np.ndarray, cells: np.ndarray, openings: np.ndarray, copies: int) -> "_Histograms":
+        """The entries in use, given the rows' slots in several `copies` of one layout."""
+        counts = np.bincount(slots.ravel(), None, copies * len(cells))
+        openings = (openings[:, None] + len(cells) * np.arange(copies)[:, None]).reshape(2, -1)
+        in_use = counts > 0
+        in_use[openings] = True
+        kept, moved_to = in_use.nonzero()[0], np.empty_like(counts)
+        moved_to[kept] = np.arange(len(kept))
+        lookups = ((moved_to, slots), (counts, kept), (cells, kept), (moved_to, openings))
+        return cls(*(values.take(positions, mode="wrap") for values, positions in lookups))
+
+    def children(self, goes_right: np.ndarray) -> "_Histograms":
+        """The next level: all left children, then all right ones."""
+        return self.of(self.slots + goes_right * len(self.cells), self.cells, self.openings, 2)
+
+    def left_sums(self, slot_errors: np.ndarray) -> np.ndarray:
+        """The errors and rows up to each entry, as the two parts of a complex number, so that one pass gives both."""
+        left = np.empty(len(self.cells), complex)
+        left.real, left.imag = np.bincount(self.slots.ravel(), slot_errors, len(left)), self.counts
+        left[self.openings] = RESTART
+        return left.cumsum(out=left)
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -28,14 +68,32 @@ class Boosting:
     l2: float
 
     def __call__(self, points: np.ndarray, labels: np.ndarray) -> Boosted:
-        bins, edges = self._bin(points)
-        cells, unit = bins + edges.shape[1] * np.arange(len(bins))[:, None], label_unit(labels)
-        errors, grown = (labels - labels.mean()) / unit, []
+        return self.fit_each([(points, labels)])[0]
+
+    def fit_each(self, samples: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[Boosted]:
+        """The model that each pair of points and labels gets alone. Pairs with equally many axes share their passes."""
+        models = {}
+        for axes in {points.shape[1] for points, _ in samples}:
+            alike = {number: sample for number, sample in enumerate(samples) if sample[0].shape[1] == axes}
+            models.update(zip(alike, self._fit_side_by_side(*zip(*alike.values()))))
+        return [models[number] for number in range(len(samples))]
+
+    def _fit_side_by_side(self, points: Sequence[np.ndarray], labels: Sequence[np.ndarray]) -> list[Boosted]:
+        (bins, edges), (errors, units) = zip(*map(self._bin, points)), zip(*map(_first_errors, labels))
+        sizes, stride = np.array([len(own) for own in labels]), len(RESTART) + self.max_bins
+        openings = np.arange(len(RESTART))[:, None] + stride * np.arange(len(bins[0]))
+        cells = np.arange(len(bins[0]) * stride)
+        slots = np.hstack(bins) + openings[-1, :, None] + 1 + len(cells) * np.arange(len(sizes)).repeat(sizes)
+        roots, errors, grown = _Histograms.of(slots, cells, openings, len(sizes)), np.concatenate(errors), []
         for _ in range(self.trees):
-            axis, cut, value, reached = self._grow(errors, cells, edges.shape[1])
-            errors = errors - value[reached]
-            grown.append((axis, edges[axis, cut], value * unit))
-        return Boosted(labels.mean(), _reachable_nodes(*map(np.array, zip(*grown))))
+            *heaps, learned = self._grow(errors, roots, sizes)
+            errors = errors - learned
+            grown.append(heaps)
+        heaps = (np.stack(field, axis=1) for field in zip(*grown))
+        return [
+            Boosted(own_labels.mean(), _reachable_nodes(axis, own_edges[axis, cut], value * unit))
+            for own_labels, own_edges, unit, axis, cut, value in zip(labels, edges, units, *heaps)
+        ]
 
     def _bin(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each axis: every row's equal-count bin, and the bins' upper edges."""
@@ -46,70 +104,61 @@ class Boosting:
             edges[axis, : len(lasts)] = threshold_between(values[lasts], values[lasts + 1])
         return np.array([np.searchsorted(*pair) for pair in zip(edges, points.T)]), edges
 
-    def _grow(self, errors: np.ndarray, cells: np.ndarray, bin_count: int) -> tuple[np.ndarray, ...]:
-        """One tree: each node's axis, last bin on the left and value, and the bottom node that each row reaches.
-
-        `cells` are the rows' bins, numbered through all axes. A level has so few nodes that plain numbers beat arrays.
-        """
-        (axes, rows), heap_size = cells.shape, 2 ** (self.max_depth + 1) - 1
-        axis, cut, value, gain = ([start] * heap_size for start in (LEAF, bin_count - 1, 0.0, 0.0))
-        row_nos, cell_errors, per_node = np.arange(rows), np.concatenate([errors] * axes), axes * bin_count
-        min_gain = float(MIN_GAIN_SHARE * (errors @ errors))
-
-        position, sizes = np.zeros(rows, np.intp), [rows]
+    def _grow(self, errors: np.ndarray, level: _Histograms, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A tree for each root of `level`: every node's axis, last bin on the left and value, and each row's value."""
+        roots, rows, heap_size = len(sizes), len(errors), 2 ** (self.max_depth + 1) - 1
+        (axis, cut), (value, gain) = np.full((2, roots * heap_size), LEAF), np.zeros((2, roots * heap_size))
+        nodes, position, row_nos = heap_size * np.arange(roots), np.arange(roots).repeat(sizes), np.arange(rows)
+        min_gains = (MIN_GAIN_SHARE * np.add.reduceat(errors * errors, sizes.cumsum() - sizes)).repeat(heap_size)
+        slot_errors = np.concatenate([errors] * len(level.slots))
         for depth in range(self.max_depth + 1):
-            width, first = 2**depth, 2**depth - 1
-            totals = np.bincount(position, errors, width).tolist()
-            value[first : first + width] = [total / ((size or 1) + self.l2) for total, size in zip(totals, sizes)]
-            nodes = [node for node, size in enumerate(sizes) if size >= 2 * self.min_leaf_rows]
-            if depth == self.max_depth or not nodes:
+            totals, divisors = np.bincount(position, errors, len(nodes)), np.maximum(sizes, 1)
+            value[nodes] = totals / (divisors + self.l2)
+            if depth == self.max_depth or sizes.max() < 2 * self.min_leaf_rows:
                 break
-            # Each splittable node has a histogram. The rows of all other nodes land in a spare last one.
-            spare = len(nodes) * per_node
-            offsets = [spare] * width
-            for number, node in enumerate(nodes):
-                offsets[node] = number * per_node
-            slots = (cells + np.array(offsets).take(position) if depth else cells).ravel()
-            # Errors and rows are the two parts of a complex number, so that one pass accumulates both.
-            left = np.empty(spare, complex)
-            left.real = np.bincount(slots, cell_errors, spare)[:spare]
-            left.imag = np.bincount(slots, None, spare)[:spare]
-            left = left.reshape(-1, bin_count).cumsum(axis=1).reshape(-1, per_node)
-            cuts = self._best_cuts(left, [totals[node] for node in nodes], [sizes[node] for node in nodes])
-
-            # No cell lies beyond a leaf's cut, so its rows go on to its left child and keep their value.
-            starts, last_cells, left_sizes = [0] * width, [per_node] * width, list(sizes)
-            for node, (cell, left_size, node_gain) in zip(nodes, cuts):
-                if node_gain > min_gain:
-                    (axis[first + node], cut[first + node]), gain[first + node] = divmod(cell, bin_count), node_gain
-                    starts[node], last_cells[node], left_sizes[node] = cell // bin_count * rows, cell, left_size
-            own_cells = cells.take(np.array(starts).take(position) + row_nos)
-            position = position + position + (own_cells > np.array(last_cells).take(position))
-            sizes = [part for size, left_size in zip(sizes, left_sizes) for part in (left_size, size - left_size)]
-
-        if heap_size - axis.count(LEAF) >= self.max_leaves:
-            self._keep_best_leaves(axis, value, gain)
-        return np.array(axis), np.array(cut), self.learning_rate * np.array(value), first + position
-
-    def _best_cuts(self, left: np.ndarray, totals: list[float], sizes: list[int]) -> Iterator[tuple[int, int, float]]:
-        """Each node's best cut, the rows on its left and its gain, given what is on the `left` of every candidate."""
-        weights, lightest = [size + 2 * self.l2 for size in sizes], self.min_leaf_rows + self.l2
-        means = [total / weight for total, weight in zip(totals, weights)]
-        least_balances = [lightest * max(weight - lightest, lightest) for weight in weights]
-        per_node = np.array([weights, means, least_balances])[:, :, None]
-        left_weights = left.imag + self.l2
-        balance = per_node[0] - left_weights
+            entries, left_sizes, gain[nodes] = self._best_cuts(level, slot_errors, totals, divisors)
+            splits = gain[nodes] > min_gains[nodes]
+            axes, bins = np.divmod(level.cells[entries], len(RESTART) + self.max_bins)
+            axis[nodes], cut[nodes] = np.where(splits, (axes, bins - len(RESTART)), LEAF)
+
+            # No entry lies beyond a leaf's cut, so its rows go on to its left child and keep their value.
+            entries, left_sizes = np.where(splits, entries, len(level.cells)), np.where(splits, left_sizes, sizes)
+            goes_right = level.slots.take((axes * rows).take(position) + row_nos) > entries.take(position)
+            position += goes_right * len(nodes)
+            left_nodes = nodes + nodes % heap_size + 1
+            nodes = np.concatenate([left_nodes, left_nodes + 1])
+            sizes = np.concatenate([left_sizes, sizes - left_sizes])
+            if depth + 1 < self.max_depth:
+                level = level.children(goes_right)
+
+        axis, cut, value, gain = (field.reshape(roots, heap_size) for field in (axis, cut, value, gain))
+        for root in np.flatnonzero((axis != LEAF).sum(axis=1) >= self.max_leaves):
+            self._keep_best_leaves(axis[root], value[root], gain[root])
+        value *= self.learning_rate
+        return axis, cut, value, value.take(nodes).take(position)
+
+    def _best_cuts(
+        self, level: _Histograms, slot_errors: np.ndarray, totals: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Each node's best cut: the last entry on its left, the rows there and its gain. The first of equals wins."""
+        left, starts = level.left_sums(slot_errors), level.openings[0, :: len(level.slots)]
+        lengths = np.concatenate([starts[1:], [len(left)]]) - starts
+        weights, lightest = sizes + 2.0 * self.l2, self.min_leaf_rows + self.l2
+        means, least_balances = totals / weights, lightest * np.maximum(weights - lightest, lightest)
+        left_weights, balance = left.imag + self.l2, weights.repeat(lengths)
+        balance -= left_weights
         balance *= left_weights
-        np.putmask(balance, balance < per_node[2], np.inf)
-        left_weights *= per_node[1]
+        np.copyto(balance, np.inf, where=balance < least_balances.repeat(lengths))
+        left_weights *= means.repeat(lengths)
         merits = np.subtract(left.real, left_weights, out=left_weights)
         merits *= merits
         merits /= balance
-        for node, cell in enumerate(merits.argmax(axis=1).tolist()):
-            penalty = totals[node] * (means[node] - totals[node] / (sizes[node] + self.l2))
-            yield cell, int(left.item(node, cell).imag), merits.item(node, cell) * weights[node] + penalty
+        best = np.maximum.reduceat(merits, starts)
+        winners = (merits == best.repeat(lengths)).nonzero()[0]
+        entries = winners[winners.searchsorted(starts)]
+        return entries, left.imag[entries], best * weights + totals * (means - totals / (sizes + self.l2))
 
-    def _keep_best_leaves(self, axis: list[int], value: list[float], gain: list[float]) -> None:
+    def _keep_best_leaves(self, axis: np.ndarray, value: np.ndarray, gain: np.ndarray) -> None:
         """Cut a tree back to what grows if the most gainful leaf is always split next, up to `max_leaves`."""
         kept, splittable = set(), [(-gain[0], 0)]
         while len(kept) < self.max_leaves - 1:
@@ -123,6 +172,13 @@ class Boosting:
                 axis[node], value[2 * node + 1 : 2 * node + 3] = LEAF, [value[node]] * 2
 
 
+def _first_errors(labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """The errors of the mean, and their unit. If they are undefined, only the unit says so and spoils no shared sum."""
+    unit = label_unit(labels)
+    errors = (labels - labels.mean()) / unit
+    return (errors, unit) if np.isfinite(errors).all() else (np.zeros(len(labels)), np.nan)
+
+
 def _reachable_nodes(axis: np.ndarray, threshold: np.ndarray, value: np.ndarray) -> Trees:
     """Flatten heaps, one per row, without the nodes under their leaves."""
     nodes = np.arange(axis.shape[1])

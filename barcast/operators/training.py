@@ -5,7 +5,7 @@ Spark groups those with its fitted preprocessing and spreads the series over the
 at most one row per calendar day, so a group stays small however large the input grows.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -41,6 +41,11 @@ REDUCED_SVR: Learner = partial(fit_reduced, **SUPPORT_VECTORS, landmarks=256)
 # Series differ in length, so several short tasks per core finish sooner than one long one.
 TASKS_PER_CORE = 6
 
+# Series are boosted side by side until they have about this many scores, which fit the processor's cache.
+SCORES_PER_GROUP = 50_000
+MAX_SERIES_PER_GROUP = 32
+SERIES_FIELDS = "dates array<date>, scores array<double>, targets array<double>, first_test_row bigint"
+
 
 class Series(NamedTuple):
     """One series inside a task, in date order. Its first `train_rows` rows are the train split."""
@@ -50,40 +55,95 @@ class Series(NamedTuple):
     targets: np.ndarray
     train_rows: int
     prefitted: dict[str, Model]
+    boosted: dict[Boosting, Model]
+
+    def train_split(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.scores[: self.train_rows], self.targets[: self.train_rows]
 
     def fit(self, learner: Learner) -> Model:
-        return learner(self.scores[: self.train_rows], self.targets[: self.train_rows])
+        if isinstance(learner, Boosting) and learner in self.boosted:
+            return self.boosted[learner]
+        return learner(*self.train_split())
 
     def rows_from(self, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return self.dates[first:], self.scores[first:], self.targets[first:]
 
 
+def _series_row(group: pa.Table, fit: pa.Table) -> pa.Table:
+    """The one row of a series' fit, followed by the series itself as `SERIES_FIELDS`."""
+    group = group.sort_by("trade_date")
+    # Scores are undefined only where a feature itself has overflowed, and then tell a model nothing.
+    scores = np.nan_to_num(component_scores(group, fit), posinf=0, neginf=0)
+    dates, targets = group["trade_date"].to_numpy(), group["target"].to_numpy()
+    for name, values in {"dates": dates, "scores": scores.ravel(), "targets": targets}.items():
+        fit = fit.append_column(name, pa.ListArray.from_arrays([0, len(values)], values))
+    return fit.append_column("first_test_row", pa.array([int((group["split"].to_numpy() == "train").sum())]))
+
+
+def _series_of(row: pa.Table) -> Series:
+    dates, scores, targets = (np.asarray(row[name][0].values) for name in ("dates", "scores", "targets"))
+    train_rows = row["first_test_row"][0].as_py()
+    return Series(dates, scores.reshape(len(dates), -1), targets, train_rows, saved_models(row), {})
+
+
+def _alike_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[pa.Table, Series]]]:
+    """Rows and their series, in small groups with equally many components."""
+    waiting = {}
+    for batch in batches:
+        for number in range(batch.num_rows):
+            # A copy, as a waiting slice would hold on to its whole batch.
+            row = pa.table(batch.take([number]))
+            series = _series_of(row)
+            group = waiting.setdefault(series.scores.shape[1], [])
+            group.append((row, series))
+            if len(group) == MAX_SERIES_PER_GROUP or sum(each.scores.size for _, each in group) >= SCORES_PER_GROUP:
+                yield waiting.pop(series.scores.shape[1])
+    yield from waiting.values()
+
+
 def per_series(
-    training: TrainingSet, work: Callable[[Series], Mapping], schema: str, carry: Sequence[str] = ()
+    training: TrainingSet,
+    work: Callable[[Series], Mapping],
+    schema: str,
+    carry: Sequence[str] = (),
+    learners: Iterable[Learner] = (),
 ) -> DataFrame:
-    """Run `work` on each trainable series. Its columns, declared by `schema`, follow the keys and `carry` columns."""
+    """Run `work` on each trainable series. Its columns, declared by `schema`, follow the keys and `carry` columns.
+
+    Of the `learners` that it will fit, boosters are run ahead on several series at once, which changes no model.
+    """
     rows, fits, keys = training
-    leading = [*keys, *carry]
+    leading, boosters = [*keys, *carry], [learner for learner in learners if isinstance(learner, Boosting)]
     fits = fits.select(*dict.fromkeys([*leading, "scaler", "pca", *(name for name in MODELS if name in fits.columns)]))
+    results = StructType([*(fits.schema[name] for name in leading), *StructType.fromDDL(schema)])
+
+    def run(row: pa.Table, series: Series) -> pa.Table:
+        result = pa.table(work(series))
+        repeated = row.select(leading).take(np.zeros(result.num_rows, np.int64))
+        return pa.table([*repeated.columns, *result.columns], [*leading, *result.column_names]).select(results.names)
 
-    def run(group: pa.Table, fit: pa.Table) -> pa.Table:
+    def gather(group: pa.Table, fit: pa.Table) -> pa.Table:
         if not fit.num_rows:
             return pa.table({})
-        group = group.sort_by("trade_date")
-        train_rows = int((group["split"].to_numpy() == "train").sum())
-        dates, targets = group["trade_date"].to_numpy(), group["target"].to_numpy()
-        # Scores are undefined only where a feature itself has overflowed, and then tell a model nothing.
-        scores = np.nan_to_num(component_scores(group, fit), posinf=0, neginf=0)
-        result = pa.table(work(Series(dates, scores, targets, train_rows, saved_models(fit))))
-        repeated = fit.select(leading).take(np.zeros(result.num_rows, np.int64))
-        return pa.table([*repeated.columns, *result.columns], [*leading, *result.column_names])
+        row = _series_row(group, fit)
+        return row if boosters else run(row, _series_of(row))
+
+    def run_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _alike_groups(batches):
+            for booster in boosters:
+                for (_, series), model in zip(group, booster.fit_each([each.train_split() for _, each in group])):
+                    series.boosted[booster] = model
+            for row, series in group:
+                yield from run(row, series).to_batches()
 
     groups, group_fits = (
         spread(side, *keys, tasks_per_core=TASKS_PER_CORE).groupBy(*keys)
         for side in (rows.select(*keys, "trade_date", "split", *FEATURES, "target"), fits.toDF(*fits.columns))
     )
-    fields = [*(fits.schema[name] for name in leading), *StructType.fromDDL(schema)]
-    return groups.cogroup(group_fits).applyInArrow(run, StructType(fields))
+    if not boosters:
+        return groups.cogroup(group_fits).applyInArrow(gather, results)
+    series_rows = StructType([*fits.schema, *StructType.fromDDL(SERIES_FIELDS)])
+    return groups.cogroup(group_fits).applyInArrow(gather, series_rows).mapInArrow(run_in_groups, results)
 
 
 def fit_and_predict(training: TrainingSet, learner: Learner, test_only: bool = False) -> DataFrame:
@@ -96,7 +156,8 @@ def fit_and_predict(training: TrainingSet, learner: Learner, test_only: bool = F
         predicted = series.fit(learner).predict(scores)
         return {"trade_date": dates, "split": split, "actual": targets, "predicted": predicted}
 
-    return per_series(training, work, "trade_date date, split string, actual double, predicted double")
+    schema = "trade_date date, split string, actual double, predicted double"
+    return per_series(training, work, schema, learners=[learner])
 
 
 def _fit_all(series: Series, learners: Mapping[str, Learner]) -> tuple[dict[str, Model], dict[str, np.ndarray]]:

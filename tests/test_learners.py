@@ -205,3 +205,26 @@ def test_a_factored_kernel_stays_exact_while_rows_come_and_go():
         sides = (matrix @ weights + 0.5 * weights)[rows, None]
         np.testing.assert_allclose(kernel.multiply(weights), matrix @ weights, atol=1e-9)
         np.testing.assert_allclose(kernel.solve(rows, 0.5, sides)[:, 0], weights[rows], atol=1e-9)
+
+
+@pytest.mark.parametrize("name", ["boosted_depthwise", "boosted_leafwise"])
+def test_series_boosted_side_by_side_get_the_models_that_they_get_alone(name):
+    booster, (points, labels) = replace(LEARNERS[name], trees=10), sample(300)
+    samples = [
+        (points, labels * 2.0**700),
+        sample(5),
+        (points, np.append(labels[1:], np.nan)),
+        sample(2000, seed=1),
+        (points[:, :2], labels),
+        sample(39, seed=2),
+    ]
+    for (own_points, own_labels), model in zip(samples, booster.fit_each(samples), strict=True):
+        queries = own_points + 0.1
+        np.testing.assert_equal(model.predict(queries), booster(own_points, own_labels).predict(queries))
+
+
+def test_deep_levels_of_boosted_trees_pass_over_no_empty_bins():
+    booster, (points, labels) = replace(LEARNERS["boosted_depthwise"], trees=1), sample(300)
+    with patch.object(np, "bincount", wraps=np.bincount) as passes:
+        booster(points, labels)
+    assert max(call.args[2] for call in passes.call_args_list) < 3 * points.size
