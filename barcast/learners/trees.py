@@ -6,6 +6,9 @@ import numpy as np
 
 LEAF = -1
 
+# Points go down a few trees at a time: about this many walks fit the processor's cache.
+WALKS_PER_GROUP = 12_000
+
 
 class Trees(NamedTuple):
     """The nodes of several trees. Each tree's nodes lie together, starting at its entry in `roots`."""
@@ -19,18 +22,24 @@ class Trees(NamedTuple):
 
     def values(self, points: np.ndarray) -> np.ndarray:
         """What each tree (rows) gives for each point (columns)."""
-        node = reached = np.repeat(self.roots, len(points))
-        first_cell = np.tile(np.arange(len(points)) * points.shape[1], len(self.roots))
-        walking, cells, children = np.arange(len(node)), points.ravel(), np.concatenate([self.gt_node, self.le_node])
-        while walking.size:
-            axis = self.axis.take(node)
-            if axis.min() == LEAF:
-                reached[walking] = node
-                going_on = np.flatnonzero(axis != LEAF)
-                walking, node, axis, first_cell = (each.take(going_on) for each in (walking, node, axis, first_cell))
-            goes_left = cells.take(first_cell + axis) <= self.threshold.take(node)
-            node = children.take(node + goes_left * len(self.axis))
-        return self.value.take(reached).reshape(len(self.roots), len(points))
+        is_leaf = self.axis == LEAF
+        # A leaf leads back to itself, so walks that have ended need only be set aside once they are many.
+        children = np.where(is_leaf, np.arange(len(is_leaf)), (self.gt_node, self.le_node)).T.ravel()
+        axis, cells = self.axis.clip(min=0).astype(np.intp), points.ravel()
+        group_size, found = max(1, WALKS_PER_GROUP // max(1, len(points))), np.empty((len(self.roots), len(points)))
+        for first in range(0, len(self.roots), group_size):
+            roots = self.roots[first : first + group_size]
+            node = reached = roots.astype(np.intp).repeat(len(points))
+            walking, first_cell = np.arange(len(node)), np.tile(np.arange(len(points)) * points.shape[1], len(roots))
+            while walking.size:
+                ended = is_leaf.take(node)
+                if 2 * np.count_nonzero(ended) > len(node):
+                    reached[walking], going_on = node, np.flatnonzero(~ended)
+                    walking, node, first_cell = (each.take(going_on) for each in (walking, node, first_cell))
+                goes_left = cells.take(first_cell + axis.take(node)) <= self.threshold.take(node)
+                node = children.take(node + node + goes_left)
+            found[first : first + group_size] = self.value.take(reached).reshape(len(roots), len(points))
+        return found
 
 
 class Boosted(NamedTuple):

@@ -223,6 +223,16 @@ def test_series_boosted_side_by_side_get_the_models_that_they_get_alone(name):
         np.testing.assert_equal(model.predict(queries), booster(own_points, own_labels).predict(queries))
 
 
+def test_trees_predict_with_little_more_memory_than_their_answers_take():
+    trees, queries = LEARNERS["boosted_leafwise"](*sample(200)).trees, sample(5000)[0]
+    tracemalloc.start()
+    values = trees.values(queries)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * values.nbytes
+    assert trees.values(queries[:0]).shape == (len(trees.roots), 0)
+
+
 def test_deep_levels_of_boosted_trees_pass_over_no_empty_bins():
     booster, (points, labels) = replace(LEARNERS["boosted_depthwise"], trees=1), sample(300)
     with patch.object(np, "bincount", wraps=np.bincount) as passes:
