@@ -89,7 +89,7 @@ def learning_curves(training: TrainingSet, booster: Learner) -> DataFrame:
         }
 
     schema = "round_no int, train_rows bigint, test_rows bigint, train_mse double, test_mse double"
-    return per_series(training, work, schema)
+    return per_series(training, work, schema, learners=[booster])
 
 
 def _test_errors(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
