@@ -172,6 +172,7 @@ def holdout_predictions(training: TrainingSet, learners: Mapping[str, Learner] =
         training._replace(fits=with_ridge(training.fits)),
         lambda series: _fit_all(series, learners)[1],
         f"trade_date date, {double_fields('actual', *MODELS)}",
+        learners=learners.values(),
     )
 
 
@@ -199,6 +200,7 @@ def fit_bundles(
         work,
         f"train_start date, train_end date, {FITTED_MODELS}, holdout {holdout_type}",
         carry=(*carry, "scaler", "pca"),
+        learners=learners.values(),
     )
 
 

@@ -8,7 +8,7 @@ from barcast.learners.boosting import Boosting
 from barcast.operators.experiments import learning_curves
 from barcast.operators.features import feature_rows
 from barcast.operators.preprocessing import prepare_training
-from barcast.operators.training import LEARNERS
+from barcast.operators.training import LEARNERS, fit_bundles, holdout_of, holdout_predictions
 from tests import market
 from tests.compare import assert_same_rows
 
@@ -32,3 +32,13 @@ def test_learning_curves_come_from_groups_and_are_those_of_single_fits(training)
     booster = LEARNERS["boosted_depthwise"]
     grouped, single = (learning_curves(training, learner) for learner in (in_groups_only(booster), booster.__call__))
     assert_same_rows(grouped, single, tolerance=0)
+
+
+def test_bundles_and_holdouts_come_from_groups_and_are_those_of_single_fits(training, small_batches):
+    boosters = {name: learner for name, learner in LEARNERS.items() if isinstance(learner, Boosting)}
+    grouped = LEARNERS | {name: in_groups_only(booster) for name, booster in boosters.items()}
+    single = LEARNERS | {name: booster.__call__ for name, booster in boosters.items()}
+    wanted = holdout_predictions(training, single).toArrow()
+    assert len(wanted["ticker"].unique()) == 19
+    assert_same_rows(holdout_predictions(training, grouped), wanted, tolerance=0)
+    assert_same_rows(holdout_of(fit_bundles(training, grouped), ["ticker"]), wanted, tolerance=0)
